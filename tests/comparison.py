@@ -7,10 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from tests.builders import TABLES
 from wickwork.sql import plain_sql
 
-TABLES = ("raw_candles", "stored_candles", "products", "api_responses", "raw_archives", "load_requests", "trades")
-
 # Copied or rounded values, which must agree to the last bit. Other doubles depend on summing order.
 EXACT = {"open", "high", "low", "close", "price", "ts", "avg_price", "price_change", "price_change_pct"}
 

@@ -42,7 +42,7 @@ def comoving_products(candles: DataFrame, threshold: float = 0.8, max_tile: int
         .mapInPandas(partial(_link_tiles, threshold), "a string, b string")
     )
     roots = connected_components(links).withColumnRenamed("node", "product")
-    members = norms.join(roots, "product", "left").select("product", F.coalesce("root", "product").alias("group_id"))
+    members = norms.join(roots, "product", "left").withColumn("group_id", F.coalesce("root", "product"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["group_id"], "product").select("product", "group_id", "group_size")
 

@@ -16,6 +16,7 @@ from wickwork.operators.series import (
     look_back,
     running_max,
     running_sum,
+    unchanged,
     with_previous,
 )
 from wickwork.operators.smoothing import decayed_sums
@@ -87,12 +88,7 @@ def crossovers(candles: DataFrame, fast: int = 12, slow: int = 48, margin: float
         .where(F.col("complete") & F.col("rising").isNotNull())
     )
     at_start = dict.fromkeys(("rising", "close", "fast", "slow"), lambda name: F.min_by(name, "timestamp"))
-    trends = collapse_runs(
-        directed,
-        PRODUCT_HISTORY,
-        lambda previous: previous("rising") == F.col("rising"),
-        {"timestamp": F.min, **at_start},
-    )
+    trends = collapse_runs(directed, PRODUCT_HISTORY, unchanged("rising"), {"timestamp": F.min, **at_start})
     direction = F.when(F.col("rising"), "up").otherwise("down").alias("direction")
     return trends.where(~F.col("opens_series")).select(*CANDLE_KEY, direction, "close", "fast", "slow")
 

@@ -120,5 +120,6 @@ def equal_weight_index(candles: DataFrame, products: DataFrame, base: float = 10
             )
         )
     )
-    chained = running_sum(hours, Series(("quote_asset",), ("timestamp",), 365 * DAY), index_level=F.log("mean_ratio"))
+    per_quote = Series(("quote_asset",), ("timestamp",), 365 * DAY)
+    chained = running_sum(hours, per_quote, index_level=F.log("mean_ratio"))
     return chained.withColumn("index_level", base * F.exp("index_level"))

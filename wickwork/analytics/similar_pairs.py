@@ -89,10 +89,7 @@ def _colliding(signatures: DataFrame, max_distance: int, lane_size: int) -> Data
         "b": F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)),
     }
     left, right = (
-        members.select(
-            *bucket, lane.alias("lane"), *(F.col(name).alias(f"{name}_{side}") for name in ("product", "words"))
-        )
-        for side, lane in lanes.items()
+        _as_side(members.withColumn("lane", lane), side, "product", "words") for side, lane in lanes.items()
     )
     differing = (F.bit_count(F.get("words_a", i).bitwiseXOR(F.get("words_b", i))) for i in range(_WORDS))
     return (
@@ -103,12 +100,13 @@ def _colliding(signatures: DataFrame, max_distance: int, lane_size: int) -> Data
     )
 
 
+def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
+
+
 def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    slabs = in_slabs(entries).drop("energy")
-    left, right = (
-        slabs.withColumnsRenamed({name: f"{name}_{side}" for name in ("product", "times", "weights")})
-        for side in "ab"
-    )
+    slabs = materialize(in_slabs(entries).drop("energy"))
+    left, right = (_as_side(slabs, side, "product", "times", "weights") for side in "ab")
     dot = F.pandas_udf(_sparse_dots, "double")("times_a", "weights_a", "times_b", "weights_b")
     return (
         salted_join(left, candidates, ["product_a"], "slab")

@@ -71,12 +71,13 @@ def seasonality(candles: DataFrame) -> DataFrame:
 def spread_quantiles(candles: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Quantiles of the spread per product and for the market, off by ``1 / accuracy`` in rank."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("spread_pct", list(levels.values()), accuracy)
+    sketched = F.percentile_approx("spread_pct", list(levels.values()), accuracy)
+    estimates = (sketched[index].alias(name) for index, name in enumerate(levels))
     scope = F.when(F.grouping("product") == 1, "market").otherwise("product")
     return (
         candles.select("product", prices.spread_pct().alias("spread_pct"))
         .rollup("product")
-        .agg(*named(scope=scope, n_candles=F.count("*")), *(estimates[i].alias(name) for i, name in enumerate(levels)))
+        .agg(*named(scope=scope, n_candles=F.count("*")), *estimates)
         .fillna({"product": ""})
         .select("scope", "product", "n_candles", *levels)
     )

@@ -49,9 +49,10 @@ def round_exact(value: Column, digits: int) -> Column:
     spread = value * _SPLITTER
     head = spread - (spread - value)
     error = (head * scale - scaled) + (value - head) * scale
-    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, 0.5 * F.signum(error)).otherwise(0.0)
-    rounded = F.rint(scaled + nudge) / scale + 0.0
-    return F.when(F.abs(scaled) < _WHOLE_NUMBERS_END, rounded).otherwise(value)
+    at_tie = (F.abs(scaled - F.rint(scaled)) == 0.5).cast("double")
+    rounded = F.rint(scaled + at_tie * F.signum(error) * 0.5) / scale + 0.0
+    # Beyond this size a double has no digits left to round away.
+    return F.when(F.abs(rounded) < _WHOLE_NUMBERS_END / scale, rounded).otherwise(value)
 
 
 def split_for_exact_sum(value: Column, digits: int) -> tuple[Column, Column]:

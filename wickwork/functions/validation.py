@@ -1,7 +1,10 @@
-"""The rules that a raw candle must pass."""
+"""The rules that a raw candle, an array in the column ``candle``, must pass.
 
-import operator
-from functools import reduce
+These expressions are large and every load needs them, so each is built only once.
+"""
+
+import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,31 +16,49 @@ from wickwork.schemas import RAW_FIELDS
 REASONS = ("malformed", "bad_arity", "bad_timestamp", "bad_price", "bad_volume", "bad_range")
 
 
-def raw_field(candle: Column, name: str) -> Column:
-    """One value of a raw candle, null if the candle is too short to have it."""
-    return F.get(candle, RAW_FIELDS.index(name))
+@cache
+def raw_field(name: str) -> Column:
+    """One value of the candle, null if it is too short to have it."""
+    return F.get("candle", RAW_FIELDS.index(name))
 
 
-def usable_time(candle: Column) -> Column:
-    """A raw candle's time in epoch seconds, null unless it is a possible one."""
-    ts = raw_field(candle, "ts")
+@cache
+def usable_time() -> Column:
+    """The candle's time in epoch seconds, null unless it is a possible one."""
+    ts = raw_field("ts")
     return F.when((ts > 0) & (ts < END_OF_TIME), ts)
 
 
-def reject_reason(candle: Column) -> Column:
-    """The first rule that a raw candle breaks, null if it is valid.
+@cache
+def is_valid() -> Column:
+    """True for a valid candle, false or null for any other.
 
-    Zero volume, off-hour times and an open or close outside the high-low band are valid.
+    Zero volume, off-hour times and an open or close outside the high-low band are valid. This is
+    the short form of :func:`reject_reason`: it keeps generated code small enough for the JVM to
+    compile when validation and enrichment share a stage.
     """
-    values = {name: raw_field(candle, name) for name in RAW_FIELDS}
-    all_finite = reduce(operator.and_, map(is_finite, values.values()))
-    lowest_price = F.least(values["low"], values["high"], values["open"], values["close"])
+    ts, low, high, opening, close, volume = map(raw_field, RAW_FIELDS)
+    return (
+        (F.size("candle") == len(RAW_FIELDS))
+        & (F.array_max("candle") < math.inf)
+        & ((ts > 0) & (ts < END_OF_TIME))
+        & ((low > 0) & (high >= low) & (opening > 0) & (close > 0))
+        & (volume >= 0)
+    )
+
+
+@cache
+def reject_reason() -> Column:
+    """The first rule that the candle breaks, null if it is valid."""
+    # Searching an array for an absent value gives null, not false, if the array holds a null.
+    no_nulls = F.array_contains("candle", math.inf).isNotNull()
+    all_finite = no_nulls & is_finite(F.array_max("candle")) & is_finite(F.array_min("candle"))
     return (
-        F.when(candle.isNull(), "malformed")
-        .when(F.size(candle) != len(RAW_FIELDS), "bad_arity")
-        .when(~all_finite.eqNullSafe(True), "malformed")
-        .when(usable_time(candle).isNull(), "bad_timestamp")
-        .when(lowest_price <= 0, "bad_price")
-        .when(values["volume"] < 0, "bad_volume")
-        .when(values["high"] < values["low"], "bad_range")
+        F.when(F.col("candle").isNull(), "malformed")
+        .when(F.size("candle") != len(RAW_FIELDS), "bad_arity")
+        .when(~all_finite, "malformed")
+        .when(usable_time().isNull(), "bad_timestamp")
+        .when(F.least(*map(raw_field, ("low", "high", "open", "close"))) <= 0, "bad_price")
+        .when(raw_field("volume") < 0, "bad_volume")
+        .when(raw_field("high") < raw_field("low"), "bad_range")
     )

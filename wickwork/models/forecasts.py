@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.functions import prices, times
-from wickwork.functions.numbers import array_median
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.series import PRODUCT_HISTORY, look_back
 from wickwork.runtime import materialize
@@ -35,12 +34,12 @@ def _dot(features: str, coefficients: list[float]) -> Column:
     return sum((F.get(features, i) * float(c) for i, c in enumerate(coefficients)), F.lit(0.0))
 
 
-def _scored(predictions: DataFrame, **errors: Column) -> dict[str, float | None]:
-    means = (F.avg(F.abs(error)).alias(name) for name, error in errors.items())
-    return predictions.agg(*means).first().asDict()
+def _mean_errors(rows: DataFrame, truth: Column, model: Column, baseline: Column) -> dict[str, float | None]:
+    errors = named(model_error=F.avg(F.abs(model - truth)), baseline_error=F.avg(F.abs(baseline - truth)))
+    return rows.agg(*errors).first().asDict()
 
 
-def forecast_spread(candles: DataFrame, cutoff: int, passes: int = 3) -> Forecast:
+def forecast_spread(candles: DataFrame, cutoff: int, passes: int = 2) -> Forecast:
     """Predict the spread of each candle from ``cutoff`` on, out of the 24 candles before it.
 
     One linear model serves all products. It blends short and long averages of the spread, taken on
@@ -50,20 +49,19 @@ def forecast_spread(candles: DataFrame, cutoff: int, passes: int = 3) -> Forecas
 
     def history(window: WindowSpec) -> dict[str, Column]:
         def average(length: int) -> Column:
-            return F.pow(F.avg("root").over(window.rowsBetween(-length, -1)), 2)
+            return F.pow(F.avg(F.sqrt("spread_pct")).over(window.rowsBetween(-length, -1)), 2)
 
-        median = array_median(F.collect_list("spread_pct").over(window.rowsBetween(-HISTORY, -1)))
         return {
-            "x": F.array(average(HISTORY), median, average(8), average(3)),
+            "x": F.array(average(HISTORY), average(8), average(3)),
             "previous": F.lag("spread_pct").over(window),
             "complete": F.row_number().over(window) > HISTORY,
         }
 
     spread, earlier = F.col("spread_pct"), F.col("timestamp") < cutoff
-    spreads = candles.select(*CANDLE_KEY, *named(spread_pct=prices.spread_pct(), root=F.sqrt(prices.spread_pct())))
+    spreads = candles.select(*CANDLE_KEY, prices.spread_pct().alias("spread_pct"))
     examples = materialize(look_back(spreads, PRODUCT_HISTORY, HISTORY, history).where("complete"))
 
-    coefficients = [0.25] * 4
+    coefficients = [0.5, 0.3, 0.2]
     scale = F.get("x", 0)
     training = examples.where(earlier & (scale > 0)).withColumn("features", array_to_vector(F.col("x")))
     regression = LinearRegression(
@@ -75,7 +73,7 @@ def forecast_spread(candles: DataFrame, cutoff: int, passes: int = 3) -> Forecas
             coefficients = regression.fit(training.withColumn("weight", 1 / residual)).coefficients
 
     later = examples.where(~earlier).withColumn("predicted", F.greatest(_dot("x", coefficients), F.lit(0.0)))
-    scores = _scored(later, model_error=F.col("predicted") - spread, baseline_error=F.col("previous") - spread)
+    scores = _mean_errors(later, spread, F.col("predicted"), F.col("previous"))
     return Forecast(later.select(*CANDLE_KEY, spread, "predicted"), scores)
 
 
@@ -126,7 +124,8 @@ def forecast_volume(candles: DataFrame, horizon: int = 24, min_candles: int = 96
     timestamp, y, n, total = F.col("timestamp"), F.log1p("volume"), F.col("n"), F.col("total")
     slot = times.hour_of_day(timestamp) + 24 * times.is_weekend(timestamp).cast("int")
     volumes = candles.select(*CANDLE_KEY, "volume", slot.alias("slot"))
-    dated = salted_join(volumes, materialize(_holdouts(candles, horizon, min_candles)), ["product"], "timestamp")
+    holdouts = materialize(_holdouts(candles, horizon, min_candles))
+    dated = salted_join(volumes, holdouts, ["product"], "timestamp")
 
     # At most 192 cells per product stand for its whole training history.
     kinds = named(recent=timestamp >= F.col("recent_from"), active=F.col("volume") > 0)
@@ -148,13 +147,13 @@ def forecast_volume(candles: DataFrame, horizon: int = 24, min_candles: int = 96
             baseline=F.sum(total) / F.sum(n),
         )
     )
-    expected = F.when(F.col("activity") >= 0.5, F.greatest(F.col("level") + rhythm, F.lit(0.0))).otherwise(0.0)
+    expected = F.greatest(F.when(F.col("activity") >= 0.5, F.col("level") + rhythm), F.lit(0.0))
     held_out = materialize(
         dated.where(timestamp >= F.col("holdout_from"))
         .join(levels, "product")
         .select(*CANDLE_KEY, "volume", F.expm1(expected).alias("predicted_volume"), "baseline")
     )
-    scores = _scored(held_out, model_error=F.log1p("predicted_volume") - y, baseline_error=F.col("baseline") - y)
+    scores = _mean_errors(held_out, y, F.log1p("predicted_volume"), F.col("baseline"))
     return Forecast(held_out.drop("baseline"), scores)
 
 

@@ -5,8 +5,6 @@ In units of the long-run variance, the conditional variance is ``1 + alpha * sur
 sum over candles, so a long history is scored in chunks on many tasks and the scores are added.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,7 +24,12 @@ _STEPS = 100
 # ones weigh less than 1e-18, which is below the precision of a double.
 _WARM_UP = 2_048
 
-_SCORES = "product string, n_candles bigint, variance double, alpha double, beta double, fit double, ahead double"
+# Variances are multiplied in small groups, as logarithms would be most of the work.
+_ROWS_PER_LOGARITHM = 16
+
+_SCORES = """
+    product string, n_candles bigint, variance double, alpha double, beta double, fit double, ahead double
+"""
 
 
 def fit_garch(candles: DataFrame, min_candles: int = 100, chunk_rows: int = 4_096) -> DataFrame:
@@ -41,6 +44,10 @@ def fit_garch(candles: DataFrame, min_candles: int = 100, chunk_rows: int = 4_09
     position, n, variance = F.col("number") - 1, F.col("n_candles"), F.col("variance")
     last_reader = floor_div(F.least(position + _WARM_UP, n - 1), chunk_rows)
     numbered = running_sum(squares, PRODUCT_HISTORY, number=F.lit(1))
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        return _score_chunk(chunk_rows, rows)
+
     best = F.max(F.struct("fit", "alpha", "beta", "ahead", n, variance))
     return (
         salted_join(numbered, products, ["product"], "timestamp")
@@ -48,7 +55,7 @@ def fit_garch(candles: DataFrame, min_candles: int = 100, chunk_rows: int = 4_09
         .drop("timestamp")
         .repartition(task_count(candles.sparkSession), "product", "chunk")
         .groupBy("product", "chunk")
-        .applyInPandas(partial(_score_chunk, chunk_rows), _SCORES)
+        .applyInPandas(score, _SCORES)
         .groupBy("product", n, "alpha", "beta")
         .agg(*named(fit=F.sum("fit"), ahead=F.sum("ahead"), variance=F.max(variance)))
         .groupBy("product")
@@ -79,18 +86,18 @@ def _score_chunk(chunk_rows: int, rows: pd.DataFrame) -> pd.DataFrame:
     for step, excess in enumerate(relative - 1):
         surprises[step + 1] = grid * surprises[step] + excess
 
-    fits = []
-    for b, surprise in enumerate(np.ascontiguousarray(surprises[first_own:-1].T)):
-        variances = 1 + np.outer(grid[: _STEPS - b], surprise)
-        fits.append(-0.5 * (np.log(variances) + relative[first_own:] / variances).sum(axis=1))
-
     b, a = np.nonzero(np.add.outer(np.arange(_STEPS), np.arange(_STEPS)) < _STEPS)
-    scores = {
-        "alpha": grid[a],
-        "beta": grid[b],
-        "fit": np.concatenate(fits),
-        "ahead": (1 + grid[a] * surprises[-1, b]) * ends_history,
-    }
+    alpha, alphas_per_beta, misfit = grid[a], np.bincount(b), 0.0
+    for start in range(first_own, len(rows), _ROWS_PER_LOGARITHM):
+        some = slice(start, min(start + _ROWS_PER_LOGARITHM, len(rows)))
+        variances = np.repeat(surprises[some], alphas_per_beta, axis=1)
+        variances *= alpha
+        variances += 1
+        misfit += np.log(variances.prod(axis=0))
+        misfit += relative[some] @ np.reciprocal(variances, out=variances)
+
+    ahead = (1 + alpha * surprises[-1, b]) * ends_history
+    scores = {"alpha": alpha, "beta": grid[b], "fit": -0.5 * misfit, "ahead": ahead}
     if head["n_candles"] <= chunk_rows:
         scores = {name: values[[scores["fit"].argmax()]] for name, values in scores.items()}
     return pd.DataFrame({**{name: head[name] for name in ("product", "n_candles", "variance")}, **scores})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wickwork.functions import prices
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import named, salted_join
-from wickwork.operators.series import BLOCK, PRODUCT_HISTORY, collapse_runs
+from wickwork.operators.series import BLOCK, PRODUCT_HISTORY, collapse_runs, unchanged
 from wickwork.runtime import materialize
 from wickwork.schemas import CANDLE_KEY
 
@@ -43,7 +43,8 @@ class RegimeModel:
         observed = np.ones(present.shape)
         observed[present] = np.concatenate(sequences.to_list())
         observed, present = observed.T[..., None], present.T[..., None]
-        evidence = np.where(present, np.exp(-_GAMMA_SHAPE * (observed / self.means + np.log(self.means))), 1.0)
+        density = np.exp(-_GAMMA_SHAPE * (observed / self.means + np.log(self.means)))
+        evidence = np.where(present, density, 1.0)
 
         forward, backward = np.empty_like(evidence), np.ones_like(evidence)
         prior = np.array([self.transitions[1, 0], self.transitions[0, 1]])
@@ -136,7 +137,7 @@ def regime_stretches(candles: DataFrame) -> DataFrame:
         **dict.fromkeys(("last_timestamp", "turbulent"), F.max),
         **dict.fromkeys(("n_candles", "spread_pct", "certainty"), F.sum),
     }
-    runs = collapse_runs(labelled, PRODUCT_HISTORY, lambda previous: previous("turbulent") == F.col("turbulent"), merge)
+    runs = collapse_runs(labelled, PRODUCT_HISTORY, unchanged("turbulent"), merge)
     return runs.select(
         "product",
         *named(

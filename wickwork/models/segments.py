@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def segment_products(
         .where(F.col("n") >= min_candles)
         .drop("n")
     )
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures)).first()
+    summaries = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures)
+    moments = profiles.agg(*summaries).first()
     if not any(deviation for _, deviation in moments):
         return profiles.withColumn("segment", F.lit(0))
 
@@ -45,5 +46,9 @@ def segment_products(
         for seed in range(starts)
     )
     models = concurrently(candles.sparkSession, *(partial(clusterer.fit, points) for clusterer in clusterers))
-    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
-    return best.transform(points).drop("features")
+    return max(models, key=_merit).transform(points).drop("features")
+
+
+def _merit(model: KMeansModel) -> tuple[int, float]:
+    filled = sum(size > 0 for size in model.summary.clusterSizes)
+    return filled, -model.summary.trainingCost

@@ -4,21 +4,22 @@ A *raw* frame has a ``product``, a ``candle`` array in the exchange's order, and
 sortable type that says which of two rows arrived later.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions import prices, times
 from wickwork.functions.numbers import finite_or_null, round_exact
-from wickwork.functions.validation import raw_field, reject_reason
+from wickwork.functions.validation import is_valid, raw_field, reject_reason
 from wickwork.operators.frames import keep_last
 from wickwork.schemas import CANDLE_COLUMNS, CANDLE_KEY, RAW_FIELDS
 
 
 def unpack(raw: DataFrame) -> DataFrame:
     """Add ``n_fields`` and the six named values, each null if absent or not finite."""
-    candle = F.col("candle")
-    values = {name: finite_or_null(raw_field(candle, name)) for name in RAW_FIELDS}
-    return raw.withColumns({"n_fields": F.array_size(candle), **values})
+    values = {name: finite_or_null(raw_field(name)) for name in RAW_FIELDS}
+    return raw.withColumns({"n_fields": F.array_size("candle"), **values})
 
 
 def validate(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -26,24 +27,22 @@ def validate(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a malformed candle fails the job; other invalid ones are still only marked.
     """
-    candle = F.col("candle")
-    reason = reject_reason(candle)
+    reason = reject_reason()
     if strict:
         failure = F.raise_error(F.concat(F.lit("malformed candle for "), F.col("product")))
         reason = F.when(reason == "malformed", failure).otherwise(reason)
-    values = {name: raw_field(candle, name) for name in RAW_FIELDS}
+    values = {name: raw_field(name) for name in RAW_FIELDS}
     return raw.withColumns({**values, "reason": reason}).withColumn(
-        "timestamp", F.when(F.col("reason").isNull(), F.col("ts").try_cast("long"))
+        "timestamp", F.when(F.col("reason").isNull(), F.floor("ts"))
     )
 
 
 def valid_candles(raw: DataFrame) -> DataFrame:
     """The valid rows, with named values and a ``timestamp`` in place of the array."""
-    candle = F.col("candle")
     return (
-        raw.where(reject_reason(candle).isNull())
-        .withColumns({name: raw_field(candle, name) for name in RAW_FIELDS})
-        .withColumn("timestamp", F.col("ts").try_cast("long"))
+        raw.where(is_valid())
+        .withColumns({name: raw_field(name) for name in RAW_FIELDS})
+        .withColumn("timestamp", F.floor("ts"))
         .drop("candle")
     )
 
@@ -62,18 +61,21 @@ def enrich(
 
     Where the raw time ``ts`` is at hand, ``datetime`` keeps the fraction that ``timestamp`` drops.
     """
-    if "ts" in candles.columns:
+    return candles.withColumns(_derived("ts" in candles.columns, price_digits, percent_digits))
+
+
+@cache
+def _derived(has_raw_time: bool, price_digits: int, percent_digits: int) -> dict[str, Column]:
+    if has_raw_time:
         datetime = times.from_fractional_seconds(F.col("ts"))
     else:
         datetime = times.from_seconds(F.col("timestamp"))
-    return candles.withColumns(
-        {
-            "datetime": datetime,
-            "avg_price": round_exact(prices.average_price(), price_digits),
-            "price_change": round_exact(prices.price_change(), price_digits),
-            "price_change_pct": round_exact(prices.price_change_pct(), percent_digits),
-        }
-    )
+    return {
+        "datetime": datetime,
+        "avg_price": round_exact(prices.average_price(), price_digits),
+        "price_change": round_exact(prices.price_change(), price_digits),
+        "price_change_pct": round_exact(prices.price_change_pct(), percent_digits),
+    }
 
 
 def clean(raw: DataFrame) -> DataFrame:

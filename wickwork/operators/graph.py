@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Every step ends in a reliable checkpoint."""
+"""Graph algorithms as loops of joins. Every step ends in a written table, which cuts its lineage."""
 
 from collections.abc import Callable
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wickwork.operators.frames import named, salted_join, union_all
 from wickwork.runtime import materialize
 
-# How many finished levels of a search are gathered into one checkpoint, to keep plans small.
-_LEVELS_PER_CHECKPOINT = 32
+# How many finished levels of a search are gathered into one table, to keep plans small.
+_LEVELS_PER_TABLE = 32
 
 
 def breadth_first(roots: DataFrame, node: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -27,7 +27,7 @@ def breadth_first(roots: DataFrame, node: str, step: Callable[[DataFrame], DataF
             return union_all(levels)
         recent = [recent[-1], level]
         levels.append(level.withColumn("hops", F.lit(hops)))
-        if len(levels) == _LEVELS_PER_CHECKPOINT:
+        if len(levels) == _LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels))]
 
 

@@ -35,7 +35,8 @@ def trailing_halves(
     timestamp = F.col("timestamp")
     return (
         rows.withColumn("_lag", F.explode(F.lit([0, 1])))
-        .withColumns({"_period": floor_div(timestamp, seconds) + lag, "_phase": F.pmod(timestamp, F.lit(seconds))})
+        .withColumn("_period", floor_div(timestamp, seconds) + lag)
+        .withColumn("_phase", F.pmod(timestamp, F.lit(seconds)))
         .withColumn("older", half(period.orderBy(phase.desc(), lag), periods_ago=1))
         .where(lag == 0)
         .withColumn("newer", half(period.orderBy(phase), periods_ago=0))

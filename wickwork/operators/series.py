@@ -6,8 +6,10 @@ summary of each block passes through a window over the whole key. Results equal
 window.
 """
 
+import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,7 +43,10 @@ class Series:
         if BLOCK in rows.columns:
             return rows
         block = F.floor(F.col(self.order[0]) / self.span) if self.span else F.lit(0)
-        return rows.withColumn(BLOCK, block)
+        # The optimizer would add this filter to the block summaries alone. The rows and their
+        # summaries would then differ in plan, and could not share the work that precedes them.
+        present = reduce(operator.and_, (F.col(name).isNotNull() for name in (*self.keys, BLOCK)))
+        return rows.withColumn(BLOCK, block).where(present)
 
     @property
     def within_block(self) -> WindowSpec:
@@ -147,11 +152,20 @@ def with_previous(rows: DataFrame, series: Series, **sources: str) -> DataFrame:
 
 def with_next(rows: DataFrame, series: Series, **sources: str) -> DataFrame:
     """Add the following row's value of each source column. All order columns must be numeric."""
+    if not series.span:
+        return look_back(
+            rows, series, 0, lambda window: {new: F.lead(old).over(window) for new, old in sources.items()}
+        )
     mirrored = {f"_minus_{name}": -F.col(name) for name in series.order}
     backwards = Series(series.keys, tuple(mirrored), series.span)
     return with_previous(rows.drop(BLOCK).withColumns(mirrored), backwards, **sources).drop(*mirrored)
 
 
+def unchanged(name: str) -> Callable[[Aggregate], Column]:
+    """The rule for :func:`collapse_runs` that a run lasts while a column keeps its value."""
+    return lambda previous: previous(name).eqNullSafe(F.col(name))
+
+
 def collapse_runs(
     rows: DataFrame,
     series: Series,

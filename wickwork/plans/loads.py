@@ -1,7 +1,6 @@
 """Loading raw candles into the candle table: incremental, full refresh and backfill."""
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -19,7 +18,7 @@ from wickwork.runtime import cached
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import CandleSource, Products, product_frame, shared_range
-from wickwork.sources.folders import save_output
+from wickwork.sources.folders import run_name, save_output
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +109,7 @@ def _epoch_seconds(bound: Bound, default: int) -> int:
 def _checked(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Rows that each count once; rejected ones have no timestamp, so they displace nothing."""
     return cleaning.validate(raw, strict).select(
-        *CANDLE_KEY, "seq", *OHLCV, *named(ts=usable_time(F.col("candle")), n_rows=F.lit(1))
+        *CANDLE_KEY, "seq", *OHLCV, *named(ts=usable_time(), n_rows=F.lit(1))
     )
 
 
@@ -142,7 +141,6 @@ def _record_run(table: CandleTable, batch: DataFrame) -> LoadResult:
         .select("product", "fetched", "skipped", "transformed", "loaded", "stored")
         .observe(observation, *totals("fetched", "transformed", "loaded"))
     )
-    run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    products = save_output(products, (table.folder / "_runs" / run).path)
+    products = save_output(products, (table.folder / "_runs" / run_name()).path)
     log.info("loaded %s: %s", table.folder.path, observation.get)
     return LoadResult(products=products, **observation.get)

@@ -16,6 +16,7 @@ from wickwork.operators.frames import named, union_all
 from wickwork.plans import loads, replays, requests, upkeep
 from wickwork.plans.run import run
 from wickwork.runtime import concurrently, scratch_folder
+from wickwork.sources.archives import read_archive_lines
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import FeedSource
 from wickwork.sources.market_data import MarketData
@@ -45,6 +46,13 @@ def incremental_load(spark: SparkSession, folder: str, output: str | None = None
     return table.read()
 
 
+def incremental_load_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What an incremental load fetched, skipped and loaded per product, and what is stored after."""
+    data = MarketData(spark, folder)
+    table = _starting_table(data, output or scratch_folder(spark, "incremental-load"))
+    return loads.load(table, FeedSource(data.raw_candles), data.products).products
+
+
 def full_refresh_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The table after reloading the default range: corrections applied, nothing deleted."""
     data = MarketData(spark, folder)
@@ -80,6 +88,16 @@ def fetch_and_archive(spark: SparkSession, folder: str, output: str | None = Non
     return replays.archive_responses(data.api_responses, data.products, output)
 
 
+def rebuild_from_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The candle table built from nothing but the audit archive of a fetch, as after losing it."""
+    output = output or scratch_folder(spark, "rebuild-from-archive")
+    data = MarketData(spark, folder)
+    replays.archive_responses(data.api_responses, data.products, output)
+    table = CandleTable(spark, f"{output}/candles")
+    loads.load_raw(table, read_archive_lines(spark, f"{output}/archive"))
+    return table.read()
+
+
 def response_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The candle tables, one per granularity, built from the recorded responses."""
     output = output or scratch_folder(spark, "response-load")

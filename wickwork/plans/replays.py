@@ -119,7 +119,7 @@ def replay_archives_strictly(table: CandleTable, documents: DataFrame, output: s
 def _verdicts(parsed: DataFrame, raw: DataFrame) -> DataFrame:
     reason, readable = F.col("reason"), F.col("readable")
     reasons = raw.select(
-        "archive_id", F.coalesce(reject_reason(F.col("candle")), F.lit("valid")).alias("reason")
+        "archive_id", F.coalesce(reject_reason(), F.lit("valid")).alias("reason")
     )
     counts = (
         union_all([parsed.select("archive_id", readable), reasons])

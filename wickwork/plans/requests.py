@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.config import DEFAULTS, HOUR, Defaults
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
-from wickwork.functions.validation import reject_reason, usable_time
+from wickwork.functions.validation import is_valid, usable_time
 from wickwork.operators.frames import named, salted_join, union_all
 from wickwork.operators.ranges import count_in_ranges
 from wickwork.runtime import materialize
@@ -89,9 +89,9 @@ def dry_run(
     ranges = plan_ranges(requests, candles, defaults).where(F.col("start") <= F.col("end"))
     ranges = materialize(ranges.drop("start_source"))
 
-    candle, ts = F.col("candle"), F.col("ts")
-    arrivals = raw.groupBy("product", usable_time(candle).alias("ts")).agg(
-        *named(fetched=F.count("*"), transformed=F.count_if(reject_reason(candle).isNull()))
+    ts = F.col("ts")
+    arrivals = raw.groupBy("product", usable_time().alias("ts")).agg(
+        *named(fetched=F.count("*"), transformed=F.count_if(is_valid()))
     )
     dated = count_in_ranges(ranges, arrivals.where(ts.isNotNull()), ["product"], ts, "request_id", counts)
     undated = salted_join(ranges, arrivals.where(ts.isNull()), ["product"], "request_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wickwork.config import DEFAULTS, Defaults
 from wickwork.plans.loads import Bound, LoadResult, load
-from wickwork.reports.export import export_reports, report_names
+from wickwork.reports.export import exports_of, write_exports
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import CandleSource, Products
 
@@ -39,7 +39,7 @@ def run(
 
     A load that fails raises, so reports never describe a half-updated table.
     """
-    names = () if skip_reports else report_names(report_set)
+    exports = [] if skip_reports else exports_of(report_set, report_folder, file_format)
     loaded = None
     if skip_load:
         table.recover()
@@ -47,4 +47,5 @@ def run(
         raise ValueError("a source is needed unless the load is skipped")
     else:
         loaded = load(table, source, products, start, end, full_refresh, strict, defaults)
-    return RunResult(loaded, export_reports(table.read(), report_folder, names, file_format))
+    written = write_exports(table.read(), exports)
+    return RunResult(loaded, {export.report: rows for export, rows in zip(exports, written)})

@@ -70,7 +70,7 @@ def load_day_by_day(table: CandleTable, raw: DataFrame, output: str) -> DataFram
     The table is the only state between runs. The feed is scanned once, to file it by day.
     """
     spark = table.spark
-    inbox = WorkFolder.inside(Location(spark, f"{output}/inbox"))
+    inbox = WorkFolder(Location(spark, f"{output}/inbox"))
     dated = raw.select("seq", "product", "candle", F.col("fetched_at").cast("date").alias("run_date"))
     dated.write.partitionBy("run_date").parquet(inbox.path)
     days = sorted(inbox.names(), key=lambda name: date.fromisoformat(name.partition("=")[2]))
@@ -107,7 +107,11 @@ def repair_gaps(table: CandleTable, raw: DataFrame, output: str) -> DataFrame:
     table.append(cleaning.enrich(repairs))
 
     holes = save_output(missing_stretches(table.read()), f"{output}/remaining_holes")
-    counts = {"repaired": (repairs, 1), "holes_after": (holes, F.col("missing_hours")), "n_candles": (table.read(), 1)}
+    counts = {
+        "repaired": (repairs, 1),
+        "holes_after": (holes, F.col("missing_hours")),
+        "n_candles": (table.read(), 1),
+    }
     return (
         union_all(rows.select("product", F.lit(n).alias(name)) for name, (rows, n) in counts.items())
         .groupBy("product")

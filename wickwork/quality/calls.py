@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions import times
 from wickwork.operators.frames import named
 from wickwork.operators.ranges import uncovered_ranges
-from wickwork.sources.responses import REQUEST_KEY, parse_responses
+from wickwork.sources.responses import REQUEST_KEY, parse_responses, requested_range
 
 
 def call_outcomes(responses: DataFrame) -> DataFrame:
@@ -44,7 +43,6 @@ def call_outcomes(responses: DataFrame) -> DataFrame:
 def retry_list(responses: DataFrame) -> DataFrame:
     """The stretches of time that a failed call asked for and no usable one ever did."""
     keys = ["product", "granularity"]
-    bounds = named(start=times.parse_iso(F.col("range_start")), end=times.parse_iso(F.col("range_end")))
-    asked = parse_responses(responses).select(*keys, "usable", *bounds)
+    asked = parse_responses(responses).select(*keys, "usable", *requested_range())
     missing = uncovered_ranges(asked, keys, covers=F.col("usable"))
     return missing.withColumnsRenamed({"start": "first_second", "end": "last_second"})

@@ -10,7 +10,7 @@ from wickwork.functions.validation import REASONS, reject_reason
 from wickwork.operators import cleaning
 from wickwork.operators.frames import keep_last, named, salted_join, union_all
 from wickwork.operators.quantiles import exact_quantiles
-from wickwork.operators.series import Series, collapse_runs, running_sum, so_far, with_next
+from wickwork.operators.series import Series, collapse_runs, running_sum, so_far, unchanged, with_next
 from wickwork.runtime import materialize
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import product_totals
@@ -21,14 +21,14 @@ _SKETCH_BITS = 14
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Each invalid row once and unchanged, with the first rule it breaks and its ``copies``."""
-    marked = raw.withColumn("reason", reject_reason(F.col("candle"))).dropna(subset="reason")
+    marked = raw.withColumn("reason", reject_reason()).dropna(subset="reason")
     return marked.groupBy(*marked.columns).agg(F.count("*").alias("copies"))
 
 
 def validation_counts(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Fetched, kept and skipped rows per product, by rule. Listed products without rows show 0."""
     reason = F.col("reason")
-    outcomes = raw.groupBy("product", reject_reason(F.col("candle")).alias("reason")).count()
+    outcomes = raw.groupBy("product", reject_reason().alias("reason")).count()
     conditions = {
         "fetched": F.lit(True),
         "kept": reason.isNull(),
@@ -101,7 +101,7 @@ def _versions(sightings: DataFrame, span: int | None) -> DataFrame:
         "n_sightings": F.sum,
         "values": F.min,
     }
-    runs = collapse_runs(rows, series, lambda previous: previous("values") == F.col("values"), merge)
+    runs = collapse_runs(rows, series, unchanged("values"), merge)
     numbered = running_sum(runs.drop("opens_series"), series, version=F.lit(1))
     return with_next(numbered, series, next_seq="first_seq").select(
         *CANDLE_KEY,

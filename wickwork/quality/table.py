@@ -9,7 +9,7 @@ from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.quantiles import exact_quantiles
-from wickwork.operators.series import PRODUCT_HISTORY, collapse_runs
+from wickwork.operators.series import PRODUCT_HISTORY, collapse_runs, unchanged
 from wickwork.runtime import materialize
 from wickwork.schemas import CANDLE_KEY
 
@@ -20,10 +20,11 @@ _MAD_SCALE = 0.6745
 def profile(candles: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of odd candles, completeness and staleness for every stored or listed product."""
     timestamp, hour, high, low = map(F.col, ("timestamp", "hour", "high", "low"))
+    outside = (F.least("open", "close") < low) | (F.greatest("open", "close") > high)
     counts = {
         "n_candles": F.count("*"),
         "n_off_hour": F.count_if(timestamp % HOUR != 0),
-        "n_outside_range": F.count_if((F.least("open", "close") < low) | (F.greatest("open", "close") > high)),
+        "n_outside_range": F.count_if(outside),
         "n_flat": F.count_if(high == low),
         "n_zero_volume": F.count_if(F.col("volume") == 0),
         "n_rounded_away": F.count_if(prices.average_price() < 0.5 / 10**prices.PRICE_DIGITS),
@@ -80,7 +81,7 @@ def flat_runs(candles: DataFrame, min_candles: int = 3) -> DataFrame:
         ),
     )
     merge = {"timestamp": F.min, "last_timestamp": F.max, "n_candles": F.sum, "price": F.max, "volume": F.sum}
-    runs = collapse_runs(rows, PRODUCT_HISTORY, lambda previous: previous("price").eqNullSafe(F.col("price")), merge)
+    runs = collapse_runs(rows, PRODUCT_HISTORY, unchanged("price"), merge)
     return (
         runs.where(F.col("price").isNotNull() & (F.col("n_candles") >= min_candles))
         .select("product", *merge)

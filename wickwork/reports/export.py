@@ -1,33 +1,39 @@
 """Writing reports as files, one named folder each, and reading them back."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.frames import named, union_all
 from wickwork.reports import series
-from wickwork.runtime import concurrently, empty_frame
+from wickwork.runtime import cached, concurrently, empty_frame
 
 log = logging.getLogger(__name__)
 
+REPORT_KEY = ("product", "datetime")
+
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is built from candles, and the column that it is mainly about."""
+    """A report's ``values``, the main one last, and the step that adds them to enriched candles."""
+
+    values: tuple[str, ...]
+    derive: Callable[[DataFrame], DataFrame] = lambda candles: candles
 
-    build: Callable[[DataFrame], DataFrame]
-    measure: str
+    def of(self, candles: DataFrame) -> DataFrame:
+        return self.derive(candles).select(*REPORT_KEY, *self.values)
 
 
 REPORTS = {
-    "hourly_volume": Report(series.hourly_volume, "volume"),
-    "avg_price": Report(series.avg_price, "avg_price"),
-    "price_volatility": Report(series.price_volatility, "spread_pct"),
-    "price_change_trends": Report(series.price_change_trends, "cumulative_change"),
+    "hourly_volume": Report(("volume",)),
+    "avg_price": Report(("avg_price",)),
+    "price_volatility": Report(("high", "low", "spread", "mid_price", "spread_pct"), series.with_spread),
+    "price_change_trends": Report(("price_change_pct", "cumulative_change"), series.with_cumulative_change),
 }
 REPORT_SETS = {
     "required": ("hourly_volume", "avg_price"),
@@ -35,14 +41,12 @@ REPORT_SETS = {
     "all": tuple(REPORTS),
 }
 
-# Options for writing and reading alike. Left to its defaults, Spark would cut times to
-# milliseconds and trim the white space that tells some product ids apart.
-_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+# Left to its defaults, Spark would trim the white space that tells some product ids apart, and
+# write times only to the millisecond.
 FILE_FORMATS = {
     "parquet": {},
-    "json": _TEXT,
+    "json": {},
     "csv": {
-        **_TEXT,
         "header": "true",
         "escape": '"',
         "quoteAll": "true",
@@ -52,43 +56,80 @@ FILE_FORMATS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def report_names(report_set: str = "all") -> tuple[str, ...]:
-    if report_set not in REPORT_SETS:
-        raise ValueError(f"unknown report set {report_set!r}; choose from {list(REPORT_SETS)}")
-    return REPORT_SETS[report_set]
+@dataclass(frozen=True)
+class Export:
+    """One report to be written to ``<folder>/<report>``, replacing the previous one."""
 
+    report: str
+    folder: str
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        _require("report", self.report, REPORTS)
+        _require("file format", self.file_format, FILE_FORMATS)
+
+    def write(self, derived: DataFrame) -> DataFrame:
+        path, options = f"{self.folder}/{self.report}", FILE_FORMATS[self.file_format]
+        rows = derived.select(*REPORT_KEY, *REPORTS[self.report].values)
+        rows.write.save(path, self.file_format, "overwrite", timestampNTZFormat=_TIME_FORMAT, **options)
+        log.info("wrote the report %s", path)
+        written = rows.sparkSession.read.load(path, self.file_format, rows.schema, mode="FAILFAST", **options)
+        # CSV reads empty text as null, and a product is never null.
+        return written.fillna({"product": ""})
 
-def export_reports(
-    candles: DataFrame, folder: str, names: Sequence[str], file_format: str = "parquet"
-) -> dict[str, DataFrame]:
-    """Write each named report to ``<folder>/<name>``, replacing the previous one.
 
-    Files are in order of product and time. Returns the reports as read back; without candles they
-    are empty and nothing is written.
+def exports_of(report_set: str, folder: str, file_format: str = "parquet") -> list[Export]:
+    _require("report set", report_set, REPORT_SETS)
+    return [Export(report, folder, file_format) for report in REPORT_SETS[report_set]]
+
+
+def write_exports(candles: DataFrame, exports: Sequence[Export]) -> list[DataFrame]:
+    """Write reports in order of product and time, and return them as read back.
+
+    All reports have the same rows in the same order, so one scan and one sort serve them all.
+    Without candles they are empty and nothing is written.
     """
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unknown file format {file_format!r}; choose from {list(FILE_FORMATS)}")
     spark = candles.sparkSession
-    reports = {name: REPORTS[name].build(candles) for name in names}
-    if reports and candles.isEmpty():
-        log.warning("there are no candles, so no report is written")
-        return {name: empty_frame(spark, rows.schema) for name, rows in reports.items()}
-    writes = (partial(_write, rows, f"{folder}/{name}", file_format) for name, rows in reports.items())
-    return dict(zip(reports, concurrently(spark, *writes)))
+    reports = [REPORTS[export.report] for export in exports]
+    if not exports or candles.isEmpty():
+        log.info("there is nothing to report, so nothing is written")
+        return [empty_frame(spark, report.of(candles).schema) for report in reports]
+
+    distinct = list(dict.fromkeys(reports))
+    values = [value for report in distinct for value in report.values]
+    derived = reduce(lambda rows, report: report.derive(rows), distinct, candles)
+    ordered = derived.select(*REPORT_KEY, *values).orderBy(*REPORT_KEY)
+    with cached(ordered) if len(exports) > 1 else nullcontext():
+        return concurrently(spark, *(partial(export.write, ordered) for export in exports))
 
 
-def export_report_set(
+def export_reports(
     candles: DataFrame, folder: str, report_set: str = "all", file_format: str = "parquet"
-) -> DataFrame:
-    """Export a set of reports and account for the files, per report and product."""
-    written = export_reports(candles, folder, report_names(report_set), file_format)
+) -> dict[str, DataFrame]:
+    """Write one set of reports under ``folder``, and return them by name as read back."""
+    exports = exports_of(report_set, folder, file_format)
+    return dict(zip(REPORT_SETS[report_set], write_exports(candles, exports)))
+
+
+def export_and_account(candles: DataFrame, folder: str, formats: Mapping[str, str]) -> DataFrame:
+    """Write each report set in its format to ``<folder>/<set>``, and summarise the files per product."""
+    planned = [
+        (report_set, export)
+        for report_set, file_format in formats.items()
+        for export in exports_of(report_set, f"{folder}/{report_set}", file_format)
+    ]
+    written = write_exports(candles, [export for _, export in planned])
     values = union_all(
-        rows.select(*named(report=F.lit(name), value=F.col(REPORTS[name].measure)), "product", "datetime")
-        for name, rows in written.items()
+        rows.select(
+            *REPORT_KEY,
+            *named(report_set=F.lit(report_set), report=F.lit(export.report), value=F.col(rows.columns[-1])),
+        )
+        for (report_set, export), rows in zip(planned, written)
     )
-    return values.groupBy(F.lit(report_set).alias("report_set"), "report", "product").agg(
+    return values.groupBy("report_set", "report", "product").agg(
         *named(
             n_rows=F.count("*"),
             first_datetime=F.min("datetime"),
@@ -99,11 +140,6 @@ def export_report_set(
     )
 
 
-def _write(report: DataFrame, path: str, file_format: str) -> DataFrame:
-    options = FILE_FORMATS[file_format]
-    writer = report.orderBy("product", "datetime").write.format(file_format).options(**options)
-    writer.mode("overwrite").save(path)
-    log.info("wrote the report %s", path)
-    reader = report.sparkSession.read.format(file_format).options(**options).schema(report.schema)
-    # CSV reads empty text as null, and a product is never null.
-    return reader.load(path).fillna({"product": ""})
+def _require(what: str, choice: str, choices: Mapping) -> None:
+    if choice not in choices:
+        raise ValueError(f"unknown {what} {choice!r}; choose from {list(choices)}")

@@ -3,18 +3,15 @@
 Those that write files put them under ``output``, by default a new scratch folder.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.config import DEFAULTS, HOUR
 from wickwork.operators import bars, cleaning
-from wickwork.operators.frames import union_all
 from wickwork.plans.requests import per_product, read_bounds
 from wickwork.reports import lookups, series
-from wickwork.reports.export import export_report_set, export_reports
-from wickwork.runtime import concurrently, scratch_folder
+from wickwork.reports.export import Export, export_and_account, write_exports
+from wickwork.runtime import scratch_folder
 from wickwork.schemas import OHLCV
 from wickwork.sources.market_data import MarketData
 
@@ -32,8 +29,8 @@ PRODUCT_TOTALS_SQL = """
 
 
 def _written_report(name: str, spark: SparkSession, folder: str, output: str | None) -> DataFrame:
-    candles = MarketData(spark, folder).candles
-    return export_reports(candles, output or scratch_folder(spark, "reports"), [name])[name]
+    export = Export(name, output or scratch_folder(spark, "reports"))
+    return write_exports(MarketData(spark, folder).candles, [export])[0]
 
 
 def hourly_volume_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -59,13 +56,8 @@ def price_change_trends_report(spark: SparkSession, folder: str, output: str | N
 def export_report_sets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """An account of the three report sets, exported as CSV, JSON and Parquet respectively."""
     output = output or scratch_folder(spark, "report-sets")
-    candles = MarketData(spark, folder).candles
     formats = {"required": "csv", "additional": "json", "all": "parquet"}
-    exports = (
-        partial(export_report_set, candles, f"{output}/{report_set}", report_set, file_format)
-        for report_set, file_format in formats.items()
-    )
-    return union_all(concurrently(spark, *exports))
+    return export_and_account(MarketData(spark, folder).candles, output, formats)
 
 
 def compare_products(

@@ -11,18 +11,11 @@ from wickwork.schemas import CANDLE_KEY
 from wickwork.sources.candle_table import product_totals, select_candles
 
 
-def hourly_volume(candles: DataFrame) -> DataFrame:
-    return candles.select("product", "datetime", "volume")
-
-
-def avg_price(candles: DataFrame) -> DataFrame:
-    return candles.select("product", "datetime", "avg_price")
-
-
-def price_volatility(candles: DataFrame) -> DataFrame:
-    """Each candle's high-low band, and its width in percent of the mid price."""
-    band = named(spread=prices.spread(), mid_price=prices.mid_price(), spread_pct=prices.spread_pct())
-    return candles.select("product", "datetime", "high", "low", *band)
+def with_spread(candles: DataFrame) -> DataFrame:
+    """Add the width of each candle's high-low band, also in percent of the mid price."""
+    return candles.withColumns(
+        {"spread": prices.spread(), "mid_price": prices.mid_price(), "spread_pct": prices.spread_pct()}
+    )
 
 
 def with_cumulative_change(candles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -46,12 +39,6 @@ def with_cumulative_change(candles: DataFrame, earlier: DataFrame | None = None)
     )
 
 
-def price_change_trends(candles: DataFrame) -> DataFrame:
-    """Each candle's percent change and its running total."""
-    changes = candles.select(*CANDLE_KEY, "datetime", "price_change_pct")
-    return with_cumulative_change(changes).drop("timestamp")
-
-
 def compare(candles: DataFrame, product_a: str, product_b: str) -> DataFrame:
     """Two products side by side on one time axis, null where one of them has no candle."""
     sides = {"a": product_a, "b": product_b}

@@ -5,7 +5,6 @@ import json
 import time
 import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,10 +16,16 @@ from pyspark.sql import functions as F
 
 from wickwork.config import HOUR
 from wickwork.functions import times
-from wickwork.operators.frames import keep_last, named
-from wickwork.sources.feeds import CandleSource, slice_ranges
-from wickwork.sources.folders import save_output
-from wickwork.sources.responses import HTTP_OK, REQUEST_KEY, parse_responses, response_candles
+from wickwork.operators.frames import named
+from wickwork.sources.feeds import CandleSource, slice_ranges, within_range
+from wickwork.sources.folders import run_name, save_output
+from wickwork.sources.responses import (
+    HTTP_OK,
+    REQUEST_KEY,
+    parse_responses,
+    requested_range,
+    response_candles,
+)
 
 Answer = tuple[int | None, str | None]
 
@@ -89,16 +94,16 @@ class ExchangeSource(CandleSource):
             .mapInPandas(self._call_all, schema)
             .select(F.monotonically_increasing_id().alias("response_id"), "*")
         )
-        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        return save_output(attempts, f"{self.landing}/run={run}")
+        return save_output(attempts, f"{self.landing}/{run_name()}")
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         """The raw candles of all ranges. Raises rather than pass a failed slice off as empty."""
-        final = parse_responses(keep_last(self.record(ranges), REQUEST_KEY, "response_id"))
-        lost = final.where(~F.col("usable")).select(*REQUEST_KEY, "http_status", "outcome").first()
+        parsed = parse_responses(self.record(ranges))
+        ending = F.max_by(F.struct("usable", "outcome", "http_status"), "response_id").alias("ending")
+        lost = parsed.groupBy(*REQUEST_KEY).agg(ending).where(~F.col("ending.usable")).first()
         if lost:
-            raise FetchError(f"no usable answer for {lost.asDict()}; see {self.landing}")
-        return response_candles(final)
+            raise FetchError(f"no usable answer for {lost.asDict(recursive=True)}; see {self.landing}")
+        return within_range(response_candles(parsed, *requested_range()))
 
     def _call_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for calls in batches:

@@ -41,20 +41,25 @@ def slice_ranges(ranges: DataFrame, slice_seconds: int) -> DataFrame:
     return ranges.where(start <= end).withColumn("slice", F.explode(numbers)).withColumns(bounds)
 
 
+def within_range(bounded: DataFrame) -> DataFrame:
+    """The raw rows from their ``start`` through their ``end``.
+
+    Rows without a usable time belong to every range, so that validation sees and counts them.
+    """
+    inside = usable_time().between(F.col("start"), F.col("end"))
+    return bounded.where(F.coalesce(inside, F.lit(True))).drop("start", "end")
+
+
 class CandleSource(ABC):
     """Something that a load can ask for raw candles."""
 
     @abstractmethod
     def fetch(self, ranges: DataFrame) -> DataFrame:
-        """Raw candles for one ``(product, start, end)`` row per product, bounds inclusive."""
+        """The raw candles within one ``(product, start, end)`` range per product, and no others."""
 
 
 class FeedSource(CandleSource):
-    """A feed of one granularity that has already landed.
-
-    Rows without a usable time belong to every range of their product that is not inverted, so that
-    validation sees and counts them.
-    """
+    """A feed of one granularity that has already landed."""
 
     def __init__(self, raw: DataFrame, granularity: int = HOUR):
         self.raw = raw
@@ -62,7 +67,7 @@ class FeedSource(CandleSource):
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         bounds = ranges.where(F.col("start") <= F.col("end")).select("product", "start", "end")
-        return self._in_range(salted_join(self.raw, bounds, ["product"], "seq"))
+        return within_range(salted_join(self.raw, bounds, ["product"], "seq"))
 
     def scan(
         self,
@@ -79,16 +84,12 @@ class FeedSource(CandleSource):
         undated = ranges.where(F.lit(start <= end)).withColumn("slice", F.lit(_UNDATED_SLICE))
         slices = slice_ranges(ranges, slice_seconds).select(*undated.columns).union(undated)
 
-        second = F.floor(usable_time(F.col("candle")))
+        second = F.floor(usable_time())
         own_slice = F.coalesce(floor_div(second, slice_seconds), F.lit(_UNDATED_SLICE))
         return (
-            self._in_range(shared_range(self.raw, start, end))
+            within_range(shared_range(self.raw, start, end))
             .withColumn("slice", own_slice)
             .join(slices, ["product", "slice"], "left_semi")
             .select(*self.raw.columns)
             .distinct()
         )
-
-    def _in_range(self, bounded: DataFrame) -> DataFrame:
-        inside = usable_time(F.col("candle")).between(F.col("start"), F.col("end"))
-        return bounded.where(F.coalesce(inside, F.lit(True))).select(*self.raw.columns)

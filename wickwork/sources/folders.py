@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,22 +11,31 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder, handled through Hadoop so that local disks, HDFS and object stores work."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if self._parent:
+            return self._parent._hadoop_path.suffix(f"/{self.name}")
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -36,8 +45,8 @@ class Location:
         """The sorted names in this folder, without those that Spark hides; none if it is missing."""
         if not self.exists():
             return []
-        found = (item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        names = (item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -67,14 +76,18 @@ class Location:
 class WorkFolder(Location):
     """A uniquely named folder that the running job makes for itself, and so may remove again."""
 
-    @classmethod
-    def inside(cls, parent: Location) -> "WorkFolder":
-        return cls(parent.spark, (parent / uuid.uuid4().hex).path)
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}", parent)
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
 
+def run_name() -> str:
+    """A unique folder name that sorts by the time of the run."""
+    return f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
 def save_output(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's named output as Parquet, log its size, and return it as read back."""
     observation = Observation()

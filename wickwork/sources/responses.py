@@ -1,9 +1,9 @@
 """Decoding the exchange's recorded responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions import json_text
+from wickwork.functions import json_text, times
 from wickwork.operators.frames import evaluate_once
 
 HTTP_OK = 200
@@ -30,6 +30,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumns({"usable": usable, "outcome": outcome})
 
 
+def requested_range() -> list[Column]:
+    """A response's bounds as ``start`` and ``end`` in epoch seconds, null if unreadable."""
+    return [times.parse_iso(F.col(f"range_{bound}")).alias(bound) for bound in ("start", "end")]
+
+
 def failed_responses(parsed: DataFrame) -> DataFrame:
     """The calls that gave nothing to decode, with their status, body and outcome."""
     return parsed.where(~F.col("usable")).drop("elements", "usable")
@@ -41,7 +46,7 @@ def decode_elements(documents: DataFrame) -> DataFrame:
     return evaluate_once(entries, "candle", json_text.element_numbers(F.col("element")))
 
 
-def response_candles(parsed: DataFrame) -> DataFrame:
+def response_candles(parsed: DataFrame, *carried: Column) -> DataFrame:
     """The raw candles of usable responses. Later responses, then later elements, count as newer."""
-    candles = decode_elements(parsed.select("response_id", "product", "granularity", "elements"))
+    candles = decode_elements(parsed.select("response_id", "product", "granularity", *carried, "elements"))
     return candles.withColumn("seq", F.struct("response_id", "pos"))

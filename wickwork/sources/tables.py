@@ -23,6 +23,7 @@ from wickwork.sources.folders import Location, WorkFolder
 from wickwork.sources.market_data import READ_EVERYTHING
 
 PART = "part"
+_ALL_TIME = "all"
 _PERIOD_TEXT = {"day": len("2025-11-17"), "month": len("2025-11"), "year": len("2025")}
 
 
@@ -42,14 +43,21 @@ class Layout:
             raise ValueError(f"unsupported layout: {self}")
 
     def partition(self) -> Column:
-        """A row's partition, such as ``2025-11`` or, with shards, ``2025-11.3``."""
-        period = F.lit("all")
+        """A row's partition, such as ``2025-11`` or, with shards, ``2025-11.3-of-8``."""
+        period = F.lit(_ALL_TIME)
         if self.period:
             day = times.day_of(F.col("timestamp")).cast("string")
             period = F.substring(day, 1, _PERIOD_TEXT[self.period])
         if self.shards == 1:
             return period
-        return F.concat_ws(".", period, F.pmod(F.xxhash64("product"), F.lit(self.shards)))
+        shard = F.pmod(F.xxhash64("product"), F.lit(self.shards))
+        return F.concat(period, F.lit("."), shard, F.lit(f"-of-{self.shards}"))
+
+    def made(self, partition: str) -> bool:
+        """Whether a partition's name is one that this layout gives."""
+        period, shards = partition.partition(".")[0], partition.partition("-of-")[2]
+        same_period = len(period) == _PERIOD_TEXT.get(self.period, len(_ALL_TIME))
+        return same_period and int(shards or 1) == self.shards
 
     def may_hold(self, partition: str, start: int | None, end: int | None) -> bool:
         """Whether a partition's period overlaps the given epoch seconds."""
@@ -86,15 +94,19 @@ class ParquetTable:
         self.key = list(key)
         self.layout = layout
         self.on_progress = on_progress
+        self._columns = [_checked(field) for field in self.schema]
+        self._partition = layout.partition().alias(PART)
 
     def partitions(self, start: int | None = None, end: int | None = None) -> list[str]:
         """The stored partitions that may hold timestamps from ``start`` through ``end``."""
         stored = _partitions_in(self.folder)
+        if not all(map(self.layout.made, stored)):
+            raise ValueError(f"{self.folder.path} was not written with {self.layout}")
         return [name for name in stored if self.layout.may_hold(name, start, end)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most calendar periods times shards."""
-        return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table, or only some of its partitions. A missing table has no rows."""
@@ -111,9 +123,14 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows with distinct keys, each replacing a stored row with its key whole."""
-        self.merge(rows, lambda stored: stored.join(rows, self.key, "left_anti").unionByName(
-            rows.select(*self.schema.names)
-        ))
+        rows = rows.select(*self.schema.names)
+        self.merge(rows, lambda stored: stored.join(rows, self.key, "left_anti").unionByName(rows))
+
+    def compact(self, start: int | None = None, end: int | None = None) -> None:
+        """Merge the small files that appends leave in the partitions of a time range."""
+        self.recover()
+        chosen = self.partitions(start, end)
+        self.rewrite(chosen, self.read(chosen))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -134,13 +151,13 @@ class ParquetTable:
         :meth:`recover` before deriving ``rows`` from the table itself.
         """
         self.recover()
-        if label and self.has_applied(label):
+        if label and (self.folder / "_applied" / label).exists():
             return
         label = label or uuid.uuid4().hex
-        staging = WorkFolder.inside(self.folder / "_staging")
+        staging = WorkFolder(self.folder / "_staging")
         # Rebalancing splits a large partition over many tasks and packs small ones together.
         (
-            rows.select(*map(_checked, self.schema), self.layout.partition().alias(PART))
+            rows.select(*self._columns, self._partition)
             .hint("rebalance", PART)
             .sortWithinPartitions(PART, *self.key)
             .write.partitionBy(PART)
@@ -148,15 +165,12 @@ class ParquetTable:
         )
         replaced = sorted(set(partitions).intersection(self.partitions())) if partitions else []
         if replaced or staging.names():
-            note = {"staging": staging.path.rpartition("/")[2], "replaced": replaced}
+            note = {"staging": staging.name, "replaced": replaced}
             (staging / "_note").write_text(json.dumps(note))
             (staging / "_note").move_to(self.folder / "_pending" / label)
             self._publish(label)
         staging.remove()
 
-    def has_applied(self, label: str) -> bool:
-        return (self.folder / "_applied" / label).exists()
-
     def recover(self) -> None:
         """Finish a write that was stopped after its rows had been staged."""
         for label in (self.folder / "_pending").names():

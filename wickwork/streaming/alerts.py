@@ -1,63 +1,131 @@
-"""Alerts on price moves, from a stream of trades in order of arrival."""
+"""Alerts on price moves, from a stream of trades in order of arrival.
 
+Each alert sets the *anchor* price for the next, so a product's alerts form one chain. Following that
+chain through every trade would put a busy product on a single core. But a trade that does not alert
+changes nothing, and most trades cannot alert whatever the anchor was a little earlier. Those are
+removed first, in evenly sized pieces, and only the rest are followed in order.
+"""
+
+import bisect
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wickwork.config import MICROS_PER_SECOND
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars
-from wickwork.operators.frames import named
-from wickwork.sources.tables import ParquetTable
+from wickwork.operators.frames import named, salted_join, union_all
+from wickwork.runtime import cached
+from wickwork.sources.tables import Layout, ParquetTable
 from wickwork.streaming.job import StreamJob
 
-_ALERTS = "trade_id bigint, product string, micros bigint, price double, reference_price double"
-_STATE = "price double, received bigint, trade_id bigint"
+_ORDER = ("product", "received", "trade_id")
+_TRADES = "product string, received bigint, trade_id bigint, micros bigint, price double"
+_MOVES = f"{_TRADES}, anchor double"
+
+
+@dataclass(frozen=True)
+class MoveRule:
+    """A price alerts when it is the share ``move`` or more away from the anchor."""
+
+    move: float
+
+    def alerts(self, price: float, anchor: float) -> bool:
+        return price >= anchor * (1 + self.move) or price <= anchor * (1 - self.move)
+
+    def candidates(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Of consecutive trades, those that alert for some anchor that may precede them.
+
+        The first to alert is always a new high or low of the piece. Any later one alerts against a
+        candidate before it, so it is enough to track which candidates may still be the anchor.
+        """
+        current, low, high, anchors = None, math.inf, 0.0, []
+        for batch in batches:
+            kept = []
+            for index, (product, price) in enumerate(zip(batch["product"], batch["price"])):
+                if product != current:
+                    current, low, high, anchors = product, math.inf, 0.0, []
+                is_record = not low <= price <= high
+                if is_record or self.alerts(price, anchors[0]) or self.alerts(price, anchors[-1]):
+                    low, high = min(low, price), max(high, price)
+                    for end in (0, -1):
+                        while anchors and self.alerts(price, anchors[end]):
+                            del anchors[end]
+                    bisect.insort(anchors, price)
+                    kept.append(index)
+            yield batch.iloc[kept]
+
+    def moves(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each product's first row, without an ``anchor``, and every alert after it."""
+        current, anchor = None, math.nan
+        for batch in batches:
+            anchors = {}
+            for index, (product, price) in enumerate(zip(batch["product"], batch["price"])):
+                if product != current:
+                    current, anchors[index], anchor = product, math.nan, price
+                elif self.alerts(price, anchor):
+                    anchors[index], anchor = anchor, price
+            yield batch.iloc[list(anchors)].assign(anchor=np.fromiter(anchors.values(), float))
 
 
 class MoveAlerts(StreamJob):
-    """Raises an alert whenever a price has moved by ``move`` since the product's last alert."""
+    """Raises an alert whenever a price has moved by ``move`` since the product's last alert.
+
+    The ``anchors`` table holds each product's anchor and the last trade seen. A trade that does not
+    come after that one is a redelivery.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, move: float = 0.02):
         super().__init__(spark, folder)
-        self.move = move
-        self.table = ParquetTable(spark, f"{folder}/alerts", f"{_ALERTS}, timestamp bigint", ["trade_id"])
+        self.rule = MoveRule(move)
+        self.alerts = ParquetTable(spark, f"{folder}/alerts", f"{_MOVES}, timestamp bigint", _ORDER)
+        self.anchors = ParquetTable(spark, f"{folder}/anchors", _TRADES, ["product"], Layout(period=None))
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        move = self.move
-
-        def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            rows = pd.concat(batches).drop_duplicates("trade_id").sort_values(["received", "trade_id"])
-            anchor = rows["price"].iloc[0]
-            if state.exists:
-                anchor, received, trade_id = state.get
-                rows = rows[(rows["received"] > received) | ((rows["received"] == received) & (rows["trade_id"] > trade_id))]
-            if rows.empty:
-                return
-            anchors = np.full(len(rows), np.nan)
-            for index, price in enumerate(rows["price"].to_list()):
-                if price >= anchor * (1 + move) or price <= anchor * (1 - move):
-                    anchors[index], anchor = anchor, price
-            state.update((float(anchor), int(rows["received"].iloc[-1]), int(rows["trade_id"].iloc[-1])))
-            yield rows.drop(columns="received").assign(reference_price=anchors).dropna()
-
-        received = times.to_micros(F.col("received_at")).alias("received")
-        return (
-            bars.usable_trades(trades)
-            .select("trade_id", "product", "micros", "price", received)
-            .groupBy("product")
-            .applyInPandasWithState(follow, _ALERTS, _STATE, "append", GroupStateTimeout.NoTimeout)
-        )
+        received = times.to_micros(F.col("received_at"))
+        return bars.usable_trades(trades).withColumn("received", received).select(*self.anchors.schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch.withColumn("timestamp", floor_div(F.col("micros"), MICROS_PER_SECOND)), f"batch-{batch_id}")
+        self.anchors.recover()
+        known = self.anchors.read()
+        position = F.struct("received", "trade_id")
+        last_seen = known.select("product", position.alias("seen"))
+        fresh = (
+            salted_join(batch.distinct(), last_seen, ["product"], "trade_id", "left")
+            .where(F.col("seen").isNull() | (position > F.col("seen")))
+            .select(*known.columns)
+        )
+        pieces = fresh.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+        chains = known.unionByName(pieces.mapInPandas(self.rule.candidates, _TRADES)).repartition("product")
+        with cached(chains.sortWithinPartitions(*_ORDER).mapInPandas(self.rule.moves, _MOVES)) as moves:
+            second = floor_div(F.col("micros"), MICROS_PER_SECOND)
+            raised = moves.dropna(subset="anchor").withColumn("timestamp", second)
+            self.alerts.append(raised, f"batch-{batch_id}")
+
+            priced = F.when(F.col("price").isNotNull(), position)
+            updated = (
+                union_all([moves, batch.select(*_ORDER)])
+                .groupBy("product")
+                .agg(*named(seen=F.max(position), anchor=F.max_by(F.struct("micros", "price"), priced)))
+                .select("product", "seen.*", "anchor.*")
+            )
+            self.anchors.rewrite(self.anchors.partitions(), updated)
 
     def result(self) -> DataFrame:
-        direction = F.when(F.col("price") >= F.col("reference_price"), "up").otherwise("down")
-        described = named(traded_at=times.from_micros(F.col("micros")), direction=direction)
-        return self.table.read().select("trade_id", "product", *described, "price", "reference_price")
+        price, anchor = F.col("price"), F.col("anchor")
+        return self.alerts.read().select(
+            "trade_id",
+            "product",
+            *named(
+                traded_at=times.from_micros(F.col("micros")),
+                direction=F.when(price >= anchor, "up").otherwise("down"),
+                price=price,
+                reference_price=anchor,
+            ),
+        )

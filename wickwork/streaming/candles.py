@@ -8,7 +8,7 @@ from wickwork.functions import prices, times
 from wickwork.functions.numbers import floor_div
 from wickwork.operators import cleaning
 from wickwork.operators.bars import combined_candle
-from wickwork.operators.frames import keep_last, named, salted_join
+from wickwork.operators.frames import keep_last, named, salted_join, union_all
 from wickwork.reports.series import with_cumulative_change
 from wickwork.runtime import cached, concurrently
 from wickwork.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLES, OHLCV
@@ -16,40 +16,46 @@ from wickwork.sources.folders import save_output
 from wickwork.sources.tables import Layout, ParquetTable
 from wickwork.streaming.job import StreamJob
 
-_BEFORE_ALL_ARRIVALS = -(2**63)
-
 
 class CandleLoad(StreamJob):
     """Upserts candles as they land.
 
     The table keeps each row's ``seq`` beside the usual columns, so that an old version which lands
-    late cannot displace a newer one. Skipped rows are counted under ``skipped``.
+    late cannot displace a newer one; rows from other loads have none and always give way. Skipped
+    rows are counted under ``skipped``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
         super().__init__(spark, folder)
-        schema = f"{CANDLES}, seq bigint NOT NULL"
+        schema = f"{CANDLES}, seq bigint"
         self.table = ParquetTable(spark, f"{folder}/candles", schema, CANDLE_KEY, layout)
 
     def start_from(self, candles: DataFrame) -> None:
         """Fill the table with earlier candles, unless that has been done before."""
-        self.table.append(candles.withColumn("seq", F.lit(_BEFORE_ALL_ARRIVALS)), "stored-candles")
+        self.table.append(candles.withColumn("seq", F.lit(None)), "stored-candles")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = cleaning.clean(batch)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            # Rows written by batch loads have no seq.
-            stored = stored.withColumn("seq", F.coalesce("seq", F.lit(_BEFORE_ALL_ARRIVALS)))
-            return keep_last(stored.unionByName(arrivals), CANDLE_KEY, "seq")
-
         skipped = cleaning.validate(batch).dropna(subset="reason").groupBy("product", "reason").count()
         concurrently(
             self.spark,
-            lambda: self.table.merge(arrivals, newest),
+            lambda: self._upsert(batch),
             lambda: save_output(skipped, f"{self.folder}/skipped/batch={batch_id}"),
         )
 
+    def _upsert(self, raw: DataFrame) -> None:
+        key, seq, rival = list(CANDLE_KEY), F.col("seq"), F.col("rival")
+
+        def against(rows: DataFrame, others: DataFrame) -> DataFrame:
+            return rows.join(others.select(*key, seq.alias("rival")), key, "left")
+
+        def newest(stored: DataFrame) -> DataFrame:
+            kept = against(stored, latest).where(rival.isNull() | (seq >= rival))
+            taken = against(latest, stored).where(rival.isNull() | (seq > rival))
+            return union_all([kept, cleaning.enrich(taken)])
+
+        with cached(cleaning.latest_candles(raw)) as latest:
+            self.table.merge(latest, newest)
+
     def result(self) -> DataFrame:
         return self.table.read().select(*CANDLE_COLUMNS)
 

@@ -1,21 +1,25 @@
 """What all streaming jobs share, and a way to run them over recorded data."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from itertools import zip_longest
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wickwork.runtime import task_count
 from wickwork.sources.folders import Location
 from wickwork.sources.market_data import READ_EVERYTHING
 
+_MIN_FILE_ROWS = 25_000
+
 
 def landing_stream(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in a folder. ``maxBytesPerTrigger`` bounds each batch."""
-    return spark.readStream.schema(schema).options(**READ_EVERYTHING, **options).parquet(path)
+    """The Parquet files that arrive under a folder. ``maxBytesPerTrigger`` bounds each batch."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **READ_EVERYTHING)
+    return reader.options(**options).parquet(path)
 
 
 class StreamJob(ABC):
@@ -70,33 +74,34 @@ class Recording:
         arrival: Sequence[str],
         folder: str,
         min_deliveries: int = 3,
-        rows_per_file: int = 500_000,
-        files_per_delivery: int = 64,
+        rows_per_delivery: int = 30_000_000,
     ):
-        self.rows = rows
-        self.waiting = Location(rows.sparkSession, f"{folder}/waiting")
-        self.landing = Location(rows.sparkSession, f"{folder}/landing")
-        files = max(min_deliveries, math.ceil(rows.count() / rows_per_file))
-        self.delivery_size = min(files_per_delivery, files // min_deliveries)
+        self.spark, self.schema = rows.sparkSession, rows.schema
+        self.waiting = Location(self.spark, f"{folder}/waiting")
+        self.landing = Location(self.spark, f"{folder}/landing")
+        total = rows.count()
+        deliveries = max(min_deliveries, math.ceil(total / rows_per_delivery))
+        self.delivery_files = min(task_count(self.spark), total // deliveries // _MIN_FILE_ROWS + 1)
         if not self.landing.exists():
-            rows.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(self.waiting.path)
+            in_order = rows.repartitionByRange(deliveries * self.delivery_files, *arrival)
+            in_order.write.mode("overwrite").parquet(self.waiting.path)
             self.landing.make_folder()
 
     def stream(self) -> DataFrame:
-        return landing_stream(self.rows.sparkSession, self.landing.path, self.rows.schema)
+        return landing_stream(self.spark, self.landing.path, self.schema)
 
-    def deliveries(self) -> Iterator[list[str]]:
-        """Each step lands the next files and yields their names."""
+    def deliver(self) -> int:
+        """Land the next delivery, and return the number of files that are still waiting."""
         names = sorted(self.waiting.names(), key=lambda name: int(name.split("-")[1]))
-        for offset in range(0, len(names), self.delivery_size):
-            delivery = names[offset : offset + self.delivery_size]
-            for name in delivery:
-                (self.waiting / name).move_to(self.landing / name)
-            yield delivery
+        for name in names[: self.delivery_files]:
+            (self.waiting / name).move_to(self.landing / name)
+        return len(names[self.delivery_files :])
 
 
 def replay(job: StreamJob, *recordings: Recording) -> DataFrame:
     """Feed recordings through a job, which stops after each delivery and resumes for the next."""
-    for _ in zip_longest(*(recording.deliveries() for recording in recordings), [None]):
+    while True:
+        waiting = sum(recording.deliver() for recording in recordings)
         job.start(*(recording.stream() for recording in recordings)).awaitTermination()
-    return job.result()
+        if not waiting:
+            return job.result()

@@ -35,11 +35,12 @@ class ResponseIngest(StreamJob):
                 *named(fetched=F.count("*"), kept=F.count("timestamp"), skipped=F.count(reason))
             )
             element = json_text.element_json(F.col("element")).alias("element")
+            calls = parsed.select("response_id", "product", "outcome")
             outputs = {
-                "clean": cleaning.enrich(checked.where(reason.isNull())).select(*origin, *CANDLE_COLUMNS),
+                "clean": cleaning.enrich(cleaning.valid_candles(elements)).select(*origin, *CANDLE_COLUMNS),
                 "quarantine": checked.where(reason.isNotNull()).select(*origin, "product", element, reason),
                 "failed": failed_responses(parsed),
-                "ledger": parsed.select("response_id", "product", "outcome").join(counts, "response_id", "left").fillna(0),
+                "ledger": calls.join(counts, "response_id", "left").fillna(0),
             }
             writes = (
                 partial(save_output, rows, f"{self.folder}/{name}/batch={batch_id}")

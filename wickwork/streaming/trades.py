@@ -134,7 +134,7 @@ class TradingSessions(StreamJob):
             )
         )
         reopened = self.table.partitions(start=(earliest - self.silence_micros) // MICROS_PER_SECOND)
-        pieces = union_all(rows.select("product", *self._MERGE) for rows in (self.table.read(reopened), bursts))
+        pieces = union_all([self.table.read(reopened), bursts]).select("product", *self._MERGE)
         self.table.rewrite(reopened, self._joined(pieces), f"batch-{batch_id}")
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ class TradingSessions(StreamJob):
         return sessions.withColumn("timestamp", floor_div(F.col("last"), MICROS_PER_SECOND))
 
     def result(self) -> DataFrame:
-        ends = named(first_trade=times.from_micros(F.col("first")), last_trade=times.from_micros(F.col("last")))
+        ends = (times.from_micros(F.col(end)).alias(f"{end}_trade") for end in ("first", "last"))
         return self.table.read().select("product", *ends, "n_trades", "volume", "low", "high")
 
 
@@ -166,7 +166,8 @@ class TradeRangeCheck(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = _BY_DAY):
         super().__init__(spark, folder)
         self.log = TradeLog(spark, f"{folder}/trades", layout)
-        self.bands = ParquetTable(spark, f"{folder}/bands", self._BANDS, CANDLE_KEY, Layout(shards=layout.shards))
+        by_month = Layout("month", layout.shards)
+        self.bands = ParquetTable(spark, f"{folder}/bands", self._BANDS, CANDLE_KEY, by_month)
         flags = f"{self._BANDS}, trade_id bigint NOT NULL, price double"
         self.flags = ParquetTable(spark, f"{folder}/flags", flags, ["trade_id"], layout)
 
