@@ -32,17 +32,22 @@ def segment_products(
     )
     summaries = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures)
     moments = profiles.agg(*summaries).first()
-    if not any(deviation for _, deviation in moments):
-        return profiles.withColumn("segment", F.lit(0))
 
     def standardised(name: str) -> Column:
         mean, deviation = moments[name]
         # A spread in the last digits comes from summing in different orders, not from the data.
-        return (F.col(name) - mean) / deviation if deviation > 1e-12 * abs(mean) else F.lit(0.0)
+        varies = deviation and deviation > 1e-12 * abs(mean)
+        return (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+
+    point = F.array(*map(standardised, measures))
+    clusters = profiles.select(point).distinct().limit(segments).count()
+    if clusters < 2:
+        return profiles.withColumn("segment", F.lit(0))
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(standardised, measures))))
+    # Seeding may find just one new centre per step when a few products lie far from all others.
+    points = profiles.withColumn("features", array_to_vector(point))
     clusterers = (
-        KMeans(k=segments, seed=seed, initSteps=3, maxIter=50, tol=1e-3, predictionCol="segment")
+        KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
         for seed in range(starts)
     )
     models = concurrently(candles.sparkSession, *(partial(clusterer.fit, points) for clusterer in clusterers))

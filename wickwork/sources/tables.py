@@ -154,6 +154,7 @@ class ParquetTable:
         if label and (self.folder / "_applied" / label).exists():
             return
         label = label or uuid.uuid4().hex
+        replaced = sorted(set(partitions).intersection(self.partitions()))
         staging = WorkFolder(self.folder / "_staging")
         # Rebalancing splits a large partition over many tasks and packs small ones together.
         (
@@ -163,7 +164,6 @@ class ParquetTable:
             .write.partitionBy(PART)
             .parquet(staging.path)
         )
-        replaced = sorted(set(partitions).intersection(self.partitions())) if partitions else []
         if replaced or staging.names():
             note = {"staging": staging.name, "replaced": replaced}
             (staging / "_note").write_text(json.dumps(note))
