@@ -106,7 +106,7 @@ def test_backfill_skips_what_lies_between_requests_and_lists_bad_ones(spark, tab
         (3, ["AAA-USD"], None, None, True),
         (4, ["BBB-USD"], "2025-11-17", "soon", False),
     ]
-    result = loads.backfill(table, later, frame(spark, LOAD_REQUESTS, requests), str(tmp_path))
+    result = loads.backfill(table, later.raw, frame(spark, LOAD_REQUESTS, requests), str(tmp_path))
     assert counts(result) == (2, 2, 2)
     assert rows_of(table.select(["CCC-USD"]), "timestamp") == [(START - HOUR,), (END + 1,)]
     assert rows_of(spark.read.parquet(str(tmp_path / "unreadable_requests")), "request_id") == [(4,)]

@@ -94,7 +94,7 @@ def test_decayed_sums_remember_an_early_value_for_ever(spark, span):
 def test_quantiles_are_exact_far_beyond_the_sketch(spark):
     random = Random(4)
     groups = {
-        "large": [random.gauss(0, 1) for _ in range(40_000)],
+        "large": [random.gauss(0, 1) for _ in range(150_000)],
         "tied": [random.choice([0.0, 0.0, 1.0]) for _ in range(5_001)],
         "halves": [0.0, 1.0] * 3_000,
         **{f"size {n}": [random.random() for _ in range(n)] for n in (1, 2, 3, 20, 21)},

@@ -32,9 +32,10 @@ def test_files_are_in_order_and_replace_earlier_ones(spark, odd_folder, tmp_path
         assert keys == rows_of(candles, "product", "datetime")
 
 
-def test_no_candles_give_empty_reports_and_no_files(spark, empty_folder, tmp_path):
-    written = export_reports(MarketData(spark, empty_folder).candles, str(tmp_path))
-    assert [rows.count() for rows in written.values()] == [0] * 4
+def test_an_empty_or_missing_table_gives_empty_reports_and_no_files(spark, empty_folder, tmp_path):
+    for folder in (empty_folder, str(tmp_path)):
+        written = export_reports(MarketData(spark, folder).candles, str(tmp_path))
+        assert [rows.count() for rows in written.values()] == [0] * 4
     assert not list(tmp_path.iterdir())
 
 

@@ -17,11 +17,16 @@ from wickwork.plans.run import run
 from wickwork.schemas import API_RESPONSES, RAW_ARCHIVES
 from wickwork.sources import archives
 from wickwork.sources.candle_table import CandleTable
-from wickwork.sources.exchange import ExchangeSource, FetchError, http_get
+from wickwork.sources.exchange import ExchangeSource, FetchError
+from wickwork.sources.exchange_client import ExchangeClient, http_get
 from wickwork.sources.feeds import FeedSource
 from wickwork.sources.market_data import MarketData
 
 
+def client(transport):
+    return ExchangeClient("https://api.invalid", backoff_seconds=0, transport=transport)
+
+
 def exchange(folder, refused="nothing", **options):
     """A made-up exchange with a candle for every hour, which also sends one from before the range."""
     hour = HOUR
@@ -34,13 +39,13 @@ def exchange(folder, refused="nothing", **options):
         hours = range(end // hour, start // hour - 2, -1)
         return 200, json.dumps([[number * hour, 1, 2, 1, 2, 3] for number in hours])
 
-    options = {"transport": transport, "backoff_seconds": 0, "connections": 2, **options}
-    return ExchangeSource("https://exchange.invalid", str(folder / "responses"), **options)
+    return ExchangeSource(client(transport), str(folder / "responses"), connections=2, **options)
 
 
 @pytest.mark.parametrize("candles_per_call", [7, 300])
 def test_slices_fetch_every_hour_once(spark, tmp_path, candles_per_call):
-    table, source = CandleTable(spark, str(tmp_path / "t")), exchange(tmp_path, candles_per_call=candles_per_call)
+    table = CandleTable(spark, str(tmp_path / "candles"))
+    source = exchange(tmp_path, candles_per_call=candles_per_call)
     assert loads.load(table, source, end=START + 99 * HOUR).fetched == 2 * 100
     assert loads.load(table, source).fetched == 2 * 92
     assert rows_of(table.totals(), "product", "n_candles") == [("AAA-USD", 192), ("BBB-USD", 192)]
@@ -64,15 +69,15 @@ def test_a_failed_fetch_is_landed_but_changes_nothing(spark, tmp_path):
         ([(500, "")] * 9, 4),
     ],
 )
-def test_only_passing_failures_are_retried(tmp_path, answers, attempts):
+def test_only_passing_failures_are_retried(answers, attempts):
     urls, remaining = [], iter(answers)
 
     def transport(url, timeout):
         urls.append(url)
         return next(remaining)
 
-    assert len(list(exchange(tmp_path, transport=transport).call("A/B ", "s+", "e"))) == attempts
-    assert set(urls) == {"https://exchange.invalid/products/A%2FB%20/candles?start=s%2B&end=e&granularity=3600"}
+    assert len(list(client(transport).call("A/B ", "s+", "e", HOUR))) == attempts
+    assert set(urls) == {"https://api.invalid/products/A%2FB%20/candles?start=s%2B&end=e&granularity=3600"}
 
 
 def test_http_failures_become_answers(monkeypatch):
@@ -82,7 +87,7 @@ def test_http_failures_become_answers(monkeypatch):
         raise next(failures)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert [http_get("https://exchange.invalid", 1) for _ in range(2)] == [(429, "wait"), (None, None)]
+    assert [http_get("https://api.invalid", 1) for _ in range(2)] == [(429, "wait"), (None, None)]
 
 
 def test_a_scan_does_not_depend_on_the_slice_length(spark, odd_folder):

@@ -16,6 +16,7 @@ from wickwork.runtime import session_builder
 from wickwork.schemas import RAW_CANDLES
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.exchange import ExchangeSource
+from wickwork.sources.exchange_client import ExchangeClient
 from wickwork.sources.feeds import FeedSource
 from wickwork.sources.market_data import READ_EVERYTHING
 from wickwork.sources.tables import Layout
@@ -86,7 +87,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         raw = spark.read.schema(RAW_CANDLES).options(**READ_EVERYTHING).parquet(options.feed)
         source = FeedSource(raw, options.granularity)
     elif options.exchange:
-        source = ExchangeSource(options.exchange, f"{options.folder}/responses", options.granularity)
+        client = ExchangeClient(options.exchange)
+        source = ExchangeSource(client, f"{options.folder}/responses", options.granularity)
     run(
         _table(spark, options),
         source,

@@ -105,7 +105,8 @@ def forecast_direction(candles: DataFrame, cutoff: int) -> Forecast:
     log_odds = F.lit(0.0)
     training = examples.where(earlier).withColumn("features", array_to_vector(F.col("x")))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25).fit(training)
+        # The features share one scale already; standardising would inflate the rare ones.
+        model = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4, maxIter=25).fit(training)
         log_odds = _dot("x", model.coefficients) + model.intercept
 
     later = examples.where(~earlier).withColumn("probability_up", 1 / (1 + F.exp(-log_odds)))

@@ -34,11 +34,25 @@ def salted_join(
     No later step can depend on that partitioning, so adaptive execution remains free to split a
     large share further, or to broadcast ``lookup`` if it measures small enough.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt, copies = _salted(rows, lookup, spread_by)
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def salted_filter(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, condition: Column
+) -> DataFrame:
+    """The ``rows`` that meet ``condition`` with some ``lookup`` row of their key, salted likewise."""
+    dealt, copies = _salted(rows, lookup, spread_by)
+    theirs = {name: f"_lookup_{name}" for name in (*on, "_salt")}
+    same_key = [F.col(name) == F.col(other) for name, other in theirs.items()]
+    return dealt.join(copies.withColumnsRenamed(theirs), [*same_key, condition], "left_semi").drop("_salt")
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    return dealt, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order: str, **totals: Column) -> DataFrame:
     """The row with the highest ``order`` of each key, plus any ``totals`` over the key's rows.
 

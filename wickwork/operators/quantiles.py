@@ -10,7 +10,7 @@ from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.series import so_far
 
-ACCURACY = 2_000
+ACCURACY = 10_000
 
 
 def exact_quantiles(

@@ -14,10 +14,10 @@ from wickwork.operators import cleaning
 from wickwork.operators.frames import keep_last, named, union_all
 from wickwork.operators.ranges import mark_covered
 from wickwork.plans.requests import per_product, read_bounds
-from wickwork.runtime import cached
+from wickwork.runtime import cached, materialize
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import CandleTable
-from wickwork.sources.feeds import CandleSource, Products, product_frame, shared_range
+from wickwork.sources.feeds import CandleSource, FeedSource, Products, product_frame, shared_range
 from wickwork.sources.folders import run_name, save_output
 
 log = logging.getLogger(__name__)
@@ -75,12 +75,12 @@ def load(
 
 def backfill(
     table: CandleTable,
-    source: CandleSource,
+    raw: DataFrame,
     requests: DataFrame,
     output: str,
     defaults: Defaults = DEFAULTS,
 ) -> LoadResult:
-    """Reload, in one pass, everything that the requests with an explicit start cover.
+    """Reload, in one pass over ``raw``, everything that the requests with an explicit start cover.
 
     Requests with an unreadable bound load nothing and are listed under ``output``.
     """
@@ -89,12 +89,12 @@ def backfill(
     save_output(unreadable, f"{output}/unreadable_requests")
 
     wanted = bounded.where(F.col("explicit_start") & (F.col("start") <= F.col("end")))
-    ranges = per_product(wanted, defaults).select("product", "start", "end").distinct()
+    ranges = materialize(per_product(wanted, defaults).select("product", "start", "end"))
     spans = ranges.groupBy("product").agg(*named(start=F.min("start"), end=F.max("end")))
-    versions = _tally(_checked(source.fetch(spans)), "ts")
-    marked = mark_covered(versions, ranges, ["product"], F.coalesce("ts", F.lit(0.0)))
-    taken = marked.where(F.col("covered") | F.col("ts").isNull()).drop("covered")
-    return _store(table, taken, table.upsert)
+    with cached(_tally(_checked(FeedSource(raw).fetch(spans)), "ts")) as versions:
+        marked = mark_covered(versions, ranges, ["product"], F.coalesce("ts", F.lit(0.0)))
+        taken = marked.where(F.col("covered") | F.col("ts").isNull()).drop("covered")
+        return _store(table, taken, table.upsert)
 
 
 def _epoch_seconds(bound: Bound, default: int) -> int:

@@ -66,7 +66,7 @@ def backfill_load(spark: SparkSession, folder: str, output: str | None = None) -
     output = output or scratch_folder(spark, "backfill")
     data = MarketData(spark, folder)
     table = _starting_table(data, output)
-    loads.backfill(table, FeedSource(data.raw_candles), data.load_requests, output)
+    loads.backfill(table, data.raw_candles, data.load_requests, output)
     return table.read()
 
 

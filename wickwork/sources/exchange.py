@@ -1,83 +1,37 @@
 """Fetching candles from an exchange's web API, many slices at a time."""
 
-import http.client
-import json
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from urllib.parse import quote, urlencode
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.config import HOUR
 from wickwork.functions import times
 from wickwork.operators.frames import named
-from wickwork.sources.feeds import CandleSource, slice_ranges, within_range
+from wickwork.sources.exchange_client import ATTEMPT_COLUMNS, ExchangeClient
+from wickwork.sources.feeds import CandleSource, in_range, slice_ranges
 from wickwork.sources.folders import run_name, save_output
-from wickwork.sources.responses import (
-    HTTP_OK,
-    REQUEST_KEY,
-    parse_responses,
-    requested_range,
-    response_candles,
-)
-
-Answer = tuple[int | None, str | None]
-
-_WORTH_RETRYING = {None, 408, 429, 500, 502, 503, 504}
-_ATTEMPT_COLUMNS = {
-    "product": "string",
-    "range_start": "string",
-    "range_end": "string",
-    "granularity": "int",
-    "fetched_at": "timestamp_ntz",
-    "http_status": "int",
-    "body": "string",
-}
-_CALLS_PER_BATCH = 100
+from wickwork.sources.responses import REQUEST_KEY, parse_responses, requested_range, response_candles
 
 
 class FetchError(RuntimeError):
     """Some requested slice never got a usable answer."""
 
 
-def http_get(url: str, timeout: float) -> Answer:
-    """Status and body of one GET, or two nulls if no answer came."""
-    request = urllib.request.Request(url, headers={"User-Agent": "wickwork"})
-    try:
-        try:
-            response = urllib.request.urlopen(request, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            response = refusal
-        with response:
-            return response.status, response.read().decode(errors="replace")
-    except (OSError, http.client.HTTPException):
-        return None, None
-
-
 @dataclass(frozen=True)
 class ExchangeSource(CandleSource):
-    """An API that answers ``GET <base_url>/products/<id>/candles?start=&end=&granularity=``.
+    """An exchange that gives up to ``candles_per_call`` candles in one answer.
 
     Executors make the calls and every attempt is written under ``landing`` before anything is
     computed from it. Later stages therefore never call again, and always see the same answers.
     ``connections`` is the number of tasks, and so the most calls that are open at once.
     """
 
-    base_url: str
+    client: ExchangeClient
     landing: str
     granularity: int = HOUR
     candles_per_call: int = 300
     connections: int = 8
-    timeout_seconds: float = 10.0
-    attempts: int = 4
-    backoff_seconds: float = 0.5
-    transport: Callable[[str, float], Answer] = http_get
 
     def record(self, ranges: DataFrame) -> DataFrame:
         """Call for every slice of every range; returns the landed attempts, failed ones included."""
@@ -86,12 +40,13 @@ class ExchangeSource(CandleSource):
             *named(
                 range_start=times.iso_text(times.from_seconds(F.col("slice_start"))),
                 range_end=times.iso_text(times.from_seconds(F.col("slice_end"))),
+                granularity=F.lit(self.granularity),
             ),
         )
-        schema = ", ".join(f"{name} {kind}" for name, kind in _ATTEMPT_COLUMNS.items())
+        schema = ", ".join(f"{name} {kind}" for name, kind in ATTEMPT_COLUMNS.items())
         attempts = (
             calls.repartition(self.connections, "product", "range_start")
-            .mapInPandas(self._call_all, schema)
+            .mapInPandas(self.client.call_all, schema)
             .select(F.monotonically_increasing_id().alias("response_id"), "*")
         )
         return save_output(attempts, f"{self.landing}/{run_name()}")
@@ -103,31 +58,4 @@ class ExchangeSource(CandleSource):
         lost = parsed.groupBy(*REQUEST_KEY).agg(ending).where(~F.col("ending.usable")).first()
         if lost:
             raise FetchError(f"no usable answer for {lost.asDict(recursive=True)}; see {self.landing}")
-        return within_range(response_candles(parsed, *requested_range()))
-
-    def _call_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for calls in batches:
-            for offset in range(0, len(calls), _CALLS_PER_BATCH):
-                some = calls.iloc[offset : offset + _CALLS_PER_BATCH].itertuples(index=False)
-                rows = [attempt for call in some for attempt in self.call(*call)]
-                yield pd.DataFrame(rows, columns=list(_ATTEMPT_COLUMNS)).astype({"http_status": "Int32"})
-
-    def call(self, product: str, start: str, end: str) -> Iterator[tuple]:
-        """The attempts at one slice, waiting twice as long after each passing failure."""
-        query = urlencode({"start": start, "end": end, "granularity": self.granularity})
-        url = f"{self.base_url.rstrip('/')}/products/{quote(product, safe='')}/candles?{query}"
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            status, body = self.transport(url, self.timeout_seconds)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield product, start, end, self.granularity, now, status, body
-            if status not in _WORTH_RETRYING and (status != HTTP_OK or _is_json_array(body)):
-                return
-
-
-def _is_json_array(body: str | None) -> bool:
-    try:
-        return isinstance(json.loads(body or ""), list)
-    except (ValueError, RecursionError):
-        return False
+        return response_candles(parsed, *requested_range()).where(in_range(F.col("start"), F.col("end")))

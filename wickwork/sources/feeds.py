@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.config import DAY, DEFAULTS, HOUR
 from wickwork.functions.numbers import floor_div
 from wickwork.functions.validation import usable_time
-from wickwork.operators.frames import salted_join
+from wickwork.operators.frames import salted_filter
 
 Products = Sequence[str] | DataFrame | None
 
@@ -41,13 +41,12 @@ def slice_ranges(ranges: DataFrame, slice_seconds: int) -> DataFrame:
     return ranges.where(start <= end).withColumn("slice", F.explode(numbers)).withColumns(bounds)
 
 
-def within_range(bounded: DataFrame) -> DataFrame:
-    """The raw rows from their ``start`` through their ``end``.
+def in_range(start: Column | int, end: Column | int) -> Column:
+    """Whether a raw candle lies from ``start`` through ``end``.
 
-    Rows without a usable time belong to every range, so that validation sees and counts them.
+    One without a usable time belongs to every range, so that validation sees and counts it.
     """
-    inside = usable_time().between(F.col("start"), F.col("end"))
-    return bounded.where(F.coalesce(inside, F.lit(True))).drop("start", "end")
+    return F.coalesce(usable_time().between(start, end), F.lit(True))
 
 
 class CandleSource(ABC):
@@ -67,7 +66,7 @@ class FeedSource(CandleSource):
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         bounds = ranges.where(F.col("start") <= F.col("end")).select("product", "start", "end")
-        return within_range(salted_join(self.raw, bounds, ["product"], "seq"))
+        return salted_filter(self.raw, bounds, ["product"], "seq", in_range(F.col("start"), F.col("end")))
 
     def scan(
         self,
@@ -87,7 +86,7 @@ class FeedSource(CandleSource):
         second = F.floor(usable_time())
         own_slice = F.coalesce(floor_div(second, slice_seconds), F.lit(_UNDATED_SLICE))
         return (
-            within_range(shared_range(self.raw, start, end))
+            self.raw.where(in_range(start, end))
             .withColumn("slice", own_slice)
             .join(slices, ["product", "slice"], "left_semi")
             .select(*self.raw.columns)

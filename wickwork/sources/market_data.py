@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wickwork import schemas
 from wickwork.operators.cleaning import enrich
+from wickwork.runtime import empty_frame
+from wickwork.sources.folders import Location
 
 # A part that cannot be read must fail the job, whatever the session allows.
 READ_EVERYTHING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
@@ -29,7 +32,10 @@ class MarketData:
 
     @property
     def stored_candles(self) -> DataFrame:
-        """The valid candles of earlier loads, unique by product and timestamp."""
+        """The valid candles of earlier loads, unique by product and timestamp; none before the first."""
+        folder = Location(self.spark, self.folder)
+        if not (folder / "stored_candles.parquet").exists() and folder.exists():
+            return empty_frame(self.spark, StructType.fromDDL(schemas.STORED_CANDLES))
         return self._read("stored_candles", schemas.STORED_CANDLES)
 
     @property

@@ -140,9 +140,8 @@ class ParquetTable:
         Finding those partitions evaluates ``rows``, so cache them if they are costly.
         """
         self.recover()
-        touched = self.partitions_of(rows)
-        if touched:
-            self.rewrite(touched, combine(self.read(touched)), label)
+        touched = self.partitions_of(rows) if self.partitions() else []
+        self.rewrite(touched, combine(self.read(touched)), label)
 
     def rewrite(self, partitions: Sequence[str], rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of ``partitions``; rows that fall elsewhere are added.
@@ -156,10 +155,11 @@ class ParquetTable:
         label = label or uuid.uuid4().hex
         replaced = sorted(set(partitions).intersection(self.partitions()))
         staging = WorkFolder(self.folder / "_staging")
-        # Rebalancing splits a large partition over many tasks and packs small ones together.
+        # Ranges give tasks equal shares however large one month or product is, and give files key
+        # ranges of their own, by which readers can skip them.
         (
             rows.select(*self._columns, self._partition)
-            .hint("rebalance", PART)
+            .repartitionByRange(PART, *self.key)
             .sortWithinPartitions(PART, *self.key)
             .write.partitionBy(PART)
             .parquet(staging.path)

@@ -21,13 +21,13 @@ _BY_DAY = Layout("day")
 class TradeLog(ParquetTable):
     """Every counted trade so far, filed by the ``timestamp`` of its hour.
 
-    It recognises a copy after any delay, which a watermark cannot, and only ever opens the days that
-    a batch has trades for.
+    It recognises a copy after any delay, which a watermark cannot. A copy has the same times as its
+    original, so only the files that overlap a batch in both are ever opened.
     """
 
     _SCHEMA = """
         product string NOT NULL, timestamp bigint NOT NULL, trade_id bigint NOT NULL,
-        micros bigint, price double, quantity double, batch_id bigint
+        micros bigint, received bigint, price double, quantity double, batch_id bigint
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -36,10 +36,16 @@ class TradeLog(ParquetTable):
     def admit(self, trades: DataFrame, batch_id: int) -> DataFrame:
         """Log the trades that no earlier batch had, and return them."""
         self.recover()
-        hour = bars.trade_bucket(HOUR)
-        days = self.partitions_of(bars.usable_trades(trades).withColumn("timestamp", hour))
-        unseen = bars.counted_trades(trades).join(self.read(days).select("trade_id"), "trade_id", "left_anti")
-        self.append(unseen.withColumns({"timestamp": hour, "batch_id": F.lit(batch_id)}), f"batch-{batch_id}")
+        added = {
+            "timestamp": bars.trade_bucket(HOUR),
+            "received": times.to_micros(F.col("received_at")),
+            "batch_id": F.lit(batch_id),
+        }
+        offered = bars.usable_trades(trades).withColumns(added).select(*self.schema.names)
+        extent = offered.agg(F.collect_set(self.layout.partition()), F.min("received"), F.max("received"))
+        days, earliest, latest = extent.first()
+        logged = self.read(days).where(F.col("received").between(earliest, latest))
+        self.append(offered.distinct().join(logged, "trade_id", "left_anti"), f"batch-{batch_id}")
         return self.read(days).where(F.col("batch_id") == batch_id)
 
 
