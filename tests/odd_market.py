@@ -10,7 +10,7 @@ from wickwork.config import DAY, END_OF_TIME, HOUR
 # 02:30 on this day does not exist on a clock in New York.
 SKIPPED_LOCAL_TIME = 1_741_487_400
 
-ODD_IDS = ["", "AAA-USD ", "aaa-usd", 'a,"b"\\\r\nc', "NaN", "\U0001f56f-USD", "￮-USD", "#null"]
+ODD_IDS = ["", "AAA-USD ", "aaa-usd", 'a,"b"\\\r\nc', "NaN", "\U0001f56f-USD", "\uffee-USD", "#null"]
 PAIRS = ["AAA-USD", "BBB-USD", "BBB-AAA", "CCC-BBB", "DDD-CCC", "DDD-EEE", "USD-FFF", "GGG-HHH", "CCC-AAA"]
 
 BAD_CANDLES = [
@@ -144,8 +144,9 @@ def _responses(random: Random) -> list[tuple]:
 
 
 def _archives(random: Random) -> list[tuple]:
+    products = PAIRS[:2] + ODD_IDS
     documents = [
-        json.dumps({product: _elements(random) for product in random.sample(PAIRS[:2] + ODD_IDS, 2)}, indent=2)
+        json.dumps({product: _elements(random) for product in random.sample(products, 2)}, indent=2)
         for _ in range(25)
     ]
     documents += ["", "{}", "[]", '{"A": null}', '{"A": [], "B": 5}', documents[0][:-1], documents[1] + "}"]

@@ -80,7 +80,8 @@ def test_busiest_products_match_exact_counts(spark, folder):
     counts = trades.groupby([trades["received_at"].dt.date, "product"]).size()
     totals = counts.groupby(level=0).transform("sum")
     found = {row[:2]: row[2:] for row in rows_of(queries.approx_busiest_products(spark, folder))}
-    assert set(counts.index[counts >= 0.01 * totals]) <= set(found) <= set(counts.index[counts >= 0.005 * totals])
+    required, allowed = (set(counts.index[counts >= share * totals]) for share in (0.01, 0.005))
+    assert required <= set(found) <= allowed
     assert found == {key: (counts[key], totals[key]) for key in found}
 
 
@@ -95,7 +96,8 @@ def test_factors_are_the_leading_eigenvectors(spark, folder):
     assert len(found) == 3 * panel.shape[1]
     for index, direction in enumerate(directions[:3]):
         factor = found.loc[index + 1].loc[panel.columns]
-        assert list(factor["loading"]) == pytest.approx(direction * np.sign(max(direction, key=abs)), abs=1e-8)
+        signed = direction * np.sign(max(direction, key=abs))
+        assert list(factor["loading"]) == pytest.approx(signed, abs=1e-8)
         assert factor["variance_share"].max() == pytest.approx(singular[index] ** 2 / (singular**2).sum())
 
 
@@ -137,7 +139,7 @@ def test_groups_follow_chains_across_tiles_and_years(related):
 def test_conversion_follows_a_long_chain(spark):
     assets = ["USD", *(f"A{n}" for n in range(1, 35))]
     products = [(f"{base}-{quote}", base, quote) for quote, base in zip(assets, assets[1:])]
-    candles = frame(spark, STORED_CANDLES, [(pair, START, 2.0, 2.0, 2.0, 2.0, 1.0) for pair, _, _ in products])
+    candles = frame(spark, STORED_CANDLES, [(pair, START, 2, 2, 2, 2, 1) for pair, _, _ in products])
     rates = currency.conversion_rates(candles, frame(spark, PRODUCTS, products))
     assert rows_of(rates, "hops", "usd_rate") == [(hops, 2.0**hops) for hops in range(35)]
 

@@ -134,9 +134,10 @@ def test_elements_survive_decoding_and_only_numbers_are_numbers(spark, values):
     def number(entry):
         return float(entry) if type(entry) in (int, float) and math.isfinite(entry) else None
 
-    (elements,) = evaluate(
-        spark, "string", [json.dumps(values)], lambda body: F.transform(json_text.array_elements(body), decoded)
-    )
+    def all_decoded(body):
+        return F.transform(json_text.array_elements(body), decoded)
+
+    (elements,) = evaluate(spark, "string", [json.dumps(values)], all_decoded)
     assert [json.dumps(json.loads(text)) for text, _ in elements] == list(map(json.dumps, values))
     assert [found for _, found in elements] == [
         list(map(number, value)) if isinstance(value, list) else None for value in values

@@ -1,7 +1,6 @@
 """Models by held-out accuracy, by brute force, and by what they must not be able to see."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,9 +30,8 @@ def history(candles):
 
 def tampered(candles, where):
     """The candles with other prices and volumes wherever a model is not allowed to look."""
-    return candles.withColumns(
-        {name: F.when(where, F.col(name) * 3 + 1).otherwise(F.col(name)) for name in ("high", "close", "volume")}
-    )
+    factor = F.when(where, 3).otherwise(1)
+    return candles.withColumns({name: F.col(name) * factor for name in ("high", "close", "volume")})
 
 
 def predicted(forecast, where):
@@ -46,7 +44,8 @@ def test_spread_forecast_beats_repeating_the_last_spread(candles, history):
     spreads = (history["high"] - history["low"]) / (history["high"] + history["low"]) * 200
     expected = history.assign(previous=spreads.shift()).query("timestamp >= @START and earlier >= 24")
     rows = forecast.predictions.toPandas().merge(expected, on=KEY, how="outer", validate="1:1")
-    errors = [np.abs(rows[name] - rows["spread_pct"]).mean(skipna=False) for name in ("predicted", "previous")]
+    guesses = rows["predicted"], rows["previous"]
+    errors = [np.abs(guess - rows["spread_pct"]).mean(skipna=False) for guess in guesses]
     assert list(forecast.scores.values()) == pytest.approx(errors)
     assert errors[0] <= 0.85 * errors[1] and rows["predicted"].min() >= 0
 
@@ -115,7 +114,7 @@ def test_garch_finds_the_best_grid_point_across_chunks(spark):
     for shock in random.standard_normal(5_000):
         clustered.append(shock * variance**0.5)
         variance = 0.01 + 0.03 * clustered[-1] ** 2 + 0.96 * variance
-    histories = {"long": clustered, "one jump": [0.0] * 99 + [5.0], "short": clustered[:99], "still": [0.0] * 200}
+    histories = {"long": clustered, "one jump": [0] * 99 + [5], "short": clustered[:99], "still": [0] * 200}
     rows = [
         (product, START + step * HOUR, 1, 2, 1, float(np.exp(x / 100)), 1)
         for product, own in histories.items()

@@ -24,7 +24,8 @@ def histories():
     """A dense, a sparse and a one-row series, each as (timestamp, value) in order."""
     random = Random(3)
     times = {"dense": range(-50, 250), "sparse": sorted(random.sample(range(5_000), 60)), "single": [7]}
-    return {name: [(t, random.choice([1.0, 1.0, 1.0, -2.0, 5.0])) for t in own] for name, own in times.items()}
+    values = [1.0, 1.0, 1.0, -2.0, 5.0]
+    return {name: [(time, random.choice(values)) for time in own] for name, own in times.items()}
 
 
 @pytest.fixture(scope="module")

@@ -17,8 +17,9 @@ from wickwork.sources.queries import clean_feed
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_keeps_ids_times_and_values(spark, tmp_path, file_format):
-    ids = [*ODD_IDS, " ", "\t", "a\rb", '""', "\\", "null", "﻿x"]
-    candles = cleaning.clean(feed(spark, dict.fromkeys(ids, [[SKIPPED_LOCAL_TIME + 1e-6, 1e-7, 3, 1, 2, 1 / 3]])))
+    ids = [*ODD_IDS, " ", "\t", "a\rb", '""', "\\", "null", "\ufeffx"]
+    candle = [SKIPPED_LOCAL_TIME + 1e-6, 1e-7, 3, 1, 2, 1 / 3]
+    candles = cleaning.clean(feed(spark, dict.fromkeys(ids, [candle])))
     for name, written in export_reports(candles, str(tmp_path), file_format=file_format).items():
         assert rows_of(written) == rows_of(REPORTS[name].of(candles))
 
@@ -28,8 +29,8 @@ def test_files_are_in_order_and_replace_earlier_ones(spark, odd_folder, tmp_path
     export_reports(candles.limit(5), str(tmp_path), "required")
     for name in export_reports(candles, str(tmp_path)):
         files = sorted((tmp_path / name).glob("*.parquet"))
-        keys = [(row["product"], row["datetime"]) for path in files for row in pq.read_table(path).to_pylist()]
-        assert keys == rows_of(candles, "product", "datetime")
+        rows = [row for path in files for row in pq.read_table(path).to_pylist()]
+        assert [(row["product"], row["datetime"]) for row in rows] == rows_of(candles, "product", "datetime")
 
 
 def test_an_empty_or_missing_table_gives_empty_reports_and_no_files(spark, empty_folder, tmp_path):

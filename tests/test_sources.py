@@ -110,7 +110,7 @@ def test_the_archive_keeps_every_element_of_the_last_usable_attempt(spark, tmp_p
     # Made-up elements, all but the first spoiled on purpose.
     elements = [f"[{START},1,2.5,1,2,0]", f'[{START},"1",NaN,true,[1],null]', "null", '"a\\"b"', '{"x":1}']
     attempts = [("a", 200, "[[1]]"), ("a", 200, f"[{','.join(elements)}]"), ("a", 500, "[]"), ("b", 200, "[")]
-    rows = [(n, "P", start, "z", HOUR, at(END), status, body) for n, (start, status, body) in enumerate(attempts)]
+    rows = [(n, "P", start, "z", HOUR, at(END), *answer) for n, (start, *answer) in enumerate(attempts)]
     products = frame(spark, "product string", [("P",), ("Q",)])
 
     summary = replays.archive_responses(frame(spark, API_RESPONSES, rows), products, str(tmp_path))
@@ -130,7 +130,8 @@ def test_archive_files_replay_with_the_newest_winning(spark, tmp_path):
         (tmp_path / name).write_text(text)
         os.utime(tmp_path / name, (START + age, START + age))
     table = CandleTable(spark, str(tmp_path / "candles"))
-    replays.replay_archives(table, archives.read_archive_documents(spark, f"{tmp_path}/*.json"), str(tmp_path))
+    documents = archives.read_archive_documents(spark, f"{tmp_path}/*.json")
+    replays.replay_archives(table, documents, str(tmp_path))
     assert rows_of(table.read(), "timestamp", "close") == [(START, 2), (END, 1)]
     assert spark.read.parquet(str(tmp_path / "unreadable_archives")).first().file.endswith("cut.json")
 

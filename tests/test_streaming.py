@@ -43,7 +43,7 @@ def test_results_survive_disorder_and_a_repeated_batch(
     if job_type is CandleLoad:
         job.start_from(data.candles)
     recordings = [
-        Recording(getattr(data, name).withColumn("chance", F.rand(1)), arrival, str(tmp_path / "input" / name))
+        Recording(getattr(data, name).withColumn("chance", F.rand(1)), arrival, f"{tmp_path}/input/{name}")
         for name in tables
     ]
     process, offered = job.process, []
@@ -76,7 +76,8 @@ def test_a_late_trade_joins_sessions_across_midnight(spark, tmp_path):
     job.process(trades(spark, (-300, 0), (300, 300)), 0)
     assert job.result().count() == 2
     job.process(trades(spark, (300, 300), (0, DAY), first_id=1), 1)
-    assert rows_of(job.result(), "first_trade", "last_trade", "n_trades") == [(at(START - 300), at(START + 300), 3)]
+    sessions = rows_of(job.result(), "first_trade", "last_trade", "n_trades")
+    assert sessions == [(at(START - 300), at(START + 300), 3)]
 
 
 def test_the_trend_is_right_after_every_batch(spark, tmp_path):

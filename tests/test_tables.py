@@ -95,10 +95,17 @@ def test_compaction_keeps_rows_in_fewer_sorted_files(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("layout", [Layout("day"), Layout("year", shards=3), Layout(None, shards=2)])
-def test_other_layouts_hold_the_same_rows_and_are_not_confused(spark, tmp_path, layout):
-    table = open_table(spark, tmp_path, layout=layout)
-    for _ in range(2):
-        table.upsert(frame(spark, ROWS, FIRST_ROWS))
+def test_a_table_keeps_the_layout_it_was_made_with(spark, tmp_path, layout):
+    opened_too_early = open_table(spark, tmp_path)
+    open_table(spark, tmp_path, layout=layout).upsert(frame(spark, ROWS, FIRST_ROWS))
+    table = open_table(spark, tmp_path)
+    table.upsert(frame(spark, ROWS, FIRST_ROWS))
+    assert table.layout == layout
     assert rows_of(table.read(table.partitions(OCTOBER, NOVEMBER))) == FIRST_ROWS
     with pytest.raises(ValueError, match="was not written with"):
-        open_table(spark, tmp_path).append(frame(spark, ROWS, FIRST_ROWS))
+        opened_too_early.append(frame(spark, ROWS, FIRST_ROWS))
+
+
+def test_larger_tables_get_finer_layouts():
+    layouts = [Layout.for_size(size) for size in (10**9, 10**12, 10**14)]
+    assert layouts == [Layout("month"), Layout("day"), Layout("day", shards=23)]

@@ -18,7 +18,7 @@ from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.exchange import ExchangeSource
 from wickwork.sources.exchange_client import ExchangeClient
 from wickwork.sources.feeds import FeedSource
-from wickwork.sources.market_data import READ_EVERYTHING
+from wickwork.sources.folders import READ_EVERYTHING
 from wickwork.sources.tables import Layout
 
 
@@ -38,8 +38,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     table = argparse.ArgumentParser(add_help=False)
     table.add_argument("folder", help="holds the table in candles/, and reports/ and responses/")
-    table.add_argument("--period", choices=("day", "month", "year"), default="month", help="of a partition")
-    table.add_argument("--shards", type=int, default=1, help="partitions per period")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
@@ -58,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--end", help="ISO-8601, inclusive")
     job.add_argument("--full-refresh", action="store_true", help="fetch the default range again")
     job.add_argument("--strict", action="store_true", help="fail on a malformed candle")
+    job.add_argument("--period", choices=("day", "month"), default="month", help="a new table's partitions")
+    job.add_argument("--shards", type=int, default=1, help="a new table's partitions per period")
     job.add_argument("--report-set", choices=REPORT_SETS, default="all")
     job.add_argument("--file-format", choices=FILE_FORMATS, default="parquet")
     job.add_argument("--skip-load", action="store_true")
@@ -77,10 +77,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _table(spark: SparkSession, options: argparse.Namespace) -> CandleTable:
-    return CandleTable(spark, f"{options.folder}/candles", layout=Layout(options.period, options.shards))
-
-
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     source = None
     if options.feed:
@@ -90,7 +86,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         client = ExchangeClient(options.exchange)
         source = ExchangeSource(client, f"{options.folder}/responses", options.granularity)
     run(
-        _table(spark, options),
+        CandleTable(spark, f"{options.folder}/candles", Layout(options.period, options.shards)),
         source,
         f"{options.folder}/reports",
         products=options.products,
@@ -106,7 +102,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(query_candles(_table(spark, options).read(), options.statement), options)
+    candles = CandleTable(spark, f"{options.folder}/candles").read()
+    _deliver(query_candles(candles, options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -20,9 +20,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that later filters reuse, where pushdown would compute it again for each."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+def evaluate_once(rows: DataFrame, **costly: Column) -> DataFrame:
+    """Add columns that later filters reuse, where pushdown would compute them again for each."""
+    return rows.select("*", F.inline(F.array(F.struct(*named(**costly)))))
 
 
 def salted_join(

@@ -23,9 +23,9 @@ from wickwork.sources.market_data import MarketData
 from wickwork.sources.tables import Layout
 
 
-def _starting_table(data: MarketData, output: str, **options) -> CandleTable:
+def _starting_table(data: MarketData, output: str, layout: Layout | None = None) -> CandleTable:
     """The candle table under ``output``, filled with the stored candles if it is new."""
-    table = CandleTable(data.spark, f"{output}/candles", **options)
+    table = CandleTable(data.spark, f"{output}/candles", layout or data.candle_layout())
     table.append(data.candles, label="stored-candles")
     return table
 
@@ -33,8 +33,9 @@ def _starting_table(data: MarketData, output: str, **options) -> CandleTable:
 def first_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The candle table built from nothing but the raw feed."""
     output = output or scratch_folder(spark, "first-load")
-    table = CandleTable(spark, f"{output}/candles")
-    loads.load_raw(table, MarketData(spark, folder).raw_candles)
+    data = MarketData(spark, folder)
+    table = CandleTable(spark, f"{output}/candles", data.candle_layout())
+    loads.load_raw(table, data.raw_candles)
     return table.read()
 
 
@@ -133,8 +134,9 @@ def resume_stopped_load(spark: SparkSession, folder: str, output: str | None = N
     per product and day, with the number of candles that the load added.
     """
     data = MarketData(spark, folder)
-    layout = Layout(shards=2)
-    table = _starting_table(data, output or scratch_folder(spark, "resume-load"), layout=layout)
+    usual = data.candle_layout()
+    layout = Layout(usual.period, max(usual.shards, 2))
+    table = _starting_table(data, output or scratch_folder(spark, "resume-load"), layout)
 
     def stop(partition: str) -> None:
         raise LoadStopped(f"stopped after {partition}")
@@ -143,7 +145,7 @@ def resume_stopped_load(spark: SparkSession, folder: str, output: str | None = N
         loads.load(target, FeedSource(data.raw_candles), data.raw_candles, end=END_OF_TIME)
 
     with suppress(LoadStopped):
-        load_everything_new(CandleTable(spark, table.folder.path, layout=layout, on_progress=stop))
+        load_everything_new(CandleTable(spark, table.folder.path, on_progress=stop))
     load_everything_new(table)
 
     day = times.day_of(F.col("timestamp")).alias("day")

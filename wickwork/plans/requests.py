@@ -25,13 +25,10 @@ def read_bounds(requests: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame
     def bound(name: str, default: int) -> Column:
         return F.when(given(name), times.parse_iso(F.col(name))).otherwise(default)
 
-    return requests.withColumns(
-        {
-            "explicit_start": given("range_start"),
-            "start": bound("range_start", defaults.start),
-            "end": bound("range_end", defaults.end),
-        }
-    ).withColumn("readable", F.col("start").isNotNull() & F.col("end").isNotNull())
+    start, end = bound("range_start", defaults.start), bound("range_end", defaults.end)
+    readable = F.col("start").isNotNull() & F.col("end").isNotNull()
+    bounded = evaluate_once(requests, start=start, end=end)
+    return bounded.withColumns({"explicit_start": given("range_start"), "readable": readable})
 
 
 def per_product(requests: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.frames import named
 from wickwork.operators.ranges import uncovered_ranges
-from wickwork.sources.responses import REQUEST_KEY, parse_responses, requested_range
+from wickwork.sources.responses import REQUEST_KEY, parse_responses, with_requested_range
 
 
 def call_outcomes(responses: DataFrame) -> DataFrame:
@@ -43,6 +43,6 @@ def call_outcomes(responses: DataFrame) -> DataFrame:
 def retry_list(responses: DataFrame) -> DataFrame:
     """The stretches of time that a failed call asked for and no usable one ever did."""
     keys = ["product", "granularity"]
-    asked = parse_responses(responses).select(*keys, "usable", *requested_range())
+    asked = with_requested_range(parse_responses(responses)).select(*keys, "usable", "start", "end")
     missing = uncovered_ranges(asked, keys, covers=F.col("usable"))
     return missing.withColumnsRenamed({"start": "first_second", "end": "last_second"})

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions import prices, times
 from wickwork.functions.numbers import floor_div, split_for_exact_sum
-from wickwork.operators.frames import named, salted_join, union_all
+from wickwork.operators.frames import salted_join, union_all
 from wickwork.operators.series import PRODUCT_HISTORY, running_sum
-from wickwork.schemas import CANDLE_KEY
 from wickwork.sources.candle_table import product_totals, select_candles
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions import json_text, times
 from wickwork.operators.frames import evaluate_once, named
-from wickwork.sources.market_data import READ_EVERYTHING
+from wickwork.sources.folders import READ_EVERYTHING
 from wickwork.sources.responses import decode_elements
 
 ARCHIVE_LINES = "product string, response_id bigint, pos int, element string"
@@ -30,7 +30,7 @@ def read_archive_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_archives(archives: DataFrame) -> DataFrame:
     """Replace each document by its ``arrays``. It is ``readable`` if it is one object of arrays."""
-    parsed = evaluate_once(archives, "arrays", json_text.named_arrays(F.col("archive_json")))
+    parsed = evaluate_once(archives, arrays=json_text.named_arrays(F.col("archive_json")))
     return parsed.withColumn("readable", F.col("arrays").isNotNull()).drop("archive_json")
 
 
@@ -60,5 +60,5 @@ def write_archive_lines(parsed_responses: DataFrame, path: str) -> None:
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw candles of a JSON Lines archive, ready to be loaded again."""
     lines = spark.read.schema(ARCHIVE_LINES).options(mode="FAILFAST", **READ_EVERYTHING).json(path)
-    decoded = evaluate_once(lines, "candle", json_text.json_numbers(F.col("element")))
+    decoded = evaluate_once(lines, candle=json_text.json_numbers(F.col("element")))
     return decoded.withColumn("seq", F.struct("response_id", "pos"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.frames import named
 from wickwork.schemas import CANDLE_KEY, CANDLES
-from wickwork.sources.tables import ParquetTable
+from wickwork.sources.tables import Layout, ParquetTable
 
 
 def product_totals(candles: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def select_candles(
 class CandleTable(ParquetTable):
     """Enriched candles of one granularity, unique by product and timestamp and free of nulls."""
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, CANDLES, CANDLE_KEY, **options)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), **options):
+        super().__init__(spark, path, CANDLES, CANDLE_KEY, layout, **options)
 
     def select(
         self, products: Sequence[str] | None = None, start: int | None = None, end: int | None = None

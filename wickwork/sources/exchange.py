@@ -11,7 +11,7 @@ from wickwork.operators.frames import named
 from wickwork.sources.exchange_client import ATTEMPT_COLUMNS, ExchangeClient
 from wickwork.sources.feeds import CandleSource, in_range, slice_ranges
 from wickwork.sources.folders import run_name, save_output
-from wickwork.sources.responses import REQUEST_KEY, parse_responses, requested_range, response_candles
+from wickwork.sources.responses import REQUEST_KEY, parse_responses, response_candles, with_requested_range
 
 
 class FetchError(RuntimeError):
@@ -58,4 +58,5 @@ class ExchangeSource(CandleSource):
         lost = parsed.groupBy(*REQUEST_KEY).agg(ending).where(~F.col("ending.usable")).first()
         if lost:
             raise FetchError(f"no usable answer for {lost.asDict(recursive=True)}; see {self.landing}")
-        return response_candles(parsed, *requested_range()).where(in_range(F.col("start"), F.col("end")))
+        candles = response_candles(with_requested_range(parsed), "start", "end")
+        return candles.where(in_range(F.col("start"), F.col("end")))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# A file that cannot be read must fail the job, whatever the session allows.
+READ_EVERYTHING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 class Location:
     """A file or folder, handled through Hadoop so that local disks, HDFS and object stores work."""
@@ -48,6 +51,10 @@ class Location:
         names = (item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in this file or under this folder, 0 if it is missing."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -8,10 +8,8 @@ from pyspark.sql.types import StructType
 from wickwork import schemas
 from wickwork.operators.cleaning import enrich
 from wickwork.runtime import empty_frame
-from wickwork.sources.folders import Location
-
-# A part that cannot be read must fail the job, whatever the session allows.
-READ_EVERYTHING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+from wickwork.sources.folders import READ_EVERYTHING, Location
+from wickwork.sources.tables import Layout
 
 
 @dataclass(frozen=True)
@@ -25,6 +23,11 @@ class MarketData:
         reader = self.spark.read.schema(schema).options(**READ_EVERYTHING)
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def candle_layout(self) -> Layout:
+        """A layout that suits a table of the stored and the raw candles together."""
+        files = (f"{self.folder}/{name}.parquet" for name in ("stored_candles", "raw_candles"))
+        return Layout.for_size(sum(Location(self.spark, path).size() for path in files))
+
     @property
     def raw_candles(self) -> DataFrame:
         """The landed hourly feed, unvalidated: one row per candle and fetch."""

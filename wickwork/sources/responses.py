@@ -1,6 +1,6 @@
 """Decoding the exchange's recorded responses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions import json_text, times
@@ -26,13 +26,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(usable, "decoded")
         .otherwise("bad_body")
     )
-    parsed = evaluate_once(responses, "elements", elements)
+    parsed = evaluate_once(responses, elements=elements)
     return parsed.withColumns({"usable": usable, "outcome": outcome})
 
 
-def requested_range() -> list[Column]:
-    """A response's bounds as ``start`` and ``end`` in epoch seconds, null if unreadable."""
-    return [times.parse_iso(F.col(f"range_{bound}")).alias(bound) for bound in ("start", "end")]
+def with_requested_range(responses: DataFrame) -> DataFrame:
+    """Add the bounds as ``start`` and ``end`` in epoch seconds, null if unreadable."""
+    start, end = (times.parse_iso(F.col(name)) for name in ("range_start", "range_end"))
+    return evaluate_once(responses, start=start, end=end)
 
 
 def failed_responses(parsed: DataFrame) -> DataFrame:
@@ -43,10 +44,13 @@ def failed_responses(parsed: DataFrame) -> DataFrame:
 def decode_elements(documents: DataFrame) -> DataFrame:
     """One row per entry of ``elements``, with its place ``pos`` and its numbers as ``candle``."""
     entries = documents.select("*", F.posexplode("elements").alias("pos", "element")).drop("elements")
-    return evaluate_once(entries, "candle", json_text.element_numbers(F.col("element")))
+    return evaluate_once(entries, candle=json_text.element_numbers(F.col("element")))
 
 
-def response_candles(parsed: DataFrame, *carried: Column) -> DataFrame:
-    """The raw candles of usable responses. Later responses, then later elements, count as newer."""
+def response_candles(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The raw candles of usable responses, with any further ``carried`` columns.
+
+    Later responses, then later elements, count as newer.
+    """
     candles = decode_elements(parsed.select("response_id", "product", "granularity", *carried, "elements"))
     return candles.withColumn("seq", F.struct("response_id", "pos"))

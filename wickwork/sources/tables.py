@@ -19,12 +19,13 @@ from pyspark.sql.types import StructField, StructType
 from wickwork.config import DAY
 from wickwork.functions import times
 from wickwork.runtime import empty_frame
-from wickwork.sources.folders import Location, WorkFolder
-from wickwork.sources.market_data import READ_EVERYTHING
+from wickwork.sources.folders import READ_EVERYTHING, Location, WorkFolder
 
 PART = "part"
 _ALL_TIME = "all"
 _PERIOD_TEXT = {"day": len("2025-11-17"), "month": len("2025-11"), "year": len("2025")}
+_DAILY_FROM_BYTES = 50 * 2**30
+_SHARD_BYTES = 4 * 2**40
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Layout:
     """How a table is partitioned: by the UTC ``period`` of ``timestamp``, then by product hash.
 
     A partition is the unit of rewriting. Use ``period="day"`` for dense feeds, and more ``shards``
-    where corrections concern few products. A table keeps one layout for life.
+    where corrections concern few products.
     """
 
     period: str | None = "month"
@@ -42,6 +43,18 @@ class Layout:
         if (self.period is not None and self.period not in _PERIOD_TEXT) or self.shards < 1:
             raise ValueError(f"unsupported layout: {self}")
 
+    @classmethod
+    def for_size(cls, table_bytes: int) -> "Layout":
+        """Months while days would be tiny files, then days, then a shard for every few terabytes."""
+        return cls("day" if table_bytes > _DAILY_FROM_BYTES else "month", table_bytes // _SHARD_BYTES + 1)
+
+    @classmethod
+    def of(cls, partition: str) -> "Layout":
+        """The layout that gave a partition its name."""
+        period, shards = partition.partition(".")[0], partition.partition("-of-")[2]
+        periods = {length: name for name, length in _PERIOD_TEXT.items()}
+        return cls(periods.get(len(period)), int(shards or 1))
+
     def partition(self) -> Column:
         """A row's partition, such as ``2025-11`` or, with shards, ``2025-11.3-of-8``."""
         period = F.lit(_ALL_TIME)
@@ -53,12 +66,6 @@ class Layout:
         shard = F.pmod(F.xxhash64("product"), F.lit(self.shards))
         return F.concat(period, F.lit("."), shard, F.lit(f"-of-{self.shards}"))
 
-    def made(self, partition: str) -> bool:
-        """Whether a partition's name is one that this layout gives."""
-        period, shards = partition.partition(".")[0], partition.partition("-of-")[2]
-        same_period = len(period) == _PERIOD_TEXT.get(self.period, len(_ALL_TIME))
-        return same_period and int(shards or 1) == self.shards
-
     def may_hold(self, partition: str, start: int | None, end: int | None) -> bool:
         """Whether a partition's period overlaps the given epoch seconds."""
         if not self.period:
@@ -76,7 +83,8 @@ class Layout:
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and one row per ``key``.
 
-    ``on_progress`` is called with each partition that new files have been added to.
+    ``layout`` applies to a new table; one that exists keeps its own. ``on_progress`` is called with
+    each partition that new files have been added to.
     """
 
     def __init__(
@@ -92,15 +100,16 @@ class ParquetTable:
         self.folder = Location(spark, path)
         self.schema: StructType = StructType.fromDDL(schema)
         self.key = list(key)
-        self.layout = layout
+        stored = _partitions_in(self.folder)
+        self.layout = Layout.of(stored[0]) if stored else layout
         self.on_progress = on_progress
         self._columns = [_checked(field) for field in self.schema]
-        self._partition = layout.partition().alias(PART)
+        self._partition = self.layout.partition().alias(PART)
 
     def partitions(self, start: int | None = None, end: int | None = None) -> list[str]:
         """The stored partitions that may hold timestamps from ``start`` through ``end``."""
         stored = _partitions_in(self.folder)
-        if not all(map(self.layout.made, stored)):
+        if any(Layout.of(name) != self.layout for name in stored):
             raise ValueError(f"{self.folder.path} was not written with {self.layout}")
         return [name for name in stored if self.layout.may_hold(name, start, end)]
 

@@ -1,7 +1,6 @@
 """What all streaming jobs share, and a way to run them over recorded data."""
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -10,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickwork.runtime import task_count
-from wickwork.sources.folders import Location
-from wickwork.sources.market_data import READ_EVERYTHING
+from wickwork.sources.folders import READ_EVERYTHING, Location
 
-_MIN_FILE_ROWS = 25_000
+_MAX_FILES_PER_DELIVERY = 1_000
 
 
 def landing_stream(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
@@ -81,7 +79,8 @@ class Recording:
         self.landing = Location(self.spark, f"{folder}/landing")
         total = rows.count()
         deliveries = max(min_deliveries, math.ceil(total / rows_per_delivery))
-        self.delivery_files = min(task_count(self.spark), total // deliveries // _MIN_FILE_ROWS + 1)
+        fullness = total / deliveries / rows_per_delivery
+        self.delivery_files = min(task_count(self.spark), int(fullness * _MAX_FILES_PER_DELIVERY) + 1)
         if not self.landing.exists():
             in_order = rows.repartitionByRange(deliveries * self.delivery_files, *arrival)
             in_order.write.mode("overwrite").parquet(self.waiting.path)

@@ -26,9 +26,9 @@ def _trades(job: StreamJob, folder: str) -> Recording:
 
 def stream_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The candle table after the whole feed has streamed into it."""
-    job = CandleLoad(spark, output or scratch_folder(spark, "stream-load"))
-    candles = MarketData(spark, folder).candles
-    feed, _ = concurrently(spark, lambda: _feed(job, folder), lambda: job.start_from(candles))
+    data = MarketData(spark, folder)
+    job = CandleLoad(spark, output or scratch_folder(spark, "stream-load"), data.candle_layout())
+    feed, _ = concurrently(spark, lambda: _feed(job, folder), lambda: job.start_from(data.candles))
     return replay(job, feed)
 
 
@@ -46,15 +46,16 @@ def stream_feed_health(spark: SparkSession, folder: str, output: str | None = No
 
 def stream_trend_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cumulative price trend, kept right through late and corrected candles."""
-    job = TrendReport(spark, output or scratch_folder(spark, "stream-trend"))
+    layout = MarketData(spark, folder).candle_layout()
+    job = TrendReport(spark, output or scratch_folder(spark, "stream-trend"), layout)
     return replay(job, _feed(job, folder))
 
 
 def stream_response_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The ledger of what became of each response."""
     job = ResponseIngest(spark, output or scratch_folder(spark, "stream-responses"))
-    responses = MarketData(spark, folder).api_responses
-    return replay(job, Recording(responses, ["response_id"], f"{job.folder}/input/responses"))
+    responses, inbox = MarketData(spark, folder).api_responses, f"{job.folder}/input/responses"
+    return replay(job, Recording(responses, ["response_id"], inbox, rows_per_delivery=500_000))
 
 
 def stream_trades_to_candles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
