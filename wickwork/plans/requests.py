@@ -7,7 +7,7 @@ from wickwork.config import DEFAULTS, HOUR, Defaults
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
 from wickwork.functions.validation import is_valid, usable_time
-from wickwork.operators.frames import named, salted_join, union_all
+from wickwork.operators.frames import evaluate_once, named, salted_join, union_all
 from wickwork.operators.ranges import count_in_ranges
 from wickwork.runtime import materialize
 from wickwork.sources.candle_table import product_totals
