@@ -55,6 +55,14 @@ def test_running_aggregates(points, histories, ordering):
         assert found[name] == list(zip(totals, accumulate(totals, max)))
 
 
+def test_even_blocks_split_rows_that_share_one_instant(spark):
+    burst = series.Series((), ("instant", "id"), 10)
+    blocks = burst.split_evenly(spark.range(600_000).withColumns({"instant": F.lit(0), "padding": F.rand(1)}))
+    counted = series.running_sum(blocks, burst, number=F.lit(1))
+    assert counted.where(F.col("number") == F.col("id") + 1).count() == 600_000
+    assert blocks.select(series.BLOCK).distinct().count() > 1
+
+
 def test_look_back_reaches_over_many_blocks(points, histories, ordering):
     def recent(window):
         return {"recent": F.collect_list("value").over(window.rowsBetween(-25, -1))}
@@ -112,8 +120,10 @@ def test_quantiles_are_exact_far_beyond_the_sketch(spark):
     ]
 
 
+@pytest.mark.parametrize("small", [True, False])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, points, how):
+def test_neither_salting_nor_broadcasting_changes_a_join(spark, points, monkeypatch, how, small):
+    monkeypatch.setattr("wickwork.operators.frames.fits_broadcast", lambda lookup: small)
     lookup = frame(spark, "product string, tag int", [("dense", 1), ("dense", 2), ("absent", 3)])
     salted = salted_join(points, lookup, ["product"], "timestamp", how)
     assert rows_of(salted) == rows_of(points.join(lookup, "product", how))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickwork.analytics.return_vectors import comparable_products, in_slabs, unit_returns
 from wickwork.functions.numbers import floor_div
-from wickwork.operators.frames import named, salted_join
+from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.operators.graph import connected_components
 from wickwork.operators.series import so_far
 from wickwork.runtime import materialize, task_count
@@ -30,12 +30,12 @@ def comoving_products(candles: DataFrame, threshold: float = 0.8, max_tile: int
     """Each comparable product with the group it reaches by links of cosine ``threshold`` or more."""
     norms = materialize(comparable_products(candles))
     tile_size = min(max_tile, norms.count() // _MIN_TILES + 1)
-    shared_times = candles.groupBy("timestamp").count().where(F.col("count") > 1)
+    shared_times = materialize(candles.groupBy("timestamp").count().where(F.col("count") > 1))
     slabs = materialize(in_slabs(unit_returns(candles, norms).join(shared_times, "timestamp", "left_semi")))
 
     comparison = ["tile_a", "tile_b"]
     links = (
-        salted_join(slabs, _comparisons(slabs, threshold, tile_size), ["product"], "slab")
+        salted_join(slabs, _comparisons(slabs, threshold, tile_size), ["product"], "slab", salts=FEW_SALTS)
         .select("product", "tile", "slab", "times", "weights", F.inline("comparisons"))
         .repartition(task_count(candles.sparkSession), *comparison)
         .sortWithinPartitions(*comparison, "slab")
@@ -44,7 +44,8 @@ def comoving_products(candles: DataFrame, threshold: float = 0.8, max_tile: int
     roots = connected_components(links).withColumnRenamed("node", "product")
     members = norms.join(roots, "product", "left").withColumn("group_id", F.coalesce("root", "product"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return salted_join(members, sizes, ["group_id"], "product").select("product", "group_id", "group_size")
+    sized = salted_join(members, sizes, ["group_id"], "product", salts=FEW_SALTS)
+    return sized.select("product", "group_id", "group_size")
 
 
 def _comparisons(slabs: DataFrame, threshold: float, tile_size: int) -> DataFrame:

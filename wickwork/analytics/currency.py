@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickwork.config import DAY, DOLLAR
 from wickwork.functions import times
-from wickwork.operators.frames import keep_first, named, salted_join
+from wickwork.operators.frames import FEW_SALTS, keep_first, named, salted_join
 from wickwork.operators.graph import breadth_first
 from wickwork.operators.ranges import asof_join
 from wickwork.runtime import materialize
@@ -58,7 +58,7 @@ def conversion_rates(candles: DataFrame, products: DataFrame) -> DataFrame:
     def neighbours(level: DataFrame) -> DataFrame:
         known, close = F.col("known"), F.col("close")
         valued = level.select(*named(nearer=F.col("asset"), known=F.col("usd_rate")))
-        offers = salted_join(links, valued, ["nearer"], "product").select(
+        offers = salted_join(links, valued, ["nearer"], "product", salts=FEW_SALTS).select(
             "asset",
             *named(
                 via_product=F.col("product"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.config import DAY, HOUR, MICROS_PER_SECOND, MINUTE
+from wickwork.config import DAY, HOUR, MICROS_PER_SECOND
 from wickwork.functions import times
 from wickwork.functions.numbers import array_median
 from wickwork.operators import bars
@@ -20,9 +20,10 @@ from wickwork.operators.series import (
     with_previous,
 )
 from wickwork.operators.smoothing import decayed_sums
+from wickwork.runtime import materialize
 from wickwork.schemas import CANDLE_KEY
 
-_TRADING_DAY = Series(("product", "day"), ("micros", "trade_id"), 5 * MINUTE * MICROS_PER_SECOND)
+_TRADING_DAY = Series(("product", "day"), ("micros", "trade_id"), HOUR * MICROS_PER_SECOND)
 
 
 def price_bands(candles: DataFrame, seconds: int = DAY, deviations: float = 2.0) -> DataFrame:
@@ -151,7 +152,7 @@ def worst_drawdowns(candles: DataFrame) -> DataFrame:
     closes = candles.select(*CANDLE_KEY, "close")
     depth = ((peak["close"] - close) / peak["close"]) * 100
     fall = F.struct(*named(depth=depth, earliness=-timestamp, trough=timestamp), peak)
-    worst = (
+    worst = materialize(
         running_max(closes, PRODUCT_HISTORY, peak=F.struct(close, timestamp))
         .groupBy("product")
         .agg(F.max(fall).alias("fall"))
@@ -218,7 +219,7 @@ def spikes(candles: DataFrame, history: int = 24, factor: float = 5.0) -> DataFr
 
 def intraday_vwap(trades: DataFrame) -> DataFrame:
     """Each counted trade with its product's volume and volume-weighted price so far that day."""
-    counted = bars.counted_trades(trades).withColumn("day", bars.trade_bucket(DAY))
+    counted = _TRADING_DAY.split_evenly(bars.counted_trades(trades).withColumn("day", bars.trade_bucket(DAY)))
     quantity = F.col("quantity")
     totals = running_sum(counted, _TRADING_DAY, day_volume=quantity, turnover=F.col("price") * quantity)
     traded_at, vwap = named(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.analytics.return_vectors import comparable_products, in_slabs, unit_returns
-from wickwork.operators.frames import named, salted_join
+from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.runtime import materialize
 
 _CELLS = 2_048
@@ -109,7 +109,7 @@ def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     left, right = (_as_side(slabs, side, "product", "times", "weights") for side in "ab")
     dot = F.pandas_udf(_sparse_dots, "double")("times_a", "weights_a", "times_b", "weights_b")
     return (
-        salted_join(left, candidates, ["product_a"], "slab")
+        salted_join(left, candidates, ["product_a"], "slab", salts=FEW_SALTS)
         .join(right, ["product_b", "slab"])
         .select("product_a", "product_b", dot.alias("dot"))
         .groupBy("product_a", "product_b")

@@ -89,7 +89,7 @@ def spread_sequences(candles: DataFrame) -> DataFrame:
     piece = floor_div(F.row_number().over(PRODUCT_HISTORY.within_block) - 1, _SEQUENCE_ROWS)
     entry = F.struct("timestamp", "spread_pct", relative.alias("relative"))
     return (
-        PRODUCT_HISTORY.split(salted_join(spreads, typical, ["product"], "timestamp"))
+        PRODUCT_HISTORY.split(salted_join(spreads, materialize(typical), ["product"], "timestamp"))
         .withColumn("piece", piece)
         .groupBy("product", BLOCK, "piece")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))

@@ -7,7 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-SALTS = 8
+from wickwork.runtime import fits_broadcast
+
+# A lookup is copied once per salt, so one that is not far smaller than the rows takes few.
+SALTS = 32
+FEW_SALTS = 4
 
 
 def named(**columns: Column) -> list[Column]:
@@ -26,31 +30,39 @@ def evaluate_once(rows: DataFrame, **costly: Column) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``rows`` to a much smaller ``lookup`` without sending a hot key to one task.
 
-    Each key's rows are dealt out by a hash of ``spread_by``, which a retried task repeats exactly.
-    No later step can depend on that partitioning, so adaptive execution remains free to split a
-    large share further, or to broadcast ``lookup`` if it measures small enough.
+    A lookup that is known to be small is broadcast, so ``rows`` do not move at all; materialize a
+    computed one to make its size known. Otherwise each key's rows are dealt into ``salts`` shares by
+    a hash of ``spread_by``, which a retried task repeats exactly. No later step can depend on that
+    partitioning, so adaptive execution remains free to split a large share further.
     """
-    dealt, copies = _salted(rows, lookup, spread_by)
+    dealt, copies = _salted(rows, lookup, spread_by, salts)
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def salted_filter(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, condition: Column
 ) -> DataFrame:
-    """The ``rows`` that meet ``condition`` with some ``lookup`` row of their key, salted likewise."""
-    dealt, copies = _salted(rows, lookup, spread_by)
+    """The ``rows`` that meet ``condition`` with some ``lookup`` row of their key, joined likewise."""
+    dealt, copies = _salted(rows, lookup, spread_by, SALTS)
     theirs = {name: f"_lookup_{name}" for name in (*on, "_salt")}
     same_key = [F.col(name) == F.col(other) for name, other in theirs.items()]
     return dealt.join(copies.withColumnsRenamed(theirs), [*same_key, condition], "left_semi").drop("_salt")
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    return dealt, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+def _salted(rows: DataFrame, lookup: DataFrame, spread_by: str, salts: int) -> tuple[DataFrame, DataFrame]:
+    if fits_broadcast(lookup):
+        return rows.withColumn("_salt", F.lit(0)), F.broadcast(lookup).withColumn("_salt", F.lit(0))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    return dealt, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str, **totals: Column) -> DataFrame:

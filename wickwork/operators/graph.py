@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.frames import named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, named, salted_join, union_all
 from wickwork.runtime import materialize
 
 # How many finished levels of a search are gathered into one table, to keep plans small.
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    joined = salted_join(links.withColumnRenamed("root", "via"), lowest, ["via"], "node", "left")
+    joined = salted_join(links.withColumnRenamed("root", "via"), lowest, ["via"], "node", "left", FEW_SALTS)
     return joined.select("node", F.coalesce("lowest", "via").alias("root")).distinct()
 
 
@@ -55,7 +55,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the smallest of these."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = salted_join(links, lowest, ["node"], "root")
+    joined = salted_join(links, lowest, ["node"], "root", salts=FEW_SALTS)
     return joined.select(*named(node=moved, root=F.col("lowest"))).distinct()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.config import DAY, HOUR, WEEK
 from wickwork.functions.numbers import floor_div
-from wickwork.operators.frames import named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, named, salted_join, union_all
 from wickwork.operators.series import Series, running_sum, with_next, with_previous
 from wickwork.runtime import materialize
 
@@ -71,7 +71,7 @@ def count_in_ranges(
     running = {name: F.coalesce(name, F.lit(0)) for name in counts}
     totals = running_sum(timeline, _timeline(keys), **running).where(F.col("_event") != _POINT)
     return (
-        salted_join(ends, totals, event_key, range_id, "left")
+        salted_join(ends, totals, event_key, range_id, "left", FEW_SALTS)
         .groupBy(range_id)
         .agg(*(F.sum(-F.col("_change") * F.col(name)).alias(name) for name in counts))
     )
@@ -111,7 +111,7 @@ def asof_join(
     That turns the lookup into an equi-join, spread over time, with at most one match per row.
     """
     since = F.col("_since")
-    periods = (
+    periods = materialize(
         with_next(quotes, Series(tuple(keys), ("timestamp",), WEEK), _next="timestamp")
         .withColumnRenamed("timestamp", "_since")
         .withColumn("_until", F.least(F.col("_next") - 1, since + tolerance))

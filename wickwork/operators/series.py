@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.config import WEEK
+from wickwork.runtime import materialize
 
 BLOCK = "_block"
 
@@ -48,6 +49,11 @@ class Series:
         present = reduce(operator.and_, (F.col(name).isNotNull() for name in (*self.keys, BLOCK)))
         return rows.withColumn(BLOCK, block).where(present)
 
+    def split_evenly(self, rows: DataFrame) -> DataFrame:
+        """Split into blocks of equal size instead, where any number of rows may share an instant."""
+        in_ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(in_ranges.withColumn(BLOCK, F.spark_partition_id()))
+
     @property
     def within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)

@@ -67,8 +67,9 @@ def load(
     resumes = start in (None, "") and not full_refresh
     if resumes:
         resume_point = F.coalesce(F.col("last_timestamp") + 1, F.col("start"))
-        ranges = ranges.join(table.totals(), "product", "left").withColumn("start", resume_point)
-    raw = source.fetch(ranges.select("product", "start", "end"))
+        marked = ranges.join(table.totals(), "product", "left")
+        ranges = materialize(marked.select("product", resume_point.alias("start"), "end"))
+    raw = source.fetch(ranges)
     # What lies beyond the resume points is new, so it is added without reading or rewriting a file.
     return _store(table, _checked(raw, strict), table.append if resumes else table.upsert)
 

@@ -7,7 +7,7 @@ from wickwork.config import DEFAULTS, HOUR, Defaults
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
 from wickwork.functions.validation import is_valid, usable_time
-from wickwork.operators.frames import evaluate_once, named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, evaluate_once, named, salted_join, union_all
 from wickwork.operators.ranges import count_in_ranges
 from wickwork.runtime import materialize
 from wickwork.sources.candle_table import product_totals
@@ -39,11 +39,13 @@ def per_product(requests: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame
     return requests.withColumn("product", product).drop("product_ids")
 
 
-def apply_resume_points(ranges: DataFrame, candles: DataFrame, spread_by: str) -> DataFrame:
-    """Start each range just after its product's latest candle, and name the ``start_source``.
+def plan_ranges(requests: DataFrame, candles: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame:
+    """The range that each product of each request has to fetch, and its ``start_source``.
 
-    Ranges with an explicit start, full refreshes and products without candles keep their start.
+    A product resumes just after its latest candle, unless the request has an explicit start or is a
+    full refresh. One without candles takes the default start.
     """
+    ranges = per_product(read_bounds(requests, defaults), defaults)
     marks = product_totals(candles).select("product", "last_timestamp")
     source = (
         F.when(F.col("explicit_start"), "explicit")
@@ -51,18 +53,8 @@ def apply_resume_points(ranges: DataFrame, candles: DataFrame, spread_by: str) -
         .otherwise("default")
     )
     start = F.when(source == "resume", F.col("last_timestamp") + 1).otherwise(F.col("start"))
-    return (
-        salted_join(ranges, marks, ["product"], spread_by, "left")
-        .withColumns({"start_source": source, "start": start})
-        .drop("last_timestamp")
-    )
-
-
-def plan_ranges(requests: DataFrame, candles: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame:
-    """The range that each product of each request has to fetch, given the stored ``candles``."""
-    ranges = per_product(read_bounds(requests, defaults), defaults)
-    planned = apply_resume_points(ranges, candles, "request_id")
-    return planned.select("request_id", "product", "start_source", "start", "end")
+    marked = salted_join(ranges, marks, ["product"], "request_id", "left", FEW_SALTS)
+    return marked.select("request_id", "product", *named(start_source=source, start=start), "end")
 
 
 def describe_ranges(ranges: DataFrame) -> DataFrame:
@@ -91,7 +83,7 @@ def dry_run(
         *named(fetched=F.count("*"), transformed=F.count_if(is_valid()))
     )
     dated = count_in_ranges(ranges, arrivals.where(ts.isNotNull()), ["product"], ts, "request_id", counts)
-    undated = salted_join(ranges, arrivals.where(ts.isNull()), ["product"], "request_id")
+    undated = salted_join(ranges, arrivals.where(ts.isNull()), ["product"], "request_id", salts=FEW_SALTS)
     zero = F.when(F.col("readable"), 0)
     every_request = read_bounds(requests, defaults).withColumns(dict.fromkeys(counts, zero))
     return (

@@ -48,7 +48,7 @@ def load_newer(table: CandleTable, raw: DataFrame, ledger: str, defaults: Defaul
     before = ["n_candles", "last_timestamp"]
     is_new = F.col("fate") == "n_loaded"
     rows = (
-        salted_join(cleaning.validate(raw), table.totals(), ["product"], "seq", "left")
+        salted_join(cleaning.validate(raw), materialize(table.totals()), ["product"], "seq", "left")
         .select(*CANDLE_KEY, "seq", "ts", *OHLCV, *before, fate.alias("fate"))
         .withColumn("timestamp", F.when(is_new, F.col("timestamp")))
     )

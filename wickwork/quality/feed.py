@@ -80,12 +80,12 @@ def revision_history(raw: DataFrame, block_rows: int = 100_000) -> DataFrame:
     key = list(CANDLE_KEY)
     valid = cleaning.valid_candles(raw).select(*key, "seq", "fetched_at", *OHLCV)
     crowded = materialize(valid.groupBy(*key).count().where(F.col("count") > block_rows).select(*key))
-    sightings = valid.distinct()
+    rare = salted_join(valid, crowded, key, "seq", "left_anti")
+    versions = _versions(rare.repartition(*key).distinct(), None)
     if crowded.isEmpty():
-        return _versions(sightings, None)
-    rare = salted_join(sightings, crowded, key, "seq", "left_anti")
-    frequent = salted_join(sightings, crowded, key, "seq", "left_semi")
-    return _versions(rare, None).unionByName(_versions(frequent, block_rows))
+        return versions
+    frequent = salted_join(valid, crowded, key, "seq", "left_semi")
+    return versions.unionByName(_versions(frequent.distinct(), block_rows))
 
 
 def _versions(sightings: DataFrame, span: int | None) -> DataFrame:
@@ -101,8 +101,8 @@ def _versions(sightings: DataFrame, span: int | None) -> DataFrame:
         "n_sightings": F.sum,
         "values": F.min,
     }
-    runs = collapse_runs(rows, series, unchanged("values"), merge)
-    numbered = running_sum(runs.drop("opens_series"), series, version=F.lit(1))
+    runs = collapse_runs(rows, series, unchanged("values"), merge).drop("opens_series")
+    numbered = running_sum(materialize(runs) if span else runs, series, version=F.lit(1))
     return with_next(numbered, series, next_seq="first_seq").select(
         *CANDLE_KEY,
         F.col("version").cast("int"),
@@ -148,7 +148,7 @@ def freshness(raw: DataFrame, granularity: int = HOUR) -> DataFrame:
     """Per product, the seconds from a candle's end to its first fetch, and those never seen ended."""
     ended = (F.col("timestamp") + granularity) * MICROS_PER_SECOND
     waited = times.to_micros(F.col("fetched_at")) - ended
-    delays = (
+    delays = materialize(
         cleaning.valid_candles(raw)
         .groupBy(*CANDLE_KEY)
         .agg((F.min(F.when(waited >= 0, waited)) / MICROS_PER_SECOND).alias("delay"))

@@ -7,7 +7,7 @@ from wickwork.config import DOLLAR, HOUR
 from wickwork.functions import prices
 from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars
-from wickwork.operators.frames import named, salted_join
+from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.operators.quantiles import exact_quantiles
 from wickwork.operators.series import PRODUCT_HISTORY, collapse_runs, unchanged
 from wickwork.runtime import materialize
@@ -19,7 +19,7 @@ _MAD_SCALE = 0.6745
 
 def profile(candles: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of odd candles, completeness and staleness for every stored or listed product."""
-    timestamp, hour, high, low = map(F.col, ("timestamp", "hour", "high", "low"))
+    timestamp, high, low = map(F.col, ("timestamp", "high", "low"))
     outside = (F.least("open", "close") < low) | (F.greatest("open", "close") > high)
     counts = {
         "n_candles": F.count("*"),
@@ -29,13 +29,17 @@ def profile(candles: DataFrame, products: DataFrame) -> DataFrame:
         "n_zero_volume": F.count_if(F.col("volume") == 0),
         "n_rounded_away": F.count_if(prices.average_price() < 0.5 / 10**prices.PRICE_DIGITS),
     }
+    # Occupied hours are bits in words of 64, so counting them shuffles one row per word, not per hour.
+    hour, earliest, latest = floor_div(timestamp, HOUR), F.min("earliest"), F.max("latest")
+    hour_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (hour % 64).cast("int"))
+    hours_spanned = floor_div(latest, HOUR) - floor_div(earliest, HOUR) + 1
     stored = (
-        candles.groupBy("product", floor_div(timestamp, HOUR).alias("hour"))
-        .agg(*named(**counts, latest=F.max(timestamp)))
+        candles.groupBy("product", floor_div(hour, 64))
+        .agg(*named(**counts, hours=F.bit_or(hour_bit), earliest=F.min(timestamp), latest=F.max(timestamp)))
         .groupBy("product")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
-            *named(completeness=F.count("*") / (F.max(hour) - F.min(hour) + 1), latest=F.max("latest")),
+            *named(completeness=F.sum(F.bit_count("hours")) / hours_spanned, latest=latest),
         )
         .withColumn("seconds_behind", candles.agg(F.max(timestamp)).scalar() - F.col("latest"))
     )
@@ -54,7 +58,7 @@ def reconcile(candles: DataFrame, trades: DataFrame) -> DataFrame:
     bands = candles.join(traded_hours.distinct(), key, "left_semi").select(*key, "low", "high", "volume")
     outside = (price < F.col("low")) | (price > F.col("high"))
     return (
-        salted_join(counted, bands, key, "trade_id", "left")
+        salted_join(counted, bands, key, "trade_id", "left", FEW_SALTS)
         .groupBy(*key)
         .agg(
             *named(
@@ -104,7 +108,7 @@ def outliers(candles: DataFrame, threshold: float = 3.5, min_candles: int = 24)
     centred = salted_join(changes, centres, key, "timestamp")
     scales = medians_of(centred.withColumn("distance", F.abs(offset)), "distance", "mad")
     return (
-        salted_join(centred, scales.drop("n"), key, "timestamp")
+        salted_join(centred, materialize(scales.drop("n")), key, "timestamp")
         .withColumn("score", F.try_divide(_MAD_SCALE * offset, F.col("mad")))
         .where(F.abs("score") > threshold)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import floor_div, floor_to
 from wickwork.operators.bars import combined_candle
-from wickwork.operators.frames import named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, named, salted_join, union_all
 from wickwork.schemas import CANDLE_KEY, OHLCV
 
 # Widths in seconds of the summaries that ranges are assembled from; each divides the next. They
@@ -52,7 +52,7 @@ def summarise_ranges(candles: DataFrame, selections: DataFrame, selection_id: st
         .groupBy(*range_key)
         .agg(F.sum("n_candles").alias("n_candles"), *combined_candle())
     )
-    answered = salted_join(selections, summaries, range_key, selection_id, "left")
+    answered = salted_join(selections, summaries, range_key, selection_id, "left", FEW_SALTS)
     return answered.fillna({"n_candles": 0})
 
 

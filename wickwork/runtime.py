@@ -80,6 +80,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's figure for the size of ``rows`` is within the session's threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that costs far more than its size in bytes suggests."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from wickwork.config import DAY, HOUR, MICROS_PER_SECOND, MINUTE
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars, cleaning
-from wickwork.operators.frames import keep_first, named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, keep_first, named, salted_join, union_all
 from wickwork.operators.series import Series, collapse_runs, running_max
 from wickwork.runtime import cached, concurrently
 from wickwork.schemas import CANDLE_KEY
@@ -198,7 +198,7 @@ class TradeRangeCheck(StreamJob):
         self.flags.recover()
         hours = batch.select(*key).distinct()
         current = self.bands.read(band_partitions).join(hours, key, "left_semi")
-        checked = salted_join(self.log.read(touched), current, key, "trade_id")
+        checked = salted_join(self.log.read(touched), current, key, "trade_id", salts=FEW_SALTS)
         outside = checked.where(~F.col("price").between(F.col("low"), F.col("high")))
         untouched = self.flags.read(touched).join(hours, key, "left_anti")
         self.flags.rewrite(touched, union_all([untouched, outside]))
