@@ -52,6 +52,12 @@ def test_percent_change_from_zero_is_zero(spark):
     assert changes == [0.0, 25.0]
 
 
+def test_log_returns_of_absurd_prices_stay_finite(spark):
+    candles = frame(spark, "open double, close double", [(1e-300, 1e300), (1e300, 1e-300), (2, 2)])
+    returns = sorted(row[0] for row in candles.select(prices.log_return()).collect())
+    assert returns == pytest.approx([-600 * math.log(10), 0, 600 * math.log(10)])
+
+
 def test_times_are_utc_to_the_microsecond(spark):
     seconds = [0.5, START, START + 0.1, START + 0.9999999, SKIPPED_LOCAL_TIME, END_OF_TIME - 1]
     texts = evaluate(spark, "double", seconds, lambda ts: times.iso_text(times.from_fractional_seconds(ts)))

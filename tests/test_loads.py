@@ -3,13 +3,15 @@
 import pytest
 
 from tests.builders import END, START, data_files, feed, frame, rows_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, expected_rows
 from wickwork.config import DAY, HOUR
 from wickwork.plans import loads, queries
 from wickwork.plans.run import run
 from wickwork.schemas import LOAD_REQUESTS
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import FeedSource
+from wickwork.sources.tables import Layout
+from wickwork.streaming.queries import stream_trend_report
 
 FIRST_FETCH = {
     "AAA-USD": [
@@ -148,6 +150,12 @@ def test_a_second_run_changes_no_row(spark, odd_folder, tmp_path, query):
     assert_same_rows(query(spark, odd_folder, str(tmp_path)).toArrow(), first)
 
 
+@pytest.mark.parametrize("query", [queries.full_refresh_load, stream_trend_report])
+def test_the_layout_of_large_tables_gives_the_same_rows(spark, odd_folder, monkeypatch, query):
+    monkeypatch.setattr(Layout, "for_size", lambda size: Layout("day", shards=2))
+    assert_same_rows(query(spark, odd_folder).toArrow(), expected_rows(query, odd_folder))
+
+
 def test_a_second_gap_repair_inserts_nothing(spark, odd_folder, tmp_path):
     first, second = (queries.gap_repair_load(spark, odd_folder, str(tmp_path)).toPandas() for _ in range(2))
     assert first["repaired"].sum() > 0 == second["repaired"].sum()

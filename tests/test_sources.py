@@ -117,7 +117,7 @@ def test_the_archive_keeps_every_element_of_the_last_usable_attempt(spark, tmp_p
     assert rows_of(summary) == [("P", 2, 1, 5), ("Q", 0, 0, 0)]
     archived = archives.read_archive_lines(spark, str(tmp_path / "archive"))
     assert rows_of(archived, "pos", "element") == list(enumerate(elements))
-    assert rows_of(spark.read.parquet(str(tmp_path / "requests")).where("failed"), "range_start") == [("b",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "failed_requests")), "range_start") == [("b",)]
 
 
 def test_archive_files_replay_with_the_newest_winning(spark, tmp_path):

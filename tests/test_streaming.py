@@ -95,6 +95,12 @@ def test_late_trades_go_to_their_own_output(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "late")), "trade_id") == [(1,)]
 
 
+def test_state_is_sized_for_the_job_and_the_session_is_left_alone(spark, odd_folder, tmp_path):
+    queries.stream_feed_health(spark, odd_folder, str(tmp_path))
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_the_response_outputs_add_up_to_the_ledger(spark, odd_folder, tmp_path):
     ledger = queries.stream_response_ingest(spark, odd_folder, str(tmp_path)).toPandas()
     sizes = [spark.read.parquet(str(tmp_path / name)).count() for name in ("clean", "quarantine", "failed")]

@@ -20,7 +20,7 @@ from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.operators.graph import connected_components
 from wickwork.operators.series import so_far
-from wickwork.runtime import materialize, task_count
+from wickwork.runtime import materialize, measured, task_count
 
 _MIN_TILES = 4
 _TIMES_PER_MATRIX = 2_048
@@ -30,7 +30,7 @@ def comoving_products(candles: DataFrame, threshold: float = 0.8, max_tile: int
     """Each comparable product with the group it reaches by links of cosine ``threshold`` or more."""
     norms = materialize(comparable_products(candles))
     tile_size = min(max_tile, norms.count() // _MIN_TILES + 1)
-    shared_times = materialize(candles.groupBy("timestamp").count().where(F.col("count") > 1))
+    shared_times = measured(candles.groupBy("timestamp").count().where(F.col("count") > 1))
     slabs = materialize(in_slabs(unit_returns(candles, norms).join(shared_times, "timestamp", "left_semi")))
 
     comparison = ["tile_a", "tile_b"]

@@ -20,7 +20,7 @@ from wickwork.operators.series import (
     with_previous,
 )
 from wickwork.operators.smoothing import decayed_sums
-from wickwork.runtime import materialize
+from wickwork.runtime import measured
 from wickwork.schemas import CANDLE_KEY
 
 _TRADING_DAY = Series(("product", "day"), ("micros", "trade_id"), HOUR * MICROS_PER_SECOND)
@@ -152,7 +152,7 @@ def worst_drawdowns(candles: DataFrame) -> DataFrame:
     closes = candles.select(*CANDLE_KEY, "close")
     depth = ((peak["close"] - close) / peak["close"]) * 100
     fall = F.struct(*named(depth=depth, earliness=-timestamp, trough=timestamp), peak)
-    worst = materialize(
+    worst = measured(
         running_max(closes, PRODUCT_HISTORY, peak=F.struct(close, timestamp))
         .groupBy("product")
         .agg(F.max(fall).alias("fall"))

@@ -9,7 +9,7 @@ from wickwork.functions import prices
 from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.operators.panel import pair_moments, product_array
 from wickwork.operators.series import PRODUCT_HISTORY, Series, running_sum, with_previous
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, measured
 from wickwork.schemas import CANDLE_KEY
 
 MIN_SHARED = 24
@@ -24,7 +24,7 @@ def betas(candles: DataFrame, benchmark: str, min_shared: int = MIN_SHARED) -> D
     measurable = (F.count(x) >= min_shared) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     covariance = F.when(measurable, F.covar_pop(x, y))
     return (
-        salted_join(returns, materialize(leader), ["timestamp"], "product", "left", FEW_SALTS)
+        salted_join(returns, measured(leader), ["timestamp"], "product", "left", FEW_SALTS)
         .groupBy("product")
         .agg(
             *named(

@@ -3,9 +3,13 @@
 Operands keep their order, because floating-point sums depend on it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickwork.functions.numbers import finite_or_null
+
 PRICE_DIGITS = 2
 PERCENT_DIGITS = 4
 
@@ -32,11 +36,17 @@ def simple_return() -> Column:
 
 
 def log_return() -> Column:
-    return F.log(F.col("close") / F.col("open"))
+    return _log_ratio("close", "open")
 
 
 def log_range() -> Column:
-    return F.log(F.col("high") / F.col("low"))
+    return _log_ratio("high", "low")
+
+
+@cache
+def _log_ratio(top: str, bottom: str) -> Column:
+    """Dividing first is more precise, but the ratio of two absurd prices may not fit a double."""
+    return F.coalesce(finite_or_null(F.log(F.col(top) / F.col(bottom))), F.log(top) - F.log(bottom))
 
 
 def spread() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions import prices
 from wickwork.operators.frames import named, salted_join
-from wickwork.runtime import materialize
+from wickwork.runtime import measured
 from wickwork.schemas import CANDLE_KEY
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
@@ -29,7 +29,7 @@ def anomaly_scores(
     )
     earlier = F.col("timestamp") < cutoff
     xx, xy, xz, yy, yz, zz = map(F.col, ("xx", "xy", "xz", "yy", "yz", "zz"))
-    models = materialize(
+    models = measured(
         features.where(earlier)
         .groupBy("product")
         .agg(

@@ -98,7 +98,7 @@ def forecast_direction(candles: DataFrame, cutoff: int) -> Forecast:
         }
 
     went_up, earlier = F.col("close") > F.col("open"), F.col("timestamp") < cutoff
-    moves = candles.select(*CANDLE_KEY, *named(went_up=went_up, move=F.log("close") - F.log("open")))
+    moves = candles.select(*CANDLE_KEY, *named(went_up=went_up, move=prices.log_return()))
     examples = materialize(look_back(moves, PRODUCT_HISTORY, HISTORY, history).where("complete"))
     examples = examples.withColumn("label", F.col("went_up").cast("double"))
 

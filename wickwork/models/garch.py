@@ -14,7 +14,7 @@ from wickwork.functions import prices
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.series import PRODUCT_HISTORY, running_sum
-from wickwork.runtime import materialize, task_count
+from wickwork.runtime import measured, task_count
 from wickwork.schemas import CANDLE_KEY
 
 # alpha and beta take all multiples of 1 / _STEPS whose sum is below 1.
@@ -36,7 +36,7 @@ def fit_garch(candles: DataFrame, min_candles: int = 100, chunk_rows: int = 4_09
     """Each product's most likely ``alpha`` and ``beta``, and the variance of its next candle."""
     x = 100 * prices.log_return()
     squares = candles.select(*CANDLE_KEY, (x * x).alias("square"))
-    products = materialize(
+    products = measured(
         squares.groupBy("product")
         .agg(*named(n_candles=F.count("*"), variance=F.avg("square")))
         .where((F.col("n_candles") >= min_candles) & (F.col("variance") > 0))

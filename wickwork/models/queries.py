@@ -1,5 +1,10 @@
-"""Ready-made models over a market data folder. Those with a cutoff learn up to the default start."""
+"""Ready-made models over a market data folder.
 
+Those with a cutoff learn up to the default start. Forecasts write their held-out scores under
+``output``, by default a new scratch folder.
+"""
+
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +15,36 @@ from wickwork.models.anomalies import anomaly_scores
 from wickwork.models.garch import fit_garch
 from wickwork.models.regimes import regime_stretches
 from wickwork.models.segments import segment_products
+from wickwork.runtime import scratch_folder
+from wickwork.sources.folders import Location, run_name
 from wickwork.sources.market_data import MarketData
 
 log = logging.getLogger(__name__)
 
 
-def _reported(subject: str, forecast: forecasts.Forecast) -> DataFrame:
-    log.info("%s forecast on held-out candles: %s", subject, forecast.scores)
+def _reported(subject: str, forecast: forecasts.Forecast, output: str | None) -> DataFrame:
+    spark = forecast.predictions.sparkSession
+    report = Location(spark, output or scratch_folder(spark, "scores")) / f"{subject}-{run_name()}.json"
+    report.write_text(json.dumps(forecast.scores))
+    log.info("%s forecast on held-out candles: %s, kept in %s", subject, forecast.scores, report.path)
     return forecast.predictions
 
 
-def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The predicted and the true spread of each later candle."""
     candles = MarketData(spark, folder).stored_candles
-    return _reported("spread", forecasts.forecast_spread(candles, DEFAULTS.start))
+    return _reported("spread", forecasts.forecast_spread(candles, DEFAULTS.start), output)
 
 
-def direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def direction_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The probability that each later candle rises, and whether it did."""
     candles = MarketData(spark, folder).stored_candles
-    return _reported("direction", forecasts.forecast_direction(candles, DEFAULTS.start))
+    return _reported("direction", forecasts.forecast_direction(candles, DEFAULTS.start), output)
 
 
-def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def volume_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The predicted and the true volume of each product's last 24 candles."""
-    return _reported("volume", forecasts.forecast_volume(MarketData(spark, folder).stored_candles))
+    return _reported("volume", forecasts.forecast_volume(MarketData(spark, folder).stored_candles), output)
 
 
 def product_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from wickwork.functions import prices
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.series import BLOCK, PRODUCT_HISTORY, collapse_runs, unchanged
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, measured
 from wickwork.schemas import CANDLE_KEY
 
 _SEQUENCE_ROWS = 1_024
@@ -89,7 +89,7 @@ def spread_sequences(candles: DataFrame) -> DataFrame:
     piece = floor_div(F.row_number().over(PRODUCT_HISTORY.within_block) - 1, _SEQUENCE_ROWS)
     entry = F.struct("timestamp", "spread_pct", relative.alias("relative"))
     return (
-        PRODUCT_HISTORY.split(salted_join(spreads, materialize(typical), ["product"], "timestamp"))
+        PRODUCT_HISTORY.split(salted_join(spreads, measured(typical), ["product"], "timestamp"))
         .withColumn("piece", piece)
         .groupBy("product", BLOCK, "piece")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))

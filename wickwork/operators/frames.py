@@ -39,8 +39,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a much smaller ``lookup`` without sending a hot key to one task.
 
-    A lookup that is known to be small is broadcast, so ``rows`` do not move at all; materialize a
-    computed one to make its size known. Otherwise each key's rows are dealt into ``salts`` shares by
+    A lookup that is known to be small is broadcast, so ``rows`` do not move at all; pass a computed
+    one through ``measured`` first. Otherwise each key's rows are dealt into ``salts`` shares by
     a hash of ``spread_by``, which a retried task repeats exactly. No later step can depend on that
     partitioning, so adaptive execution remains free to split a large share further.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.series import so_far
-from wickwork.runtime import materialize
+from wickwork.runtime import measured
 
 ACCURACY = 10_000
 
@@ -48,7 +48,7 @@ def exact_quantiles(
     )
     ascending = Window.partitionBy(*keys, level).orderBy("_side", "_inside")
     ranked = (
-        salted_join(values, materialize(brackets), keys, spread_by)
+        salted_join(values, measured(brackets), keys, spread_by)
         .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(len(levels) - 1))))
         .withColumn("_side", side)
         .groupBy(*keys, "n", level, "_side", F.when(F.col("_side") == 0, number).alias("_inside"))

@@ -14,7 +14,7 @@ from wickwork.config import DAY, HOUR, WEEK
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import FEW_SALTS, named, salted_join, union_all
 from wickwork.operators.series import Series, running_sum, with_next, with_previous
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, measured
 
 # The order of events that share one instant.
 _OPENING, _POINT, _CLOSING = 0, 1, 2
@@ -111,7 +111,7 @@ def asof_join(
     That turns the lookup into an equi-join, spread over time, with at most one match per row.
     """
     since = F.col("_since")
-    periods = materialize(
+    periods = measured(
         with_next(quotes, Series(tuple(keys), ("timestamp",), WEEK), _next="timestamp")
         .withColumnRenamed("timestamp", "_since")
         .withColumn("_until", F.least(F.col("_next") - 1, since + tolerance))

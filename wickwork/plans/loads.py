@@ -14,7 +14,7 @@ from wickwork.operators import cleaning
 from wickwork.operators.frames import keep_last, named, union_all
 from wickwork.operators.ranges import mark_covered
 from wickwork.plans.requests import per_product, read_bounds
-from wickwork.runtime import cached, materialize
+from wickwork.runtime import cached, materialize, measured
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import CandleSource, FeedSource, Products, product_frame, shared_range
@@ -68,7 +68,7 @@ def load(
     if resumes:
         resume_point = F.coalesce(F.col("last_timestamp") + 1, F.col("start"))
         marked = ranges.join(table.totals(), "product", "left")
-        ranges = materialize(marked.select("product", resume_point.alias("start"), "end"))
+        ranges = measured(marked.select("product", resume_point.alias("start"), "end"))
     raw = source.fetch(ranges)
     # What lies beyond the resume points is new, so it is added without reading or rewriting a file.
     return _store(table, _checked(raw, strict), table.append if resumes else table.upsert)

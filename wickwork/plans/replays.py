@@ -65,8 +65,8 @@ def archive_responses(
 ) -> DataFrame:
     """Archive the last usable answer to each request of ``products``, unvalidated.
 
-    Under ``output`` go the ``archive`` and the list of ``requests``, in which those that ``failed``
-    stand apart from those answered with nothing. Returns the counts per product.
+    Under ``output`` go the ``archive``, all ``requests``, and the ``failed_requests``, which are not
+    to be confused with those answered with nothing. Returns the counts per product.
     """
     listed = products.select("product")
     hourly = responses.where(F.col("granularity") == granularity)
@@ -80,6 +80,7 @@ def archive_responses(
     with cached(answers):
         archives.write_archive_lines(answers, f"{output}/archive")
         requests = save_output(answers.drop("elements"), f"{output}/requests")
+    save_output(requests.where("failed").select(*REQUEST_KEY), f"{output}/failed_requests")
     archived = archives.read_archive_lines(responses.sparkSession, f"{output}/archive")
     return (
         union_all([listed, requests.select("product", "failed"), archived.select("product", "pos")])

@@ -14,7 +14,7 @@ from wickwork.operators.bars import combined_candle
 from wickwork.operators.frames import keep_last, named, salted_join, union_all
 from wickwork.quality.feed import changed_candles
 from wickwork.quality.gaps import missing_stretches
-from wickwork.runtime import cached, empty_frame, materialize
+from wickwork.runtime import cached, empty_frame, materialize, measured
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.folders import Location, WorkFolder, save_output
@@ -48,7 +48,7 @@ def load_newer(table: CandleTable, raw: DataFrame, ledger: str, defaults: Defaul
     before = ["n_candles", "last_timestamp"]
     is_new = F.col("fate") == "n_loaded"
     rows = (
-        salted_join(cleaning.validate(raw), materialize(table.totals()), ["product"], "seq", "left")
+        salted_join(cleaning.validate(raw), measured(table.totals()), ["product"], "seq", "left")
         .select(*CANDLE_KEY, "seq", "ts", *OHLCV, *before, fate.alias("fate"))
         .withColumn("timestamp", F.when(is_new, F.col("timestamp")))
     )

@@ -10,7 +10,7 @@ from wickwork.operators import bars
 from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.operators.quantiles import exact_quantiles
 from wickwork.operators.series import PRODUCT_HISTORY, collapse_runs, unchanged
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, measured
 from wickwork.schemas import CANDLE_KEY
 
 # Scales a median absolute deviation to standard deviations (Iglewicz and Hoaglin, 1993).
@@ -108,7 +108,7 @@ def outliers(candles: DataFrame, threshold: float = 3.5, min_candles: int = 24)
     centred = salted_join(changes, centres, key, "timestamp")
     scales = medians_of(centred.withColumn("distance", F.abs(offset)), "distance", "mad")
     return (
-        salted_join(centred, materialize(scales.drop("n")), key, "timestamp")
+        salted_join(centred, measured(scales.drop("n")), key, "timestamp")
         .withColumn("score", F.try_divide(_MAD_SCALE * offset, F.col("mad")))
         .where(F.abs("score") > threshold)
     )

@@ -94,8 +94,10 @@ def write_exports(candles: DataFrame, exports: Sequence[Export]) -> list[DataFra
     """
     spark = candles.sparkSession
     reports = [REPORTS[export.report] for export in exports]
-    if not exports or candles.isEmpty():
-        log.info("there is nothing to report, so nothing is written")
+    if not reports:
+        return []
+    if candles.isEmpty():
+        log.warning("there are no candles, so no report is written")
         return [empty_frame(spark, report.of(candles).schema) for report in reports]
 
     distinct = list(dict.fromkeys(reports))

@@ -7,7 +7,7 @@ from wickwork.functions import prices, times
 from wickwork.functions.numbers import floor_div, split_for_exact_sum
 from wickwork.operators.frames import salted_join, union_all
 from wickwork.operators.series import PRODUCT_HISTORY, running_sum
-from wickwork.runtime import materialize
+from wickwork.runtime import measured
 from wickwork.sources.candle_table import product_totals, select_candles
 
 
@@ -65,7 +65,7 @@ def downsample(candles: DataFrame, measure: str = "volume", buckets: int = 50) -
 
     kept = F.array(*map(point_with_least, (timestamp, -timestamp, value, -value)))
     return (
-        salted_join(candles, materialize(product_totals(candles)), ["product"], "timestamp")
+        salted_join(candles, measured(product_totals(candles)), ["product"], "timestamp")
         .groupBy("product", bucket.cast("int").alias("bucket"))
         .agg(F.array_distinct(kept).alias("kept"))
         .select("product", "bucket", F.inline("kept"))

@@ -1,6 +1,7 @@
 """The Spark session, the shared scratch folder, and ways to keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = threading.Lock()
+
 # No result depends on these settings; they only make jobs faster.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,7 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -63,10 +65,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for one short call that takes a copy of the settings."""
+    with _SETTINGS_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block; lost blocks are rebuilt from lineage."""
-    rows.persist()
+    # Otherwise a small result keeps every shuffle partition, and each later step pays for them all.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -86,6 +102,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup whose size is known before a join is planned, so the other side may skip its shuffle."""
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that costs far more than its size in bytes suggests."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

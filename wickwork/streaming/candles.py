@@ -110,6 +110,7 @@ class FeedHealth(StreamJob):
     """
 
     output_mode = "update"
+    usual_partitions = 2
     _SCHEMA = "timestamp bigint NOT NULL, fetched bigint, rejected bigint, newest_timestamp bigint"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickwork.runtime import task_count
+from wickwork.runtime import setting, task_count
 from wickwork.sources.folders import READ_EVERYTHING, Location
 
 _MAX_FILES_PER_DELIVERY = 1_000
@@ -28,6 +28,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    usual_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -46,17 +47,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The main output as it stands."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, or else catch up with what has landed and stop."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval, or else catch up with what has landed and stop.
+
+        Every state partition writes files in every batch, so the session's number, meant for large
+        batch jobs, is not used. ``partitions`` defaults to one per core, and the first run fixes it
+        for the job's state.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        partitions = partitions or self.usual_partitions or self.spark.sparkContext.defaultParallelism
+        with setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+            return writer.start()
 
 
 class Recording:
