@@ -1,5 +1,6 @@
 """Report files, their order, and the command line that writes them."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +10,7 @@ from wickwork import cli
 from wickwork.config import DAY
 from wickwork.operators import cleaning
 from wickwork.reports import lookups
-from wickwork.reports.export import FILE_FORMATS, REPORTS, export_reports
+from wickwork.reports.export import FILE_FORMATS, REPORTS, Export, export_reports, write_exports
 from wickwork.reports.queries import compare_products
 from wickwork.sources.market_data import MarketData
 from wickwork.sources.queries import clean_feed
@@ -33,6 +34,21 @@ def test_files_are_in_order_and_replace_earlier_ones(spark, odd_folder, tmp_path
         assert [(row["product"], row["datetime"]) for row in rows] == rows_of(candles, "product", "datetime")
 
 
+@pytest.mark.parametrize("names", [["price_change_trends"], list(REPORTS)])
+def test_order_holds_across_files_when_one_product_dominates(spark, tmp_path, names):
+    raw = spark.range(200_000).selectExpr(
+        "id AS seq",
+        "if(id % 2 = 0, 'M', chr(65 + id % 26)) AS product",
+        "array(id * 600 + 1, 1, 3, 1 + rand(1), 1 + rand(2), 0) AS candle",
+    )
+    write_exports(cleaning.clean(raw), [Export(name, str(tmp_path)) for name in names])
+    for name in names:
+        files = sorted((tmp_path / name).glob("*.parquet"))
+        rows = pa.concat_tables(map(pq.read_table, files))
+        assert len(files) > 1 and rows.num_rows == 200_000
+        assert rows.equals(rows.sort_by([("product", "ascending"), ("datetime", "ascending")]))
+
+
 def test_an_empty_or_missing_table_gives_empty_reports_and_no_files(spark, empty_folder, tmp_path):
     for folder in (empty_folder, str(tmp_path)):
         written = export_reports(MarketData(spark, folder).candles, str(tmp_path))

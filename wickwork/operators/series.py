@@ -28,12 +28,14 @@ class Series:
 
     ``keys`` name a series and ``order`` sorts it; none of these columns may be null. The first
     ``order`` column is numeric, and ``span`` is the width of a block in its units. ``span=None``
-    leaves each series in one piece, for series that are known to be short.
+    leaves each series in one piece, for series that are known to be short. With ``in_ranges``, running
+    aggregates leave their partitions in order of keys and blocks, which spares a global sort.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     span: int | None
+    in_ranges: bool = False
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Add each row's block.
@@ -44,15 +46,15 @@ class Series:
         if BLOCK in rows.columns:
             return rows
         block = F.floor(F.col(self.order[0]) / self.span) if self.span else F.lit(0)
-        # The optimizer would add this filter to the block summaries alone. The rows and their
-        # summaries would then differ in plan, and could not share the work that precedes them.
+        # Where rows are joined to their block's summary, the optimizer would add this filter to the
+        # summaries alone. The two sides could then no longer share the shuffle that precedes them.
         present = reduce(operator.and_, (F.col(name).isNotNull() for name in (*self.keys, BLOCK)))
         return rows.withColumn(BLOCK, block).where(present)
 
     def split_evenly(self, rows: DataFrame) -> DataFrame:
         """Split into blocks of equal size instead, where any number of rows may share an instant."""
-        in_ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(in_ranges.withColumn(BLOCK, F.spark_partition_id()))
+        pieces = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(pieces.withColumn(BLOCK, F.spark_partition_id()))
 
     @property
     def within_block(self) -> WindowSpec:
@@ -75,39 +77,33 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 def running_sum(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
     """Add the sum of each value from the start of the series through the current row."""
-
-    def add(own: Column, earlier: Column) -> Column:
-        return F.coalesce(earlier + own, own, earlier)
-
-    return _running(rows, series, values, F.sum, add)
+    return _running(rows, series, values, F.sum)
 
 
 def running_max(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
     """Add the maximum of each value from the start of the series through the current row."""
-    return _running(rows, series, values, F.max, F.greatest)
+    return _running(rows, series, values, F.max)
 
 
-def _running(
-    rows: DataFrame,
-    series: Series,
-    values: Mapping[str, Column],
-    aggregate: Aggregate,
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    blocked = series.split(rows).withColumns(dict(values))
-    results = {name: aggregate(name).over(so_far(series.within_block)) for name in values}
+def _running(rows: DataFrame, series: Series, values: dict[str, Column], aggregate: Aggregate) -> DataFrame:
+    """Each block gets an extra row that stands for all earlier ones. Having no order, it sorts first."""
+    block_key = [*series.keys, BLOCK]
+    blocked = series.split(rows).withColumns(values)
     if series.span:
-        block_key = [*series.keys, BLOCK]
         earlier = series.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*(aggregate(name).over(earlier).alias(name) for name in values))
         carries = (
             blocked.groupBy(*block_key)
             .agg(*(aggregate(name).alias(name) for name in values))
-            .select(*block_key, carried.alias("_carry"))
+            .withColumns({name: aggregate(name).over(earlier) for name in values})
         )
-        blocked = blocked.join(carries, block_key, "left")
-        results = {name: combine(own, F.col("_carry")[name]) for name, own in results.items()}
-    return blocked.withColumns(results).select(*dict.fromkeys([*rows.columns, *values]))
+        blocked = blocked.unionByName(carries, allowMissingColumns=True)
+    if series.in_ranges:
+        blocked = blocked.repartitionByRange(*block_key)
+    return (
+        blocked.withColumns({name: aggregate(name).over(so_far(series.within_block)) for name in values})
+        .where(F.col(series.order[0]).isNotNull())
+        .select(*dict.fromkeys([*rows.columns, *values]))
+    )
 
 
 def look_back(

@@ -20,10 +20,14 @@ REPORT_KEY = ("product", "datetime")
 
 @dataclass(frozen=True)
 class Report:
-    """A report's ``values``, the main one last, and the step that adds them to enriched candles."""
+    """A report's ``values``, the main one last, and the step that adds them to enriched candles.
+
+    ``orders_partitions`` says that this step leaves only each partition to be sorted.
+    """
 
     values: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame] = lambda candles: candles
+    orders_partitions: bool = False
 
     def of(self, candles: DataFrame) -> DataFrame:
         return self.derive(candles).select(*REPORT_KEY, *self.values)
@@ -33,7 +37,11 @@ REPORTS = {
     "hourly_volume": Report(("volume",)),
     "avg_price": Report(("avg_price",)),
     "price_volatility": Report(("high", "low", "spread", "mid_price", "spread_pct"), series.with_spread),
-    "price_change_trends": Report(("price_change_pct", "cumulative_change"), series.with_cumulative_change),
+    "price_change_trends": Report(
+        ("price_change_pct", "cumulative_change"),
+        partial(series.with_cumulative_change, in_ranges=True),
+        orders_partitions=True,
+    ),
 }
 REPORT_SETS = {
     "required": ("hourly_volume", "avg_price"),
@@ -103,7 +111,11 @@ def write_exports(candles: DataFrame, exports: Sequence[Export]) -> list[DataFra
     distinct = list(dict.fromkeys(reports))
     values = [value for report in distinct for value in report.values]
     derived = reduce(lambda rows, report: report.derive(rows), distinct, candles)
-    ordered = derived.select(*REPORT_KEY, *values).orderBy(*REPORT_KEY)
+    derived = derived.select(*REPORT_KEY, *values)
+    if any(report.orders_partitions for report in distinct):
+        ordered = derived.sortWithinPartitions(*REPORT_KEY)
+    else:
+        ordered = derived.orderBy(*REPORT_KEY)
     with cached(ordered) if len(exports) > 1 else nullcontext():
         return concurrently(spark, *(partial(export.write, ordered) for export in exports))
 

@@ -1,5 +1,7 @@
 """Report series over enriched candles, for any number of products."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ def with_spread(candles: DataFrame) -> DataFrame:
     )
 
 
-def with_cumulative_change(candles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_cumulative_change(
+    candles: DataFrame, earlier: DataFrame | None = None, in_ranges: bool = False
+) -> DataFrame:
     """Add each product's running total of ``price_change_pct``.
 
     The total is a plain sum and not compounded. It is taken in decimals, so +10 and -10 give
     exactly 0 and the result does not depend on how the rows are partitioned. Candles that are all
     ``earlier`` count towards it, as one opening balance per product, without being returned.
+    ``in_ranges`` leaves the partitions in order of product and time.
     """
     exact, oversized = split_for_exact_sum(F.col("price_change_pct"), prices.PERCENT_DIGITS)
     terms = {"_exact": exact, "_oversized": oversized}
@@ -31,8 +36,9 @@ def with_cumulative_change(candles: DataFrame, earlier: DataFrame | None = None)
     if earlier is not None:
         balances = earlier.groupBy("product").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         rows = union_all([rows, balances.withColumn("timestamp", F.lit(-1))])
+    history = replace(PRODUCT_HISTORY, in_ranges=in_ranges)
     return (
-        running_sum(rows, PRODUCT_HISTORY, **{name: F.col(name) for name in terms})
+        running_sum(rows, history, **{name: F.col(name) for name in terms})
         .where(F.col("timestamp") >= 0)
         .withColumn("cumulative_change", F.col("_exact").cast("double") + F.col("_oversized"))
         .drop(*terms)
