@@ -16,7 +16,7 @@ from wickwork.llm.mixing import mix_sources, repeating_weights
 from wickwork.llm.near_duplicates import find_near_duplicates
 from wickwork.llm.quality import judge_quality
 from wickwork.llm.queries import SOURCE_WEIGHTS, read_table
-from wickwork.llm.tables import save
+from wickwork.llm.tables import save, workspace
 from wickwork.llm.words import WORD
 
 
@@ -67,9 +67,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` table, writing each result to the shared scratch folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with workspace(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return save(last(spark, docs, sf_dir))
 
 
 def _shielded(docs: DataFrame) -> DataFrame:

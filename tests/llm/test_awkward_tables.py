@@ -59,5 +59,5 @@ def test_rows_and_foreign_columns_pass_through(spark, name):
 
     foreign = [column for column in rows.columns if column.lower() not in results]
     assert sorted(found.column_names) == sorted([*foreign, *results])
-    before, after = (Counter(tuple(row.values()) for row in side.select(foreign).to_pylist()) for side in (rows.toArrow(), found))
-    assert before == after
+    before, after = (side.select(foreign).to_pylist() for side in (rows.toArrow(), found))
+    assert Counter(map(str, before)) == Counter(map(str, after))

@@ -29,6 +29,8 @@ LAYOUTS = {
     "<table>a<tr><td><table><td>b<td>c</table><td>d</table>": "a\nb  c  d",
 }
 
+TAGS = "p b a ul li dd h1 pre table caption thead tr td".split()
+
 HIDDEN = [
     "<script>x = '</p><p>x'</script>",
     "<STYLE>x</STYLE ><!-- <p>x --><?x?><!x>",
@@ -65,7 +67,7 @@ def test_very_deep_markup_keeps_every_word(opening):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from("p b a ul li dd h1 pre table caption thead tr td".split()))))
+@given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from(TAGS))))
 def test_tag_soup_keeps_every_word_once(tags):
     text = render_page("".join(f"{bracket}{tag}> w{number} " for number, (bracket, tag) in enumerate(tags)))[1]
     assert sorted(map(int, re.findall(r"w(\d+)", text))) == list(range(len(tags)))

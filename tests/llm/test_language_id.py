@@ -37,13 +37,15 @@ def test_an_unreliable_bit_counts_less():
 
 
 def test_held_out_texts_in_nine_languages(spark, model):
-    found = in_order(identify_languages(documents(spark, [speech(n % 9, 1_000 + n).upper() for n in range(180)]), model))
+    texts = [speech(n % 9, 1_000 + n).upper() for n in range(180)]
+    found = in_order(identify_languages(documents(spark, texts), model))
     assert [row["lang_pred"] for row in found] == [f"l{n % 9}" for n in range(180)]
     assert not any(row["ambiguous"] for row in found)
 
 
 def test_odd_mixed_and_long_texts(spark, model):
-    texts = [None, "", "12 \U0001f600 ?!", f"{speech(1, 0, 300)} {speech(2, 0, 300)}", f"{speech(1, 0, 500)} {speech(3, 0, 50_000)}"]
+    texts = [None, "", "12 \U0001f600 ?!", f"{speech(1, 0, 300)} {speech(2, 0, 300)}"]
+    texts += [f"{speech(1, 0, 500)} {speech(3, 0, 50_000)}"]
     *letterless, mixed, long = in_order(identify_languages(documents(spark, texts), model))
     assert {(row["lang_pred"], row["score"], row["ambiguous"]) for row in letterless} == {("und", 0.0, True)}
     assert mixed["ambiguous"] and mixed["lang_pred"] in ("l1", "l2")

@@ -47,10 +47,7 @@ def test_each_stage_removes_its_own_kind_of_trouble(spark, folder):
     assert sum(len(brute_force.words(row["text"])) for row in mix) == 1.5 * (11 * 120 + 600)
 
 
-@pytest.mark.parametrize(
-    ("name", "kept"),
-    [("quality_rules", 3), ("line_dedup", 4), ("ngram_jaccard_join", 4), ("benchmark_decontamination", 5), ("source_mixing", 5)],
-)
+@pytest.mark.parametrize(("name", "kept"), list(zip(STAGES, [3, 4, 4, 5, 5])))
 def test_stages_on_empty_and_awkward_tables(spark, folder, name, kept):
     assert STAGES[name](spark, frame(spark, DOCUMENTS, []), folder).collect() == []
     rows = [(None,), (1, "", "en", "web"), (None, prose(1, 30_000), None, None), *[(2, prose(2, 60), "en", "web")] * 2]

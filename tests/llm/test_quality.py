@@ -30,9 +30,11 @@ def test_a_text_is_judged_against_its_own_language_and_source(spark):
 
 
 def test_small_groups_borrow_the_limits_of_their_language_or_the_corpus(spark):
-    rows = [(n, prose(n, 100), "en", "news") for n in range(200)] + [(n, with_symbols(n), "sh", "code") for n in range(40)]
+    rows = [(n, prose(n, 100), "en", "news") for n in range(200)]
+    rows += [(n, with_symbols(n), "sh", "code") for n in range(40)]
     rows += [(1, with_symbols(1), "sh", "rare"), (2, with_symbols(2), "rare", "rare")]
-    limits = {(row.lang, row.source): row.limits.symbols.high for row in fit_thresholds(frame(spark, DOCUMENTS, rows)).collect()}
+    thresholds = fit_thresholds(frame(spark, DOCUMENTS, rows)).collect()
+    limits = {(row.lang, row.source): row.limits.symbols.high for row in thresholds}
     assert limits["rare", "rare"] == limits["en", "news"] < 0.2 < limits["sh", "code"] == limits["sh", "rare"]
 
 

@@ -15,7 +15,8 @@ def kept_words(texts: list[str | None], width: int) -> list[list[str]]:
 
 
 @pytest.mark.parametrize(
-    ("width", "sizes"), [(35, {}), (35, {"shard_words": 400, "crowded_anchor": 5}), (9, {"crowded_anchor": 90}), (1, {})]
+    ("width", "sizes"),
+    [(35, {}), (35, {"shard_words": 400, "crowded_anchor": 5}), (9, {"crowded_anchor": 90}), (1, {})],
 )
 def test_exactly_the_repeated_windows_go(spark, width, sizes):
     draw, passage = random.Random(0), prose(1, 35)

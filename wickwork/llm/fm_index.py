@@ -47,7 +47,7 @@ class WaveletTree:
         nodes, unplaced, sizes = np.zeros(1, np.uint32), len(counts), []
         for level in range(self._depths[0]):
             deeper = np.count_nonzero(self._depths > level + 1)
-            children = np.concatenate([nodes, nodes | 1 << level])
+            children = np.concatenate([nodes, nodes | (1 << level)])
             nodes, self._paths[deeper:unplaced] = np.split(children, [len(children) - unplaced + deeper])
             unplaced = deeper
             sizes.append(counts[:deeper].sum())
@@ -55,7 +55,7 @@ class WaveletTree:
         self.levels: list[BitVector] = []
         paths = self._paths[symbols]
         for level, size in enumerate(sizes):
-            right = paths & 1 << level != 0
+            right = (paths & (1 << level)) != 0
             self.levels.append(BitVector(right))
             paths = np.concatenate([paths.compress(~right), paths.compress(right)])[:size]
 
@@ -65,7 +65,7 @@ class WaveletTree:
         depths, paths, places = self._depths[symbols[order]], self._paths[symbols[order]], at.take(order, -1)
         for level, bits in enumerate(self.levels[: depths.max(initial=0)]):
             done = np.count_nonzero(depths <= level)
-            places[..., done:] = bits.sorted_place(places[..., done:], paths[done:] & 1 << level != 0)
+            places[..., done:] = bits.sorted_place(places[..., done:], (paths[done:] & (1 << level)) != 0)
         ranks = np.empty_like(places)
         ranks[..., order] = places
         return ranks

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import SLICE_BYTES, bounds_of, flat, list_sizes, lists, owners_of, text_function
 from wickwork.llm.tables import pack, unpack, workspace
-from wickwork.operators.frames import evaluate_once, named, salted_join
+from wickwork.operators.frames import evaluate_once, salted_join
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -27,6 +27,7 @@ MAX_LANGUAGES = 2_000
 _LETTER = r"\p{L}"
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
+_ODD = np.uint32(0x9E3779B1)
 _RIDGE = 0.01
 _SOLVER_STEPS = 40
 # ASCII that is not a letter says little about a language, and reads as a space.
@@ -125,7 +126,7 @@ def _sample(rows: DataFrame, sizes: DataFrame, quota: int) -> DataFrame:
         return {"features": lists(counts, features.astype(np.int32)), "values": lists(counts, values)}
 
     vector = text_function(as_lists, "features array<int>, values array<float>")("text")
-    return ranked.where(F.col("rank") <= quota).select("lang", "draw", *named(vector=vector)).select("lang", "draw", "vector.*")
+    return ranked.where(F.col("rank") <= quota).withColumn("vector", vector).select("lang", "draw", "vector.*")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,10 +135,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padding = b" " * _LONGEST_GRAM
     data = (b" " + padding.join([*pieces, padding])).translate(_LETTER_BYTES)
     key_type = np.uint32 if len(pieces) <= 2 ** (32 - _FEATURE_BITS) else np.uint64
-    rows = np.repeat(np.arange(len(pieces), dtype=key_type) << _FEATURE_BITS, [len(piece + padding) for piece in pieces])
+    lengths = [len(piece) + len(padding) for piece in pieces]
+    rows = np.repeat(np.arange(len(pieces), dtype=key_type) << _FEATURE_BITS, lengths)
     fours = np.ndarray(len(rows), "<u4", data, strides=1).copy()
     grams = (fours & 2 ** (8 * length) - 1 for length in range(1, _LONGEST_GRAM + 1))
-    keys = np.concatenate([rows | gram * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS for gram in grams])
+    keys = np.concatenate([rows | ((gram * _ODD) >> (32 - _FEATURE_BITS)) for gram in grams])
     keys, uses = np.unique(keys, return_counts=True)
     owners = (keys >> _FEATURE_BITS).astype(np.int64)
     values = np.sqrt(uses / np.bincount(owners, uses)[owners], dtype=np.float32)

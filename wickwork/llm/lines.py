@@ -77,7 +77,8 @@ def _fingerprints(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame
 
     def seed(place: Column) -> Column:
         before = F.least(place, F.lit(min_lines - 1))
-        around = F.transform(F.slice("lines", place - before + 1, before + min_lines), lambda line: line.dropFields("hash"))
+        nearby = F.slice("lines", place - before + 1, before + min_lines)
+        around = F.transform(nearby, lambda line: line.dropFields("hash"))
         return F.struct(*named(fingerprint=F.get("lines", place)["hash"], before=before, around=around))
 
     places = F.array_compact(F.array_distinct(F.flatten(F.transform("lines", minima_from))))

@@ -62,7 +62,8 @@ def mix_sources(
         earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy("lane")) - F.col("count")
         quotas = cells.join(_plan(lengths.join(targets, "source"), seed), ["source", "size"])
         quotas = quotas.withColumn("quota", F.col("quota") - earlier)
-        chosen = F.row_number().over(Window.partitionBy("source", "size", "lane").orderBy(draw, "key")) <= F.col("quota")
+        place = F.row_number().over(Window.partitionBy("source", "size", "lane").orderBy(draw, "key"))
+        chosen = place <= F.col("quota")
         copies = F.when(F.col("size") > 0, F.col("epochs") + chosen.cast("long")).otherwise(0)
         dealt = sized.join(quotas, ["source", "size", "lane"])
         findings = save(dealt.select("key", "size", "source_size", "target", copies.alias("copies")))

@@ -78,8 +78,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page, and by which rule."""
-    rows = (F.struct(*named(host=F.lit(host), path=F.lit(path), verdict=F.lit(verdict))) for host, path, verdict in URL_RULES)
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("host", "path", "verdict")
     return filter_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.arrays import running_totals
 from wickwork.llm.tables import pack, unpack
 from wickwork.operators.frames import evaluate_once, named
 from wickwork.runtime import task_count
@@ -51,7 +52,8 @@ class RandomnessModel:
 
         Without samples of both kinds there is no evidence, and every token scores 0.
         """
-        steps = samples.dropna(subset=["token", "is_secret"]).select("is_secret", F.explode(_transitions(F.col("token"))))
+        labelled = samples.dropna(subset=["token", "is_secret"])
+        steps = labelled.select("is_secret", F.explode(_transitions(F.col("token"))))
         counts = {(secret, step): count for secret, step, count in steps.groupBy("is_secret", "col").count().collect()}
         if len({secret for secret, _ in counts}) < 2:
             return cls((0.0,) * _STATES**2)
@@ -77,7 +79,8 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 500) -> DataF
     """
     texts = documents.select("text", F.xxhash64("text").alias("draw")).dropna()
     last = texts.select("draw").distinct().orderBy("draw").limit(sample_documents).agg(F.max("draw")).first()[0]
-    sample = texts.where(F.col("draw") <= F.lit(last)).distinct().repartition(task_count(documents.sparkSession), "draw")
+    sample = texts.where(F.col("draw") <= F.lit(last)).distinct()
+    sample = sample.repartition(task_count(documents.sparkSession), "draw")
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{2,24}(?![A-Za-z0-9])"), 0)
 
     def identifier(word: Column, at: Column) -> Column:
@@ -91,7 +94,8 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 500) -> DataF
         ]
         return F.elt(at % len(styles) + 1, *styles)
 
-    usual = evaluate_once(sample, words=F.array_distinct(words)).select(F.explode(F.transform("words", identifier)).alias("usual"))
+    split = evaluate_once(sample, words=F.array_distinct(words))
+    usual = split.select(F.explode(F.transform("words", identifier)).alias("usual"))
     alphabet = F.get(F.lit(list(_KEY_ALPHABETS)), F.pmod(F.hash("usual"), F.lit(len(_KEY_ALPHABETS))))
 
     def character(at: Column) -> Column:
@@ -136,13 +140,13 @@ def scan_secrets(
             fields = named(start=end - match["chars"], order=F.lit(order), kind=F.lit(kind), end=end)
             return F.when(match["passed"], F.struct(*fields))
 
-        located = F.array_compact(F.zip_with(kind, _running_totals(steps), span))
+        located = F.array_compact(F.zip_with(kind, running_totals(steps), span))
         return F.when(F.array_contains(F.col(kind)["passed"], True), located).otherwise(F.array())
 
     matched = evaluate_once(pack(documents), **{kind: matches(kind) for kind in patterns})
     ordered = F.sort_array(F.concat(*(spans(order, kind) for order, kind in enumerate(patterns))))
-    fields = ("kind", "start", "end")
-    return unpack(matched, secrets=F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields))))
+    secrets = F.transform(ordered, lambda span: F.struct(*named(kind=span.kind, start=span.start, end=span.end)))
+    return unpack(matched, secrets=secrets)
 
 
 def _transitions(token: Column) -> Column:
@@ -153,13 +157,3 @@ def _transitions(token: Column) -> Column:
         return before * _STATES + after
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(" "), token), F.lit("(?s)(?=(..))."), 1), step)
-
-
-def _running_totals(numbers: Column) -> Column:
-    """Running sums by doubling the reach, since appending to an array in a fold would be quadratic."""
-
-    def widen(totals: Column, reach: Column) -> Column:
-        wider = F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
-        return F.when(reach < F.size(totals), wider).otherwise(totals)
-
-    return F.aggregate(F.expr("transform(sequence(0, 30), power -> shiftleft(1, power))"), numbers, widen)

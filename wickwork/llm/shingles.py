@@ -25,6 +25,7 @@ BUCKET_SHINGLES = 1_000_000
 
 _HOT_FROM = 64
 _HOT_RANK = 2**30
+_PACKETS = "bucket long, key array<long>, shingle array<long>"
 _ORDERED = "key long, size long, shared array<long>, content binary, signature binary"
 
 
@@ -76,11 +77,8 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, store: Store) -> tu
     def gather(packets: pa.Table, documents: pa.Table) -> pa.Table:
         return _gather_sets(packets, documents.sort_by("key"), percent)
 
-    counted = (
-        texts.mapInArrow(partial(_deal_shingles, width, hot, buckets), "bucket long, key array<long>, shingle array<long>")
-        .groupBy("bucket")
-        .applyInArrow(count, "bucket long, key array<long>, shingle array<long>, rank array<int>")
-    )
+    dealt = texts.mapInArrow(partial(_deal_shingles, width, hot, buckets), _PACKETS)
+    counted = dealt.groupBy("bucket").applyInArrow(count, f"{_PACKETS}, rank array<int>")
     documents = sizes.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket")
     return sizes, store(store(counted).groupBy("bucket").cogroup(documents).applyInArrow(gather, _ORDERED))
 
@@ -151,4 +149,5 @@ def _gather_sets(packets: pa.Table, documents: pa.Table, percent: int) -> pa.Tab
 def _packets(destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
     buckets, counts = np.unique(destinations.astype(np.int64), return_counts=True)
-    return pa.record_batch({"bucket": buckets} | {name: lists(counts, column[order]) for name, column in columns.items()})
+    packed = {name: lists(counts, column[order]) for name, column in columns.items()}
+    return pa.record_batch({"bucket": buckets, **packed})

@@ -68,7 +68,8 @@ def _pieces(texts: DataFrame, width: int, crowded_anchor: int, store: Store) ->
     size = F.when(crowded, width).otherwise(F.col("windows") + width - 1)
     wanted = (
         join_counted(runs, shared, ["anchor"], "total", ["key", "first"])
-        .select("key", *named(route=F.when(~crowded, F.col("anchor")), size=size, first=F.explode(F.sequence("first", last))))
+        .withColumns({"route": F.when(~crowded, F.col("anchor")), "size": size})
+        .withColumn("first", F.explode(F.sequence("first", last)))
         .groupBy("key")
         .agg(F.collect_list(F.struct("route", "first", "size")).alias("wanted"))
     )
@@ -76,7 +77,8 @@ def _pieces(texts: DataFrame, width: int, crowded_anchor: int, store: Store) ->
     def with_piece(run: Column) -> Column:
         return run.withField("piece", F.concat_ws(" ", F.slice("words", run["first"] + 1, run["size"])))
 
-    split = evaluate_once(with_findings(texts, store(wanted), "inner"), words=F.regexp_extract_all("text", F.lit(WORD), 0))
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    split = evaluate_once(with_findings(texts, store(wanted), "inner"), words=words)
     digest = F.xxhash64("piece")
     pieces = split.select("key", F.inline(F.transform("wanted", with_piece)))
     return pieces.withColumns({"route": F.coalesce("route", digest), "digest": F.xxhash64(F.lit(1), "piece")})
