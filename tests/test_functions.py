@@ -153,11 +153,28 @@ def test_elements_survive_decoding_and_only_numbers_are_numbers(spark, values):
 def test_only_a_whole_array_is_a_body(spark):
     # Made-up broken bodies, among them attempts to imitate the closing value.
     broken = [None, "", "null", "5", "{}", '"[]"', "[1", "[1,]", "[01]", "['a']", "[1] x", "[1],[2]"]
-    broken += ['[1],["end"]]', "[1]]", '["a', '["a\nb"]']
+    broken += ['[1],["end"]]', "[1]]", '["a', '["a\nb"]', "[+INF]", "[[-INF]]", '["a",+Infinity]']
+    broken += [f"[{'1' * 1_200},]", f"[0{'1' * 1_200}]", "[" * 1_200 + "]" * 1_199]
     assert evaluate(spark, "string", broken, json_text.array_elements) == [None] * len(broken)
     assert evaluate(spark, "string", [" [ ]\n"], json_text.array_elements) == [[]]
 
 
+def test_an_oversized_value_costs_only_itself(spark):
+    # Made-up elements beyond the parser's limits on digits, depth and names.
+    long, deep = f"1.{'0' * 1_200}", "[" * 1_200 + '"]\\"", {"a": 1}' + "]" * 1_200
+    body = f'[[{long},2], [{"9" * 1_200}], [3,{deep}], {{"{"k" * 60_000}": 1}}, ["+INF",1e+2]]'
+
+    def decoded(text):
+        def through_an_archive(element):
+            return F.transform(json_text.json_numbers(json_text.element_json(element)), numbers.finite_or_null)
+
+        return F.transform(json_text.array_elements(text), through_an_archive)
+
+    assert evaluate(spark, "string", [body], decoded) == [[[1, 2], [None], [3, None], None, [None, 100]]]
+    ((archive,),) = evaluate(spark, "string", [f'{{"P": {body}}}'], json_text.named_arrays)
+    assert len(archive.elements) == 5
+
+
 def test_only_a_whole_object_of_arrays_is_an_archive(spark):
     broken = ["", "[]", "null", '{"A":null}', '{"A":[],"B":5}', '{"A":"[]"}', '{"A":[]}x', '{},{"end":[]}]']
     assert evaluate(spark, "string", broken, json_text.named_arrays) == [None] * len(broken)

@@ -9,15 +9,27 @@ the document. Two precautions close those holes:
   is unmarked, so a document cannot imitate it.
 
 An *element* is the text of one array entry in that marked form.
+
+The parser also refuses a whole document for one huge number, string or nest. Such a document gets a
+second try with those values made harmless.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickwork.functions.arrays import running_totals
+
 _MARK = "s"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# Text without +INF, -INF or +Infinity outside its strings, which the parser would let pass.
+_STANDARD_INFINITIES = rf'\A(?:[^"+I]++|"{_STRING_REST}|\+(?!I)|I(?!NF))*+\z'
+
+# Safely below the parser's limits on digits, on depth, and on the length of a name.
+_MAX_DIGITS, _MAX_DEPTH, _MAX_STRING_BYTES = 900, 900, 45_000
+
 
 def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, f'"({_STRING_REST})', f'"{_MARK}$1')
@@ -27,14 +39,35 @@ def _unmark(text: Column) -> Column:
     return F.substr(text, F.lit(len(_MARK) + 1))
 
 
+def _within_limits(marked: Column) -> Column:
+    """Long numbers in unmarked quotes, which keeps their value; deep nests as strings; long strings emptied."""
+    tokens = F.regexp_extract_all(marked, F.lit(rf'(?s)"{_STRING_REST}|[^"\[\]{{}}]++|.'), 0)
+    steps = F.transform(tokens, lambda token: token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int"))
+    long_number = rf"(?<![-+.\w])(?=[-+.\w]{{{_MAX_DIGITS}}})({_NUMBER})(?![-+.\w]|\s*:)"
+
+    def tamed(token: Column, depth: Column) -> Column:
+        return (
+            F.when(token.isin("[", "{") & (depth == _MAX_DEPTH + 1), F.concat(F.lit(f'"{_MARK}'), token))
+            .when(token.isin("]", "}") & (depth == _MAX_DEPTH), F.concat(token, F.lit('"')))
+            .when(depth > _MAX_DEPTH, F.regexp_replace(F.to_json(F.array(token)), r'\A\["|"\]\z', ""))
+            .when(~token.startswith('"'), F.regexp_replace(token, long_number, '"$1"'))
+            .when((F.octet_length(token) > _MAX_STRING_BYTES) & (depth > 1), f'"{_MARK}"')
+            .otherwise(token)
+        )
+
+    return F.array_join(F.zip_with(tokens, running_totals(steps), tamed), "")
+
+
 def _whole_document(text: Column, schema: str, closing: str) -> Column:
-    wrapped = F.concat(F.lit("["), _mark_strings(text), F.lit(f",{closing}]"))
-    parsed = F.from_json(wrapped, f"array<{schema}>", _OPTIONS)
-    complete = F.filter(
-        F.array(parsed),
-        lambda values: (F.size(values) == 2) & (F.to_json(F.get(values, 1)) == closing),
-    )
-    return F.get(F.get(complete, 0), 0)
+    def parsed(marked: Column) -> Column:
+        values = F.from_json(F.concat(F.lit("["), marked, F.lit(f",{closing}]")), f"array<{schema}>", _OPTIONS)
+        complete = F.filter(F.array(values), lambda both: (F.size(both) == 2) & (F.to_json(F.get(both, 1)) == closing))
+        return F.get(F.get(complete, 0), 0)
+
+    standard = ~(text.contains("INF") | text.contains("+I")) | text.rlike(_STANDARD_INFINITIES)
+    may_be_whole = F.btrim(text, F.lit(" \t\r\n")).endswith(closing[-1]) & (F.octet_length(text) > _MAX_DIGITS)
+    second_try = F.when(may_be_whole, parsed(_within_limits(_mark_strings(text))))
+    return F.when(standard, F.coalesce(parsed(_mark_strings(text)), second_try))
 
 
 def array_elements(text: Column) -> Column:
@@ -65,14 +98,15 @@ def element_numbers(element: Column) -> Column:
 
 def json_numbers(text: Column) -> Column:
     """Like :func:`element_numbers`, for text made by :func:`element_json`."""
-    return element_numbers(_mark_strings(text))
+    marked = _mark_strings(text)
+    return element_numbers(F.when(F.octet_length(text) > _MAX_DIGITS, _within_limits(marked)).otherwise(marked))
 
 
 def element_json(element: Column) -> Column:
     """An element as compact JSON again, for archives and quarantines."""
     quoted = F.regexp_replace(F.to_json(F.array(_unmark(element))), r"\A\[|\]\z", "")
-    # Decoding puts quotes, but no mark, around NaN and the infinities.
-    restored = F.regexp_replace(element, f'"(NaN|-?Infinity)"|("){_MARK}({_STRING_REST})', "$1$2$3")
+    # Decoding puts quotes, but no mark, around NaN, the infinities and very long numbers.
+    restored = F.regexp_replace(element, f'"(NaN|-?Infinity|{_NUMBER})"|("){_MARK}({_STRING_REST})', "$1$2$3")
     return (
         F.when(element.isNull(), "null").when(element.startswith(_MARK), quoted).otherwise(restored)
     )
