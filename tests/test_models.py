@@ -8,7 +8,7 @@ from tests.builders import START, frame, rows_of
 from wickwork.config import HOUR
 from wickwork.models import forecasts
 from wickwork.models.garch import fit_garch
-from wickwork.models.regimes import regime_stretches
+from wickwork.models.regimes import fit_regimes, regime_stretches, spread_sequences
 from wickwork.models.segments import segment_products
 from wickwork.schemas import STORED_CANDLES
 from wickwork.sources.market_data import MarketData
@@ -148,3 +148,22 @@ def test_regimes_recover_planted_stretches(spark):
         own = found[found["product"] == product].sort_values("first_timestamp")
         assert (own["regime"] != own["regime"].shift()).all()
         assert (np.repeat(own["regime"] == "turbulent", own["n_candles"]) == planted).mean() > 0.97
+
+
+def test_regimes_equal_those_of_whole_histories_for_any_piece_length(spark):
+    random = np.random.default_rng(12)
+    spreads = random.gamma(3, 0.01, 300) * np.repeat([1, 2] * 5, 30)
+    rows = [("P", START + 5 * step * HOUR, 1, 1 + float(spread), 1, 1, 1) for step, spread in enumerate(spreads)]
+    history = frame(spark, STORED_CANDLES, rows)
+
+    pieces = spread_sequences(history).toPandas().sort_values("first")
+    columns = [np.concatenate(pieces[name].to_list()).tolist() for name in pieces.columns[2:]]
+    whole = spark.createDataFrame([("P", START, *columns)], spread_sequences(history).schema).coalesce(1)
+    model = fit_regimes(whole)
+    (turbulence,) = next(model.decode([model.in_context(whole).toPandas()]))["turbulence"]
+    assert model.converged and len(pieces) > 1
+
+    for length in (1, 7):
+        found = regime_stretches(history, length).toPandas().sort_values("first_timestamp")
+        assert list(np.repeat(found["regime"] == "turbulent", found["n_candles"])) == list(turbulence > 0.5)
+        assert found["confidence"] @ found["n_candles"] == pytest.approx(np.maximum(turbulence, 1 - turbulence).sum())

@@ -1,12 +1,14 @@
 """Calm and turbulent regimes, as the two states of a hidden Markov model.
 
 All products share one model, of each candle's spread relative to its product's typical spread.
-Histories are cut into sequences of bounded length. Every Baum-Welch iteration is one pass over them
-in which a batch of sequences is reduced to eight sums.
+Histories are stored as sequences of bounded length, but the chain runs through each history unbroken. A
+first pass reduces every sequence to a 2x2 transfer matrix. Scanning a product's matrices in both directions
+tells each sequence what the rest of the history says about its two ends, and a second pass starts from there.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,9 @@ from wickwork.operators.series import BLOCK, PRODUCT_HISTORY, collapse_runs, unc
 from wickwork.runtime import materialize, measured
 from wickwork.schemas import CANDLE_KEY
 
-_SEQUENCE_ROWS = 1_024
+log = logging.getLogger(__name__)
+
+SEQUENCE_ROWS = 1_024
 _SEQUENCES_PER_STEP = 512
 
 # Within a regime, relative spreads follow a gamma distribution of this shape. They are clipped so
@@ -35,19 +39,55 @@ class RegimeModel:
 
     means: np.ndarray
     transitions: np.ndarray
+    converged: bool = False
 
-    def _infer(self, sequences: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Padded observations, the regime probabilities of each, and expected transition counts."""
+    def in_context(self, sequences: DataFrame) -> DataFrame:
+        """Add the chances of each sequence's first regime given all ``before`` it, and the likelihood of
+        all ``after`` it given the regime that follows, which is null at the end of a history."""
+
+        def scan(pieces: pd.DataFrame) -> pd.DataFrame:
+            return self._scan(pieces.sort_values("first"))
+
+        key, columns = ["product", "first"], "product string, first bigint"
+        transfers = sequences.select(*key, "relative").mapInPandas(self._transfers, f"{columns}, matrix array<double>")
+        ends = transfers.groupBy("product").applyInPandas(scan, f"{columns}, before array<double>, after array<double>")
+        return sequences.join(ends, key)
+
+    def _evidence(self, sequences: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By step and sequence, padded one step beyond the longest: the values, presence and likelihoods."""
         lengths = sequences.map(len).to_numpy()
-        present = np.arange(lengths.max()) < lengths[:, None]
+        present = np.arange(lengths.max() + 1) < lengths[:, None]
         observed = np.ones(present.shape)
         observed[present] = np.concatenate(sequences.to_list())
         observed, present = observed.T[..., None], present.T[..., None]
         density = np.exp(-_GAMMA_SHAPE * (observed / self.means + np.log(self.means)))
-        evidence = np.where(present, density, 1.0)
+        return observed, present, np.where(present, density, 1.0)
+
+    def _transfers(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in _in_steps(batches):
+            matrices = np.tile(np.eye(2), (len(some), 1, 1))
+            for _, present, evidence in zip(*self._evidence(some["relative"])):
+                longer = (matrices * evidence[:, None, :]) @ self.transitions
+                matrices = np.where(present[..., None], longer / longer.sum(axis=(1, 2), keepdims=True), matrices)
+            yield some.drop(columns="relative").assign(matrix=list(matrices.reshape(-1, 4)))
+
+    def _scan(self, pieces: pd.DataFrame) -> pd.DataFrame:
+        matrices = np.stack(pieces["matrix"]).reshape(-1, 2, 2)
+        before, after = [np.array([self.transitions[1, 0], self.transitions[0, 1]])], [np.ones(2)]
+        for earlier, later in zip(matrices[:-1], matrices[:0:-1]):
+            before.append(_normalised(before[-1] @ earlier))
+            after.append(_normalised(later @ after[-1]))
+        return pieces.drop(columns="matrix").assign(before=before, after=[*after[:0:-1], None])
+
+    def _infer(self, sequences: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Padded observations, the regime probabilities of each, and expected transition counts."""
+        observed, present, evidence = self._evidence(sequences["relative"])
+        # The step after a sequence stands for all the rest of its history.
+        continued, entered = np.flatnonzero(sequences["after"].notna()), present.copy()
+        next_step = present.sum(axis=(0, 2))[continued], continued
+        evidence[next_step], entered[next_step] = np.reshape(sequences["after"].dropna().to_list(), (-1, 2)), True
 
-        forward, backward = np.empty_like(evidence), np.ones_like(evidence)
-        prior = np.array([self.transitions[1, 0], self.transitions[0, 1]])
+        forward, backward, prior = np.empty_like(evidence), np.ones_like(evidence), np.stack(sequences["before"])
         for step in range(len(evidence)):
             forward[step] = _normalised(prior * evidence[step])
             prior = forward[step] @ self.transitions
@@ -55,20 +95,20 @@ class RegimeModel:
             backward[step - 1] = _normalised((backward[step] * evidence[step]) @ self.transitions.T)
 
         moves = forward[:-1, :, :, None] * self.transitions * (backward * evidence)[1:, :, None, :]
-        moves = moves / moves.sum(axis=(2, 3), keepdims=True) * present[1:, :, :, None]
+        moves = moves / moves.sum(axis=(2, 3), keepdims=True) * entered[1:, :, :, None]
         return observed, _normalised(forward * backward) * present, moves.sum(axis=(0, 1))
 
     def statistics(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in _in_steps(batches):
-            observed, chances, moves = self._infer(some["relative"])
+            observed, chances, moves = self._infer(some)
             sums = np.vstack([chances.sum(axis=(0, 1)), (chances * observed).sum(axis=(0, 1)), moves])
             yield pd.DataFrame({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     def decode(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in _in_steps(batches):
-            _, chances, _ = self._infer(some["relative"])
+            _, chances, _ = self._infer(some)
             turbulence = [row[: len(own)] for row, own in zip(chances[..., 1].T, some["relative"])]
-            yield some.drop(columns="relative").assign(turbulence=turbulence)
+            yield some[["product", "timestamp", "spread_pct"]].assign(turbulence=turbulence)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
@@ -81,27 +121,28 @@ def _in_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[offset : offset + _SEQUENCES_PER_STEP]
 
 
-def spread_sequences(candles: DataFrame) -> DataFrame:
+def spread_sequences(candles: DataFrame, sequence_rows: int = SEQUENCE_ROWS) -> DataFrame:
     """Pieces of each history, as arrays of ``timestamp``, ``spread_pct`` and ``relative`` spread."""
     spreads = candles.select(*CANDLE_KEY, prices.spread_pct().alias("spread_pct"))
     typical = spreads.groupBy("product").agg(F.exp(F.avg(F.log("spread_pct"))).alias("typical"))
     relative = F.least(F.greatest(F.try_divide("spread_pct", "typical"), F.lit(_LOWEST)), F.lit(_HIGHEST))
-    piece = floor_div(F.row_number().over(PRODUCT_HISTORY.within_block) - 1, _SEQUENCE_ROWS)
+    piece = floor_div(F.row_number().over(PRODUCT_HISTORY.within_block) - 1, sequence_rows)
     entry = F.struct("timestamp", "spread_pct", relative.alias("relative"))
     return (
         PRODUCT_HISTORY.split(salted_join(spreads, measured(typical), ["product"], "timestamp"))
         .withColumn("piece", piece)
         .groupBy("product", BLOCK, "piece")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("product", "entries.timestamp", "entries.spread_pct", "entries.relative")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.min("timestamp").alias("first"))
+        .select("product", "first", "entries.timestamp", "entries.spread_pct", "entries.relative")
     )
 
 
-def fit_regimes(sequences: DataFrame, iterations: int = 12, tolerance: float = 0.02) -> RegimeModel:
-    """Refine the model until no mean moves by more than the share ``tolerance``."""
+def fit_regimes(sequences: DataFrame, iterations: int = 100, tolerance: float = 0.02) -> RegimeModel:
+    """Refine the model until no mean moves by more than the share ``tolerance``; it has then ``converged``."""
     model = RegimeModel(np.array([0.9, 2.0]), np.array([[0.98, 0.02], [0.06, 0.94]]))
     for _ in range(iterations):
-        partial_sums = sequences.select("relative").mapInPandas(model.statistics, "slot int, value double")
+        pieces = model.in_context(sequences).select("relative", "before", "after")
+        partial_sums = pieces.mapInPandas(model.statistics, "slot int, value double")
         sums = np.zeros((4, 2))
         for slot, value in partial_sums.groupBy("slot").sum("value").collect():
             sums.flat[slot] = value
@@ -111,17 +152,20 @@ def fit_regimes(sequences: DataFrame, iterations: int = 12, tolerance: float = 0
         transitions = _normalised(sums[2:] + model.transitions)[np.ix_(order, order)]
         previous, model = model, RegimeModel(means[order], transitions)
         if np.allclose(model.means, previous.means, rtol=tolerance):
-            break
+            return replace(model, converged=True)
+    log.warning("the regime model has not converged after %s iterations", iterations)
     return model
 
 
-def regime_stretches(candles: DataFrame) -> DataFrame:
+def regime_stretches(candles: DataFrame, sequence_rows: int = SEQUENCE_ROWS) -> DataFrame:
     """Each history as alternating calm and turbulent stretches, with the model's ``confidence``."""
-    sequences = materialize(spread_sequences(candles))
+    sequences = materialize(spread_sequences(candles, sequence_rows))
+    model = fit_regimes(sequences)
     decoded = "product string, timestamp array<bigint>, spread_pct array<double>, turbulence array<double>"
     turbulence, n = F.col("turbulence"), F.col("n_candles")
     labelled = (
-        sequences.mapInPandas(fit_regimes(sequences).decode, decoded)
+        model.in_context(sequences)
+        .mapInPandas(model.decode, decoded)
         .select("product", F.inline(F.arrays_zip("timestamp", "spread_pct", turbulence)))
         .withColumns(
             {
