@@ -8,9 +8,10 @@ import pytest
 
 from tests.builders import START, frame, rows_of
 from wickwork.analytics import currency, queries, summaries
-from wickwork.analytics.comovement import comoving_products
-from wickwork.analytics.similar_pairs import similar_pairs
-from wickwork.config import DAY
+from wickwork.analytics.comovement import comoving_products, tile_comparisons
+from wickwork.analytics.return_vectors import comparable_products, in_slabs, unit_returns
+from wickwork.analytics.similar_pairs import Hashing, similar_pairs
+from wickwork.config import DAY, HOUR
 from wickwork.operators import cleaning
 from wickwork.quality.feed import revision_history
 from wickwork.quality.queries import approx_distinct_candles
@@ -136,6 +137,25 @@ def test_groups_follow_chains_across_tiles_and_years(related):
     assert rows_of(groups) == [(f"alone {n:02}", 1) for n in range(40)] + [("chain 00", 30), ("crowd 00", 40)]
 
 
+@pytest.mark.parametrize("products", [490, 490_000, 10**7, 10**9])
+def test_the_miss_rate_holds_for_any_number_of_products(products):
+    random, hashing = np.random.default_rng(3), Hashing.plan(products, 0.8, 0.005)
+    differs = random.random((hashing.bits, 16_000), np.float32) < np.arccos(0.8) / np.pi
+    packed, in_every_band = np.packbits(differs, axis=1), 255
+    for _ in range(hashing.bands):
+        in_every_band &= np.bitwise_or.reduce(packed[random.choice(hashing.bits, hashing.band_bits, replace=False)])
+    missed = np.unpackbits(in_every_band) | (differs.sum(axis=0) > hashing.max_distance)
+    assert missed.mean() == pytest.approx(0.004, abs=0.002)
+
+
+def test_overlapping_histories_of_different_lengths_are_not_all_compared(spark):
+    lengths = {f"{length}-{copy}": length for length in (50, 100, 200, 400) for copy in range(3)}
+    rows = [(name, START - n * HOUR, 1, 2, 1, 2, 1) for name, length in lengths.items() for n in range(length)]
+    candles = frame(spark, STORED_CANDLES, rows)
+    seats = tile_comparisons(in_slabs(unit_returns(candles, comparable_products(candles))), 0.8, 3)
+    assert rows_of(seats.selectExpr("inline(comparisons)").distinct()) == [(tile, tile) for tile in range(4)]
+
+
 def test_conversion_follows_a_long_chain(spark):
     assets = ["USD", *(f"A{n}" for n in range(1, 35))]
     products = [(f"{base}-{quote}", base, quote) for quote, base in zip(assets, assets[1:])]

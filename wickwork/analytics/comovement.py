@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.analytics.return_vectors import comparable_products, in_slabs, unit_returns
+from wickwork.config import HOUR
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.operators.graph import connected_components
@@ -23,6 +24,7 @@ from wickwork.operators.series import so_far
 from wickwork.runtime import materialize, measured, task_count
 
 _MIN_TILES = 4
+_PERIOD = 6 * HOUR
 _TIMES_PER_MATRIX = 2_048
 
 
@@ -32,10 +34,11 @@ def comoving_products(candles: DataFrame, threshold: float = 0.8, max_tile: int
     tile_size = min(max_tile, norms.count() // _MIN_TILES + 1)
     shared_times = measured(candles.groupBy("timestamp").count().where(F.col("count") > 1))
     slabs = materialize(in_slabs(unit_returns(candles, norms).join(shared_times, "timestamp", "left_semi")))
+    seats = tile_comparisons(slabs, threshold, tile_size)
 
     comparison = ["tile_a", "tile_b"]
     links = (
-        salted_join(slabs, _comparisons(slabs, threshold, tile_size), ["product"], "slab", salts=FEW_SALTS)
+        salted_join(slabs, seats, ["product"], "slab", salts=FEW_SALTS)
         .select("product", "tile", "slab", "times", "weights", F.inline("comparisons"))
         .repartition(task_count(candles.sparkSession), *comparison)
         .sortWithinPartitions(*comparison, "slab")
@@ -48,36 +51,40 @@ def comoving_products(candles: DataFrame, threshold: float = 0.8, max_tile: int
     return sized.select("product", "group_id", "group_size")
 
 
-def _comparisons(slabs: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def tile_comparisons(slabs: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Each product's ``tile`` and the ``comparisons`` that this tile takes part in.
 
     A product can only link to one that begins while a share of ``threshold ** 2`` of its own squared
-    returns is still to come (Cauchy-Schwarz). Tiles are filled in order of beginning, so those that
-    lie beyond this ``reach`` of all a tile's members are never compared with it.
+    returns is still to come (Cauchy-Schwarz). That rules out even histories that end together, if their
+    lengths differ enough. Tiles are filled in order of beginning, so those that lie beyond this ``reach``
+    of all a tile's members are never compared with it.
     """
-    to_come = F.sum("energy").over(so_far(Window.partitionBy("product").orderBy(F.desc("slab"))))
-    spans = (
-        slabs.select("product", "slab", to_come.alias("to_come"))
+    to_come = F.sum("energy").over(so_far(Window.partitionBy("product").orderBy(F.desc("period"))))
+    spans = materialize(
+        slabs.select("product", F.inline(F.arrays_zip("times", "weights")))
+        .groupBy("product", floor_div(F.col("times"), _PERIOD).alias("period"))
+        .agg(F.sum(F.col("weights") * F.col("weights")).alias("energy"))
+        .withColumn("to_come", to_come)
         .where(F.col("to_come") >= threshold**2 - 1e-9)
         .groupBy("product")
-        .agg(*named(begins=F.min("slab"), reach=F.max("slab")))
+        .agg(*named(begins=F.min("period"), reach=F.max("period")))
     )
-    # One row per slab of the calendar, however many products there are.
+    # One row per period of the calendar, however many products there are.
     calendar = (
-        spans.select(F.posexplode(F.array("begins", "reach")).alias("kind", "slab"))
-        .groupBy("slab")
+        spans.select(F.posexplode(F.array("begins", "reach")).alias("kind", "period"))
+        .groupBy("period")
         .agg(F.count_if(F.col("kind") == 0).alias("new"))
-        .withColumn("last_seat", F.sum("new").over(so_far(Window.orderBy("slab"))) - 1)
+        .withColumn("last_seat", F.sum("new").over(so_far(Window.orderBy("period"))) - 1)
     )
     seat = F.col("last_seat") - F.pmod(F.xxhash64("product"), F.col("new"))
-    seated = salted_join(spans, calendar.withColumnRenamed("slab", "begins"), ["begins"], "product")
+    seated = salted_join(spans, calendar.withColumnRenamed("period", "begins"), ["begins"], "product")
     tiles = materialize(seated.select("product", "reach", floor_div(seat, tile_size).alias("tile")))
 
     partner = F.explode(F.sequence("tile_a", floor_div(F.col("last_seat"), tile_size)))
     schedule = (
         tiles.groupBy(F.col("tile").alias("tile_a"))
-        .agg(F.max("reach").alias("slab"))
-        .join(calendar, "slab")
+        .agg(F.max("reach").alias("period"))
+        .join(calendar, "period")
         .withColumn("tile_b", partner)
         .withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
         .groupBy("tile")

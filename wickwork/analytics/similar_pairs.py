@@ -3,48 +3,85 @@
 import math
 import operator
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.analytics.return_vectors import comparable_products, in_slabs, unit_returns
+from wickwork.analytics.return_vectors import SLAB_SECONDS, comparable_products, in_slabs, unit_returns
 from wickwork.operators.frames import FEW_SALTS, named, salted_join
 from wickwork.runtime import materialize
 
 _CELLS = 2_048
-_WORDS = 8
-_BITS = 64 * _WORDS
+_SIGNATURE_BITS = (512, 1_024, 2_048)
 _SEED = 20_021
 _PRODUCTS_PER_MATRIX = 1_000
 
 
+@dataclass(frozen=True)
+class Hashing:
+    """Signatures of ``bits``, and ``bands`` of ``band_bits`` drawn from them at random.
+
+    A pair is a candidate if it agrees in a whole band and differs in at most ``max_distance`` bits.
+    """
+
+    bits: int
+    band_bits: int
+    bands: int
+    max_distance: int
+
+    @classmethod
+    def plan(cls, products: int, threshold: float, miss_rate: float) -> "Hashing":
+        """The fewest bands that miss a pair at ``threshold`` with a chance of ``miss_rate`` at most.
+
+        Bands that share a signature fail together more often than independent ones would, so the chance
+        is worked out for each distance between signatures. A longer signature is used if it saves a fifth
+        of the bands.
+        """
+        band_bits, plans = max(products.bit_length(), 8), []
+        for bits in _SIGNATURE_BITS:
+            chances = _distance_chances(bits, threshold)
+            chances = chances[: np.searchsorted(np.cumsum(chances), 1 - miss_rate / 10) + 1]
+            left = bits - np.arange(band_bits)
+            band_fails = 1 - np.prod(np.maximum(left - np.arange(len(chances))[:, None], 0) / left, axis=1)
+            bands = 1
+            while chances @ (1 - band_fails**bands) < 1 - miss_rate:
+                bands = math.ceil(1.02 * bands)
+            if not plans or bands < 0.8 * plans[-1].bands:
+                plans.append(cls(bits, band_bits, bands, len(chances) - 1))
+        return plans[-1]
+
+
+def _distance_chances(bits: int, cosine: float) -> np.ndarray:
+    """The binomial chance of each number of differing bits, averaged over the error of folding into cells."""
+    errors, weights = np.polynomial.hermite_e.hermegauss(9)
+    folded = np.clip(cosine + errors * (1 - cosine**2) / math.sqrt(_CELLS), -1 + 1e-12, 1 - 1e-12)
+    differs, distances = np.arccos(folded)[:, None] / math.pi, np.arange(bits + 1)
+    ways = np.cumsum(np.log(np.append(1, distances[:0:-1] / distances[1:])))
+    return weights @ np.exp(ways + distances * np.log(differs) + distances[::-1] * np.log1p(-differs)) / weights.sum()
+
+
 def similar_pairs(
     candles: DataFrame, threshold: float = 0.8, miss_rate: float = 0.005, lane_size: int = 500
 ) -> DataFrame:
     """Pairs of products whose returns have a cosine of at least ``threshold``.
 
     Every pair returned is checked exactly. A pair right at the threshold escapes all hash buckets
-    with a chance of about ``miss_rate``, a closer one far more rarely. Buckets get finer as the
+    with a chance of at most ``miss_rate``, a closer one far more rarely. Buckets get finer as the
     number of products grows, and one with over ``lane_size`` members is shared between tasks.
     """
     norms = materialize(comparable_products(candles))
     entries = unit_returns(candles, norms)
-
-    agreement = 1 - math.acos(threshold) / math.pi
-    band_bits = min(max(norms.count().bit_length(), 8), 24)
-    bands = math.ceil(-math.log(miss_rate) / agreement**band_bits)
-    noise = math.sqrt(agreement * (1 - agreement) / _BITS)
-    max_distance = math.ceil(_BITS * (1 - agreement + 3.5 * noise))
-
-    signatures = materialize(_signatures(entries, bands, band_bits))
-    candidates = _colliding(signatures, max_distance, lane_size)
+    hashing = Hashing.plan(norms.count(), threshold, miss_rate)
+    candidates = _colliding(materialize(_signatures(entries, hashing)), hashing, lane_size)
     return _similarities(candidates, entries).where(F.col("similarity") >= threshold)
 
 
-def _signatures(entries: DataFrame, bands: int, band_bits: int) -> DataFrame:
+def _signatures(entries: DataFrame, hashing: Hashing) -> DataFrame:
     """Folding timestamps into signed cells first keeps angles and gives all histories one size."""
     hashed = F.xxhash64("timestamp")
     signed = F.when(hashed < 0, -F.col("weight")).otherwise(F.col("weight"))
@@ -54,14 +91,14 @@ def _signatures(entries: DataFrame, bands: int, band_bits: int) -> DataFrame:
         .groupBy("product")
         .agg(F.collect_list(F.struct("cell", "value")).alias("cells"))
         .select("product", "cells.cell", "cells.value")
-        .mapInPandas(partial(_sign, bands, band_bits), "product string, words array<bigint>, keys array<int>")
+        .mapInPandas(partial(_sign, hashing), "product string, words array<bigint>, keys array<bigint>")
     )
 
 
-def _sign(bands: int, band_bits: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sign(hashing: Hashing, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     random = np.random.default_rng(_SEED)
-    planes = random.standard_normal((_CELLS, _BITS), dtype=np.float32)
-    picks = np.array([random.choice(_BITS, band_bits, replace=False) for _ in range(bands)])
+    planes = random.standard_normal((_CELLS, hashing.bits), dtype=np.float32)
+    picks = np.array([random.choice(hashing.bits, hashing.band_bits, replace=False) for _ in range(hashing.bands)])
     for batch in batches:
         for offset in range(0, len(batch), _PRODUCTS_PER_MATRIX):
             some = batch.iloc[offset : offset + _PRODUCTS_PER_MATRIX]
@@ -69,12 +106,12 @@ def _sign(bands: int, band_bits: int, batches: Iterator[pd.DataFrame]) -> Iterat
             for vector, cells, values in zip(vectors, some["cell"], some["value"]):
                 vector[cells] = values
             bits = vectors @ planes > 0
-            keys = sum(bits[:, picks[:, bit]].astype(np.int32) << bit for bit in range(band_bits))
+            keys = sum(bits[:, picks[:, bit]].astype(np.int64) << bit for bit in range(hashing.band_bits))
             words = np.packbits(bits, axis=1).view(np.int64)
             yield pd.DataFrame({"product": some["product"], "words": list(words), "keys": list(keys)})
 
 
-def _colliding(signatures: DataFrame, max_distance: int, lane_size: int) -> DataFrame:
+def _colliding(signatures: DataFrame, hashing: Hashing, lane_size: int) -> DataFrame:
     """Pairs that share a bucket and whose whole signatures are close; no other pair is emitted."""
     bucket = ["band", "key"]
     members = signatures.select("product", "words", F.posexplode("keys").alias(*bucket))
@@ -91,10 +128,11 @@ def _colliding(signatures: DataFrame, max_distance: int, lane_size: int) -> Data
     left, right = (
         _as_side(members.withColumn("lane", lane), side, "product", "words") for side, lane in lanes.items()
     )
-    differing = (F.bit_count(F.get("words_a", i).bitwiseXOR(F.get("words_b", i))) for i in range(_WORDS))
+    differences = (F.get("words_a", i).bitwiseXOR(F.get("words_b", i)) for i in range(hashing.bits // 64))
+    distance = reduce(operator.add, map(F.bit_count, differences))
     return (
         left.join(right, [*bucket, "lane"])
-        .where((F.col("product_a") < F.col("product_b")) & (reduce(operator.add, differing) <= max_distance))
+        .where((F.col("product_a") < F.col("product_b")) & (distance <= hashing.max_distance))
         .select("product_a", "product_b")
         .distinct()
     )
@@ -107,7 +145,7 @@ def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:
 def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     slabs = materialize(in_slabs(entries).drop("energy"))
     left, right = (_as_side(slabs, side, "product", "times", "weights") for side in "ab")
-    dot = F.pandas_udf(_sparse_dots, "double")("times_a", "weights_a", "times_b", "weights_b")
+    dot = F.arrow_udf(_sparse_dots, "double")("times_a", "weights_a", "times_b", "weights_b")
     return (
         salted_join(left, candidates, ["product_a"], "slab", salts=FEW_SALTS)
         .join(right, ["product_b", "slab"])
@@ -117,11 +155,13 @@ def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_dots(
-    times_a: pd.Series, weights_a: pd.Series, times_b: pd.Series, weights_b: pd.Series
-) -> pd.Series:
-    def dot(at_a: np.ndarray, a: np.ndarray, at_b: np.ndarray, b: np.ndarray) -> float:
-        _, in_a, in_b = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
-        return a[in_a] @ b[in_b]
+def _sparse_dots(times_a: pa.Array, weights_a: pa.Array, times_b: pa.Array, weights_b: pa.Array) -> pa.Array:
+    """The dot products of a whole batch at once, with each row's slab on a timeline of its own."""
+
+    def places(times: pa.Array) -> np.ndarray:
+        rows = np.repeat(np.arange(len(times)), times.value_lengths())
+        return rows * SLAB_SECONDS + times.flatten().to_numpy() % SLAB_SECONDS
 
-    return pd.Series(map(dot, times_a, weights_a, times_b, weights_b), dtype="float64")
+    shared, in_a, in_b = np.intersect1d(places(times_a), places(times_b), assume_unique=True, return_indices=True)
+    terms = weights_a.flatten().to_numpy()[in_a] * weights_b.flatten().to_numpy()[in_b]
+    return pa.array(np.bincount(shared // SLAB_SECONDS, terms, len(times_a)), pa.float64())
