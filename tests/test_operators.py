@@ -148,7 +148,7 @@ def test_asof_join_takes_the_latest_quote_until_it_expires(spark):
     quotes = frame(spark, POINTS, [("p", 10, 1.0), ("p", 20, 2.0), ("q", 0, 9.0)])
     times = [9, 10, 19, 20, 20 + DAY, 21 + DAY]
     rows = frame(spark, "product string, timestamp bigint", [("p", time) for time in times])
-    joined = ranges.asof_join(rows, quotes, ["product"], DAY)
+    joined = ranges.asof_join(rows, quotes, ["product"], DAY, "timestamp")
     assert rows_of(joined, "timestamp", "value") == list(zip(times, [None, 1.0, 1.0, 2.0, 2.0, None]))
 
 

@@ -22,14 +22,18 @@ def daily_turnover(candles: DataFrame, products: DataFrame, max_age: int = DAY)
         "quote_asset", "timestamp", F.col("close").alias("rate")
     )
 
-    rate = F.when(in_dollars, 1.0).otherwise(F.col("rate"))
+    direct, foreign = (
+        salted_join(closes, products.where(quoted), ["product"], "timestamp") for quoted in (in_dollars, ~in_dollars)
+    )
+    rate = F.col("rate")
     totals = {
         "n_candles": F.count("*"),
         "n_unpriced": F.count_if(rate.isNull()),
         "usd_turnover": F.sum(F.col("volume") * F.col("close") * rate),
     }
     return (
-        asof_join(salted_join(closes, products, ["product"], "timestamp"), rates, ["quote_asset"], max_age)
+        asof_join(foreign, rates, ["quote_asset"], max_age, "product")
+        .unionByName(direct.withColumn("rate", F.lit(1.0)))
         .groupBy("base_asset", times.day_of(F.col("timestamp")).alias("day"), "product")
         .agg(*named(**totals))
         .groupBy("base_asset", "day")

@@ -48,14 +48,21 @@ def salted_join(
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def salted_filter(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, condition: Column
+def salted_match(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, condition: Column, how: str
 ) -> DataFrame:
-    """The ``rows`` that meet ``condition`` with some ``lookup`` row of their key, joined likewise."""
+    """Like :func:`salted_join`, where rows match only if they also meet ``condition``."""
     dealt, copies = _salted(rows, lookup, spread_by, SALTS)
     theirs = {name: f"_lookup_{name}" for name in (*on, "_salt")}
     same_key = [F.col(name) == F.col(other) for name, other in theirs.items()]
-    return dealt.join(copies.withColumnsRenamed(theirs), [*same_key, condition], "left_semi").drop("_salt")
+    return dealt.join(copies.withColumnsRenamed(theirs), [*same_key, condition], how).drop("_salt", *theirs.values())
+
+
+def salted_filter(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, condition: Column
+) -> DataFrame:
+    """The ``rows`` that meet ``condition`` with some ``lookup`` row of their key, joined likewise."""
+    return salted_match(rows, lookup, on, spread_by, condition, "left_semi")
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, spread_by: str, salts: int) -> tuple[DataFrame, DataFrame]:

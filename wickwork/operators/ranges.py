@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.config import DAY, HOUR, WEEK
 from wickwork.functions.numbers import floor_div
-from wickwork.operators.frames import FEW_SALTS, named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, named, salted_join, salted_match, union_all
 from wickwork.operators.series import Series, running_sum, with_next, with_previous
 from wickwork.runtime import materialize, measured
 
@@ -102,13 +102,14 @@ def uncovered_ranges(ranges: DataFrame, keys: Sequence[str], covers: Column) ->
 
 
 def asof_join(
-    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], tolerance: int, bucket: int = HOUR
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], tolerance: int, spread_by: str, bucket: int = HOUR
 ) -> DataFrame:
     """Add to each row the latest quote of its key that is at most ``tolerance`` seconds old.
 
     Both sides have a ``timestamp``, unique per key among the quotes. A quote holds until the next
     one or until it expires, and is listed under each ``bucket`` of time that this period touches.
-    That turns the lookup into an equi-join, spread over time, with at most one match per row.
+    That turns the lookup into an equi-join, spread over time, with at most one match per row. The many
+    rows of one key and time are salted by ``spread_by``.
     """
     since = F.col("_since")
     periods = measured(
@@ -119,11 +120,8 @@ def asof_join(
             "_bucket",
             F.explode(F.sequence(floor_div(since, bucket), floor_div(F.col("_until"), bucket))),
         )
-        .withColumnsRenamed({key: f"_quoted_{key}" for key in keys})
     )
-    matches = [
-        *(F.col(key) == F.col(f"_quoted_{key}") for key in keys),
-        floor_div(F.col("timestamp"), bucket) == F.col("_bucket"),
-        F.col("timestamp").between(since, F.col("_until")),
-    ]
-    return rows.join(periods, matches, "left").select(*dict.fromkeys(rows.columns + quotes.columns))
+    bucketed = rows.withColumn("_bucket", floor_div(F.col("timestamp"), bucket))
+    holds = F.col("timestamp").between(since, F.col("_until"))
+    joined = salted_match(bucketed, periods, [*keys, "_bucket"], spread_by, holds, "left")
+    return joined.select(*dict.fromkeys(rows.columns + quotes.columns))

@@ -7,7 +7,7 @@ from wickwork.config import DOLLAR, HOUR
 from wickwork.functions import prices
 from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars
-from wickwork.operators.frames import FEW_SALTS, named, salted_join
+from wickwork.operators.frames import SALTS, FEW_SALTS, named, salted_join
 from wickwork.operators.quantiles import exact_quantiles
 from wickwork.operators.series import PRODUCT_HISTORY, collapse_runs, unchanged
 from wickwork.runtime import materialize, measured
@@ -119,11 +119,14 @@ def cross_rates(candles: DataFrame, products: DataFrame, currency: str = DOLLAR)
     suffix = f"-{currency}"
     pairs = products.where(F.col("quote_asset") != currency)
     rows = salted_join(candles.select(*CANDLE_KEY, "close"), pairs, ["product"], "timestamp")
-    legs = candles.where(F.col("product").endswith(suffix))
-    for side in ("base", "quote"):
-        closes = legs.select("timestamp", F.col("product").alias("leg"), F.col("close").alias(side))
+    # An asset is the base of a few pairs, but may be the quote of most.
+    for side, salts in {"base": 1, "quote": SALTS}.items():
         leg = F.concat(f"{side}_asset", F.lit(suffix))
-        rows = rows.withColumn("leg", leg).join(closes, ["leg", "timestamp"])
+        closes = candles.where(F.col("product").endswith(suffix)).select(
+            "timestamp", F.col("product").alias("leg"), F.col("close").alias(side)
+        )
+        needed = salted_join(closes, pairs.select(leg.alias("leg")).distinct(), ["leg"], "timestamp", "left_semi")
+        rows = salted_join(rows.withColumn("leg", leg), needed, ["leg", "timestamp"], "product", salts=salts)
     implied = F.col("base") / F.col("quote")
     deviation = prices.percent_change(implied, F.col("close"))
     return rows.select(*CANDLE_KEY, "close", *named(implied_close=implied, deviation_pct=deviation))

@@ -13,6 +13,8 @@ from wickwork.schemas import CANDLE_KEY, OHLCV
 # Widths in seconds of the summaries that ranges are assembled from; each divides the next. They
 # run from a single candle, through 18 hours, 48 days and 8 years, to more than all of time.
 _WIDTHS = (1, 2**16, 2**22, 2**28, 2**38)
+# The wider a level, the more of a product's ranges share a key, and the fewer summaries there are to copy.
+_SALTS = (1, 8, 64, 64)
 
 
 def query_candles(candles: DataFrame, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
@@ -43,11 +45,14 @@ def summarise_ranges(candles: DataFrame, selections: DataFrame, selection_id: st
     parent_width = F.col("parent_width")
     at_ends = F.array_distinct(F.array(floor_div(start, parent_width), floor_div(end, parent_width)))
     probes = ranges.select("*", _levels(0)).withColumn("parent", F.explode(at_ends))
+    salts = F.map_from_arrays(F.lit(list(_WIDTHS[:-1])), F.lit(list(_SALTS)))[F.col("width").cast("int")]
+    dealt = probes.withColumn("_salt", F.pmod(F.hash(start, end), salts))
     parent_is_taken = fits(parent_width) & (parent_width < _WIDTHS[-1])
     summaries = (
         _pieces(candles)
         .withColumn("parent", floor_div(timestamp, parent_width))
-        .join(probes, ["product", "width", "parent_width", "parent"])
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(dealt, ["product", "width", "parent_width", "parent", "_salt"])
         .where(fits(F.col("width")) & ~parent_is_taken)
         .groupBy(*range_key)
         .agg(F.sum("n_candles").alias("n_candles"), *combined_candle())
