@@ -1,6 +1,7 @@
 """Helpers that turn small Python rows into frames and market data folders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,5 +70,14 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def data_files(folder: Path) -> set[Path]:
-    """The visible Parquet files of a table."""
-    return set(folder.glob("part=*/*.parquet"))
+    """The Parquet files that the writes to a table have left."""
+    return set(folder.glob("data/*/*/*/*.parquet"))
+
+
+@contextmanager
+def rows_written(folder: Path) -> Iterator[list[dict]]:
+    """After the block, the list holds every row that it wrote to the table in ``folder``."""
+    before, rows = data_files(folder), []
+    yield rows
+    assert before <= data_files(folder)
+    rows += [row for path in data_files(folder) - before for row in pq.ParquetFile(path).read().to_pylist()]

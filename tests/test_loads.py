@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import END, START, data_files, feed, frame, rows_of
 from tests.comparison import assert_same_rows, expected_rows
-from wickwork.config import DAY, HOUR
+from wickwork.config import DAY, DEFAULTS, HOUR
 from wickwork.plans import loads, queries
 from wickwork.plans.run import run
 from wickwork.schemas import LOAD_REQUESTS
@@ -67,7 +67,7 @@ def test_loaded_rows_have_their_metrics(table):
 
 def test_incremental_resumes_each_product_and_only_adds_files(table, later, tmp_path):
     products, before = ["AAA-USD", "BBB-USD", "CCC-USD", "AAA-USD"], data_files(tmp_path / "candles")
-    result = loads.load(table, later, products)
+    result = loads.load(table, later, products, defaults=DEFAULTS)
     assert counts(result) == (4, 3, 3)
     assert rows_of(result.products, "product", "fetched", "skipped", "stored") == [
         ("AAA-USD", 3, 1, 4),
@@ -78,17 +78,30 @@ def test_incremental_resumes_each_product_and_only_adds_files(table, later, tmp_
 
     after = data_files(tmp_path / "candles")
     assert before < after
-    assert counts(loads.load(table, later, products)) == (0, 0, 0)
+    assert counts(loads.load(table, later, products, defaults=DEFAULTS)) == (0, 0, 0)
     assert data_files(tmp_path / "candles") == after
 
 
 def test_full_refresh_corrects_and_fills_but_deletes_nothing(table, later):
-    assert counts(loads.load(table, later, full_refresh=True)) == (5, 4, 4)
+    assert counts(loads.load(table, later, full_refresh=True, defaults=DEFAULTS)) == (5, 4, 4)
     assert closes(table, "AAA-USD") == [100, 110, 105, 107]
     assert closes(table, "BBB-USD") == [2.68, 2, 2.75]
     assert closes(table, "CCC-USD") == []
 
 
+def test_a_feed_is_loaded_whole_unless_told_otherwise(table, later):
+    loads.load(table, later)
+    assert closes(table, "CCC-USD") == [1.5, 2, 2]
+
+
+def test_a_table_refuses_another_granularity(spark, table, later):
+    with pytest.raises(ValueError, match="holds 3600 s candles, not 300 s"):
+        loads.load(table, FeedSource(later.raw, 300), full_refresh=True)
+    with pytest.raises(ValueError, match="holds 3600 s candles, not 300 s"):
+        CandleTable(spark, table.folder.path, granularity=300)
+    assert closes(table, "AAA-USD") == [100, 110, 99]
+
+
 def test_an_explicit_start_overrides_the_resume_point(table, later):
     loads.load(table, later, ["AAA-USD", "CCC-USD"], start="2025-11-16", end="2025-11-17T03:00:00+01:00")
     assert closes(table, "AAA-USD") == [100, 110, 105]
@@ -125,7 +138,7 @@ def test_a_failed_strict_load_changes_nothing_and_writes_no_report(spark, table,
 
 def test_either_half_of_a_run_can_be_skipped(table, later, tmp_path):
     reports = tmp_path / "reports"
-    assert run(table, later, str(reports), skip_reports=True).reports == {}
+    assert run(table, later, str(reports), skip_reports=True, defaults=DEFAULTS).reports == {}
     assert not reports.exists()
     result = run(table, None, str(reports), skip_load=True, report_set="required")
     assert result.load is None
@@ -145,9 +158,11 @@ def test_either_half_of_a_run_can_be_skipped(table, later, tmp_path):
         queries.refresh_daily_rollup,
     ],
 )
-def test_a_second_run_changes_no_row(spark, odd_folder, tmp_path, query):
+def test_a_second_run_changes_no_row_and_writes_no_data_file(spark, odd_folder, tmp_path, query):
     first = query(spark, odd_folder, str(tmp_path)).toArrow()
+    files = set(tmp_path.glob("**/data/*/*/*/*.parquet"))
     assert_same_rows(query(spark, odd_folder, str(tmp_path)).toArrow(), first)
+    assert set(tmp_path.glob("**/data/*/*/*/*.parquet")) == files
 
 
 @pytest.mark.parametrize("query", [queries.full_refresh_load, stream_trend_report])
@@ -162,7 +177,8 @@ def test_a_second_gap_repair_inserts_nothing(spark, odd_folder, tmp_path):
     assert first["n_candles"].sum() == second["n_candles"].sum()
 
 
-def test_the_recovery_drill_really_stops_a_write(spark, odd_folder, tmp_path):
+def test_the_recovery_drill_really_stops_a_write_and_leaves_nothing_behind(spark, odd_folder, tmp_path):
     queries.resume_stopped_load(spark, odd_folder, str(tmp_path))
-    assert len(list((tmp_path / "candles" / "_staging").iterdir())) == 1
+    assert len(list((tmp_path / "candles" / "_runs").iterdir())) == 1
     assert not list((tmp_path / "candles" / "_pending").iterdir())
+    assert CandleTable(spark, str(tmp_path / "candles")).unused_folders() == []

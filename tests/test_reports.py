@@ -96,3 +96,15 @@ def test_the_command_line_loads_reports_and_queries(spark, odd_folder, tmp_path,
 
     cli.main(["query", "preview_candles", odd_folder, "--save", str(tmp_path / "preview")])
     assert spark.read.parquet(str(tmp_path / "preview")).count() == 10
+
+
+def test_the_command_line_loads_a_whole_feed_shows_skips_and_keeps_one_granularity(spark, tmp_path, capsys):
+    candles = {"OLD-EUR": [[1_000, 1, 2, 1, 2, 3], None], "AAA-USD": [[START + 900 * DAY, 1, 2, 1, 2, 3]]}
+    feed(spark, candles).write.parquet(str(tmp_path / "feed"))
+    arguments = ["run", str(tmp_path), "--feed", str(tmp_path / "feed"), "--skip-reports"]
+    cli.main(arguments)
+    shown = capsys.readouterr().out
+    assert "fetched 3, skipped 1, loaded 2" in shown and "_runs" in shown
+    assert "|OLD-EUR|2|1|1|1|" in shown.replace(" ", "")
+    with pytest.raises(ValueError, match="holds 3600 s candles"):
+        cli.main([*arguments, "--granularity", "300", "--full-refresh"])

@@ -10,10 +10,12 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from tests.builders import END, START, at, frame, rows_of
-from wickwork.config import HOUR
+from tests.builders import END, START, at, frame, rows_of, write_market
+from wickwork.config import DEFAULTS, HOUR
 from wickwork.plans import loads, replays
+from wickwork.plans.queries import response_load
 from wickwork.plans.run import run
+from wickwork.quality.queries import quarantine_rejects
 from wickwork.schemas import API_RESPONSES, RAW_ARCHIVES
 from wickwork.sources import archives
 from wickwork.sources.candle_table import CandleTable
@@ -21,6 +23,7 @@ from wickwork.sources.exchange import ExchangeSource, FetchError
 from wickwork.sources.exchange_client import ExchangeClient, http_get
 from wickwork.sources.feeds import FeedSource
 from wickwork.sources.market_data import MarketData
+from wickwork.sources.queries import clean_feed, decode_responses
 
 
 def client(transport):
@@ -46,15 +49,50 @@ def exchange(folder, refused="nothing", **options):
 def test_slices_fetch_every_hour_once(spark, tmp_path, candles_per_call):
     table = CandleTable(spark, str(tmp_path / "candles"))
     source = exchange(tmp_path, candles_per_call=candles_per_call)
-    assert loads.load(table, source, end=START + 99 * HOUR).fetched == 2 * 100
-    assert loads.load(table, source).fetched == 2 * 92
+    assert loads.load(table, source, end=START + 99 * HOUR, defaults=DEFAULTS).fetched == 2 * 100
+    assert loads.load(table, source, defaults=DEFAULTS).fetched == 2 * 92
     assert rows_of(table.totals(), "product", "n_candles") == [("AAA-USD", 192), ("BBB-USD", 192)]
 
 
+def test_an_exchange_is_read_up_to_the_present_for_named_products(spark, tmp_path):
+    table, source = CandleTable(spark, str(tmp_path / "candles")), exchange(tmp_path, history=5 * HOUR - 1)
+    assert loads.load(table, source, ["P"]).loaded == 5
+    with pytest.raises(ValueError, match="name the products"):
+        loads.load(table, source)
+
+
+def test_every_candle_of_a_dirty_answer_is_loaded_skipped_or_counted_as_outside(spark, tmp_path):
+    # A made-up answer: one good candle, one from before the slice, and four spoiled ones.
+    body = f'[[{START},1,2,1,2,3],[{START - HOUR},1,2,1,2,3],[{START},"1",2,1,2,3],[{START},1,2,1,2,NaN],null,{{}}]'
+    source = ExchangeSource(client(lambda url, timeout: (200, body)), str(tmp_path / "responses"))
+    result = loads.load(CandleTable(spark, str(tmp_path / "candles")), source, ["P"], START, START)
+    assert rows_of(result.products, "fetched", "skipped", "stored") == [(5, 4, 1)]
+    outside = spark.read.parquet(*map(str, (tmp_path / "responses" / "_outside_slice").iterdir()))
+    assert rows_of(outside) == [("P", 6, 1)]
+
+
+def test_side_outputs_list_what_was_left_out(spark, tmp_path):
+    candles = [[START, 1, 2, 1, 2, 3], [START, 2, 1, 1, 2, 3], None]
+    raw = [(seq, "P", at(END), candle) for seq, candle in enumerate(candles)]
+    answers = [(200, "[]"), (200, "["), (503, "[]"), (None, None)]
+    calls = [(number, "P", "a", "z", HOUR, at(END), *answer) for number, answer in enumerate(answers)]
+    folder = write_market(tmp_path, raw_candles=raw, api_responses=calls)
+
+    def output(query, name):
+        query(spark, folder, f"{folder}/{query.__name__}")
+        return spark.read.parquet(f"{folder}/{query.__name__}/{name}")
+
+    assert rows_of(output(clean_feed, "skipped")) == [("P", 2)]
+    assert rows_of(output(quarantine_rejects, "quarantine"), "seq", "candle") == [(1, candles[1]), (2, None)]
+    for query in (decode_responses, response_load):
+        failed = rows_of(output(query, "failed_responses"), "response_id", "outcome")
+        assert failed == [(1, "bad_body"), (2, "http_error"), (3, "no_answer")]
+
+
 def test_a_failed_fetch_is_landed_but_changes_nothing(spark, tmp_path):
     table = CandleTable(spark, str(tmp_path / "candles"))
     with pytest.raises(FetchError, match="BBB-USD"):
-        run(table, exchange(tmp_path, refused="BBB-USD"), str(tmp_path / "reports"), end=START)
+        run(table, exchange(tmp_path, refused="BBB-USD"), str(tmp_path / "reports"), end=START, defaults=DEFAULTS)
     assert [path.name for path in tmp_path.iterdir()] == ["responses"]
     landed = spark.read.parquet(str(tmp_path / "responses"))
     assert rows_of(landed, "product", "http_status") == [("AAA-USD", 200)] + [("BBB-USD", 503)] * 4

@@ -1,16 +1,19 @@
 """Streaming jobs under disorder and failure. Their plain replays are in ``test_queries``."""
 
 from random import Random
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import START, at, feed, frame, rows_of
+from tests.builders import START, at, feed, frame, rows_of, rows_written
 from tests.comparison import assert_same_rows, expected_rows
 from wickwork.config import DAY, HOUR
+from wickwork.plans.loads import load_raw
 from wickwork.schemas import TRADES
+from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.market_data import MarketData
 from wickwork.streaming import queries
 from wickwork.streaming.alerts import MoveAlerts, MoveRule
@@ -32,7 +35,7 @@ IN_ORDER, SHUFFLED = ["received_at", "trade_id"], ["chance"]
         (queries.stream_response_ingest, ResponseIngest, ["api_responses"], SHUFFLED),
         (queries.stream_trading_sessions, TradingSessions, ["trades"], SHUFFLED),
         (queries.stream_trade_range_check, TradeRangeCheck, ["trades", "raw_candles"], SHUFFLED),
-        (queries.stream_trades_to_candles, LiveCandles, ["trades"], IN_ORDER),
+        (queries.stream_trades_to_candles, LiveCandles, ["trades"], SHUFFLED),
         (queries.stream_move_alerts, MoveAlerts, ["trades"], IN_ORDER),
     ],
 )
@@ -65,9 +68,9 @@ def test_results_survive_disorder_and_a_repeated_batch(
     assert offered[0] == offered[1]
 
 
-def trades(spark, *timed, first_id=0):
+def trades(spark, *timed, first_id=0, product="P", price=1.0):
     """Trades of one product at (traded, received) seconds after the default start."""
-    rows = [(n, "P", at(START + a), at(START + b), 1.0, 1.0) for n, (a, b) in enumerate(timed, first_id)]
+    rows = [(n, product, at(START + a), at(START + b), price, 1.0) for n, (a, b) in enumerate(timed, first_id)]
     return frame(spark, TRADES, rows)
 
 
@@ -95,6 +98,74 @@ def test_late_trades_go_to_their_own_output(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "late")), "trade_id") == [(1,)]
 
 
+def test_a_trade_that_lands_days_out_of_order_is_still_counted_once(spark, tmp_path):
+    job = LiveCandles(spark, str(tmp_path))
+    job.process(trades(spark, (0, 0), (3 * DAY, 3 * DAY)), 0)
+    job.process(trades(spark, (1, 1), (0, 0), first_id=-1), 1)
+    assert rows_of(job.result(), "timestamp", "n_trades") == [(START, 2), (START + 3 * DAY, 1)]
+
+
+def test_alerts_set_aside_new_trades_from_the_past_but_not_copies(spark, tmp_path):
+    job, first = MoveAlerts(spark, str(tmp_path)), trades(spark, (5, 5))
+    job.process(first, 0)
+    job.process(first.union(trades(spark, (4, 4), (6, 6), first_id=1, price=1.02)), 1)
+    assert rows_of(job.result(), "trade_id", "direction", "reference_price") == [(2, "up", 1.0)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out_of_order")), "trade_id") == [(1,)]
+
+
+def test_a_batch_load_does_not_erase_the_streams_order(spark, tmp_path):
+    job = CandleLoad(spark, str(tmp_path))
+    job.process(feed(spark, {"P": [[START, 1, 2, 1, 2, 0], [START], None, None]}, 100), 0)
+    table = CandleTable(spark, str(tmp_path / "candles"))
+    load_raw(table, feed(spark, {"Q": [[START, 1, 2, 1, 1, 0]]}))
+    table.compact()
+    job.process(feed(spark, {"P": [[START, 1, 2, 1, 1.5, 0]]}, 5), 1)
+    assert rows_of(job.result(), "product", "close") == [("P", 2), ("Q", 1)]
+    skipped = spark.read.parquet(str(tmp_path / "skipped"))
+    assert rows_of(skipped, "product", "reason", "count") == [("P", "bad_arity", 1), ("P", "malformed", 2)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "day", "rows"),
+    [
+        (CandleLoad, "candles", 0, 1),
+        (Ticker, "ticker", 99, 1),
+        (Ticker, "ticker", 0, 0),
+        (TrendReport, "trend", 90, 10),
+    ],
+)
+def test_a_corrected_candle_restates_only_what_follows_from_it(spark, tmp_path, job_type, table, day, rows):
+    job, history = job_type(spark, str(tmp_path)), [[START + n * DAY, 1, 2, 1, 2, 0] for n in range(100)]
+    job.process(feed(spark, {"P": history, "Q": history}), 0)
+    with rows_written(tmp_path / table) as written:
+        job.process(feed(spark, {"P": [[START + day * DAY, 1, 2, 1, 1.5, 0]]}, 1_000), 1)
+    assert [row["product"] for row in written] == ["P"] * rows
+
+
+def test_a_late_trade_reopens_only_its_own_session(spark, tmp_path):
+    job, hourly = TradingSessions(spark, str(tmp_path)), [(n * HOUR, n * HOUR) for n in range(5)]
+    job.process(trades(spark, *hourly).union(trades(spark, *hourly, first_id=10, product="Q")), 0)
+    with rows_written(tmp_path / "sessions") as written:
+        job.process(trades(spark, (HOUR, DAY), first_id=20), 1)
+    assert [(row["product"], row["n_trades"]) for row in written] == [("P", 2)]
+
+
+def test_an_earlier_band_withdraws_only_its_own_flags(spark, tmp_path):
+    job, narrow = TradeRangeCheck(spark, str(tmp_path)), [[START, 2, 3, 2, 2, 0]]
+    both = trades(spark, (0, 0)).union(trades(spark, (0, 0), first_id=1, product="Q"))
+    job.process(job.prepare(both, feed(spark, {"P": narrow, "Q": narrow}, 10)), 0)
+    with rows_written(tmp_path / "bands") as bands, rows_written(tmp_path / "flags") as flags:
+        job.process(job.prepare(trades(spark), feed(spark, {"P": [[START, 1, 3, 2, 2, 0]]})), 1)
+    assert [row["product"] for row in bands + flags] == ["P", "P"]
+    assert rows_of(job.result(), "trade_id", "seq", "low") == [(1, 11, 2)]
+
+
+def test_a_stream_on_a_cluster_must_be_given_its_partitions():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="number of partitions"):
+        ResponseIngest(cluster, "folder").start()
+
+
 def test_state_is_sized_for_the_job_and_the_session_is_left_alone(spark, odd_folder, tmp_path):
     queries.stream_feed_health(spark, odd_folder, str(tmp_path))
     assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
@@ -117,3 +188,8 @@ def test_filtering_pieces_of_a_walk_keeps_all_its_alerts(step):
     candidates = pd.concat(kept for piece in pieces for kept in rule.candidates([piece]))
     pd.testing.assert_frame_equal(next(rule.moves([candidates])), next(rule.moves([walk])))
     assert len(candidates) < len(walk) / 3
+
+    chain = [prices[0]]
+    for price in prices:
+        chain += [price] * (not chain[-1] * 0.98 < price < chain[-1] * 1.02)
+    assert [price for moves in rule.moves(pieces) for price in moves["price"]] == chain

@@ -1,10 +1,13 @@
 """Keys, partitions and recovery of the Parquet tables."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START, data_files, frame, rows_of
+from tests.builders import START, data_files, frame, rows_of, rows_written
 from wickwork.config import DAY
+from wickwork.sources import tables
 from wickwork.sources.tables import Layout, ParquetTable
 
 ROWS = "product string, timestamp bigint, value double"
@@ -39,12 +42,23 @@ def test_a_missing_table_is_empty_and_an_empty_batch_writes_nothing(spark, tmp_p
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
-def test_upsert_replaces_by_key_and_leaves_other_partitions_alone(spark, table, tmp_path):
-    october = {path for path in data_files(tmp_path) if "2025-10" in path.parent.name}
-    table.upsert(frame(spark, ROWS, [("a", NOVEMBER, 9.0), ("c", DECEMBER, 4.0)]))
-    assert rows_of(table.read(), "product", "value") == [("a", 1.0), ("a", 9.0), ("b", 3.0), ("c", 4.0)]
-    assert october and october < data_files(tmp_path)
-    assert not list((tmp_path / "_staging").iterdir())
+def test_upsert_writes_only_new_and_changed_rows_and_a_rerun_nothing(spark, table, tmp_path):
+    batch = frame(spark, ROWS, [("a", OCTOBER, 1.0), ("a", NOVEMBER, 9.0), ("c", DECEMBER, 4.0)])
+    for expected in ([4.0, 9.0], []):
+        with rows_written(tmp_path) as written:
+            table.upsert(batch)
+        assert sorted(row["value"] for row in written) == expected
+        assert rows_of(table.read(), "product", "value") == [("a", 1.0), ("a", 9.0), ("b", 3.0), ("c", 4.0)]
+    assert len(list((tmp_path / "data").iterdir())) == 2
+
+
+def test_one_old_row_per_month_costs_one_row_per_month(spark, tmp_path):
+    table, rows = open_table(spark, tmp_path), spark.range(8_640).selectExpr("'a' product", "id * 3600 timestamp")
+    table.append(rows.withColumn("value", F.lit(0.0)))
+    with rows_written(tmp_path) as written:
+        table.upsert(rows.where(F.col("timestamp") % (31 * DAY) == 0).withColumn("value", F.lit(1.0)))
+    assert len(written) == 12
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (8_640, 12)
 
 
 def test_a_null_fails_the_write_and_changes_nothing(spark, table):
@@ -54,44 +68,61 @@ def test_a_null_fails_the_write_and_changes_nothing(spark, table):
     assert rows_of(table.read()) == FIRST_ROWS
 
 
-def test_a_labelled_write_happens_once(spark, table):
+@pytest.mark.parametrize("label", ["add one", 0])
+def test_a_labelled_write_happens_once(table, label):
     for _ in range(2):
-        table.rewrite(table.partitions(), table.read().withColumn("value", F.col("value") + 1), "add one")
+        table.upsert(table.read().withColumn("value", F.col("value") + 1), label)
     assert rows_of(table.read(), "value") == [(2.0,), (3.0,), (4.0,)]
 
 
-def test_a_stopped_append_is_finished_by_the_next_writer(spark, table, tmp_path):
+@pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.upsert])
+def test_a_stopped_write_is_invisible_until_the_next_writer_finishes_it(spark, table, tmp_path, write):
     added = [("c", OCTOBER, 4.0), ("c", NOVEMBER, 5.0), ("c", DECEMBER, 6.0)]
     with pytest.raises(Crash):
-        open_table(spark, tmp_path, on_progress=crash).append(frame(spark, ROWS, added))
-    assert table.read().count() == 4
+        write(open_table(spark, tmp_path, before_commit=crash), frame(spark, ROWS, added))
+    assert rows_of(open_table(spark, tmp_path).read()) == FIRST_ROWS
     table.recover()
     table.recover()
     assert rows_of(table.read()) == FIRST_ROWS + added
+    assert table.unused_folders() == []
 
 
-def test_a_partition_lost_in_the_middle_of_an_overwrite_comes_back(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "_publish", crash)
+def test_a_stopped_correction_loses_no_stored_row(spark, table, tmp_path):
     with pytest.raises(Crash):
-        table.upsert(frame(spark, ROWS, [("a", NOVEMBER, 9.0)]))
-    for path in (tmp_path / "part=2025-11").iterdir():
-        path.unlink()
-
-    reopened = open_table(spark, tmp_path)
-    reopened.recover()
-    assert rows_of(reopened.read(), "product", "value") == [("a", 1.0), ("a", 9.0), ("b", 3.0)]
+        open_table(spark, tmp_path, before_commit=crash).upsert(frame(spark, ROWS, [("a", NOVEMBER, 9.0)]))
+    opened_before = table.read()
+    table.upsert(frame(spark, ROWS, [("b", NOVEMBER, 8.0)]))
+    assert rows_of(table.read(), "product", "value") == [("a", 1.0), ("a", 9.0), ("b", 8.0)]
+    assert rows_of(opened_before) == FIRST_ROWS
 
 
-def test_a_rewrite_can_empty_a_partition(spark, table):
-    table.rewrite(["2025-11"], frame(spark, ROWS, [("a", DECEMBER, 2.0)]))
+def test_a_replacement_can_empty_a_partition(spark, table):
+    table.replace(table.read(["2025-11"]), frame(spark, ROWS, [("a", DECEMBER, 2.0)]))
     assert rows_of(table.read()) == [("a", OCTOBER, 1.0), ("a", DECEMBER, 2.0)]
+    table.compact()
+    assert table.partitions() == ["2025-10", "2025-12"]
 
 
-def test_compaction_keeps_rows_in_fewer_sorted_files(spark, table, tmp_path):
-    table.append(frame(spark, ROWS, [("a", NOVEMBER - 1, 0.0)]))
+def test_compaction_keeps_rows_in_fewer_sorted_files(spark, table):
+    table.upsert(frame(spark, ROWS, [("a", NOVEMBER - 1, 0.0), ("b", NOVEMBER, 7.0)]))
     table.compact(start=NOVEMBER)
-    (november,) = (path for path in data_files(tmp_path) if "2025-11" in path.parent.name)
-    assert [row.value for row in spark.read.parquet(str(november)).collect()] == [0.0, 2.0, 3.0]
+    (november,) = table.read(["2025-11"]).inputFiles()
+    assert [row.value for row in spark.read.parquet(november).collect()] == [0.0, 2.0, 7.0]
+    assert len(table.unused_folders()) == 3
+
+
+@pytest.mark.parametrize("revised_bytes", [0, 10**9])
+def test_random_writes_and_compactions_behave_like_a_dictionary(spark, tmp_path, monkeypatch, revised_bytes):
+    monkeypatch.setattr(tables, "MAX_PIECES", 6)
+    monkeypatch.setattr(tables, "REVISED_BYTES", revised_bytes)
+    table, random = open_table(spark, tmp_path), Random(2)
+    table.append(spark.range(8_000 if revised_bytes else 1).selectExpr("'old' product", "id timestamp", "rand() value"))
+    for _ in range(7):
+        rows = [("new", key, float(random.randrange(2))) for key in sorted(random.sample(range(12), 7))]
+        table.replace(table.read().where("product = 'new'"), frame(spark, ROWS, rows))
+        assert rows_of(table.read().where("product = 'new'")) == rows
+        assert len(table.version.pieces) < 6
+    assert (table.version.pieces[0].version == 1) == bool(revised_bytes)
 
 
 @pytest.mark.parametrize("layout", [Layout("day"), Layout("year", shards=3), Layout(None, shards=2)])

@@ -6,9 +6,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork import catalog
 from wickwork.config import HOUR
+from wickwork.plans.loads import LoadResult
 from wickwork.plans.run import run
 from wickwork.reports.export import FILE_FORMATS, REPORT_SETS
 from wickwork.reports.lookups import query_candles
@@ -30,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and not (options.feed or options.exchange or options.skip_load):
         parser.error("run needs --feed, --exchange or --skip-load")
+    if options.command == "run" and options.exchange and not options.products:
+        parser.error("--exchange needs --products")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickwork").setLevel(logging.INFO)
     options.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
@@ -50,11 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     source = job.add_mutually_exclusive_group()
     source.add_argument("--feed", metavar="PATH", help="landed raw candles, as Parquet")
     source.add_argument("--exchange", metavar="URL", help="base address of the exchange's API")
-    job.add_argument("--granularity", type=int, default=HOUR, help="candle width in seconds")
-    job.add_argument("--products", nargs="+", metavar="ID")
+    job.add_argument("--connections", type=int, default=8, help="calls to the exchange at a time")
+    job.add_argument("--granularity", type=int, default=HOUR, help="candle width in seconds; one per table")
+    job.add_argument("--products", nargs="+", metavar="ID", help="all of a feed's, if left out")
     job.add_argument("--start", help="ISO-8601; overrides the resume points")
     job.add_argument("--end", help="ISO-8601, inclusive")
-    job.add_argument("--full-refresh", action="store_true", help="fetch the default range again")
+    job.add_argument("--full-refresh", action="store_true", help="ignore the resume points")
     job.add_argument("--strict", action="store_true", help="fail on a malformed candle")
     job.add_argument("--period", choices=("day", "month"), default="month", help="a new table's partitions")
     job.add_argument("--shards", type=int, default=1, help="a new table's partitions per period")
@@ -83,10 +88,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         raw = spark.read.schema(RAW_CANDLES).options(**READ_EVERYTHING).parquet(options.feed)
         source = FeedSource(raw, options.granularity)
     elif options.exchange:
-        client = ExchangeClient(options.exchange)
-        source = ExchangeSource(client, f"{options.folder}/responses", options.granularity)
-    run(
-        CandleTable(spark, f"{options.folder}/candles", Layout(options.period, options.shards)),
+        client, landing = ExchangeClient(options.exchange), f"{options.folder}/responses"
+        source = ExchangeSource(client, landing, options.granularity, connections=options.connections)
+    layout = Layout(options.period, options.shards)
+    result = run(
+        CandleTable(spark, f"{options.folder}/candles", layout, source and source.granularity),
         source,
         f"{options.folder}/reports",
         products=options.products,
@@ -99,6 +105,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         skip_load=options.skip_load,
         skip_reports=options.skip_reports,
     )
+    if result.load:
+        _show_counts(result.load)
+
+
+def _show_counts(load: LoadResult) -> None:
+    """The run's totals, and the products with the most skipped candles first."""
+    print(f"fetched {load.fetched}, skipped {load.fetched - load.transformed}, loaded {load.loaded}")
+    load.products.drop("transformed").orderBy(F.desc("skipped"), F.desc("loaded"), "product").show(truncate=False)
+    print(f"all products are listed in {load.path}")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,12 +18,13 @@ DOLLAR = "USD"
 class Defaults:
     """What a load covers when its request leaves products, start or end open.
 
-    Bounds are epoch seconds, both inclusive: 2025-11-17T00:00:00Z to 2025-11-24T23:59:59Z.
+    Bounds are epoch seconds, both inclusive. No products means all that the source has.
     """
 
-    products: tuple[str, ...] = ("AAA-USD", "BBB-USD")
-    start: int = 1_763_337_600
-    end: int = 1_764_028_799
+    products: tuple[str, ...] = ()
+    start: int = 0
+    end: int = END_OF_TIME
 
 
-DEFAULTS = Defaults()
+# What the ready-made queries take for an open request: 2025-11-17T00:00:00Z to 2025-11-24T23:59:59Z.
+DEFAULTS = Defaults(("AAA-USD", "BBB-USD"), 1_763_337_600, 1_764_028_799)

@@ -1,7 +1,6 @@
 """Loading raw candles into the candle table: incremental, full refresh and backfill."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -31,18 +30,19 @@ class LoadResult:
 
     ``loaded`` counts the valid rows handed to the table, repeats and replacements included.
     ``products`` has, per product, the same counts plus ``skipped`` and the ``stored`` total
-    afterwards. It is kept under ``_runs`` in the table's folder.
+    afterwards. It is kept at ``path``, under ``_runs`` in the table's folder.
     """
 
     fetched: int
     transformed: int
     loaded: int
     products: DataFrame
+    path: str
 
 
 def load_raw(table: CandleTable, raw: DataFrame, strict: bool = False) -> LoadResult:
     """Validate, enrich and upsert all of ``raw``. Of several versions the last to arrive wins."""
-    return _store(table, _checked(raw, strict), table.upsert)
+    return _store(table, _checked(raw, strict))
 
 
 def load(
@@ -53,25 +53,26 @@ def load(
     end: Bound = None,
     full_refresh: bool = False,
     strict: bool = False,
-    defaults: Defaults = DEFAULTS,
+    defaults: Defaults | None = None,
 ) -> LoadResult:
     """Fetch and store the candles of ``products``; safe to repeat, and never deletes a row.
 
     Bounds are inclusive, in epoch seconds or ISO-8601. Without a ``start``, each product resumes
-    after its own latest candle, unless ``full_refresh`` asks for the default range again. Nothing is
+    after its own latest candle, unless ``full_refresh`` asks for the default range again. What is left
+    open comes from ``defaults``, or else from the source: a landed feed gives all it has. Nothing is
     written before the whole fetch has succeeded.
     """
     table.recover()
+    table.require_granularity(source.granularity)
+    defaults = defaults or source.defaults()
     first, last = _epoch_seconds(start, defaults.start), _epoch_seconds(end, defaults.end)
-    ranges = shared_range(product_frame(table.spark, products, defaults.products), first, last)
-    resumes = start in (None, "") and not full_refresh
-    if resumes:
+    wanted = product_frame(table.spark, products or defaults.products or source.products())
+    ranges, totals = shared_range(wanted, first, last), None
+    if start in (None, "") and not full_refresh:
+        totals = materialize(table.totals())
         resume_point = F.coalesce(F.col("last_timestamp") + 1, F.col("start"))
-        marked = ranges.join(table.totals(), "product", "left")
-        ranges = measured(marked.select("product", resume_point.alias("start"), "end"))
-    raw = source.fetch(ranges)
-    # What lies beyond the resume points is new, so it is added without reading or rewriting a file.
-    return _store(table, _checked(raw, strict), table.append if resumes else table.upsert)
+        ranges = measured(ranges.join(totals, "product", "left").select("product", resume_point.alias("start"), "end"))
+    return _store(table, _checked(source.fetch(ranges), strict), totals)
 
 
 def backfill(
@@ -95,7 +96,7 @@ def backfill(
     with cached(_tally(_checked(FeedSource(raw).fetch(spans)), "ts")) as versions:
         marked = mark_covered(versions, ranges, ["product"], F.coalesce("ts", F.lit(0.0)))
         taken = marked.where(F.col("covered") | F.col("ts").isNull()).drop("covered")
-        return _store(table, taken, table.upsert)
+        return _store(table, taken)
 
 
 def _epoch_seconds(bound: Bound, default: int) -> int:
@@ -118,17 +119,24 @@ def _tally(checked: DataFrame, *finer: str) -> DataFrame:
     return keep_last(checked, [*CANDLE_KEY, *finer], "seq", n_rows=F.sum("n_rows"))
 
 
-def _store(table: CandleTable, checked: DataFrame, write: Callable[[DataFrame], None]) -> LoadResult:
-    """One scan and one shuffle of the input give both the rows to write and all the counts."""
+def _store(table: CandleTable, checked: DataFrame, resumed_from: DataFrame | None = None) -> LoadResult:
+    """One scan and one shuffle of the input give both the rows to write and all the counts.
+
+    What lies beyond the totals that a load ``resumed_from`` is new, so the table is not read again.
+    """
     with cached(_tally(checked).drop("seq")) as batch:
-        write(cleaning.enrich(batch.where(F.col("timestamp").isNotNull())))
-        return _record_run(table, batch)
+        candles, one = cleaning.enrich(batch.where(F.col("timestamp").isNotNull())), F.lit(1).alias("stored")
+        if resumed_from is None:
+            table.upsert(candles)
+            return _record_run(table, batch, table.read().select("product", one))
+        table.append(candles)
+        earlier = resumed_from.select("product", F.col("n_candles").alias("stored"))
+        return _record_run(table, batch, earlier.union(candles.select("product", one)))
 
 
-def _record_run(table: CandleTable, batch: DataFrame) -> LoadResult:
+def _record_run(table: CandleTable, batch: DataFrame, stored: DataFrame) -> LoadResult:
     valid_rows = F.when(F.col("timestamp").isNotNull(), F.col("n_rows"))
     counted = batch.select("product", *named(fetched=F.col("n_rows"), transformed=valid_rows))
-    stored = table.read().select("product", F.lit(1).alias("stored"))
 
     def totals(*names: str) -> list:
         return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
@@ -142,6 +150,7 @@ def _record_run(table: CandleTable, batch: DataFrame) -> LoadResult:
         .select("product", "fetched", "skipped", "transformed", "loaded", "stored")
         .observe(observation, *totals("fetched", "transformed", "loaded"))
     )
-    products = save_output(products, (table.folder / "_runs" / run_name()).path)
+    path = (table.folder / "_runs" / run_name()).path
+    products = save_output(products, path)
     log.info("loaded %s: %s", table.folder.path, observation.get)
-    return LoadResult(products=products, **observation.get)
+    return LoadResult(products=products, path=path, **observation.get)

@@ -5,27 +5,26 @@ back. Running one again with the same ``output`` continues from the tables alrea
 """
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.config import END_OF_TIME
+from wickwork.config import DEFAULTS, END_OF_TIME
 from wickwork.functions import times
 from wickwork.operators.frames import named, union_all
 from wickwork.plans import loads, replays, requests, upkeep
 from wickwork.plans.run import run
+from wickwork.reports.export import side_by_side
 from wickwork.runtime import concurrently, scratch_folder
 from wickwork.sources.archives import read_archive_lines
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import FeedSource
 from wickwork.sources.market_data import MarketData
-from wickwork.sources.tables import Layout
 
 
-def _starting_table(data: MarketData, output: str, layout: Layout | None = None) -> CandleTable:
+def _starting_table(data: MarketData, output: str) -> CandleTable:
     """The candle table under ``output``, filled with the stored candles if it is new."""
-    table = CandleTable(data.spark, f"{output}/candles", layout or data.candle_layout())
+    table = CandleTable(data.spark, f"{output}/candles", data.candle_layout())
     table.append(data.candles, label="stored-candles")
     return table
 
@@ -43,7 +42,7 @@ def incremental_load(spark: SparkSession, folder: str, output: str | None = None
     """The table after each configured product has been resumed from its own latest candle."""
     data = MarketData(spark, folder)
     table = _starting_table(data, output or scratch_folder(spark, "incremental-load"))
-    loads.load(table, FeedSource(data.raw_candles), data.products)
+    loads.load(table, FeedSource(data.raw_candles), data.products, defaults=DEFAULTS)
     return table.read()
 
 
@@ -51,14 +50,14 @@ def incremental_load_counts(spark: SparkSession, folder: str, output: str | None
     """What an incremental load fetched, skipped and loaded per product, and what is stored after."""
     data = MarketData(spark, folder)
     table = _starting_table(data, output or scratch_folder(spark, "incremental-load"))
-    return loads.load(table, FeedSource(data.raw_candles), data.products).products
+    return loads.load(table, FeedSource(data.raw_candles), data.products, defaults=DEFAULTS).products
 
 
 def full_refresh_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The table after reloading the default range: corrections applied, nothing deleted."""
     data = MarketData(spark, folder)
     table = _starting_table(data, output or scratch_folder(spark, "full-refresh"))
-    loads.load(table, FeedSource(data.raw_candles), data.products, full_refresh=True)
+    loads.load(table, FeedSource(data.raw_candles), data.products, full_refresh=True, defaults=DEFAULTS)
     return table.read()
 
 
@@ -76,10 +75,9 @@ def load_and_report(spark: SparkSession, folder: str, output: str | None = None)
     output = output or scratch_folder(spark, "load-and-report")
     data = MarketData(spark, folder)
     table = _starting_table(data, output)
-    result = run(table, FeedSource(data.raw_candles), f"{output}/reports", products=data.products)
-    key = ["product", "datetime"]
-    joined = reduce(lambda left, right: left.join(right, key), result.reports.values())
-    return joined.select(*key, "volume", "avg_price", "spread_pct", "price_change_pct", "cumulative_change")
+    result = run(table, FeedSource(data.raw_candles), f"{output}/reports", products=data.products, defaults=DEFAULTS)
+    values = "volume", "avg_price", "spread_pct", "price_change_pct", "cumulative_change"
+    return side_by_side(list(result.reports.values()), values)
 
 
 def fetch_and_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -128,24 +126,23 @@ class LoadStopped(Exception):
 
 
 def resume_stopped_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: stop an incremental load after its first partition, then start it again.
+    """A recovery drill: stop an incremental load between its writes, then start it again.
 
-    The second run shares nothing with the first but the table's folder. Returns the final table
+    The stop comes when the candle files are written, but neither the table's new version nor the run's
+    counts. The second run shares nothing with the first but the table's folder. Returns the final table
     per product and day, with the number of candles that the load added.
     """
     data = MarketData(spark, folder)
-    usual = data.candle_layout()
-    layout = Layout(usual.period, max(usual.shards, 2))
-    table = _starting_table(data, output or scratch_folder(spark, "resume-load"), layout)
+    table = _starting_table(data, output or scratch_folder(spark, "resume-load"))
 
-    def stop(partition: str) -> None:
-        raise LoadStopped(f"stopped after {partition}")
+    def stop() -> None:
+        raise LoadStopped("stopped before the new version was published")
 
     def load_everything_new(target: CandleTable) -> None:
-        loads.load(target, FeedSource(data.raw_candles), data.raw_candles, end=END_OF_TIME)
+        loads.load(target, FeedSource(data.raw_candles), data.raw_candles, end=END_OF_TIME, defaults=DEFAULTS)
 
     with suppress(LoadStopped):
-        load_everything_new(CandleTable(spark, table.folder.path, on_progress=stop))
+        load_everything_new(CandleTable(spark, table.folder.path, before_commit=stop))
     load_everything_new(table)
 
     day = times.day_of(F.col("timestamp")).alias("day")
@@ -183,7 +180,7 @@ def refresh_daily_rollup(spark: SparkSession, folder: str, output: str | None =
     """The daily summary after upserting the feed, marking the product-days that were renewed."""
     output = output or scratch_folder(spark, "daily-rollup")
     data = MarketData(spark, folder)
-    rollup = upkeep.DailyRollup(spark, f"{output}/daily")
+    rollup = upkeep.DailyRollup(spark, f"{output}/daily", data.candle_layout().coarser())
     table, _ = concurrently(
         spark, lambda: _starting_table(data, output), lambda: rollup.start_from(data.stored_candles)
     )

@@ -33,7 +33,7 @@ class CandleTables:
         self.folder = Location(spark, path)
 
     def __getitem__(self, granularity: int) -> CandleTable:
-        return CandleTable(self.spark, (self.folder / f"{self._PREFIX}{granularity}").path)
+        return CandleTable(self.spark, (self.folder / f"{self._PREFIX}{granularity}").path, granularity=granularity)
 
     def read(self) -> DataFrame:
         """All tables as one frame, with a leading ``granularity`` column."""

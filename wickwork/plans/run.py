@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wickwork.config import DEFAULTS, Defaults
+from wickwork.config import Defaults
 from wickwork.plans.loads import Bound, LoadResult, load
 from wickwork.reports.export import exports_of, write_exports
 from wickwork.sources.candle_table import CandleTable
@@ -33,7 +33,7 @@ def run(
     file_format: str = "parquet",
     skip_load: bool = False,
     skip_reports: bool = False,
-    defaults: Defaults = DEFAULTS,
+    defaults: Defaults | None = None,
 ) -> RunResult:
     """Bring ``table`` up to date from ``source``, then write a set of reports from it.
 

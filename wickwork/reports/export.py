@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wickwork.operators.frames import named, union_all
 from wickwork.reports import series
 from wickwork.runtime import cached, concurrently, empty_frame
+from wickwork.schemas import CANDLE_KEY
 
 log = logging.getLogger(__name__)
 
@@ -111,11 +112,11 @@ def write_exports(candles: DataFrame, exports: Sequence[Export]) -> list[DataFra
     distinct = list(dict.fromkeys(reports))
     values = [value for report in distinct for value in report.values]
     derived = reduce(lambda rows, report: report.derive(rows), distinct, candles)
-    derived = derived.select(*REPORT_KEY, *values)
+    derived = derived.select(*REPORT_KEY, "timestamp", *values)
     if any(report.orders_partitions for report in distinct):
-        ordered = derived.sortWithinPartitions(*REPORT_KEY)
+        ordered = derived.sortWithinPartitions(*CANDLE_KEY)
     else:
-        ordered = derived.orderBy(*REPORT_KEY)
+        ordered = derived.orderBy(*CANDLE_KEY)
     with cached(ordered) if len(exports) > 1 else nullcontext():
         return concurrently(spark, *(partial(export.write, ordered) for export in exports))
 
@@ -128,6 +129,24 @@ def export_reports(
     return dict(zip(REPORT_SETS[report_set], write_exports(candles, exports)))
 
 
+def side_by_side(reports: Sequence[DataFrame], values: Sequence[str]) -> DataFrame:
+    """Some ``values`` of Parquet reports as read back, in one row per candle.
+
+    A time just below a whole second rounds up to it, so two candles can share a ``datetime``. All
+    reports are written in the same order, which tells the two apart.
+    """
+    file_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("long")
+    place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index")
+    places = {name: F.when(F.col(name).isNotNull(), F.col("place")) for name in values}
+    first, last = (F.struct(*(by(name, places[name]).alias(name) for name in values)) for by in (F.min_by, F.max_by))
+    return (
+        union_all(rows.withColumn("place", place) for rows in reports)
+        .groupBy(*REPORT_KEY)
+        .agg(F.slice(F.array(first, last), 1, F.count(values[0]).cast("int")).alias("candles"))
+        .select(*REPORT_KEY, F.inline("candles"))
+    )
+
+
 def export_and_account(candles: DataFrame, folder: str, formats: Mapping[str, str]) -> DataFrame:
     """Write each report set in its format to ``<folder>/<set>``, and summarise the files per product."""
     planned = [

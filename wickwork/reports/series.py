@@ -12,6 +12,8 @@ from wickwork.operators.series import PRODUCT_HISTORY, running_sum
 from wickwork.runtime import measured
 from wickwork.sources.candle_table import product_totals, select_candles
 
+SUBTOTAL = f"_exact decimal(38,{prices.PERCENT_DIGITS}), _oversized double"
+
 
 def with_spread(candles: DataFrame) -> DataFrame:
     """Add the width of each candle's high-low band, also in percent of the mid price."""
@@ -20,21 +22,30 @@ def with_spread(candles: DataFrame) -> DataFrame:
     )
 
 
+def _change_terms() -> dict[str, Column]:
+    exact, oversized = split_for_exact_sum(F.col("price_change_pct"), prices.PERCENT_DIGITS)
+    return {"_exact": exact, "_oversized": oversized}
+
+
+def change_subtotals(candles: DataFrame, *periods: Column) -> DataFrame:
+    """The sum of ``price_change_pct`` per product and period, in the columns of ``SUBTOTAL``."""
+    return candles.groupBy("product", *periods).agg(*(F.sum(term).alias(n) for n, term in _change_terms().items()))
+
+
 def with_cumulative_change(
     candles: DataFrame, earlier: DataFrame | None = None, in_ranges: bool = False
 ) -> DataFrame:
     """Add each product's running total of ``price_change_pct``.
 
     The total is a plain sum and not compounded. It is taken in decimals, so +10 and -10 give
-    exactly 0 and the result does not depend on how the rows are partitioned. Candles that are all
-    ``earlier`` count towards it, as one opening balance per product, without being returned.
+    exactly 0 and the result does not depend on how the rows are partitioned. The
+    :func:`change_subtotals` of ``earlier`` candles count towards it as an opening balance.
     ``in_ranges`` leaves the partitions in order of product and time.
     """
-    exact, oversized = split_for_exact_sum(F.col("price_change_pct"), prices.PERCENT_DIGITS)
-    terms = {"_exact": exact, "_oversized": oversized}
+    terms = _change_terms()
     rows = candles.withColumns(terms)
     if earlier is not None:
-        balances = earlier.groupBy("product").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        balances = earlier.groupBy("product").agg(*(F.sum(name).alias(name) for name in terms))
         rows = union_all([rows, balances.withColumn("timestamp", F.lit(-1))])
     history = replace(PRODUCT_HISTORY, in_ranges=in_ranges)
     return (

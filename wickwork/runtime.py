@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,6 +36,10 @@ def session_builder(app_name: str = "wickwork") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -44,7 +49,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wickwork-"))
     return context.getCheckpointDir()

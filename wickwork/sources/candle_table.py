@@ -1,13 +1,14 @@
 """The candle table, and the questions that every load asks of it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.config import HOUR
 from wickwork.operators.frames import named
 from wickwork.schemas import CANDLE_KEY, CANDLES
-from wickwork.sources.tables import Layout, ParquetTable
+from wickwork.sources.tables import Label, Layout, ParquetTable
 
 
 def product_totals(candles: DataFrame) -> DataFrame:
@@ -38,10 +39,34 @@ def select_candles(
 
 
 class CandleTable(ParquetTable):
-    """Enriched candles of one granularity, unique by product and timestamp and free of nulls."""
+    """Enriched candles of one granularity, unique by product and timestamp and free of nulls.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), **options):
-        super().__init__(spark, path, CANDLES, CANDLE_KEY, layout, **options)
+    A new table records its ``granularity`` in seconds, an hour unless given, and refuses any other. Rows
+    are stored with the ``seq`` that a stream gave them, if any, which readers do not see.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout = Layout(), granularity: int | None = None, **options
+    ):
+        settings = {"granularity": granularity or HOUR}
+        super().__init__(spark, path, f"{CANDLES}, seq bigint", CANDLE_KEY, layout, settings, **options)
+        self.granularity: int = self.settings["granularity"]
+        self.require_granularity(granularity or self.granularity)
+
+    def require_granularity(self, granularity: int) -> None:
+        if granularity != self.granularity:
+            raise ValueError(f"{self.folder.path} holds {self.granularity} s candles, not {granularity} s")
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        return super().read(partitions).drop("seq")
+
+    def append(self, rows: DataFrame, label: Label = None) -> None:
+        super().append(_with_seq(rows), label)
+
+    def upsert(
+        self, rows: DataFrame, label: Label = None, replaces: Callable[[Column, Column], Column] | None = None
+    ) -> None:
+        super().upsert(_with_seq(rows), label, replaces or _values_differ)
 
     def select(
         self, products: Sequence[str] | None = None, start: int | None = None, end: int | None = None
@@ -51,3 +76,11 @@ class CandleTable(ParquetTable):
 
     def totals(self) -> DataFrame:
         return product_totals(self.read())
+
+
+def _with_seq(rows: DataFrame) -> DataFrame:
+    return rows if "seq" in rows.columns else rows.withColumn("seq", F.lit(None))
+
+
+def _values_differ(new: Column, old: Column) -> Column:
+    return new.dropFields("seq") != old.dropFields("seq")

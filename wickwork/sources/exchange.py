@@ -1,11 +1,12 @@
 """Fetching candles from an exchange's web API, many slices at a time."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.config import HOUR
+from wickwork.config import HOUR, WEEK, Defaults
 from wickwork.functions import times
 from wickwork.operators.frames import named
 from wickwork.sources.exchange_client import ATTEMPT_COLUMNS, ExchangeClient
@@ -24,7 +25,8 @@ class ExchangeSource(CandleSource):
 
     Executors make the calls and every attempt is written under ``landing`` before anything is
     computed from it. Later stages therefore never call again, and always see the same answers.
-    ``connections`` is the number of tasks, and so the most calls that are open at once.
+    ``connections`` is the number of tasks, and so the most calls that are open at once. A load runs up
+    to the present, and starts a product that is new to the table ``history`` seconds back.
     """
 
     client: ExchangeClient
@@ -32,6 +34,14 @@ class ExchangeSource(CandleSource):
     granularity: int = HOUR
     candles_per_call: int = 300
     connections: int = 8
+    history: int = WEEK
+
+    def defaults(self) -> Defaults:
+        now = int(time.time())
+        return Defaults(start=now - self.history, end=now)
+
+    def products(self) -> DataFrame:
+        raise ValueError("name the products to fetch from an exchange")
 
     def record(self, ranges: DataFrame) -> DataFrame:
         """Call for every slice of every range; returns the landed attempts, failed ones included."""
@@ -52,11 +62,18 @@ class ExchangeSource(CandleSource):
         return save_output(attempts, f"{self.landing}/{run_name()}")
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
-        """The raw candles of all ranges. Raises rather than pass a failed slice off as empty."""
+        """The raw candles of all ranges. Raises rather than pass a failed slice off as empty.
+
+        Candles sent from outside their slice are left out, and counted per product under
+        ``_outside_slice`` in the landing folder.
+        """
         parsed = parse_responses(self.record(ranges))
         ending = F.max_by(F.struct("usable", "outcome", "http_status"), "response_id").alias("ending")
         lost = parsed.groupBy(*REQUEST_KEY).agg(ending).where(~F.col("ending.usable")).first()
         if lost:
             raise FetchError(f"no usable answer for {lost.asDict(recursive=True)}; see {self.landing}")
         candles = response_candles(with_requested_range(parsed), "start", "end")
-        return candles.where(in_range(F.col("start"), F.col("end")))
+        asked_for = in_range(F.col("start"), F.col("end"))
+        counts = candles.groupBy("product").agg(*named(received=F.count("*"), outside_slice=F.count_if(~asked_for)))
+        save_output(counts.where("outside_slice > 0"), f"{self.landing}/_outside_slice/{run_name()}")
+        return candles.where(asked_for)

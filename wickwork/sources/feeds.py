@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.config import DAY, DEFAULTS, HOUR
+from wickwork.config import DAY, DEFAULTS, HOUR, Defaults
 from wickwork.functions.numbers import floor_div
 from wickwork.functions.validation import usable_time
 from wickwork.operators.frames import salted_filter
@@ -50,7 +50,17 @@ def in_range(start: Column | int, end: Column | int) -> Column:
 
 
 class CandleSource(ABC):
-    """Something that a load can ask for raw candles."""
+    """Something that a load can ask for raw candles, which are ``granularity`` seconds wide."""
+
+    granularity: int
+
+    def defaults(self) -> Defaults:
+        """What a load covers unless it is told otherwise."""
+        return Defaults()
+
+    @abstractmethod
+    def products(self) -> DataFrame:
+        """The products that the source has, in a ``product`` column and perhaps repeated."""
 
     @abstractmethod
     def fetch(self, ranges: DataFrame) -> DataFrame:
@@ -64,6 +74,9 @@ class FeedSource(CandleSource):
         self.raw = raw
         self.granularity = granularity
 
+    def products(self) -> DataFrame:
+        return self.raw.select("product")
+
     def fetch(self, ranges: DataFrame) -> DataFrame:
         bounds = ranges.where(F.col("start") <= F.col("end")).select("product", "start", "end")
         return salted_filter(self.raw, bounds, ["product"], "seq", in_range(F.col("start"), F.col("end")))

@@ -32,7 +32,7 @@ class Location:
     @cached_property
     def _hadoop_path(self):
         if self._parent:
-            return self._parent._hadoop_path.suffix(f"/{self.name}")
+            return self._parent._hadoop_path.suffix(self.path.removeprefix(self._parent.path))
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
@@ -51,6 +51,12 @@ class Location:
         names = (item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that fit a glob pattern, relative to the folder."""
+        found = self._file_system.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
+        depth = len(pattern.split("/"))
+        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+
     def size(self) -> int:
         """The bytes in this file or under this folder, 0 if it is missing."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
@@ -66,11 +72,14 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._hadoop_path, False)
+        """Create this file under a hidden name first, so that it never appears half written."""
+        draft = self._parent / f".{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

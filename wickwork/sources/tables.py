@@ -1,16 +1,17 @@
-"""Keyed, partitioned Parquet folders whose writes can be stopped and finished later.
+"""Keyed tables in plain Parquet, where a write costs what it changes.
 
-Overwriting partitions in place loses rows if the application dies halfway. So Spark first writes
-the new rows to ``_staging``, and a small note in ``_pending`` then declares them complete. Putting
-them in place can be repeated safely from there, and the next writer does so for any note it finds.
-A table has one writer at a time.
+Each write adds one folder under ``data`` with only the rows that it inserts, updates or deletes. No stored
+file is ever changed or moved. A numbered note in ``_versions`` then lists the folders that make up the
+table, so a reader sees all of a write or none of it. Reading applies the updates and deletes to the inserted
+rows, and compaction folds them in once there are many. A table has one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,20 @@ from pyspark.sql.types import StructField, StructType
 
 from wickwork.config import DAY
 from wickwork.functions import times
+from wickwork.operators.frames import keep_last, named
 from wickwork.runtime import empty_frame
 from wickwork.sources.folders import READ_EVERYTHING, Location, WorkFolder
 
-PART = "part"
+# The name of a write that must happen only once, or the id of a stream's batch.
+Label = str | int | None
+
+PART, CHANGE = "part", "change"
+INSERT, REVISE = "insert", "revise"
+
+# A partition is compacted when it has so many pieces, or when its revisions reach both of these sizes.
+MAX_PIECES = 32
+REVISED_SHARE, REVISED_BYTES = 0.25, 32 * 2**20
+
 _ALL_TIME = "all"
 _PERIOD_TEXT = {"day": len("2025-11-17"), "month": len("2025-11"), "year": len("2025")}
 _DAILY_FROM_BYTES = 50 * 2**30
@@ -32,8 +43,8 @@ _SHARD_BYTES = 4 * 2**40
 class Layout:
     """How a table is partitioned: by the UTC ``period`` of ``timestamp``, then by product hash.
 
-    A partition is the unit of rewriting. Use ``period="day"`` for dense feeds, and more ``shards``
-    where corrections concern few products.
+    A partition is the unit of lookup and compaction. Use ``period="day"`` for dense feeds,
+    and more ``shards`` where corrections concern few products.
     """
 
     period: str | None = "month"
@@ -48,12 +59,9 @@ class Layout:
         """Months while days would be tiny files, then days, then a shard for every few terabytes."""
         return cls("day" if table_bytes > _DAILY_FROM_BYTES else "month", table_bytes // _SHARD_BYTES + 1)
 
-    @classmethod
-    def of(cls, partition: str) -> "Layout":
-        """The layout that gave a partition its name."""
-        period, shards = partition.partition(".")[0], partition.partition("-of-")[2]
-        periods = {length: name for name, length in _PERIOD_TEXT.items()}
-        return cls(periods.get(len(period)), int(shards or 1))
+    def coarser(self) -> "Layout":
+        """The layout for a summary of such a table."""
+        return Layout("month" if self.period == "day" else "year", self.shards)
 
     def partition(self) -> Column:
         """A row's partition, such as ``2025-11`` or, with shards, ``2025-11.3-of-8``."""
@@ -80,11 +88,35 @@ class Layout:
         return (epoch + timedelta(days)).isoformat()[: _PERIOD_TEXT[self.period]]
 
 
+class Piece(NamedTuple):
+    """What one write inserted into one partition, or revised there."""
+
+    version: int
+    partition: str
+    change: str
+    path: str
+    size: int
+
+
+@dataclass
+class Version:
+    """The table after some write, and the labelled writes that it includes."""
+
+    number: int = 0
+    settings: dict = field(default_factory=dict)
+    pieces: list[Piece] = field(default_factory=list)
+    names: list[str] = field(default_factory=list)
+    batch: int = -1
+
+    def __post_init__(self) -> None:
+        self.pieces = [Piece(*piece) for piece in self.pieces]
+
+
 class ParquetTable:
-    """A folder of Parquet files with a fixed schema and one row per ``key``.
+    """A folder of Parquet files with a fixed schema and one row per ``key``, which fixes its partition.
 
-    ``layout`` applies to a new table; one that exists keeps its own. ``on_progress`` is called with
-    each partition that new files have been added to.
+    ``layout`` and any other ``settings`` apply to a new table; one that exists keeps its own.
+    ``before_commit`` is called when a write's files are complete, but not yet visible.
     """
 
     def __init__(
@@ -94,147 +126,189 @@ class ParquetTable:
         schema: str,
         key: Sequence[str],
         layout: Layout = Layout(),
-        on_progress: Callable[[str], None] = lambda partition: None,
+        settings: Mapping | None = None,
+        before_commit: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema: StructType = StructType.fromDDL(schema)
         self.key = list(key)
-        stored = _partitions_in(self.folder)
-        self.layout = Layout.of(stored[0]) if stored else layout
-        self.on_progress = on_progress
-        self._columns = [_checked(field) for field in self.schema]
+        self.before_commit = before_commit
+        self._version = self._newest(Version())
+        self.settings = self._version.settings or {**asdict(layout), **(settings or {})}
+        self.layout = Layout(self.settings["period"], self.settings["shards"])
         self._partition = self.layout.partition().alias(PART)
 
+    @property
+    def version(self) -> Version:
+        self._version = self._newest(self._version)
+        if self._version.number and self._version.settings != self.settings:
+            raise ValueError(f"{self.folder.path} was not written with {self.settings}")
+        return self._version
+
+    def has_applied(self, label: Label) -> bool:
+        return label <= self.version.batch if isinstance(label, int) else label in self.version.names
+
     def partitions(self, start: int | None = None, end: int | None = None) -> list[str]:
         """The stored partitions that may hold timestamps from ``start`` through ``end``."""
-        stored = _partitions_in(self.folder)
-        if any(Layout.of(name) != self.layout for name in stored):
-            raise ValueError(f"{self.folder.path} was not written with {self.layout}")
-        return [name for name in stored if self.layout.may_hold(name, start, end)]
+        stored = {piece.partition for piece in self.version.pieces}
+        return sorted(name for name in stored if self.layout.may_hold(name, start, end))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: at most calendar periods times shards."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        """The stored partitions that may hold keys of ``rows``: at most calendar periods times shards."""
+        if len(stored := self.partitions()) < 2:
+            return stored
+        return sorted({row[0] for row in rows.select(self._partition).distinct().collect()}.intersection(stored))
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table, or only some of its partitions. A missing table has no rows."""
-        stored = set(self.partitions())
-        chosen = stored if partitions is None else stored.intersection(partitions)
-        if not chosen:
-            return empty_frame(self.spark, self.schema)
-        rows = self._scan(self.folder, None if chosen == stored else sorted(chosen))
-        return rows.drop(PART)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows whose keys are distinct and not yet stored. No stored file is touched."""
-        self.rewrite([], rows, label)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with distinct keys, each replacing a stored row with its key whole."""
-        rows = rows.select(*self.schema.names)
-        self.merge(rows, lambda stored: stored.join(rows, self.key, "left_anti").unionByName(rows))
+        """The table as it is now, or some of its partitions. A missing table has no rows."""
+        return self._rows(partitions)
 
-    def compact(self, start: int | None = None, end: int | None = None) -> None:
-        """Merge the small files that appends leave in the partitions of a time range."""
-        self.recover()
-        chosen = self.partitions(start, end)
-        self.rewrite(chosen, self.read(chosen))
+    def append(self, rows: DataFrame, label: Label = None) -> None:
+        """Add rows whose keys are distinct and not yet stored, without reading the table.
+
+        A write with a ``label`` takes effect only once, however often it is tried. Call
+        :meth:`recover` before deriving the rows of any write from the table itself.
+        """
+        self._change(rows.withColumns({CHANGE: F.lit(INSERT), "_deleted": F.lit(False)}), label, in_ranges=True)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
+    def upsert(
+        self, rows: DataFrame, label: Label = None, replaces: Callable[[Column, Column], Column] | None = None
     ) -> None:
-        """Replace the partitions that ``rows`` fall into by ``combine(their stored rows)``.
+        """Insert rows with distinct keys, or update the stored ones where ``replaces(new, old)`` holds.
 
-        Finding those partitions evaluates ``rows``, so cache them if they are costly.
+        By default that is wherever they differ. ``rows`` are evaluated twice, so cache costly ones.
         """
         self.recover()
-        touched = self.partitions_of(rows) if self.partitions() else []
-        self.rewrite(touched, combine(self.read(touched)), label)
+        if not (touched := self.partitions_of(rows)):
+            return self.append(rows, label)
+        new, old = F.col("_new"), F.col("_old")
+        paired = self._as_struct(rows, "_new").join(self._as_struct(self._rows(touched), "_old"), self.key, "left")
+        self._apply(paired.where(old.isNull() | (replaces(new, old) if replaces else new != old)), label)
 
-    def rewrite(self, partitions: Sequence[str], rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions``; rows that fall elsewhere are added.
+    def replace(self, stored: DataFrame, rows: DataFrame, label: Label = None) -> None:
+        """Put ``rows`` in the place of some ``stored`` rows, writing only the differences."""
+        paired = self._as_struct(rows, "_new").join(self._as_struct(stored, "_old"), self.key, "full")
+        self._apply(paired.where(~F.col("_new").eqNullSafe(F.col("_old"))), label)
 
-        A write with a ``label`` takes effect only once, however often it is tried. Call
-        :meth:`recover` before deriving ``rows`` from the table itself.
-        """
+    def compact(self, start: int | None = None, end: int | None = None) -> None:
+        """Rewrite each partition of a time range that has several pieces as one."""
         self.recover()
-        if label and (self.folder / "_applied" / label).exists():
+        chosen = set(self.partitions(start, end))
+        self._compact(lambda pieces: pieces if pieces[0].partition in chosen and len(pieces) > 1 else [])
+
+    def recover(self) -> None:
+        """Finish a write that was stopped after its files were complete."""
+        for number in (self.folder / "_pending").names():
+            (self.folder / "_pending" / number).move_to(self.folder / "_versions" / number)
+
+    def unused_folders(self) -> list[str]:
+        """What compactions and failed writes left. It can be deleted while nobody uses the table."""
+        self.recover()
+        used = {piece.path for piece in self.version.pieces}
+        return [(self.folder / path).path for path in self.folder.matching("data/*/*/*") if path not in used]
+
+    def _newest(self, known: Version) -> Version:
+        """Versions are numbered without gaps, so the last is found without listing them."""
+        notes, number, step = self.folder / "_versions", known.number, 1
+        while step:
+            number, step = (number + step, 2 * step) if (notes / str(number + step)).exists() else (number, step // 2)
+        return known if number == known.number else Version(**json.loads((notes / str(number)).read_text()))
+
+    def _rows(self, partitions: Sequence[str] | None) -> DataFrame:
+        chosen = None if partitions is None else set(partitions)
+        pieces = [piece for piece in self.version.pieces if chosen is None or piece.partition in chosen]
+        revisions = [piece for piece in pieces if piece.change == REVISE]
+        revised = {piece.partition for piece in revisions}
+        rows = self._scan([piece for piece in pieces if piece.partition not in revised])
+        if revisions:
+            inserts = self._scan([piece for piece in pieces if piece.partition in revised and piece.change == INSERT])
+            later = self._scan(revisions)
+            outdated = [*(inserts[name] == later[name] for name in self.key), inserts["_version"] < later["_version"]]
+            latest = keep_last(later, self.key, "_version") if len(revisions) > len(revised) else later
+            rows = rows.union(inserts.join(later, outdated, "left_anti")).unionByName(latest.where("not _deleted"))
+        return rows.select(*self.schema.names)
+
+    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
+        schema = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
+        if not pieces:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(recursiveFileLookup="true", **READ_EVERYTHING)
+        return reader.parquet(*(f"{self.folder.path}/{piece.path}" for piece in pieces))
+
+    def _as_struct(self, rows: DataFrame, name: str) -> DataFrame:
+        values = (F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema)
+        return rows.select(*self.key, F.struct(*values).alias(name))
+
+    def _apply(self, paired: DataFrame, label: Label) -> None:
+        new, old = F.col("_new"), F.col("_old")
+        change = F.when(old.isNull(), INSERT).otherwise(REVISE).alias(CHANGE)
+        changes = paired.select(change, *named(_row=F.coalesce(new, old), _deleted=new.isNull()))
+        self._change(changes.select("_row.*", CHANGE, "_deleted"), label, in_ranges=False)
+
+    def _change(self, changes: DataFrame, label: Label, in_ranges: bool) -> None:
+        self.recover()
+        if not self.has_applied(label):
+            self._write(changes, in_ranges, label)
+            self._compact(_due_for_compaction)
+
+    def _compact(self, choose: Callable[[list[Piece]], list[Piece]]) -> None:
+        """Reduce the newest pieces of each partition, as far back as chosen, to their net effect."""
+        partitions = defaultdict(list)
+        for piece in self.version.pieces:
+            partitions[piece.partition].append(piece)
+        if not (chosen := [piece for pieces in partitions.values() for piece in choose(pieces)]):
             return
-        label = label or uuid.uuid4().hex
-        replaced = sorted(set(partitions).intersection(self.partitions()))
-        staging = WorkFolder(self.folder / "_staging")
-        # Ranges give tasks equal shares however large one month or product is, and give files key
-        # ranges of their own, by which readers can skip them.
-        (
-            rows.select(*self._columns, self._partition)
-            .repartitionByRange(PART, *self.key)
-            .sortWithinPartitions(PART, *self.key)
-            .write.partitionBy(PART)
-            .parquet(staging.path)
+        inserts, revisions = (
+            self._scan([piece for piece in chosen if piece.change == kind]).withColumn("_fresh", F.lit(kind == INSERT))
+            for kind in (INSERT, REVISE)
         )
-        if replaced or staging.names():
-            note = {"staging": staging.name, "replaced": replaced}
-            (staging / "_note").write_text(json.dumps(note))
-            (staging / "_note").move_to(self.folder / "_pending" / label)
-            self._publish(label)
-        staging.remove()
+        net = keep_last(inserts.union(revisions), self.key, "_version", _fresh=F.min_by("_fresh", "_version"))
+        net = net.where("not (_fresh and _deleted)").withColumn(CHANGE, F.when(net["_fresh"], INSERT).otherwise(REVISE))
+        self._write(net, in_ranges=True, retired=frozenset(chosen))
+
+    def _write(self, changes: DataFrame, in_ranges: bool, label: Label = None, retired: Collection = ()) -> None:
+        before, folder = self.version, WorkFolder(self.folder / "data")
+        number = before.number + 1
+        stamp = F.lit(number).cast("long").alias("_version")
+        rows = changes.select(*map(_checked, self.schema), stamp, "_deleted", self._partition, CHANGE)
+        # Either way a large month or product is shared between tasks. Ranges cost a sampling pass, but give
+        # files key ranges of their own, by which readers can skip them.
+        rows = rows.repartitionByRange(PART, *self.key) if in_ranges else rows.hint("rebalance", PART)
+        rows.sortWithinPartitions(PART, CHANGE, *self.key).write.partitionBy(PART, CHANGE).parquet(folder.path)
+
+        pieces = [piece for piece in before.pieces if piece not in retired]
+        if not (written := folder.matching("*/*")):
+            folder.remove()
+        for path in written:
+            partition, change = (name.partition("=")[2] for name in path.split("/"))
+            pieces.append(Piece(number, partition, change, f"data/{folder.name}/{path}", (folder / path).size()))
+        if written or retired:
+            names = [*before.names, label] if isinstance(label, str) else before.names
+            batch = label if isinstance(label, int) else before.batch
+            self._commit(Version(number, self.settings, pieces, names, batch))
+
+    def _commit(self, version: Version) -> None:
+        (self.folder / "_pending" / str(version.number)).write_text(json.dumps(vars(version)))
+        self.before_commit()
+        self.recover()
 
-    def recover(self) -> None:
-        """Finish a write that was stopped after its rows had been staged."""
-        for label in (self.folder / "_pending").names():
-            self._publish(label)
-
-    def _publish(self, label: str) -> None:
-        pending = self.folder / "_pending" / label
-        note = json.loads(pending.read_text())
-        staging = self.folder / "_staging" / note["staging"]
-        staged, replaced = set(_partitions_in(staging)), set(note["replaced"])
-
-        if staged & replaced:
-            (
-                self._scan(staging, sorted(staged & replaced))
-                .sortWithinPartitions(PART, *self.key)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PART)
-                .parquet(self.folder.path)
-            )
-        for name in replaced - staged:
-            emptied = _partition_folder(self.folder, name)
-            empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(emptied.path)
-        for name in sorted(staged - replaced):
-            _move_files(_partition_folder(staging, name), _partition_folder(self.folder, name))
-            self.on_progress(name)
-        pending.move_to(self.folder / "_applied" / label)
-
-    def _scan(self, folder: Location, partitions: Sequence[str] | None) -> DataFrame:
-        paths = [_partition_folder(folder, name) for name in partitions] if partitions else [folder]
-        schema = StructType([*self.schema]).add(PART, "string")
-        reader = self.spark.read.schema(schema).options(basePath=folder.path, **READ_EVERYTHING)
-        return reader.parquet(*(location.path for location in paths))
-
-
-def _checked(field: StructField) -> Column:
-    value = F.col(field.name).cast(field.dataType)
-    if not field.nullable:
-        value = F.coalesce(value, F.raise_error(f"column {field.name} must not be null"))
-    return value.alias(field.name)
-
-
-def _partition_folder(folder: Location, name: str) -> Location:
-    return folder / f"{PART}={name}"
-
-
-def _partitions_in(folder: Location) -> list[str]:
-    prefix = f"{PART}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
-
-
-def _move_files(source: Location, target: Location) -> None:
-    if not target.exists():
-        source.move_to(target)
-        return
-    for name in source.names():
-        if not (target / name).exists():
-            (source / name).move_to(target / name)
+
+def _checked(column: StructField) -> Column:
+    value = F.col(column.name).cast(column.dataType)
+    if not column.nullable:
+        value = F.coalesce(value, F.raise_error(f"column {column.name} must not be null"))
+    return value.alias(column.name)
+
+
+def _due_for_compaction(pieces: list[Piece]) -> list[Piece]:
+    """All pieces if much is revised. If there are just many, the newer ones, back to a far larger piece."""
+    revised = sum(piece.size for piece in pieces if piece.change == REVISE)
+    if revised > max(REVISED_SHARE * sum(piece.size for piece in pieces), REVISED_BYTES):
+        return pieces
+    if len(pieces) < MAX_PIECES:
+        return []
+    first = len(pieces) // 2
+    while first and REVISED_SHARE * pieces[first - 1].size <= sum(piece.size for piece in pieces[first:]):
+        first -= 1
+    return [piece for piece in pieces if piece.version >= pieces[first].version]

@@ -8,7 +8,7 @@ removed first, in evenly sized pieces, and only the rest are followed in order.
 
 import bisect
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from wickwork.config import MICROS_PER_SECOND
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
-from wickwork.operators import bars
 from wickwork.operators.frames import named, salted_join, union_all
 from wickwork.runtime import cached
+from wickwork.sources.folders import save_output
 from wickwork.sources.tables import Layout, ParquetTable
 from wickwork.streaming.job import StreamJob
+from wickwork.streaming.trades import TradeLog, as_received
 
 _ORDER = ("product", "received", "trade_id")
 _TRADES = "product string, received bigint, trade_id bigint, micros bigint, price double"
 _MOVES = f"{_TRADES}, anchor double"
+_FIRST_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,8 @@ class MoveRule:
 
     move: float
 
-    def alerts(self, price: float, anchor: float) -> bool:
-        return price >= anchor * (1 + self.move) or price <= anchor * (1 - self.move)
+    def alerts(self, price: float | np.ndarray, anchor: float) -> bool | np.ndarray:
+        return (price >= anchor * (1 + self.move)) | (price <= anchor * (1 - self.move))
 
     def candidates(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Of consecutive trades, those that alert for some anchor that may precede them.
@@ -46,13 +48,17 @@ class MoveRule:
         candidate before it, so it is enough to track which candidates may still be the anchor.
         """
         current, low, high, anchors = None, math.inf, 0.0, []
+
+        def may_alert(prices: np.ndarray) -> np.ndarray:
+            records = (prices < low) | (prices > high)
+            return records | self.alerts(prices, anchors[0]) | self.alerts(prices, anchors[-1]) if anchors else records
+
         for batch in batches:
-            kept = []
-            for index, (product, price) in enumerate(zip(batch["product"], batch["price"])):
+            kept, prices = [], batch["price"].to_numpy()
+            for product, rows in _by_product(batch):
                 if product != current:
                     current, low, high, anchors = product, math.inf, 0.0, []
-                is_record = not low <= price <= high
-                if is_record or self.alerts(price, anchors[0]) or self.alerts(price, anchors[-1]):
+                for index, price in _jumps(prices, rows, may_alert):
                     low, high = min(low, price), max(high, price)
                     for end in (0, -1):
                         while anchors and self.alerts(price, anchors[end]):
@@ -64,58 +70,74 @@ class MoveRule:
     def moves(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each product's first row, without an ``anchor``, and every alert after it."""
         current, anchor = None, math.nan
+
+        def is_move(prices: np.ndarray) -> np.ndarray:
+            return self.alerts(prices, anchor) | math.isnan(anchor)
+
         for batch in batches:
-            anchors = {}
-            for index, (product, price) in enumerate(zip(batch["product"], batch["price"])):
+            anchors, prices = {}, batch["price"].to_numpy()
+            for product, rows in _by_product(batch):
                 if product != current:
-                    current, anchors[index], anchor = product, math.nan, price
-                elif self.alerts(price, anchor):
+                    current, anchor = product, math.nan
+                for index, price in _jumps(prices, rows, is_move):
                     anchors[index], anchor = anchor, price
             yield batch.iloc[list(anchors)].assign(anchor=np.fromiter(anchors.values(), float))
 
 
+def _by_product(batch: pd.DataFrame) -> Iterator[tuple[str, range]]:
+    products = batch["product"].to_numpy()
+    firsts = np.flatnonzero(products != np.append(None, products)[:-1]).tolist()
+    return zip(products[firsts], map(range, firsts, [*firsts[1:], len(batch)]))
+
+
+def _jumps(prices: np.ndarray, rows: range, leaves_band: Callable) -> Iterator[tuple[int, float]]:
+    """Each price outside the band, which the caller then moves. Those between are tested in growing slices."""
+    at, step = rows.start, _FIRST_STEP
+    while at < rows.stop:
+        outside = np.flatnonzero(leaves_band(prices[at : min(at + step, rows.stop)]))
+        if len(outside):
+            yield at + outside[0], prices[at + outside[0]]
+        at, step = (at + outside[0] + 1, _FIRST_STEP) if len(outside) else (at + step, 4 * step)
+
+
 class MoveAlerts(StreamJob):
     """Raises an alert whenever a price has moved by ``move`` since the product's last alert.
 
-    The ``anchors`` table holds each product's anchor and the last trade seen. A trade that does not
-    come after that one is a redelivery.
+    The ``anchors`` table holds each product's anchor and the last trade followed. Alerts cannot be taken
+    back, so a new trade that belongs before that one goes to ``out_of_order``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, move: float = 0.02):
         super().__init__(spark, folder)
         self.rule = MoveRule(move)
+        self.log = TradeLog(spark, f"{folder}/trades")
         self.alerts = ParquetTable(spark, f"{folder}/alerts", f"{_MOVES}, timestamp bigint", _ORDER)
         self.anchors = ParquetTable(spark, f"{folder}/anchors", _TRADES, ["product"], Layout(period=None))
 
-    def prepare(self, trades: DataFrame) -> DataFrame:
-        received = times.to_micros(F.col("received_at"))
-        return bars.usable_trades(trades).withColumn("received", received).select(*self.anchors.schema.names)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.anchors.recover()
-        known = self.anchors.read()
-        position = F.struct("received", "trade_id")
-        last_seen = known.select("product", position.alias("seen"))
-        fresh = (
-            salted_join(batch.distinct(), last_seen, ["product"], "trade_id", "left")
-            .where(F.col("seen").isNull() | (position > F.col("seen")))
-            .select(*known.columns)
-        )
-        pieces = fresh.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+        if self.anchors.has_applied(batch_id):
+            return
+        trades, position = self.log.admit(batch, batch_id), F.struct("received", "trade_id")
+        known = self.anchors.read().join(trades.select("product").distinct(), "product", "left_semi")
+        placed = salted_join(trades, known.select("product", position.alias("seen")), ["product"], "trade_id", "left")
+        follows = F.col("seen").isNull() | (position > F.col("seen"))
+        save_output(as_received(placed.where(~follows)), f"{self.folder}/out_of_order/batch={batch_id}")
+
+        pieces = placed.where(follows).select(*known.columns).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
         chains = known.unionByName(pieces.mapInPandas(self.rule.candidates, _TRADES)).repartition("product")
         with cached(chains.sortWithinPartitions(*_ORDER).mapInPandas(self.rule.moves, _MOVES)) as moves:
             second = floor_div(F.col("micros"), MICROS_PER_SECOND)
-            raised = moves.dropna(subset="anchor").withColumn("timestamp", second)
-            self.alerts.append(raised, f"batch-{batch_id}")
+            self.alerts.append(moves.dropna(subset="anchor").withColumn("timestamp", second), batch_id)
 
             priced = F.when(F.col("price").isNotNull(), position)
             updated = (
-                union_all([moves, batch.select(*_ORDER)])
+                union_all([moves, trades.select(*_ORDER)])
                 .groupBy("product")
                 .agg(*named(seen=F.max(position), anchor=F.max_by(F.struct("micros", "price"), priced)))
                 .select("product", "seen.*", "anchor.*")
             )
-            self.anchors.rewrite(self.anchors.partitions(), updated)
+            self.anchors.replace(known, updated, batch_id)
 
     def result(self) -> DataFrame:
         price, anchor = F.col("price"), F.col("anchor")

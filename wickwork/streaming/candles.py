@@ -1,17 +1,18 @@
 """Jobs over the stream of raw candles. None has a lateness limit or depends on arrival order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.config import DAY, MICROS_PER_SECOND
+from wickwork.config import DAY, HOUR, MICROS_PER_SECOND, WEEK
 from wickwork.functions import prices, times
-from wickwork.functions.numbers import floor_div
+from wickwork.functions.numbers import floor_div, floor_to
 from wickwork.operators import cleaning
 from wickwork.operators.bars import combined_candle
-from wickwork.operators.frames import keep_last, named, salted_join, union_all
-from wickwork.reports.series import with_cumulative_change
+from wickwork.operators.frames import keep_last, named, salted_filter, salted_join
+from wickwork.reports.series import SUBTOTAL, change_subtotals, with_cumulative_change
 from wickwork.runtime import cached, concurrently
-from wickwork.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLES, OHLCV
+from wickwork.schemas import CANDLE_KEY, OHLCV
+from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.folders import save_output
 from wickwork.sources.tables import Layout, ParquetTable
 from wickwork.streaming.job import StreamJob
@@ -20,19 +21,17 @@ from wickwork.streaming.job import StreamJob
 class CandleLoad(StreamJob):
     """Upserts candles as they land.
 
-    The table keeps each row's ``seq`` beside the usual columns, so that an old version which lands
-    late cannot displace a newer one; rows from other loads have none and always give way. Skipped
-    rows are counted under ``skipped``.
+    The table keeps each row's ``seq``, so that an old version which lands late cannot displace a newer
+    one; rows from batch loads have none and always give way. Skipped rows are counted under ``skipped``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout(), granularity: int = HOUR):
         super().__init__(spark, folder)
-        schema = f"{CANDLES}, seq bigint"
-        self.table = ParquetTable(spark, f"{folder}/candles", schema, CANDLE_KEY, layout)
+        self.table = CandleTable(spark, f"{folder}/candles", layout, granularity)
 
     def start_from(self, candles: DataFrame) -> None:
         """Fill the table with earlier candles, unless that has been done before."""
-        self.table.append(candles.withColumn("seq", F.lit(None)), "stored-candles")
+        self.table.append(candles, "stored-candles")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         skipped = cleaning.validate(batch).dropna(subset="reason").groupBy("product", "reason").count()
@@ -43,28 +42,22 @@ class CandleLoad(StreamJob):
         )
 
     def _upsert(self, raw: DataFrame) -> None:
-        key, seq, rival = list(CANDLE_KEY), F.col("seq"), F.col("rival")
-
-        def against(rows: DataFrame, others: DataFrame) -> DataFrame:
-            return rows.join(others.select(*key, seq.alias("rival")), key, "left")
-
-        def newest(stored: DataFrame) -> DataFrame:
-            kept = against(stored, latest).where(rival.isNull() | (seq >= rival))
-            taken = against(latest, stored).where(rival.isNull() | (seq > rival))
-            return union_all([kept, cleaning.enrich(taken)])
+        def is_newer(new: Column, old: Column) -> Column:
+            return old["seq"].isNull() | (new["seq"] > old["seq"])
 
-        with cached(cleaning.latest_candles(raw)) as latest:
-            self.table.merge(latest, newest)
+        with cached(cleaning.enrich(cleaning.latest_candles(raw))) as latest:
+            self.table.upsert(latest, replaces=is_newer)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*CANDLE_COLUMNS)
+        return self.table.read()
 
 
 class Ticker(StreamJob):
     """Each product's newest candle and a summary of the 24 hours up to it.
 
     A product's newest timestamp only grows, so a candle that has left the 24 hours is never needed
-    again. The ticker's rows carry the others along as the job's whole state.
+    again. The ticker's rows carry the others along as the job's whole state. A batch writes only the
+    products that it changes.
     """
 
     _SCHEMA = """
@@ -80,24 +73,24 @@ class Ticker(StreamJob):
         self.table = ParquetTable(spark, f"{folder}/ticker", self._SCHEMA, ["product"], layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.recover()
         fields = ["timestamp", "seq", *OHLCV]
         arrivals = cleaning.valid_candles(batch).select("product", *fields)
-
-        def updated(stored: DataFrame) -> DataFrame:
-            known = stored.select("product", F.inline("recent")).unionByName(arrivals)
-            newest = known.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
-            dated = salted_join(known, newest, ["product"], "seq")
-            recent = dated.where(F.col("timestamp") > F.col("last_timestamp") - DAY)
-            return (
-                keep_last(recent, CANDLE_KEY, "seq")
-                .groupBy("product", "last_timestamp")
-                .agg(*combined_candle(), F.collect_list(F.struct(*fields)).alias("recent"))
-                .withColumn("change_24h_pct", prices.price_change_pct())
-                .withColumnsRenamed({name: f"{name}_24h" for name in ("high", "low", "volume")})
-                .withColumnRenamed("close", "last_close")
-            )
-
-        self.table.merge(arrivals, updated)
+        stored = self.table.read(self.table.partitions_of(arrivals))
+        stored = stored.join(arrivals.select("product").distinct(), "product", "left_semi")
+
+        known = stored.select("product", F.inline("recent")).unionByName(arrivals)
+        newest = known.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
+        dated = salted_join(known, newest, ["product"], "seq")
+        updated = (
+            keep_last(dated.where(F.col("timestamp") > F.col("last_timestamp") - DAY), CANDLE_KEY, "seq")
+            .groupBy("product", "last_timestamp")
+            .agg(*combined_candle(), F.sort_array(F.collect_list(F.struct(*fields))).alias("recent"))
+            .withColumn("change_24h_pct", prices.price_change_pct())
+            .withColumnsRenamed({name: f"{name}_24h" for name in ("high", "low", "volume")})
+            .withColumnRenamed("close", "last_close")
+        )
+        self.table.replace(stored, updated)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("recent")
@@ -141,8 +134,8 @@ class FeedHealth(StreamJob):
 class TrendReport(StreamJob):
     """The cumulative price change of every candle, restated when one arrives late or is corrected.
 
-    A batch rewrites the report from its earliest candle's period on. Earlier rows stay as they are
-    and only supply each product's opening balance.
+    A batch works out each of its products again from the week of that product's own earliest arrival, and
+    writes the rows that differ. Stored weekly ``subtotals`` supply the opening balances.
     """
 
     _SCHEMA = """
@@ -153,18 +146,32 @@ class TrendReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
         super().__init__(spark, folder)
         self.table = ParquetTable(spark, f"{folder}/trend", self._SCHEMA, CANDLE_KEY, layout)
+        subtotals = f"product string, timestamp bigint, {SUBTOTAL}"
+        self.subtotals = ParquetTable(spark, f"{folder}/subtotals", subtotals, CANDLE_KEY, layout.coarser())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.recover()
+        self.subtotals.recover()
         arrivals = cleaning.clean(batch).select(*CANDLE_KEY, "seq", "price_change_pct")
-        (earliest,) = arrivals.agg(F.min("timestamp")).first()
-        if earliest is None:
-            return
-        restated = self.table.partitions(start=earliest)
-        settled = self.table.read(sorted(set(self.table.partitions()) - set(restated)))
-        stored = self.table.read(restated).select(*arrivals.columns)
-        changes = keep_last(stored.unionByName(arrivals), CANDLE_KEY, "seq")
-        self.table.rewrite(restated, with_cumulative_change(changes, earlier=settled))
+        week, is_open = floor_to(F.col("timestamp"), WEEK), F.col("timestamp") >= F.col("since")
+
+        def of_batch(rows: DataFrame, condition: Column) -> DataFrame:
+            return salted_filter(rows, starts, ["product"], "timestamp", condition)
+
+        with cached(arrivals.groupBy("product").agg(F.min(week).alias("since"))) as starts:
+            (earliest,) = starts.agg(F.min("since")).first()
+            if earliest is None:
+                return
+            stored = of_batch(self.table.read(self.table.partitions(start=earliest)), is_open)
+            subtotals = self.subtotals.read()
+            with cached(keep_last(stored.select(*arrivals.columns).union(arrivals), CANDLE_KEY, "seq")) as winners:
+                restated = with_cumulative_change(winners, earlier=of_batch(subtotals, ~is_open))
+                weekly = change_subtotals(winners, week.alias("week")).withColumnRenamed("week", "timestamp")
+                concurrently(
+                    self.spark,
+                    lambda: self.table.replace(stored, restated),
+                    lambda: self.subtotals.replace(of_batch(subtotals, is_open), weekly),
+                )
 
     def result(self) -> DataFrame:
         return self.table.read().drop("seq")

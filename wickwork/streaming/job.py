@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickwork.runtime import setting, task_count
+from wickwork.runtime import on_one_machine, setting, task_count
 from wickwork.sources.folders import READ_EVERYTHING, Location
 
 _MAX_FILES_PER_DELIVERY = 1_000
@@ -53,9 +53,13 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, or else catch up with what has landed and stop.
 
         Every state partition writes files in every batch, so the session's number, meant for large
-        batch jobs, is not used. ``partitions`` defaults to one per core, and the first run fixes it
-        for the job's state.
+        batch jobs, is not used. The first run fixes ``partitions`` for good. It
+        defaults to one per core on a single machine, and must be given on a cluster, whose cores come
+        and go.
         """
+        partitions = partitions or self.usual_partitions
+        if not partitions and not on_one_machine(self.spark):
+            raise ValueError("give the number of partitions for a stream on a cluster")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -64,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        partitions = partitions or self.usual_partitions or self.spark.sparkContext.defaultParallelism
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
         with setting(self.spark, "spark.sql.shuffle.partitions", partitions):
             return writer.start()
 
@@ -109,8 +113,9 @@ class Recording:
 
 def replay(job: StreamJob, *recordings: Recording) -> DataFrame:
     """Feed recordings through a job, which stops after each delivery and resumes for the next."""
+    partitions = job.usual_partitions or (None if on_one_machine(job.spark) else task_count(job.spark))
     while True:
         waiting = sum(recording.deliver() for recording in recordings)
-        job.start(*(recording.stream() for recording in recordings)).awaitTermination()
+        job.start(*(recording.stream() for recording in recordings), partitions=partitions).awaitTermination()
         if not waiting:
             return job.result()

@@ -7,7 +7,7 @@ from wickwork.config import DAY, HOUR, MICROS_PER_SECOND, MINUTE
 from wickwork.functions import times
 from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars, cleaning
-from wickwork.operators.frames import FEW_SALTS, keep_first, named, salted_join, union_all
+from wickwork.operators.frames import FEW_SALTS, keep_first, named, salted_filter, salted_join, union_all
 from wickwork.operators.series import Series, collapse_runs, running_max
 from wickwork.runtime import cached, concurrently
 from wickwork.schemas import CANDLE_KEY
@@ -30,7 +30,7 @@ class TradeLog(ParquetTable):
         micros bigint, received bigint, price double, quantity double, batch_id bigint
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = _BY_DAY):
         super().__init__(spark, path, self._SCHEMA, [*CANDLE_KEY, "trade_id"], layout)
 
     def admit(self, trades: DataFrame, batch_id: int) -> DataFrame:
@@ -45,16 +45,21 @@ class TradeLog(ParquetTable):
         extent = offered.agg(F.collect_set(self.layout.partition()), F.min("received"), F.max("received"))
         days, earliest, latest = extent.first()
         logged = self.read(days).where(F.col("received").between(earliest, latest))
-        self.append(offered.distinct().join(logged, "trade_id", "left_anti"), f"batch-{batch_id}")
+        self.append(offered.distinct().join(logged, "trade_id", "left_anti"), batch_id)
         return self.read(days).where(F.col("batch_id") == batch_id)
 
 
+def as_received(logged: DataFrame) -> DataFrame:
+    """Logged trades with the columns that they came in, for side outputs."""
+    moments = named(traded_at=times.from_micros(F.col("micros")), received_at=times.from_micros(F.col("received")))
+    return logged.select("trade_id", "product", *moments, "price", "quantity")
+
+
 class LiveCandles(StreamJob):
-    """Candles from trades that come in order of ``received_at``, give or take ``disorder``.
+    """Candles from trades, which may land in any order. Open candles are in the table too, and grow.
 
-    A trade received more than ``grace`` seconds after the end of its candle goes to ``late``. Copies
-    share their ``received_at``, so a watermark on it bounds the state that is needed to drop them.
-    Open candles are in the table too, and grow with each batch.
+    A trade received more than ``grace`` seconds after the end of its candle goes to ``late``. Every
+    other counted trade is in a candle.
     """
 
     def __init__(
@@ -63,41 +68,28 @@ class LiveCandles(StreamJob):
         folder: str,
         granularity: int = HOUR,
         grace: int = HOUR,
-        disorder: str = "1 hour",
         layout: Layout = _BY_DAY,
     ):
         super().__init__(spark, folder)
-        self.granularity, self.grace, self.disorder = granularity, grace, disorder
+        self.granularity, self.grace = granularity, grace
+        self.log = TradeLog(spark, f"{folder}/trades", layout)
         self.table = ParquetTable(spark, f"{folder}/candles", bars.PARTIAL_CANDLES, CANDLE_KEY, layout)
 
-    def prepare(self, trades: DataFrame) -> DataFrame:
-        received = times.to_micros(F.col("received_at"))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        trades = self.log.admit(batch, batch_id)
         deadline = (bars.trade_bucket(self.granularity) + self.granularity + self.grace) * MICROS_PER_SECOND
-        # A watermark starts at the epoch and would drop anything dated before it.
-        clock = F.timestamp_micros(F.greatest(received, F.lit(MICROS_PER_SECOND)))
-        return (
-            bars.usable_trades(trades)
-            .withColumns({"late": received > deadline, "clock": clock})
-            .withWatermark("clock", self.disorder)
-            .dropDuplicates(["trade_id", "clock"])
-            .drop("clock")
+        late = F.col("received") > deadline
+        concurrently(
+            self.spark,
+            lambda: self._grow(bars.trades_as_partials(trades.where(~late), self.granularity), batch_id),
+            lambda: save_output(as_received(trades.where(late)), f"{self.folder}/late/batch={batch_id}"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not batch.count():
-                return
-            ticks = bars.trades_as_partials(batch.where(~F.col("late")), self.granularity)
-            late = batch.where("late").drop("late", "micros")
-
-            def grown(stored: DataFrame) -> DataFrame:
-                return bars.merge_partials(stored.unionByName(ticks))
-
-            concurrently(
-                self.spark,
-                lambda: self.table.merge(ticks, grown, f"batch-{batch_id}"),
-                lambda: save_output(late, f"{self.folder}/late/batch={batch_id}"),
-            )
+    def _grow(self, ticks: DataFrame, batch_id: int) -> None:
+        self.table.recover()
+        key = list(CANDLE_KEY)
+        stored = self.table.read(self.table.partitions_of(ticks)).join(ticks.select(key).distinct(), key, "left_semi")
+        self.table.replace(stored, bars.merge_partials(stored.unionByName(ticks)), batch_id)
 
     def result(self) -> DataFrame:
         return bars.finish_partials(self.table.read())
@@ -106,7 +98,8 @@ class LiveCandles(StreamJob):
 class TradingSessions(StreamJob):
     """Bursts of trading separated by more than ``silence`` seconds. A late trade may join two.
 
-    Sessions are filed by their end, so a batch reopens only those that its trades can reach.
+    Sessions are filed by their end. A batch reopens only those within reach of their own product's new
+    trades, and writes those that change.
     """
 
     _SCHEMA = """
@@ -119,7 +112,7 @@ class TradingSessions(StreamJob):
         super().__init__(spark, folder)
         self.silence_micros = silence * MICROS_PER_SECOND
         self.log = TradeLog(spark, f"{folder}/trades", layout)
-        self.table = ParquetTable(spark, f"{folder}/sessions", self._SCHEMA, ["product", "first"], layout)
+        self.table = ParquetTable(spark, f"{folder}/sessions", self._SCHEMA, ["product", "first", "last"], layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.recover()
@@ -139,9 +132,12 @@ class TradingSessions(StreamJob):
                 high=F.max("price"),
             )
         )
-        reopened = self.table.partitions(start=(earliest - self.silence_micros) // MICROS_PER_SECOND)
-        pieces = union_all([self.table.read(reopened), bursts]).select("product", *self._MERGE)
-        self.table.rewrite(reopened, self._joined(pieces), f"batch-{batch_id}")
+        reach = named(since=F.min("micros") - self.silence_micros, until=F.max("micros") + self.silence_micros)
+        within = (F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until"))
+        recent = self.table.read(self.table.partitions(start=(earliest - self.silence_micros) // MICROS_PER_SECOND))
+        reopened = salted_filter(recent, trades.groupBy("product").agg(*reach), ["product"], "first", within)
+        pieces = union_all([reopened, bursts]).select("product", *self._MERGE)
+        self.table.replace(reopened, self._joined(pieces), batch_id)
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """A piece may lie inside another, so each is compared with the latest end before it."""
@@ -163,17 +159,18 @@ class TradingSessions(StreamJob):
 class TradeRangeCheck(StreamJob):
     """Flags trades priced outside the first finished version of their hour's candle.
 
-    Both sides are kept in tables, so either may come first and after any delay. Every hour that a
-    batch touches is checked afresh, which also withdraws flags if an earlier version turns up.
+    Both sides are kept in tables, so either may come first and after any delay. A batch checks its own
+    trades, and earlier ones only where it changes the band, which may also withdraw flags.
     """
 
     _BANDS = "product string NOT NULL, timestamp bigint NOT NULL, seq bigint, low double, high double"
+    _BAND_COLUMNS = (*CANDLE_KEY, "seq", "low", "high")
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = _BY_DAY):
         super().__init__(spark, folder)
         self.log = TradeLog(spark, f"{folder}/trades", layout)
-        by_month = Layout("month", layout.shards)
-        self.bands = ParquetTable(spark, f"{folder}/bands", self._BANDS, CANDLE_KEY, by_month)
+        bands = f"{self._BANDS}, set_by bigint"
+        self.bands = ParquetTable(spark, f"{folder}/bands", bands, CANDLE_KEY, layout.coarser())
         flags = f"{self._BANDS}, trade_id bigint NOT NULL, price double"
         self.flags = ParquetTable(spark, f"{folder}/flags", flags, ["trade_id"], layout)
 
@@ -182,26 +179,30 @@ class TradeRangeCheck(StreamJob):
         finished = times.to_micros(F.col("fetched_at")) >= (timestamp + HOUR) * MICROS_PER_SECOND
         bands = cleaning.valid_candles(raw).where((F.col("ts") % HOUR == 0) & finished)
         hourly_trades = bars.usable_trades(trades).withColumn("timestamp", bars.trade_bucket(HOUR))
-        return union_all([hourly_trades, bands.select(*self.bands.schema.names)])
+        return union_all([hourly_trades, bands.select(*self._BAND_COLUMNS)])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key, is_trade = list(CANDLE_KEY), F.col("trade_id").isNotNull()
-        bands = batch.where(~is_trade).select(*self.bands.schema.names)
-        touched, band_partitions, *_ = concurrently(
+        offered = keep_first(batch.where(~is_trade).select(*self._BAND_COLUMNS), key, "seq")
+        offered = offered.withColumn("set_by", F.lit(batch_id))
+        trades, _ = concurrently(
             self.spark,
-            lambda: self.log.partitions_of(batch),
-            lambda: self.bands.partitions_of(batch),
             lambda: self.log.admit(batch.where(is_trade), batch_id),
-            lambda: self.bands.merge(bands, lambda stored: keep_first(stored.unionByName(bands), key, "seq")),
+            lambda: self.bands.upsert(offered, batch_id, lambda new, old: new["seq"] < old["seq"]),
         )
 
         self.flags.recover()
-        hours = batch.select(*key).distinct()
-        current = self.bands.read(band_partitions).join(hours, key, "left_semi")
-        checked = salted_join(self.log.read(touched), current, key, "trade_id", salts=FEW_SALTS)
+        bands = self.bands.read(self.bands.partitions_of(batch))
+        changed = bands.where(F.col("set_by") == batch_id)
+        days = self.log.partitions_of(changed)
+        pairs = (
+            (trades, bands.join(trades.select(key).distinct(), key, "left_semi")),
+            (self.log.read(days).where(F.col("batch_id") < batch_id), changed),
+        )
+        checked = union_all(salted_join(*pair, key, "trade_id", salts=FEW_SALTS) for pair in pairs)
         outside = checked.where(~F.col("price").between(F.col("low"), F.col("high")))
-        untouched = self.flags.read(touched).join(hours, key, "left_anti")
-        self.flags.rewrite(touched, union_all([untouched, outside]))
+        doubtful = salted_join(self.flags.read(days), changed, key, "trade_id", "left_semi", FEW_SALTS)
+        self.flags.replace(doubtful, outside, batch_id)
 
     def result(self) -> DataFrame:
         return self.flags.read().select("trade_id", "product", "price", "seq", "low", "high")
