@@ -36,7 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, with the smallest id, of each class. Texts without words are all kept."""
-    return _restored(find_near_duplicates(_shielded(docs)).where("is_representative"), docs)
+    classes = find_near_duplicates(_shielded(docs), count_links=False)
+    return _restored(classes.where("is_representative"), docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

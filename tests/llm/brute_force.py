@@ -29,16 +29,17 @@ def repeated_places(texts: list[list[str]], width: int) -> list[set[int]]:
     return [{at + step for at in own for step in range(width)} for own in starts]
 
 
-def near_duplicates(texts: list[str | None], width: int = 5, percent: int = 75) -> list[tuple[int, int]]:
-    """Per text, its number of shingles and the first text of its class."""
+def near_duplicates(texts: list[str | None], width: int = 5, percent: int = 75) -> list[tuple[int, int, int]]:
+    """Per text, its number of shingles, the first text of its class, and its number of links."""
     split = [words(lower(text)) for text in texts]
     sets = [set(windows(own, min(width, len(own)))) if own else set() for own in split]
-    classes = list(range(len(texts)))
+    classes, links = list(range(len(texts))), Counter()
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and b and 100 * (common := len(a & b)) >= percent * (len(a) + len(b) - common):
+            links.update((i, j))
             low, high = sorted((classes[i], classes[j]))
             classes = [low if label == high else label for label in classes]
-    return [(len(own), label) for own, label in zip(sets, classes)]
+    return [(len(own), classes[at], links[at]) for at, own in enumerate(sets)]
 
 
 def contamination(texts: list[str | None], items: list[tuple], width: int = 13) -> list[tuple[int, int, list]]:

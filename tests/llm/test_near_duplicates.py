@@ -9,12 +9,13 @@ from wickwork.llm.near_duplicates import find_near_duplicates
 from wickwork.llm.queries import near_duplicate_classes
 
 
-def classes(rows) -> list[tuple[int, int]]:
-    return [(row["n_shingles"], row["component_id"]) for row in in_order(rows)]
+def classes(rows) -> list[tuple]:
+    columns = [name for name in ("n_shingles", "component_id", "n_links") if name in rows.columns]
+    return [tuple(row[name] for name in columns) for row in in_order(rows)]
 
 
-@pytest.mark.parametrize("block_shingles", [250_000, 700])
-def test_classes_equal_those_of_all_pairs(spark, block_shingles):
+@pytest.mark.parametrize(("count_links", "block_shingles"), [(True, 250_000), (True, 700), (False, 700)])
+def test_classes_equal_those_of_all_pairs(spark, count_links, block_shingles):
     chain, long_text = prose(1, 400).split(), prose(2, 20_000)
     texts = [
         *ODD_TEXTS * 2,
@@ -27,23 +28,24 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
         edited(long_text, 2_000, 1),
     ]
     random.Random(0).shuffle(texts)
-    found = find_near_duplicates(documents(spark, texts), block_shingles=block_shingles)
-    assert classes(found) == brute_force.near_duplicates(texts)
+    found = find_near_duplicates(documents(spark, texts), count_links=count_links, block_shingles=block_shingles)
+    assert classes(found) == [row[: 2 + count_links] for row in brute_force.near_duplicates(texts)]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 70), (2, 30), (1, 100)])
-def test_other_thresholds_on_sets_that_all_overlap(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_other_thresholds_on_sets_that_all_overlap(spark, monkeypatch, width, percent, count_links):
     monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 20)
     draw = random.Random(width)
     texts = [" ".join(draw.choices("abcdefghijklmn", k=draw.randint(1, 9))) for _ in range(150)]
-    found = find_near_duplicates(documents(spark, texts), width, percent, block_shingles=40)
-    assert classes(found) == brute_force.near_duplicates(texts, width, percent)
+    found = find_near_duplicates(documents(spark, texts), width, percent, count_links, block_shingles=40)
+    assert classes(found) == [row[: 2 + count_links] for row in brute_force.near_duplicates(texts, width, percent)]
 
 
 def test_exactly_three_quarters_is_a_link(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:79], second, second[:78])]
-    assert classes(find_near_duplicates(documents(spark, texts))) == [(100, 0), (75, 0), (100, 2), (74, 3)]
+    assert classes(find_near_duplicates(documents(spark, texts))) == [(100, 0, 1), (75, 0, 1), (100, 2, 0), (74, 3, 0)]
 
 
 def test_one_row_represents_repeated_rows_and_null_ids_come_last(spark):
@@ -57,4 +59,5 @@ def test_one_row_represents_repeated_rows_and_null_ids_come_last(spark):
 def test_the_query_on_the_sample(spark, sample_folder):
     rows = stored(sample_folder, "documents")
     expected = brute_force.near_duplicates([row["text"] for row in rows])
-    assert classes(near_duplicate_classes(spark, sample_folder)) == [(n, rows[at]["doc_id"]) for n, at in expected]
+    found = classes(near_duplicate_classes(spark, sample_folder))
+    assert found == [(size, rows[first]["doc_id"], links) for size, first, links in expected]

@@ -4,24 +4,25 @@
 2. Sets with the same size and prefix collapse into a *group*, and only groups are indexed.
 3. Every prefix shingle picks one of its groups as its *home*. Groups that share the shingle meet there,
    and each travels once per home however many of its shingles lead to it.
-4. A home filters its pairs of groups, expands the survivors to their members and verifies those. It skips
-   members that are already connected, and returns a spanning forest instead of pairs.
+4. A home filters its pairs of groups, expands the survivors to their members and verifies those. It returns
+   a spanning forest and counts, not pairs. A crowded home is cut into blocks, which meet two at a time.
 
-A crowded home is first joined in overlapping blocks, which connects most of it. The remaining members are
-then compared with all others, block against block, so no link between components is lost.
+Counting links takes time in proportion to the links between different sets. Classes alone need less: a
+crowded home is first joined in overlapping blocks, which connects most of it, and only the remaining
+members are then compared with all others. Both ways are exact.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.arrays import bounds_of, changes, flat, list_sizes, owners_of, ranges
-from wickwork.llm.shingles import ordered_sets, prefix_length
+from wickwork.functions.numbers import floor_div
+from wickwork.llm.group_join import connect_block, count_block
+from wickwork.llm.shingles import ordered_sets
 from wickwork.llm.tables import Store, join_counted, keyed, save, unpack, with_findings, workspace
 from wickwork.operators.frames import named, union_all
 from wickwork.operators.graph import connected_components
@@ -30,10 +31,15 @@ BLOCK_SHINGLES = 250_000
 
 _BLOCK_MEMBERS = 1_000
 _LINKS_PER_TASK = 1_000_000
+_IN_BLOCK = ("home", "block", "group", "size", "shared", "root")
 
 
 def find_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 75, block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    count_links: bool = True,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Each document with its class of near duplicates.
 
@@ -43,7 +49,8 @@ def find_near_duplicates(
 
     - ``n_shingles``, the size of the set;
     - ``component_id``, the smallest ``doc_id`` that links reach, the document's own included;
-    - ``is_representative``, true for exactly one row of each class, one with that smallest id.
+    - ``is_representative``, true for exactly one row of each class, one with that smallest id;
+    - ``n_links``, the number of other documents that it is linked to, unless ``count_links`` is off.
 
     ``block_shingles`` bounds what a task compares at once and does not change the result.
 
@@ -56,82 +63,102 @@ def find_near_duplicates(
     rows = keyed(documents)
     with workspace(documents.sparkSession) as store:
         sizes, sets = ordered_sets(rows.select("key", "row.text"), shingle_words, percent, store)
-        roots = _link(sets, percent, block_shingles, store)
+        members, copies = _without_copies(sets, store)
+        members = _with_homes(members, percent, block_shingles, store)
+        if count_links:
+            roots, degrees = _count(members, copies, percent, store)
+            sizes = sizes.join(degrees, "key", "left").fillna({"n_links": 0})
+        else:
+            roots = _connect(members, copies, percent, store)
         ids = rows.select(*named(root=F.col("key"), root_id=F.col("row.doc_id")))
         classes = store(roots.groupBy("root").count().join(ids, "root"))
-        linked = join_counted(roots, classes, ["root"], "count", ["key"])
-        findings = save(sizes.join(linked.drop("count"), "key", "left"))
+        findings = save(sizes.join(join_counted(roots, classes, ["root"], "count", ["key"]), "key", "left"))
     alone = F.col("root").isNull()
     return unpack(
         with_findings(rows, findings),
+        *(["n_links"] if count_links else []),
         n_shingles=F.col("size"),
         component_id=F.when(alone, F.col("row.doc_id")).otherwise(F.col("root_id")),
         is_representative=alone,
     )
 
 
-def _link(sets: DataFrame, percent: int, block_shingles: int, store: Store) -> DataFrame:
-    """``(key, root)`` for every set that links reach from a smaller key, the smallest being ``root``."""
-    contents = store(sets.groupBy("content").agg(*named(first=F.min("key"), copies=F.count("*"))).where("copies > 1"))
-    copies = join_counted(sets, contents, ["content"], "copies", ["key"]).where("key != first")
-    copies = store(copies.select("key", F.col("first").alias("root")))
-    # The share of a block that a member takes up.
-    load = F.least(F.greatest(F.size("shared") / block_shingles, F.lit(1 / _BLOCK_MEMBERS)), F.lit(0.5))
-    members = sets.join(copies.hint("shuffle_hash"), "key", "left_anti").withColumn("load", load)
-    members = store(_with_homes(store(members.drop("content")), percent, store))
-
-    visits = members.select("key", "size", "shared", "group", "load", F.inline("homes"))
-    two_blocks = F.array(*(F.pmod(F.xxhash64("key", "home", F.lit(draw)), F.col("blocks")) for draw in (0, 1)))
-    blocks = visits.withColumn("block", F.explode(F.array_distinct(two_blocks))).withColumn("root", F.col("key"))
-    roots = _components(union_all([copies, store(_join_blocks(blocks, percent))]))
+def _without_copies(sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each distinct set with its number of ``copies``, and ``(key, root)`` from each later copy to it."""
+    contents = sets.groupBy("content").agg(*named(root=F.min("key"), copies=F.count("*")))
+    listed = store(join_counted(sets.select("key", "content"), store(contents), ["content"], "copies", ["key"]))
+    members = with_findings(sets.drop("content"), listed.where("key = root").select("key", "copies"), "inner")
+    return store(members), listed.where("key != root").select("key", "root")
 
-    crowded = members.where(F.exists("homes", lambda home: home["blocks"] > 1))
-    if crowded.isEmpty():
-        return roots
-    labelled = store(crowded.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
-    visits = labelled.select("key", "size", "shared", "group", "load", "root", F.inline("homes"))
-    missed = store(_join_blocks(_block_pairs(visits.where("blocks > 1"), store), percent))
-    return roots if missed.isEmpty() else _components(union_all([roots, missed]))
 
+def _with_homes(members: DataFrame, percent: int, block_shingles: int, store: Store) -> DataFrame:
+    """Add each member's ``group`` and its ``homes``, with their blocks and the places that lead to them."""
 
-def _with_homes(members: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Add each member's ``group``, and the ``homes`` of that group with their number of blocks."""
+    def length(numerator: int, denominator: int) -> Column:
+        return F.size("shared") + floor_div(-numerator * F.col("size"), denominator) + 1
 
-    def length(numerator: int, denominator: int):
-        return F.size("shared") + 1 - F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
+    # The share of a block that a member takes up.
+    load = F.least(F.greatest(F.size("shared") / block_shingles, F.lit(1 / _BLOCK_MEMBERS)), F.lit(0.5))
+    indexed = length(2 * percent, 100 + percent)
+    totals = named(group=F.min("key"), members=F.count("*"), load=F.sum(load), indexed=F.max(indexed))
+    prefix = F.slice("shared", 1, length(percent, 100))
+    groups = store(members.groupBy("signature", prefix.alias("prefix")).agg(*totals))
 
-    groups = members.groupBy("signature", F.slice("shared", 1, length(percent, 100)).alias("prefix")).agg(
-        *named(
-            group=F.min("key"),
-            members=F.count("*"),
-            load=F.sum("load"),
-            indexed=F.max(length(2 * percent, 100 + percent)),
-        )
-    )
-    groups = store(groups)
     postings = groups.select("group", "members", "indexed", F.posexplode("prefix").alias("place", "shingle"))
-    # The smaller set of a pair has the common shingle in an even shorter, indexed part of its prefix.
     home = F.min(F.when(F.col("place") < F.col("indexed"), F.xxhash64("group")))
     shingles = postings.groupBy("shingle").agg(*named(home=home, sets=F.sum("members")))
-    shingles = store(shingles.where("home is not null and sets > 1"))
-    routes = join_counted(postings, shingles, ["shingle"], "sets", ["group"]).select("group", "home").distinct()
-    routes = store(routes.join(groups.select("group", "signature", "members", "load"), "group"))
+    routes = store(
+        join_counted(postings, store(shingles.where("home is not null and sets > 1")), ["shingle"], "sets", ["group"])
+        .groupBy("group", "home")
+        .agg(F.collect_list("place").alias("places"))
+        .join(groups.select("group", "signature", "members", "load"), "group")
+    )
     homes = store(routes.groupBy("home").agg(*named(groups=F.count("*"), blocks=F.ceil(F.sum("load")))))
     routed = (
         join_counted(routes, homes, ["home"], "groups", ["group"])
         .groupBy("signature", "group", "members")
-        .agg(F.collect_list(F.struct("home", "blocks")).alias("homes"))
+        .agg(F.collect_list(F.struct("home", "blocks", "places")).alias("homes"))
     )
-    return join_counted(members, store(routed), ["signature"], "members", ["key"])
+    return store(join_counted(members, store(routed), ["signature"], "members", ["key"])).withColumn("load", load)
 
 
-def _block_pairs(visits: DataFrame, store: Store) -> DataFrame:
-    """Deal a home's members to pairs of blocks, so that any two meet unless both are in its core.
+def _count(members: DataFrame, copies: DataFrame, percent: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """What :func:`_connect` gives, and ``(key, n_links)`` of the linked documents."""
 
-    The core is the home's largest component so far. The other members fill the first blocks.
-    """
+    def join(block: pa.Table) -> pa.Table:
+        return count_block(block, percent)
+
+    visits = members.select("*", F.col("key").alias("root"), F.inline("homes"))
+    blocks = _in_block_pairs(visits, F.col("blocks"), F.lit(False), F.lit(0))
+    blocks = blocks.select(*_IN_BLOCK, "side", "copies", "places").groupBy("home", "block")
+    found = store(blocks.applyInArrow(join, "key long, root long, links long"))
+
+    tallies = union_all([found.select(F.col("key").alias("root"), "links"), copies.withColumn("links", F.lit(1))])
+    degrees = store(tallies.groupBy("root").agg(*named(n_links=F.sum("links"), copies=F.count("key"))))
+    of_copies = join_counted(copies, degrees, ["root"], "copies", ["key"]).select("key", "n_links")
+    return _components(copies.union(found.drop("links"))), of_copies.union(degrees.select("root", "n_links"))
+
+
+def _connect(members: DataFrame, copies: DataFrame, percent: int, store: Store) -> DataFrame:
+    """``(key, root)`` for every set that links reach from a smaller key, the smallest being ``root``."""
+
+    def join(block: pa.Table) -> pa.Table:
+        return connect_block(block, percent)
+
+    def links_in(blocks: DataFrame) -> DataFrame:
+        return store(blocks.select(*_IN_BLOCK).groupBy("home", "block").applyInArrow(join, "key long, root long"))
+
+    visits = members.select("*", F.col("key").alias("root"), F.inline("homes"))
+    two_blocks = F.array(*(F.pmod(F.xxhash64("key", "home", F.lit(draw)), F.col("blocks")) for draw in (0, 1)))
+    roots = _components(copies.union(links_in(visits.withColumn("block", F.explode(F.array_distinct(two_blocks))))))
+
+    crowded = members.where(F.exists("homes", lambda home: home["blocks"] > 1))
+    if crowded.isEmpty():
+        return roots
+    labelled = store(crowded.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
+    visits = labelled.select("key", "group", "size", "shared", "root", "load", F.inline("homes")).where("blocks > 1")
     parts = visits.groupBy("home", "root").agg(*named(load=F.sum("load"), members=F.count("*")))
-    plans = parts.groupBy("home").agg(
+    cores = parts.groupBy("home").agg(
         *named(
             core=F.max_by("root", "load"),
             inner=F.ceil(F.max("load")),
@@ -139,61 +166,21 @@ def _block_pairs(visits: DataFrame, store: Store) -> DataFrame:
             members=F.sum("members"),
         )
     )
-    planned = join_counted(visits, store(plans.where(F.col("outer") > 0)), ["home"], "members", ["key"])
-    in_core, inner, outer, draw = F.col("root") == F.col("core"), F.col("inner"), F.col("outer"), F.xxhash64("key")
-    own = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    split = join_counted(visits, store(cores.where(F.col("outer") > 0)), ["home"], "members", ["key"])
+    missed = links_in(_in_block_pairs(split, F.col("outer"), F.col("root") == F.col("core"), F.col("inner")))
+    return roots if missed.isEmpty() else _components(roots.union(missed))
+
+
+def _in_block_pairs(visits: DataFrame, outer: Column, in_core: Column, inner: Column) -> DataFrame:
+    """Deal a home's members to pairs of sides, so that any two meet unless both are in its core.
+
+    The core, a component that is known to be connected, has ``inner`` sides and the rest ``outer`` ones.
+    """
+    draw = F.xxhash64("key")
+    side = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    return planned.withColumn("block", F.explode(F.transform(partners, lambda other: F.sort_array(F.array(own, other)))))
-
-
-def _join_blocks(visits: DataFrame, percent: int) -> DataFrame:
-    def join(members: pa.Table) -> pa.Table:
-        return _join_groups(members.sort_by([("size", "ascending"), ("group", "ascending")]), percent)
-
-    blocks = visits.select("home", "block", "group", "size", "shared", "root").groupBy("home", "block")
-    return blocks.applyInArrow(join, "key long, root long")
-
-
-def _join_groups(members: pa.Table, percent: int) -> pa.Table:
-    """The links that merge the components of one block, whose members ascend in size and group."""
-    sizes, counts, shingles = members["size"].to_numpy(), list_sizes(members["shared"]), flat(members["shared"])
-    sets = _bit_rows(counts, shingles)[0]
-    leaders = np.flatnonzero(changes(members["group"].to_numpy()))
-    group_sizes, group_members = sizes[leaders], np.diff(leaders, append=len(members))
-    lengths = prefix_length(group_sizes, counts[leaders], percent, 100)
-    indexed = prefix_length(group_sizes, counts[leaders], 2 * percent, 100 + percent)
-    prefixes, indexed = _bit_rows(lengths, shingles[ranges(bounds_of(counts)[leaders], lengths)], indexed)
-    reaches = np.searchsorted(group_sizes, group_sizes * 100 // percent, "right")
-
-    before = members["root"].to_numpy()
-    roots = before.copy()
-    for group, (first, stop) in enumerate(pairwise(bounds_of(group_members))):
-        partners = slice(group, reaches[group])
-        passed = (prefixes[partners] & indexed[group]).any(axis=1)
-        passed[0] = True
-        expanded = first + np.flatnonzero(np.repeat(passed, group_members[partners]))
-        for member in range(first, stop):
-            others = expanded[(expanded > member) & (roots[expanded] != roots[member])]
-            overlaps = np.bitwise_count(sets[others] & sets[member]).sum(axis=1, dtype=np.int64)
-            similar = others[100 * overlaps >= percent * (sizes[member] + sizes[others] - overlaps)]
-            if len(similar):
-                merged = np.append(roots[similar], roots[member])
-                roots[np.isin(roots, merged)] = merged.min()
-    return pa.table({"key": before, "root": roots}).filter(before != roots).group_by(["key", "root"]).aggregate([])
-
-
-def _bit_rows(counts: np.ndarray, values: np.ndarray, *shorter: np.ndarray) -> list[np.ndarray]:
-    """Consecutive sets as rows of bits over the values that recur; then the same for their first values."""
-    _, numbers, uses = np.unique(values, return_inverse=True, return_counts=True)
-    columns, rows = (np.cumsum(uses > 1) - 1)[numbers], owners_of(counts)
-    places, matrices = ranges(np.zeros_like(counts), counts), []
-    for lengths in (counts, *shorter):
-        bits = np.zeros((len(counts), columns.max() // 64 + 1), np.uint64)
-        chosen = (uses[numbers] > 1) & (places < lengths[rows])
-        blocks, bit = np.divmod(columns[chosen], 64)
-        np.add.at(bits.reshape(-1), rows[chosen] * bits.shape[1] + blocks, 1 << bit.view(np.uint64))
-        matrices.append(bits)
-    return matrices
+    pairs = F.transform(partners, lambda other: F.sort_array(F.array("side", other)))
+    return visits.withColumn("side", side).withColumn("block", F.explode(pairs))
 
 
 def _components(links: DataFrame) -> DataFrame:

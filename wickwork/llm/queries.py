@@ -45,9 +45,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class under links of 75% Jaccard similarity between sets of 5-word shingles."""
+    """Each document's class and number of links, at 75% Jaccard similarity between sets of 5-word shingles."""
     classes = find_near_duplicates(read_table(spark, folder, "documents"))
-    return classes.select("doc_id", "n_shingles", "component_id")
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
