@@ -4,7 +4,6 @@ There are about as many shingles as words, so they cross the shuffle in *packets
 arrays for each batch and destination, instead of one row each.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -17,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import SLICE_BYTES, bounds_of, flat, lists, mix, slices, tally, tally_within
-from wickwork.llm.tables import HOT_KEYS, Store
+from wickwork.llm.tables import HOT_KEYS, Store, bucket_count, by_bucket
 from wickwork.llm.words import Words, gram_hashes
-from wickwork.runtime import task_count
 
 BUCKET_SHINGLES = 1_000_000
 
@@ -56,9 +54,9 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, store: Store) -> tu
     sets of equal size and prefix.
     """
     spark = texts.sparkSession
-    schema = "key array<long>, size array<long>, shingle array<long>, documents array<long>"
+    schema = "key array<long>, lot array<long>, size array<long>, shingle array<long>, documents array<long>"
     census = store(texts.mapInArrow(partial(_census, width), schema))
-    sizes = census.select(F.inline(F.arrays_zip("key", "size")))
+    sizes = census.select(F.inline(F.arrays_zip("key", "lot", "size")))
     frequent = (
         census.select(F.inline(F.arrays_zip("shingle", "documents")))
         .groupBy("shingle")
@@ -68,8 +66,7 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, store: Store) -> tu
         .limit(HOT_KEYS)
     )
     hot = spark.sparkContext.broadcast(frequent.toArrow()["shingle"].combine_chunks())
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / BUCKET_SHINGLES), task_count(spark))
+    buckets = bucket_count(spark, sizes.agg(F.sum("size")).first()[0] or 0, BUCKET_SHINGLES)
 
     def count(packets: pa.Table) -> pa.Table:
         return _count_bucket(packets, hot.value, buckets)
@@ -78,9 +75,9 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, store: Store) -> tu
         return _gather_sets(packets, documents.sort_by("key"), percent)
 
     dealt = texts.mapInArrow(partial(_deal_shingles, width, hot, buckets), _PACKETS)
-    counted = dealt.groupBy("bucket").applyInArrow(count, f"{_PACKETS}, rank array<int>")
-    documents = sizes.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket")
-    return sizes, store(store(counted).groupBy("bucket").cogroup(documents).applyInArrow(gather, _ORDERED))
+    counted = by_bucket(dealt).applyInArrow(count, f"{_PACKETS}, rank array<int>")
+    documents = by_bucket(sizes.withColumn("bucket", F.pmod("lot", F.lit(buckets))))
+    return sizes.drop("lot"), store(by_bucket(store(counted)).cogroup(documents).applyInArrow(gather, _ORDERED))
 
 
 def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +87,7 @@ def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         shingles, documents = np.unique(shingles, return_counts=True)
         columns = {
             "key": part["key"],
+            "lot": _lots(part["key"].to_numpy()),
             "size": np.bincount(owners, minlength=len(part)),
             "shingle": shingles[documents > 1],
             "documents": documents[documents > 1],
@@ -105,7 +103,7 @@ def _deal_shingles(
         owners, shingles = shingle_sets(part["text"], width)
         keys = part["key"].to_numpy()[owners]
         salt = keys * pc.is_in(shingles, hot.value).to_numpy(zero_copy_only=False)
-        yield _packets(mix((shingles + salt).view(np.uint64)) % buckets, key=keys, shingle=shingles)
+        yield _packets(_lots(shingles + salt) % buckets, key=keys, shingle=shingles)
 
 
 def _count_bucket(packets: pa.Table, hot: pa.Array, buckets: int) -> pa.Table:
@@ -113,8 +111,8 @@ def _count_bucket(packets: pa.Table, hot: pa.Array, buckets: int) -> pa.Table:
     keys, shingles = flat(packets["key"]), flat(packets["shingle"])
     heat = pc.index_in(shingles, hot).fill_null(-1).to_numpy()
     ranks = np.where(heat < 0, tally(shingles)[0], _HOT_RANK - heat).astype(np.int32)
-    shared = np.flatnonzero(ranks > 1)
-    return pa.table(_packets(keys[shared] % buckets, key=keys[shared], shingle=shingles[shared], rank=ranks[shared]))
+    keys, shingles, ranks = (column[ranks > 1] for column in (keys, shingles, ranks))
+    return pa.table(_packets(_lots(keys) % buckets, key=keys, shingle=shingles, rank=ranks))
 
 
 def _gather_sets(packets: pa.Table, documents: pa.Table, percent: int) -> pa.Table:
@@ -146,8 +144,12 @@ def _gather_sets(packets: pa.Table, documents: pa.Table, percent: int) -> pa.Tab
     )
 
 
+def _lots(numbers: np.ndarray) -> np.ndarray:
+    return mix(numbers.view(np.uint64)).view(np.int64)
+
+
 def _packets(destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-    buckets, counts = np.unique(destinations.astype(np.int64), return_counts=True)
+    buckets, counts = np.unique(destinations, return_counts=True)
     packed = {name: lists(counts, column[order]) for name, column in columns.items()}
     return pa.record_batch({"bucket": buckets, **packed})

@@ -4,12 +4,13 @@ Operators carry the caller's columns in one struct named ``row``, so no name can
 A result column replaces an input column of the same name; all other input columns are returned as is.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -107,6 +108,18 @@ def join_counted(
     return dealt.drop("salts").join(copies.drop("salts"), [*on, "salt"]).drop("salt")
 
 
+def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
+    """Enough buckets of about ``per_bucket`` items, and the same number for every task."""
+    tasks = task_count(spark)
+    return tasks * max(math.ceil(items / per_bucket / tasks), 1)
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group by a ``bucket`` number, dealing buckets to tasks in turn; hashing would pile some up."""
+    numbers = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbers.repartitionById(task_count(rows.sparkSession), "bucket").groupBy("bucket")
+
+
 def group_key(*names: str) -> Column:
     """One string for the values of some columns, under which nulls join like any other value."""
     return F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
