@@ -1,6 +1,8 @@
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, frame, in_order, prose, stored
-from wickwork.llm.quality import fit_thresholds, judge_quality
+from wickwork.llm.quality import fit_thresholds, judge_quality, sketch_signals
 from wickwork.llm.queries import quality_verdicts
 
 
@@ -33,13 +35,22 @@ def test_small_groups_borrow_the_limits_of_their_language_or_the_corpus(spark):
     rows = [(n, prose(n, 100), "en", "news") for n in range(200)]
     rows += [(n, with_symbols(n), "sh", "code") for n in range(40)]
     rows += [(1, with_symbols(1), "sh", "rare"), (2, with_symbols(2), "rare", "rare")]
-    thresholds = fit_thresholds(frame(spark, DOCUMENTS, rows)).collect()
+    thresholds = fit_thresholds(sketch_signals(frame(spark, DOCUMENTS, rows))).collect()
     limits = {(row.lang, row.source): row.limits.symbols.high for row in thresholds}
     assert limits["rare", "rare"] == limits["en", "news"] < 0.2 < limits["sh", "code"] == limits["sh", "rare"]
 
 
+def test_merged_sketches_give_the_quartiles_of_all_their_documents(spark):
+    texts = [prose(n, 100) + "x" * 7 * n for n in range(100)]
+    first, second = (sketch_signals(documents(spark, part)) for part in (texts[:20], texts[20:]))
+    (row,) = fit_thresholds(first.union(second), spreads=0).collect()
+    lengths = sorted(brute_force.quality_counts(text)["word_chars"] / 100 for text in texts)
+    assert tuple(row.limits.word_length) == pytest.approx((lengths[24], lengths[74]), rel=0.005)
+    assert row.limits.symbols.high == 0
+
+
 def test_only_the_base_rule_judges_an_unknown_kind(spark):
-    thresholds = fit_thresholds(documents(spark, [prose(1, 100)]))
+    thresholds = fit_thresholds(sketch_signals(documents(spark, [prose(1, 100)])))
     rows = frame(spark, DOCUMENTS, [(1, with_symbols(1), "fr", "web"), (2, "short", "fr", "web")])
     assert [row["kept"] for row in in_order(judge_quality(rows, thresholds))] == [True, False]
 

@@ -3,14 +3,18 @@
 What is usual differs between languages and between, say, forums and papers. So every signal is summarised
 per language and source in a mergeable quantile sketch, and a document fails if it lies far outside the
 quartiles of its own kind. Unlike cutting at a percentile, this removes nothing from a clean source.
+
+The sketch is DDSketch (Masson, Rim and Lee, 2019): counts of values in buckets of equal relative width.
+Sketches merge by adding counts, so they are exactly the same however the rows are partitioned.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import tally_within, text_function
@@ -21,6 +25,10 @@ from wickwork.operators.frames import evaluate_once, named, salted_join
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# The ratio between the two edges of a bucket. Quantiles are right to within half a percent of their value.
+_BUCKET_RATIO = 1.01
+_CORPUS = "corpus"
+
 _SPACE = b" \t\n\x0b\x0c\r"
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The first bytes of the characters beyond ASCII, which all count as letters.
@@ -78,7 +86,7 @@ def judge_quality(
     passes. Null and empty texts fail the base rule, long ones are counted whole, and a null language or
     source is a value like any other. Only the base rule applies to a kind that ``thresholds`` lacks.
     """
-    thresholds = fit_thresholds(documents, signals) if thresholds is None else thresholds
+    thresholds = fit_thresholds(sketch_signals(documents, signals), signals) if thresholds is None else thresholds
     limits = thresholds.select(group_key("lang", "source").alias("kind"), "limits")
     rows = pack(documents, kind=group_key("lang", "source"))
     rows = _with_counts(salted_join(rows, limits, ["kind"], "row.doc_id", "left"))
@@ -91,41 +99,54 @@ def judge_quality(
     return unpack(judged, *COUNTS, "base_failed", "outliers", kept=~F.col("base_failed") & (F.size("outliers") == 0))
 
 
+def sketch_signals(documents: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """``(lang, source, signal, bucket, count)`` over all documents that pass the base rule.
+
+    Tasks sketch their own rows before the shuffle, so a dominant source is no burden. The union of two
+    such tables is the sketch of both corpora.
+    """
+
+    def entry(signal: Signal) -> Column:
+        bucket = F.coalesce(F.rint(F.log(_BUCKET_RATIO, signal.value())), F.lit(-math.inf))
+        return F.struct(*named(signal=F.lit(signal.name), bucket=bucket))
+
+    usable = _with_counts(pack(documents)).where("not base_failed")
+    entries = usable.select("row.lang", "row.source", F.inline(F.array(*map(entry, signals))))
+    return entries.groupBy(entries.columns).count()
+
+
 def fit_thresholds(
-    documents: DataFrame,
-    signals: Sequence[Signal] = SIGNALS,
-    spreads: float = 3.0,
-    min_documents: int = 30,
-    accuracy: int = 1_000,
+    sketches: DataFrame, signals: Sequence[Signal] = SIGNALS, spreads: float = 3.0, min_documents: int = 30
 ) -> DataFrame:
     """``(lang, source, limits)``: per signal, the values ``spreads`` quartile ranges beyond the quartiles.
 
-    All documents that pass the base rule enter the sketches, whose rank error is 1 in ``accuracy``. Tasks
-    sketch their own rows and only sketches are shuffled, so a dominant source is no burden. A source with
-    fewer than ``min_documents`` in a language borrows the language's limits, or else those of the corpus.
+    A source with fewer than ``min_documents`` in a language takes the limits of that language's merged
+    sketches, or else those of the whole corpus.
     """
 
     def limits(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value(), [0.25, 0.75], accuracy)
-        margin = spreads * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.resolution))
-        low, high = F.when(F.lit(signal.low), quartiles[0] - margin), F.when(F.lit(signal.high), quartiles[1] + margin)
+        own = F.when(F.col("signal") == signal.name, F.pow(_BUCKET_RATIO, "bucket"))
+        lower, upper = (F.min(F.when(F.col("through") >= share * F.col("total"), own)) for share in (0.25, 0.75))
+        margin = spreads * F.greatest(upper - lower, F.lit(signal.resolution))
+        low, high = F.when(F.lit(signal.low), lower - margin), F.when(F.lit(signal.high), upper + margin)
         return F.struct(*named(low=low, high=high)).alias(signal.name)
 
-    counted = _with_counts(pack(documents))
-    usable = named(**{name: F.when(~F.col("base_failed"), F.col(name)) for name in COUNTS})
-    enough = (F.count("n_words") >= min_documents) | (F.grouping("lang") == 1)
-    with workspace(documents.sparkSession) as store:
-        levels = store(
-            counted.select("row.lang", "row.source", *usable)
-            .rollup("lang", "source")
-            .agg(*named(level=F.grouping_id(), limits=F.when(enough, F.struct(*map(limits, signals)))))
-            .withColumn("language", group_key("lang"))
+    scopes = F.array(group_key("lang", "source"), group_key("lang"), F.lit(_CORPUS))
+    sketch = Window.partitionBy("scope", "signal")
+    ranks = {"through": F.sum("count").over(sketch.orderBy("bucket")), "total": F.sum("count").over(sketch)}
+    with workspace(sketches.sparkSession) as store:
+        scoped = store(sketches).select("*", F.posexplode(scopes).alias("level", "scope"))
+        of_scopes = store(
+            scoped.groupBy("scope", "signal", "bucket")
+            .agg(F.sum("count").alias("count"))
+            .withColumns(ranks)
+            .where((F.col("total") >= min_documents) | (F.col("scope") == _CORPUS))
+            .groupBy("scope")
+            .agg(F.struct(*map(limits, signals)).alias("limits"))
         )
-        languages = levels.where("level = 1").select("language", F.col("limits").alias("of_language"))
-        of_corpus = levels.where("level = 3").select("limits").scalar()
-        kinds = salted_join(levels.where("level = 0"), languages, ["language"], "source")
-        chosen = F.coalesce("limits", "of_language", of_corpus).alias("limits")
-        return save(kinds.select("lang", "source", chosen).hint("rebalance"))
+        kinds = scoped.select("lang", "source", "level", "scope").distinct()
+        offers = salted_join(kinds, of_scopes, ["scope"], "source")
+        return save(offers.groupBy("lang", "source").agg(F.min_by("limits", "level").alias("limits")))
 
 
 def _with_counts(packed: DataFrame) -> DataFrame:
