@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import SLICE_BYTES, bounds_of, flat, list_sizes, lists, owners_of, text_function
-from wickwork.llm.tables import pack, unpack, workspace
+from wickwork.llm.tables import by_bucket, pack, unpack, workspace
 from wickwork.operators.frames import evaluate_once, salted_join
 
 UNDETERMINED = "und"
@@ -68,14 +68,9 @@ class LanguageModel:
                 return _fit_bit(examples.sort_by([("lang", "ascending"), ("draw", "ascending")]), languages, codes)
 
             sample = store(_sample(rows, sizes, max(sample_size // len(languages), 1)))
-            bits = sample.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(codes.shape[1] - 1))))
-            fitted = (
-                bits.repartitionByRange(codes.shape[1], "bit")
-                .groupBy("bit")
-                .applyInArrow(fit_bit, "bit int, weights array<float>, accuracy array<double>")
-                .toArrow()
-                .sort_by("bit")
-            )
+            bits = sample.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(codes.shape[1] - 1))))
+            schema = "bit int, weights array<float>, accuracy array<double>"
+            fitted = by_bucket(bits).applyInArrow(fit_bit, schema).toArrow().sort_by("bit")
         weights, accuracy = (flat(fitted[name]).reshape(len(fitted), -1).T.copy() for name in ("weights", "accuracy"))
         return cls(languages, codes, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
 
@@ -149,15 +144,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _fit_bit(examples: pa.Table, languages: list[str], codes: np.ndarray) -> pa.Table:
     """Regularised least squares on one bit, by conjugate gradients, and its accuracy per language."""
     language = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
-    targets, counts = codes[language, examples["bit"][0].as_py()], list_sizes(examples["features"])
+    targets, counts = codes[language, examples["bucket"][0].as_py()], list_sizes(examples["features"])
     features, values = flat(examples["features"]).astype(np.int64), flat(examples["values"])
-    owners, firsts = owners_of(counts), bounds_of(counts)[:-1]
+    owners, firsts, terms = owners_of(counts), bounds_of(counts)[:-1], np.empty(len(values))
+
+    def weighted(vector: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.multiply(vector.take(at, out=terms, mode="clip"), values, out=terms)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[features] * values, firsts)
+        return np.add.reduceat(weighted(weights, features), firsts)
 
     def spread(errors: np.ndarray) -> np.ndarray:
-        return np.bincount(features, errors[owners] * values, 2**_FEATURE_BITS)
+        return np.bincount(features, weighted(errors, owners), 2**_FEATURE_BITS)
 
     weights, residual = np.zeros(2**_FEATURE_BITS), spread(targets)
     direction = residual
@@ -171,7 +169,7 @@ def _fit_bit(examples: pa.Table, languages: list[str], codes: np.ndarray) -> pa.
 
     right = np.bincount(language, margins(weights) * targets > 0, len(languages))
     accuracy = (right + 1) / (np.bincount(language, minlength=len(languages)) + 2)
-    return pa.table({"bit": examples["bit"][:1], "weights": [weights.astype(np.float32)], "accuracy": [accuracy]})
+    return pa.table({"bit": examples["bucket"][:1], "weights": [weights.astype(np.float32)], "accuracy": [accuracy]})
 
 
 def _decode(model: Broadcast, texts: pa.Array) -> dict:
