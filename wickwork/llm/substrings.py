@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import changes, slices, text_function
 from wickwork.llm.fm_index import MatchingIndex
-from wickwork.llm.tables import Store, join_counted, keyed, save, unpack, with_findings, workspace
+from wickwork.llm.tables import (
+    Store,
+    bucket_count,
+    by_bucket,
+    join_counted,
+    keyed,
+    save,
+    unpack,
+    with_findings,
+    workspace,
+)
 from wickwork.llm.words import SPANS, WORD, Words, gram_hashes
 from wickwork.operators.frames import evaluate_once, named
-from wickwork.runtime import task_count
 
 SHARD_WORDS = 500_000
 CROWDED_ANCHOR = 10_000
@@ -86,19 +95,14 @@ def _pieces(texts: DataFrame, width: int, crowded_anchor: int, store: Store) ->
 
 def _repeats(pieces: DataFrame, width: int, shard_words: int, store: Store) -> DataFrame:
     """``(key, spans)``. Copies of a piece are indexed and streamed once, so hot passages stay small."""
-    words = pieces.agg(F.sum("size")).first()[0] or 0
-    tasks = task_count(pieces.sparkSession)
-    shard = F.pmod(F.xxhash64("route"), F.lit(max(math.ceil(words / shard_words), tasks)))
+    shards = bucket_count(pieces.sparkSession, pieces.agg(F.sum("size")).first()[0] or 0, shard_words)
 
-    def match(table: pa.Table) -> pa.Table:
-        return _match_shard(table, width)
+    def match(shard: pa.Table) -> pa.Table:
+        return _match_shard(shard, width)
 
+    distinct = pieces.groupBy("route", "digest", "piece").agg(F.count("*").alias("copies"))
     matched = store(
-        pieces.groupBy("route", "digest", "piece")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("shard", shard)
-        .repartition(tasks, "shard")
-        .groupBy("shard")
+        by_bucket(distinct.withColumn("bucket", F.pmod(F.xxhash64("route"), F.lit(shards))))
         .applyInArrow(match, f"route long, digest long, copies long, spans {SPANS}")
         .where(F.size("spans") > 0)
     )
