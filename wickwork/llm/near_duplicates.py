@@ -2,8 +2,8 @@
 
 1. Shingles are ordered rarest first. Two similar sets must then share a shingle of their *prefixes*.
 2. Sets with the same size and prefix collapse into a *group*, and only groups are indexed.
-3. Every prefix shingle picks one of its groups as its *home*. Groups that share the shingle meet there,
-   and each travels once per home however many of its shingles lead to it.
+3. The groups that share a prefix shingle elect a *home* to meet at, each voting for the largest hash in its
+   prefix. Similar groups vote alike, and each travels once per home however many shingles lead to it.
 4. A home filters its pairs of groups, expands the survivors to their members and verifies those. It returns
    a spanning forest and counts, not pairs. A crowded home is cut into blocks, which meet two at a time.
 
@@ -24,7 +24,7 @@ from wickwork.functions.numbers import floor_div
 from wickwork.llm.group_join import connect_block, count_block
 from wickwork.llm.shingles import ordered_sets
 from wickwork.llm.tables import Store, join_counted, keyed, save, unpack, with_findings, workspace
-from wickwork.operators.frames import named, union_all
+from wickwork.operators.frames import evaluate_once, named, union_all
 from wickwork.operators.graph import connected_components
 
 BLOCK_SHINGLES = 250_000
@@ -104,8 +104,9 @@ def _with_homes(members: DataFrame, percent: int, block_shingles: int, store: St
     prefix = F.slice("shared", 1, length(percent, 100))
     groups = store(members.groupBy("signature", prefix.alias("prefix")).agg(*totals))
 
-    postings = groups.select("group", "members", "indexed", F.posexplode("prefix").alias("place", "shingle"))
-    home = F.min(F.when(F.col("place") < F.col("indexed"), F.xxhash64("group")))
+    voters = evaluate_once(groups, vote=F.array_max("prefix"))
+    postings = voters.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    home = F.mode(F.when(F.col("place") < F.col("indexed"), F.col("vote")), deterministic=True)
     shingles = postings.groupBy("shingle").agg(*named(home=home, sets=F.sum("members")))
     routes = store(
         join_counted(postings, store(shingles.where("home is not null and sets > 1")), ["shingle"], "sets", ["group"])
