@@ -136,7 +136,7 @@ def side_by_side(reports: Sequence[DataFrame], values: Sequence[str]) -> DataFra
     reports are written in the same order, which tells the two apart.
     """
     file_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("long")
-    place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index")
+    place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index") if reports[0].inputFiles() else F.lit(0)
     places = {name: F.when(F.col(name).isNotNull(), F.col("place")) for name in values}
     first, last = (F.struct(*(by(name, places[name]).alias(name) for name in values)) for by in (F.min_by, F.max_by))
     return (

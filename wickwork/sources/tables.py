@@ -129,6 +129,9 @@ class ParquetTable:
         settings: Mapping | None = None,
         before_commit: Callable[[], None] = lambda: None,
     ):
+        # A table with revisions reads as a union. Spark 4.1 may plan a join as if such a union kept its
+        # inputs' partitioning and then run it without, which fails the job.
+        spark.conf.set("spark.sql.unionOutputPartitioning", "false")
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema: StructType = StructType.fromDDL(schema)
