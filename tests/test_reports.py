@@ -86,6 +86,7 @@ def test_sql_takes_named_arguments(spark, odd_folder):
 
 def test_the_command_line_loads_reports_and_queries(spark, odd_folder, tmp_path, capsys):
     source = ["--feed", f"{odd_folder}/raw_candles.parquet", "--products", "NEW-USD"]
+    source += ["--start", "2025-11-17", "--end", "2025-11-24T23:59:59Z"]
     cli.main(["run", str(tmp_path), *source, "--report-set", "additional", "--file-format", "csv"])
     assert list((tmp_path / "reports" / "price_volatility").glob("*.csv"))
 
