@@ -12,7 +12,8 @@ from importlib.resources import files
 
 def plain_sql(query: Callable) -> str | None:
     """The statement that gives the same rows as ``query``, or ``None`` if it has none."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return _with_fragments(statement.read_text()) if statement.is_file() else None
 
