@@ -5,7 +5,6 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from wickwork.llm.arrays import bounds_of, list_sizes, lists, mix, owners_of, text_function
