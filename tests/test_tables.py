@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START, data_files, frame, rows_of, rows_written
+from tests.builders import START, frame, rows_of, rows_written
 from wickwork.config import DAY
 from wickwork.sources import tables
 from wickwork.sources.tables import Layout, ParquetTable

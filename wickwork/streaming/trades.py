@@ -9,7 +9,7 @@ from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars, cleaning
 from wickwork.operators.frames import FEW_SALTS, keep_first, named, salted_filter, salted_join, union_all
 from wickwork.operators.series import Series, collapse_runs, running_max
-from wickwork.runtime import cached, concurrently
+from wickwork.runtime import concurrently
 from wickwork.schemas import CANDLE_KEY
 from wickwork.sources.folders import save_output
 from wickwork.sources.tables import Layout, ParquetTable
