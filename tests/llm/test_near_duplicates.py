@@ -42,6 +42,40 @@ def test_other_thresholds_on_sets_that_all_overlap(spark, monkeypatch, width, pe
     assert classes(found) == [row[: 2 + count_links] for row in brute_force.near_duplicates(texts, width, percent)]
 
 
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the sets that arrive in blocks to be compared, each as often as it arrives."""
+    arrivals, count_block = spark.sparkContext.accumulator(0), near_duplicates.count_block
+
+    def counting(block, percent):
+        arrivals.add(len(block))
+        return count_block(block, percent)
+
+    monkeypatch.setattr(near_duplicates, "count_block", counting)
+    return arrivals
+
+
+def test_fillings_of_one_template_are_compared_as_one(spark, compared):
+    head, tail = prose(1, 20), prose(2, 20)
+    texts = [f"{head} {tail}", *(f"{head} number{number} {tail}" for number in range(3_000))]
+    found = find_near_duplicates(documents(spark, texts), block_shingles=4_000)
+    assert classes(found) == [(36, 0, 3_000), *[(37, 0, 3_000)] * 3_000]
+    assert 0 < compared.value < 10
+
+
+def test_fillings_that_differ_too_much_link_only_through_their_template(spark):
+    texts = [*(f"{prose(1, 84)} {prose(10 + seed, 20)}" for seed in range(5)), prose(1, 84)]
+    assert classes(find_near_duplicates(documents(spark, texts))) == [*[(100, 0, 1)] * 5, (80, 0, 5)]
+
+
+def test_a_tight_family_meets_only_its_outsiders(spark, compared):
+    base = prose(1, 200)
+    texts = [*(edited(base, 2, seed, 10**9) for seed in range(600)), *(edited(base, 5, -seed) for seed in range(1, 6))]
+    found = find_near_duplicates(documents(spark, texts), block_shingles=2_000)
+    assert classes(found) == brute_force.near_duplicates(texts)
+    assert 0 < compared.value < 3 * len(texts)
+
+
 def test_exactly_three_quarters_is_a_link(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:79], second, second[:78])]

@@ -25,21 +25,22 @@ def connect_block(members: pa.Table, percent: int) -> pa.Table:
 
 
 def count_block(members: pa.Table, percent: int) -> pa.Table:
-    """``(key, root, links)``, where ``links`` adds up the ``copies`` of the similar members.
+    """``(key, root, links)``, where ``links`` adds up the ``copies`` of the similar members of other roots.
 
     A pair can meet in several blocks. It counts at the home of its first common shingle, which must
     be at one of the ``places`` that lead here, and where it has a member on each ``side`` of the block.
     """
     block = _Block(members, percent)
-    sides, copies = (block.members[name].to_numpy() for name in ("side", "copies"))
+    sides, copies, cliques = (block.members[name].to_numpy() for name in ("side", "copies", "root"))
     one_sided, links = len(set(members["block"][0].as_py())) == 1, np.zeros(len(members), np.int64)
     for group, partners in block.group_pairs():
         places = block.members["places"][block.bounds[group]].values.to_numpy()
         for member, others in block.expanded(group, partners[np.isin(block.first_common(group, partners), places)]):
-            similar = block.link(member, others[one_sided | (sides[others] != sides[member])])
+            uncounted = (cliques[others] != cliques[member]) & (one_sided | (sides[others] != sides[member]))
+            similar = block.link(member, others[uncounted])
             links[member] += copies[similar].sum()
             links[similar] += copies[member]
-    return pa.table({"key": block.members["root"], "root": block.roots, "links": links}).filter(links > 0)
+    return pa.table({"key": block.members["key"], "root": block.roots, "links": links}).filter(links > 0)
 
 
 class _Block:

@@ -7,9 +7,9 @@
 4. A home filters its pairs of groups, expands the survivors to their members and verifies those. It returns
    a spanning forest and counts, not pairs. A crowded home is cut into blocks, which meet two at a time.
 
-Counting links takes time in proportion to the links between different sets. Classes alone need less: a
-crowded home is first joined in overlapping blocks, which connects most of it, and only the remaining
-members are then compared with all others. Both ways are exact.
+A crowded home has a *core* whose members need not meet each other; only the rest are compared with all.
+Where links are counted, the core is a clique, whose links follow from its size. Where classes are enough,
+it is what a first join in overlapping blocks has connected. Both ways are exact.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import floor_div
+from wickwork.llm.cliques import find_cliques
 from wickwork.llm.group_join import connect_block, count_block
 from wickwork.llm.shingles import ordered_sets
 from wickwork.llm.tables import Store, join_counted, keyed, save, unpack, with_findings, workspace
@@ -32,6 +33,8 @@ BLOCK_SHINGLES = 250_000
 _BLOCK_MEMBERS = 1_000
 _LINKS_PER_TASK = 1_000_000
 _IN_BLOCK = ("home", "block", "group", "size", "shared", "root")
+_IN_COUNTED_BLOCK = (*_IN_BLOCK, "key", "side", "copies", "places")
+_CROWDED = "array_max(homes.blocks) > 1"
 
 
 def find_near_duplicates(
@@ -129,10 +132,17 @@ def _count(members: DataFrame, copies: DataFrame, percent: int, store: Store) ->
     def join(block: pa.Table) -> pa.Table:
         return count_block(block, percent)
 
-    visits = members.select("*", F.col("key").alias("root"), F.inline("homes"))
-    blocks = _in_block_pairs(visits, F.col("blocks"), F.lit(False), F.lit(0))
-    blocks = blocks.select(*_IN_BLOCK, "side", "copies", "places").groupBy("home", "block")
-    found = store(blocks.applyInArrow(join, "key long, root long, links long"))
+    crowded = members.where(_CROWDED)
+    largest_home = F.array_max(F.transform("homes", lambda home: F.array(home["blocks"], home["home"])))[1]
+    in_families = crowded.select("key", "size", "shared", "copies", largest_home.alias("family"))
+    cliques = find_cliques(in_families, percent, store)
+    labelled = store(_with_roots(crowded, cliques))
+
+    everyone = labelled.unionByName(members.where(f"not {_CROWDED}").withColumn("root", F.col("key")))
+    small = everyone.select("*", F.inline("homes")).where("blocks = 1")
+    blocks = _in_block_pairs(small, F.lit(1), F.lit(False), F.lit(0)), _around_cores(labelled, store)
+    grouped = union_all(part.select(*_IN_COUNTED_BLOCK) for part in blocks).groupBy("home", "block")
+    found = store(grouped.applyInArrow(join, "key long, root long, links long")).union(cliques)
 
     tallies = union_all([found.select(F.col("key").alias("root"), "links"), copies.withColumn("links", F.lit(1))])
     degrees = store(tallies.groupBy("root").agg(*named(n_links=F.sum("links"), copies=F.count("key"))))
@@ -153,11 +163,20 @@ def _connect(members: DataFrame, copies: DataFrame, percent: int, store: Store)
     two_blocks = F.array(*(F.pmod(F.xxhash64("key", "home", F.lit(draw)), F.col("blocks")) for draw in (0, 1)))
     roots = _components(copies.union(links_in(visits.withColumn("block", F.explode(F.array_distinct(two_blocks))))))
 
-    crowded = members.where(F.exists("homes", lambda home: home["blocks"] > 1))
+    crowded = members.where(_CROWDED)
     if crowded.isEmpty():
         return roots
-    labelled = store(crowded.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
-    visits = labelled.select("key", "group", "size", "shared", "root", "load", F.inline("homes")).where("blocks > 1")
+    missed = links_in(_around_cores(store(_with_roots(crowded, roots)), store))
+    return roots if missed.isEmpty() else _components(roots.union(missed))
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots.select("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+
+
+def _around_cores(labelled: DataFrame, store: Store) -> DataFrame:
+    """The pairs of blocks of the crowded homes, whose cores are the members of their heaviest ``root``."""
+    visits = labelled.select("*", F.inline("homes")).drop("homes", "members").where("blocks > 1")
     parts = visits.groupBy("home", "root").agg(*named(load=F.sum("load"), members=F.count("*")))
     cores = parts.groupBy("home").agg(
         *named(
@@ -168,8 +187,7 @@ def _connect(members: DataFrame, copies: DataFrame, percent: int, store: Store)
         )
     )
     split = join_counted(visits, store(cores.where(F.col("outer") > 0)), ["home"], "members", ["key"])
-    missed = links_in(_in_block_pairs(split, F.col("outer"), F.col("root") == F.col("core"), F.col("inner")))
-    return roots if missed.isEmpty() else _components(roots.union(missed))
+    return _in_block_pairs(split, F.col("outer"), F.col("root") == F.col("core"), F.col("inner"))
 
 
 def _in_block_pairs(visits: DataFrame, outer: Column, in_core: Column, inner: Column) -> DataFrame:

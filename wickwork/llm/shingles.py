@@ -50,8 +50,9 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, store: Store) -> tu
     """``(key, size)`` of every ``(key, text)``, and the sets that could be ``percent`` alike to another.
 
     Such a set has its ``shared`` shingles, rarest first. Shingles that no other document has would come
-    before them, and count only in ``size``. ``content`` is equal for equal sets, and ``signature`` for
-    sets of equal size and prefix.
+    before them, and count only in ``size``. ``signature`` is equal for sets of equal size and prefix.
+    ``content`` is equal for sets that are linked and differ at most in shingles of their own, as the fillings
+    of one template do. Those have the same links to all other sets, so they can be treated as copies.
     """
     spark = texts.sparkSession
     schema = "key array<long>, lot array<long>, size array<long>, shingle array<long>, documents array<long>"
@@ -131,14 +132,14 @@ def _gather_sets(packets: pa.Table, documents: pa.Table, percent: int) -> pa.Tab
         data = (label.tobytes() + shingles[start : start + length].tobytes() for label, start, length in parts)
         return pa.array([blake2b(item, digest_size=16).digest() for item in data], pa.binary())
 
-    # A set with a shingle of its own has no copy, so its key identifies it.
-    whole = counts == sizes
+    # A set with too many shingles of its own is not linked with its like, so its key identifies it.
+    alike = 100 * counts >= percent * (2 * sizes - counts)
     return pa.table(
         {
             "key": keys,
             "size": sizes,
             "shared": lists(counts, shingles),
-            "content": digests(keys * ~whole, counts * whole),
+            "content": digests(np.where(alike, sizes, keys), counts * alike),
             "signature": digests(sizes, prefixes),
         }
     )
