@@ -14,7 +14,7 @@ from wickwork.plans.loads import LoadResult
 from wickwork.plans.run import run
 from wickwork.reports.export import FILE_FORMATS, REPORT_SETS
 from wickwork.reports.lookups import query_candles
-from wickwork.runtime import session_builder
+from wickwork.runtime import scratch_scope, session_builder
 from wickwork.schemas import RAW_CANDLES
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.exchange import ExchangeSource
@@ -36,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--exchange needs --products")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickwork").setLevel(logging.INFO)
-    options.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
+    with scratch_scope():
+        options.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.frames import FEW_SALTS, named, salted_join, union_all
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, superseding
 
 # How many finished levels of a search are gathered into one table, to keep plans small.
 _LEVELS_PER_TABLE = 32
@@ -38,9 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     et al., 2014) takes a logarithmic number of passes even on long chains, and never adds edges.
     """
     ends = named(node=F.greatest("a", "b"), root=F.least("a", "b"))
-    links = materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    keep = superseding()
+    links = keep(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = keep(_small_star(_large_star(links)))
     return links
 
 

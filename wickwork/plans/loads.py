@@ -13,7 +13,7 @@ from wickwork.operators import cleaning
 from wickwork.operators.frames import keep_last, named, union_all
 from wickwork.operators.ranges import mark_covered
 from wickwork.plans.requests import per_product, read_bounds
-from wickwork.runtime import cached, materialize, measured
+from wickwork.runtime import cached, materialize, measured, scratch_scope
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import CandleTable
 from wickwork.sources.feeds import CandleSource, FeedSource, Products, product_frame, shared_range
@@ -45,6 +45,7 @@ def load_raw(table: CandleTable, raw: DataFrame, strict: bool = False) -> LoadRe
     return _store(table, _checked(raw, strict))
 
 
+@scratch_scope()
 def load(
     table: CandleTable,
     source: CandleSource,
@@ -75,6 +76,7 @@ def load(
     return _store(table, _checked(source.fetch(ranges), strict), totals)
 
 
+@scratch_scope()
 def backfill(
     table: CandleTable,
     raw: DataFrame,

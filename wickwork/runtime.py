@@ -5,7 +5,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickwork.sources.folders import READ_EVERYTHING, Location, WorkFolder
+
 T = TypeVar("T")
 
 _SETTINGS_LOCK = threading.Lock()
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 # No result depends on these settings; they only make jobs faster.
 SESSION_SETTINGS = {
@@ -63,11 +67,47 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the scratch folder, which outlives lost executors.
 
-    Unlike a checkpoint, the table is columnar and tells the optimizer its true size.
+    Unlike a checkpoint, the table is columnar and tells the optimizer its true size. It lasts until the
+    innermost :func:`scratch_scope` ends, and is left in place if there is none.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_step(rows, step_folder(rows.sparkSession))
+
+
+def superseding() -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for the state of a loop, where each table that is complete removes the last."""
+    latest: WorkFolder | None = None
+
+    def write(rows: DataFrame) -> DataFrame:
+        nonlocal latest
+        folder = step_folder(rows.sparkSession)
+        stored = _write_step(rows, folder)
+        if latest:
+            latest.remove()
+        latest = folder
+        return stored
+
+    return write
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that the block makes when it ends, so write its results inside it."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
+def step_folder(spark: SparkSession) -> WorkFolder:
+    """A new folder for an intermediate table, which the innermost :func:`scratch_scope` removes."""
+    folder = WorkFolder(Location(spark, scratch_root(spark)))
+    if removals := _SCOPE.get():
+        removals.callback(folder.remove)
+    return folder
+
+
+def _write_step(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).options(**READ_EVERYTHING).parquet(folder.path)
 
 
 @contextmanager
@@ -97,7 +137,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one fills the cores another leaves."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
