@@ -18,6 +18,7 @@ from wickwork.llm.quality import judge_quality
 from wickwork.llm.queries import SOURCE_WEIGHTS, read_table
 from wickwork.llm.tables import save, workspace
 from wickwork.llm.words import WORD
+from wickwork.runtime import scratch_scope, step_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the ``documents`` table, writing each result to the shared scratch folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply ``STAGES`` to the ``documents`` table, writing each result to the shared scratch folder.
+
+    A stage's own tables are removed as soon as its result is written, and only the last result stays.
+    """
+    docs, result = read_table(spark, sf_dir, "documents"), step_folder(spark)
     *earlier, (_, last) = STAGES
     with workspace(spark) as store:
         for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return save(last(spark, docs, sf_dir))
+            with scratch_scope():
+                docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            return save(last(spark, docs, sf_dir), result.path)
 
 
 def _shielded(docs: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, frame, in_order, prose, table
 from wickwork.llm.tables import save
+from wickwork.runtime import scratch_root
 
 QUESTION = prose(99, 20, per_line=20)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -42,7 +45,10 @@ def test_each_stage_removes_its_own_kind_of_trouble(spark, folder):
         }
 
     pq.write_table(table(DOCUMENTS, rows), f"{folder}/documents.parquet")
+    scratch = Path(scratch_root(spark))
+    before = set(scratch.iterdir())
     mix = in_order(corpus_pipeline.run(spark, folder))
+    assert len(set(scratch.iterdir()) - before) == 1
     assert {row["doc_id"]: row["text"] for row in mix if row["epoch"] == 1} == expected
     assert sum(len(brute_force.words(row["text"])) for row in mix) == 1.5 * (11 * 120 + 600)
 

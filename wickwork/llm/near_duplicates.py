@@ -27,6 +27,7 @@ from wickwork.llm.shingles import ordered_sets
 from wickwork.llm.tables import Store, join_counted, keyed, save, unpack, with_findings, workspace
 from wickwork.operators.frames import evaluate_once, named, union_all
 from wickwork.operators.graph import connected_components
+from wickwork.runtime import scratch_scope, step_folder
 
 BLOCK_SHINGLES = 250_000
 
@@ -63,8 +64,8 @@ def find_near_duplicates(
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100")
-    rows = keyed(documents)
-    with workspace(documents.sparkSession) as store:
+    rows, result = keyed(documents), step_folder(documents.sparkSession)
+    with scratch_scope(), workspace(documents.sparkSession) as store:
         sizes, sets = ordered_sets(rows.select("key", "row.text"), shingle_words, percent, store)
         members, copies = _without_copies(sets, store)
         members = _with_homes(members, percent, block_shingles, store)
@@ -75,7 +76,8 @@ def find_near_duplicates(
             roots = _connect(members, copies, percent, store)
         ids = rows.select(*named(root=F.col("key"), root_id=F.col("row.doc_id")))
         classes = store(roots.groupBy("root").count().join(ids, "root"))
-        findings = save(sizes.join(join_counted(roots, classes, ["root"], "count", ["key"]), "key", "left"))
+        named_roots = join_counted(roots, classes, ["root"], "count", ["key"])
+        findings = save(sizes.join(named_roots, "key", "left"), result.path)
     alone = F.col("root").isNull()
     return unpack(
         with_findings(rows, findings),

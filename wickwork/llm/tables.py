@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wickwork.operators.frames import named
-from wickwork.runtime import scratch_root, task_count
-from wickwork.sources.folders import READ_EVERYTHING, Location, WorkFolder
+from wickwork.runtime import step_folder, task_count
+from wickwork.sources.folders import READ_EVERYTHING
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -70,9 +70,12 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left")
 
 
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and free the shuffle files that produced them."""
+    """Write ``rows`` to the shared scratch folder and free the shuffle files that produced them.
+
+    Inside a ``scratch_scope``, the table is removed when that ends.
+    """
     spark = rows.sparkSession
-    path = f"{folder or scratch_root(spark)}/corpus-{uuid.uuid4().hex}"
+    path = f"{folder or step_folder(spark).path}/corpus-{uuid.uuid4().hex}"
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
@@ -85,7 +88,7 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`save`, whose tables are removed when the block ends."""
-    folder = WorkFolder(Location(spark, scratch_root(spark)))
+    folder = step_folder(spark)
     try:
         yield lambda rows: save(rows, folder.path)
     finally:
