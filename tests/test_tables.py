@@ -42,6 +42,17 @@ def test_a_missing_table_is_empty_and_an_empty_batch_writes_nothing(spark, tmp_p
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
+@pytest.mark.parametrize("partitioned_by", [[], ["part"]])
+def test_plain_parquet_does_not_pass_for_an_empty_table_but_can_be_taken_over(spark, tmp_path, partitioned_by):
+    plain = str(tmp_path / "plain")
+    frame(spark, ROWS, FIRST_ROWS).withColumn("part", Layout().partition()).write.parquet(plain, None, partitioned_by)
+    with pytest.raises(ValueError, match="holds plain Parquet"):
+        open_table(spark, plain)
+    table = open_table(spark, tmp_path / "table")
+    table.append(spark.read.parquet(plain))
+    assert rows_of(table.read()) == FIRST_ROWS
+
+
 def test_upsert_writes_only_new_and_changed_rows_and_a_rerun_nothing(spark, table, tmp_path):
     batch = frame(spark, ROWS, [("a", OCTOBER, 1.0), ("a", NOVEMBER, 9.0), ("c", DECEMBER, 4.0)])
     for expected in ([4.0, 9.0], []):

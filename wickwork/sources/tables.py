@@ -33,6 +33,9 @@ INSERT, REVISE = "insert", "revise"
 MAX_PIECES = 32
 REVISED_SHARE, REVISED_BYTES = 0.25, 32 * 2**20
 
+# The names of Spark's data files, and of partitions that lie directly in a folder.
+_PLAIN_PARQUET = "{part-*,part=*}"
+
 _ALL_TIME = "all"
 _PERIOD_TEXT = {"day": len("2025-11-17"), "month": len("2025-11"), "year": len("2025")}
 _DAILY_FROM_BYTES = 50 * 2**30
@@ -116,7 +119,8 @@ class ParquetTable:
     """A folder of Parquet files with a fixed schema and one row per ``key``, which fixes its partition.
 
     ``layout`` and any other ``settings`` apply to a new table; one that exists keeps its own.
-    ``before_commit`` is called when a write's files are complete, but not yet visible.
+    ``before_commit`` is called when a write's files are complete, but not yet visible. A folder of plain
+    Parquet files without notes is refused, since it would otherwise pass for an empty table.
     """
 
     def __init__(
@@ -138,6 +142,8 @@ class ParquetTable:
         self.key = list(key)
         self.before_commit = before_commit
         self._version = self._newest(Version())
+        if not self._version.number and self.folder.matching(_PLAIN_PARQUET):
+            raise ValueError(f"{path} holds plain Parquet; read it with Spark and append it to a new table")
         self.settings = self._version.settings or {**asdict(layout), **(settings or {})}
         self.layout = Layout(self.settings["period"], self.settings["shards"])
         self._partition = self.layout.partition().alias(PART)
