@@ -1,7 +1,8 @@
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import BENCHMARK, ODD_TEXTS, documents, frame, in_order, prose, stored
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, ODD_TEXTS, documents, frame, in_order, prose, stored
+from wickwork.llm import decontamination, tables
 from wickwork.llm.decontamination import find_contamination
 from wickwork.llm.queries import benchmark_contamination
 
@@ -34,6 +35,26 @@ def test_hits_and_items_do_not_depend_on_shards_or_blocks(spark, sizes):
     assert found[-1]["items"] == ["10", "9"]
 
 
+def test_further_blocks_store_only_hits_and_keep_rows_with_equal_ids_apart(spark, monkeypatch):
+    written, save = [], tables.save
+
+    def recording(*arguments):
+        table = save(*arguments)
+        written.append((table.columns, table.count()))
+        return table
+
+    items = frame(spark, BENCHMARK, [(1, "b c"), (2, "c d"), (3, "g")])
+    rows = frame(spark, DOCUMENTS, [(None, "b c d"), (1, "g"), (1, "g"), (1, "c d"), (1, None)])
+    found = find_contamination(rows, items, block_bytes=1).collect()
+    assert sorted((row.n_hit, *row["items"]) for row in found) == [(0,), (1, "3"), (1, "3"), (2, "2"), (3, "1", "2")]
+
+    for module in (decontamination, tables):
+        monkeypatch.setattr(module, "save", recording)
+    corpus = documents(spark, ["a b c d e f g", *(prose(seed, 20) for seed in range(50))])
+    assert in_order(find_contamination(corpus, items, block_bytes=1))[0]["clean_text"] == "a e f "
+    assert written and all(columns == ["key", "spans", "items"] and size <= 1 for columns, size in written)
+
+
 def test_overlapping_phrases_merge_into_one_span_that_is_cut_out(spark):
     items = frame(spark, BENCHMARK, [(1, "b c"), (2, "c d"), (3, "g")])
     (row,) = in_order(find_contamination(documents(spark, ["A B, c d E\nf g."]), items))

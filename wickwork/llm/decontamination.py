@@ -1,6 +1,6 @@
 """Finding benchmark passages in training documents, with an FM-index of each training shard."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -8,14 +8,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import lists, owners_of, text_function
 from wickwork.llm.fm_index import FMIndex
-from wickwork.llm.tables import pack, save, unpack
+from wickwork.llm.tables import keyed, pack, save, unpack, with_findings, workspace
 from wickwork.llm.words import BARE_WORD, SPANS, Words
-from wickwork.operators.frames import evaluate_once, named
+from wickwork.operators.frames import evaluate_once, named, union_all
 
 SHARD_BYTES = 2 * 2**20
 BLOCK_BYTES = 8 * 2**20
@@ -41,8 +41,9 @@ def find_contamination(
     - ``items``, the sorted ids of the items found, as strings;
     - ``contaminated``, whether there are hits and they make up ``min_percent`` of the words or more.
 
-    Each task indexes its documents ``shard_bytes`` at a time, so the corpus is never shuffled. The
-    benchmark is broadcast in blocks of at most ``block_bytes``; every further block costs one pass.
+    Each task indexes its documents ``shard_bytes`` at a time, where they lie. The benchmark is broadcast
+    in blocks of at most ``block_bytes``. Every further block costs one more read of the corpus, which
+    stores only its hits; those are joined to the documents once, by ``doc_id``.
 
     Every input row gives one row, whatever its id. Null and empty texts have no words and stay as they
     are. A text longer than a shard is indexed whole. Items that share an id count as one, a null id is
@@ -50,39 +51,60 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("the window needs at least one word")
-    rows = pack(documents, spans=F.array().cast(SPANS), items=F.array().cast("array<string>"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
-    for number, block in enumerate(_blocks(items.dropna().distinct(), block_bytes)):
-        phrases = documents.sparkSession.sparkContext.broadcast(_phrases(block, window))
-        search = text_function(partial(_search_shard, phrases), _FOUND, shard_bytes)
-        so_far = save(rows.select("row", "spans", "items")) if number else rows
-        rows = evaluate_once(so_far, found=search("row.text", "spans")).withColumns(
-            {"spans": F.col("found.spans"), "items": F.array_union("items", "found.items")}
-        )
+    *earlier, last = _blocks(items.dropna().distinct(), block_bytes)
+    rows = pack(documents, spans=F.lit(None).cast(SPANS), items=F.lit(None).cast("array<string>"))
+    if earlier:
+        rows = keyed(documents)
+        rows = with_findings(rows, _hits(rows, earlier, window, shard_bytes))
+    found = _search(_broadcast_phrases(last, window), F.col("spans"), shard_bytes)
     n_words, n_hit = F.col("found.n_words"), F.col("found.n_hit")
     return unpack(
-        rows,
+        evaluate_once(rows, found=found),
         n_words=n_words,
         n_hit=n_hit,
-        spans=F.col("spans"),
+        spans=F.col("found.spans"),
         clean_text=F.coalesce("found.clean_text", "row.text"),
-        items=F.array_sort("items"),
+        items=F.array_sort(F.array_union(F.coalesce("items", F.array()), "found.items")),
         contaminated=(n_hit > 0) & (100 * n_hit >= min_percent * n_words),
     )
 
 
-def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[pa.Table]:
+def _hits(rows: DataFrame, blocks: Sequence[DataFrame], window: int, shard_bytes: int) -> DataFrame:
+    """``(key, spans, items)`` of the keyed documents that any of the blocks hits. Spans may overlap."""
+    with workspace(rows.sparkSession) as store:
+
+        def hits_of(block: DataFrame) -> DataFrame:
+            phrases = _broadcast_phrases(block, window)
+            searched = evaluate_once(rows, found=_search(phrases, F.array().cast(SPANS), shard_bytes))
+            hits = store(searched.where("found.n_hit > 0").select("key", "found.spans", "found.items"))
+            phrases.unpersist()
+            return hits
+
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
+        return save(union_all(map(hits_of, blocks)).groupBy("key").agg(*merged))
+
+
+def _search(phrases: Broadcast, earlier_spans: Column, shard_bytes: int) -> Column:
+    return text_function(partial(_search_shard, phrases), _FOUND, shard_bytes)("row.text", earlier_spans)
+
+
+def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[DataFrame]:
     """Distinct items, halved by hash until each part is measured to fit ``limit`` or is one item."""
     size = F.sum(F.octet_length("item_id") + F.octet_length("text"))
     total = items.agg(*named(items=F.count("*"), size=size)).first()
     if total["items"] <= 1 or total["size"] <= limit:
-        yield items.toArrow()
+        yield items
         return
     side = F.xxhash64(F.lit(depth), "item_id", "text") < 0
     for half in (items.where(side), items.where(~side)):
         yield from _blocks(half, limit, depth + 1)
 
 
+def _broadcast_phrases(block: DataFrame, window: int) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_phrases(block.toArrow(), window))
+
+
 def _phrases(items: pa.Table, window: int) -> dict:
     words = Words(items["text"].combine_chunks(), BARE_WORD, lower=True)
     short = words.bounds[:-1][(words.counts > 0) & (words.counts < window)]
