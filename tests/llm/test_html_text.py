@@ -42,6 +42,24 @@ HIDDEN = [
     "<svg><title>x</title><style/></svg><input type=hidden value=x><img alt=x>",
 ]
 
+STYLED = "<body><i class='x y'>a</i><i id=z class=x>b</i><b>c</b>"
+SHEETS = {
+    ".x { display: none }": "c",
+    "i.y.x, b { visibility: hidden }": "b",
+    "@charset 'utf-8'; /* b { */ #z { content: '}'; DISPLAY: none": "ac",
+    "#z { display: inline } .x { display: none }": "bc",
+    "#z { display: inline } .x { display: none !important }": "c",
+    ".x { display: none } .y { display: inline }": "ac",
+    "i { display: block }": "a\nb\nc",
+    "body { display: none }": "abc",
+    "@media print { .x { display: none } } b { display: none }": "ab",
+    "nav .x, .y:hover, b::after, [lang] { display: none }": "abc",
+    "i:not(.p, .x, .q) { display: none }": "abc",
+    ".x { display: none } body > .y { display: block }": "ac",
+    "b { display: none } @media (min-width: 40em) { b { display: block } }": "abc",
+    "} { display: none }": "abc",
+}
+
 
 @pytest.mark.parametrize("markup", LAYOUTS)
 def test_layout(markup):
@@ -60,6 +78,19 @@ def test_hiding_ends_where_a_tag_is_implied_or_overridden():
     assert render_page("<i style='visibility:hidden'>x<b style='visibility:visible'>a</b></i>")[1] == "a"
 
 
+@pytest.mark.parametrize("css", SHEETS)
+def test_a_style_sheet_hides_only_what_it_surely_hides(css):
+    assert render_page(f"<style>{css}</style>{STYLED}")[1] == SHEETS[css]
+    assert render_page(f"{STYLED}<style>{css}</style>")[1] == SHEETS[css]
+
+
+def test_inline_styles_outrank_sheets_and_inert_sheets_do_nothing():
+    hiding = "b { display: none }"
+    assert render_page(f"<style>{hiding}</style><b style='display:inline'>a</b><b>x</b>")[1] == "a"
+    for inert in ("<style media=print>{}</style>", "<template><style>{}</style></template>", "<!--<style>{}-->"):
+        assert render_page(f"{inert.format(hiding)}<b>a</b>")[1] == "a"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b><blockquote>", "<p a='", "<td>"])
 def test_very_deep_markup_keeps_every_word(opening):
     closing = "'>" if opening.endswith("'") else ""

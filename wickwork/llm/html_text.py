@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickwork.llm.arrays import text_function
+from wickwork.llm.html_styles import StyleSheet
 from wickwork.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, SECTIONS, Element, TreeBuilder
 from wickwork.llm.tables import pack, unpack
 from wickwork.operators.frames import evaluate_once
@@ -27,10 +28,11 @@ _SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 def extract_text(pages: DataFrame) -> DataFrame:
     """Each page with the ``title`` and all visible ``text`` of its ``html``.
 
-    Scripts, styles, templates, comments, closed dialogs and details, and whatever the ``hidden`` attribute
-    or an inline style hides are left out; style sheets are not applied. Blocks begin a line, and
-    paragraphs, headings, lists and tables stand between blank lines. List items get a bullet or a number
-    and are indented by depth, table cells are padded into columns, and ``pre`` keeps its white space.
+    Scripts, styles, templates, comments, closed dialogs and details, and whatever the ``hidden`` attribute,
+    an inline style or a plain rule of the page's own style sheets hides are left out; linked sheets are not
+    fetched. Blocks begin a line, and paragraphs, headings, lists and tables stand between blank lines. List
+    items get a bullet or a number and are indented by depth, table cells are padded into columns, and
+    ``pre`` keeps its white space.
 
     Every input row gives one row, whatever its id, without a shuffle. Null HTML gives a null text, and
     HTML without visible text an empty one; ``title`` is null if there is none. Broken, very long and very
@@ -48,6 +50,8 @@ def _render_pages(pages: pa.Array) -> dict:
 def render_page(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     tree = TreeBuilder(html)
+    if (sheet := StyleSheet("\n".join(tree.css))).rules:
+        tree = TreeBuilder(html, sheet)
     return tree.title, "\n".join(_Box(tree.root).lines)
 
 

@@ -3,6 +3,8 @@
 import re
 from html import unescape
 
+from wickwork.llm.html_styles import HIDING, StyleSheet
+
 # Classes of elements, after the parsing and rendering sections of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -45,23 +47,22 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_NO_SHEET = StyleSheet()
 
 
 class Element:
-    """A tag with its attributes, inline style and children, which are elements and strings."""
+    """A tag with its attributes, style and children, which are elements and strings."""
 
-    def __init__(self, tag: str, markup: str = "", parent: "Element | None" = None):
-        self.tag, self.children, self.attributes, self.style = tag, [], {}, {}
+    def __init__(self, tag: str, markup: str = "", parent: "Element | None" = None, sheet: StyleSheet = _NO_SHEET):
+        self.tag, self.children, self.attributes = tag, [], {}
         for name, *value in _ATTRIBUTE.findall(markup.lower()):
             self.attributes.setdefault(name, "".join(value))
-        for declaration in filter(None, self.attributes.get("style", "").split(";")):
-            name, _, value = declaration.partition(":")
-            self.style[name.strip()] = value.partition("!")[0].strip()
+        self.style = sheet.style(tag, self.attributes)
 
         hidden = "hidden" in self.attributes or (tag == "dialog" and "open" not in self.attributes)
         self.absent = tag in _UNSEEN or self.style.get("display", "none" if hidden else "") == "none"
         self.folded = tag == "details" and "open" not in self.attributes
-        self.invisible = self.style.get("visibility") in ("hidden", "collapse")
+        self.invisible = self.style.get("visibility") in HIDING["visibility"]
         self.foreign = tag in ("math", "svg")
         if parent:
             self.absent |= parent.absent or (parent.folded and tag != "summary")
@@ -70,11 +71,15 @@ class Element:
 
 
 class TreeBuilder:
-    """Parses ``html`` into ``root``, which holds only what a reader would see, and the page's ``title``."""
+    """Parses ``html`` into ``root``, which holds only what a reader would see, and the page's ``title``.
+
+    ``css`` lists the page's own style sheets. They may follow what they hide, so they take effect only
+    when the page is parsed again with them as its ``sheet``.
+    """
 
-    def __init__(self, html: str):
-        self.root, self.title = Element(""), None
-        self._open = [self.root]
+    def __init__(self, html: str, sheet: StyleSheet = _NO_SHEET):
+        self.root, self.title, self.css = Element(""), None, []
+        self._open, self._sheet = [self.root], sheet
         html, at = html.replace("\r\n", "\n").replace("\0", "").removeprefix("\N{BOM}"), 0
         while match := _MARKUP.search(html, at):
             self._text(_decoded(html[at : match.start()]))
@@ -86,6 +91,9 @@ class TreeBuilder:
                 content, at = html[at:closing], closing
                 if tag == "title" and self.title is None and not self._open[-1].foreign:
                     self.title = " ".join(_decoded(content).split())
+                if tag == "style" and not self._find({"template"}, set()):
+                    on_screen = self._open[-1].attributes.get("media", "") in ("", "all", "screen")
+                    self.css.append(content if on_screen else f"@media {{{content}}}")
                 self._text(_decoded(content) if tag == "textarea" else content)
         self._text(_decoded(html[at:]))
 
@@ -107,7 +115,7 @@ class TreeBuilder:
             self._close({"p"}, _SCOPE)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._open.pop()
-        element = Element(tag, markup, self._open[-1])
+        element = Element(tag, markup, self._open[-1], self._sheet)
         if not element.absent:
             self._attach(element)
         if tag in _VOID or (element.foreign and markup.endswith("/")):
