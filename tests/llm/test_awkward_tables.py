@@ -61,3 +61,12 @@ def test_rows_and_foreign_columns_pass_through(spark, name):
     assert sorted(found.column_names) == sorted([*foreign, *results])
     before, after = (side.select(foreign).to_pylist() for side in (rows.toArrow(), found))
     assert Counter(map(str, before)) == Counter(map(str, after))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_nothing(spark, name):
+    # Made-up texts, spoiled on purpose: a stray byte, half a character and an encoded surrogate.
+    spoiled = F.concat("text", F.lit(b" \xff one \xe2\x82 \xed\xa0\x80").cast("string"))
+    rows = inputs(spark, [(at, prose(at // 2, 60), lang, "web") for at, lang in enumerate(["en", "fr"] * 2)])
+    found = OPERATORS[name](rows.withColumns(dict.fromkeys(["text", "url", "html"], spoiled)))
+    assert len(found.select(F.hash(*found.columns)).collect()) == 4

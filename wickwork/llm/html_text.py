@@ -6,6 +6,7 @@ from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import text_function
 from wickwork.llm.html_styles import StyleSheet
@@ -36,10 +37,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Every input row gives one row, whatever its id, without a shuffle. Null HTML gives a null text, and
     HTML without visible text an empty one; ``title`` is null if there is none. Broken, very long and very
-    deep markup is read to its end.
+    deep markup is read to its end. Bytes that are not UTF-8 become replacement characters.
     """
-    render = text_function(_render_pages, "title string, text string")
-    return unpack(evaluate_once(pack(pages), page=render("row.html")).select("row", "page.*"), "title", "text")
+    page = text_function(_render_pages, "title string, text string")(F.make_valid_utf8("row.html"))
+    return unpack(evaluate_once(pack(pages), page=page).select("row", "page.*"), "title", "text")
 
 
 def _render_pages(pages: pa.Array) -> dict:

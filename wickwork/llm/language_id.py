@@ -92,7 +92,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
     Adds ``lang_pred``, a ``score`` from 0 to 1 that sums to 1 over the languages, and ``ambiguous``, which
     is true if that score leads the next one by less than ``min_lead``. Ties go to the first language in
     alphabetical order. A text that is null or has no letter, and any text under a model that learned no
-    language, gets ``und`` with score 0 and is ambiguous.
+    language, gets ``und`` with score 0 and is ambiguous. Bytes that are not UTF-8 count as replacement
+    characters.
 
     Every input row gives one row, whatever its id, without a shuffle. The model is broadcast: it takes
     256 KB per bit and has at most 110 bits.
@@ -100,7 +101,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
     shared = documents.sparkSession.sparkContext.broadcast((model.codes, model.weights, model.trust))
     decode = text_function(partial(_decode, shared), "best long, score double, lead double", SLICE_BYTES // 4)
     known = F.coalesce(F.col("row.text").rlike(_LETTER), F.lit(False)) & F.lit(bool(model.languages))
-    decoded = evaluate_once(pack(documents), guess=F.when(known, decode("row.text")))
+    decoded = evaluate_once(pack(documents), guess=F.when(known, decode(F.make_valid_utf8("row.text"))))
     language = F.get(F.lit(model.languages).cast("array<string>"), F.col("guess.best").cast("int"))
     return unpack(
         decoded,
@@ -120,7 +121,7 @@ def _sample(rows: DataFrame, sizes: DataFrame, quota: int) -> DataFrame:
         counts, features, values = _features(texts)
         return {"features": lists(counts, features.astype(np.int32)), "values": lists(counts, values)}
 
-    vector = text_function(as_lists, "features array<int>, values array<float>")("text")
+    vector = text_function(as_lists, "features array<int>, values array<float>")(F.make_valid_utf8("text"))
     return ranked.where(F.col("rank") <= quota).withColumn("vector", vector).select("lang", "draw", "vector.*")
 
 
