@@ -10,7 +10,7 @@ from tests.builders import START, frame, rows_of
 from wickwork.analytics import currency, queries, summaries
 from wickwork.analytics.comovement import comoving_products, tile_comparisons
 from wickwork.analytics.return_vectors import comparable_products, in_slabs, unit_returns
-from wickwork.analytics.similar_pairs import Hashing, similar_pairs
+from wickwork.analytics.similar_pairs import Hashing, _colliding, similar_pairs
 from wickwork.config import DAY, HOUR
 from wickwork.operators import cleaning
 from wickwork.quality.feed import revision_history
@@ -148,6 +148,20 @@ def test_the_miss_rate_holds_for_any_number_of_products(products):
     assert missed.mean() == pytest.approx(0.004, abs=0.002)
 
 
+def test_a_signature_is_shuffled_no_more_often_in_a_larger_market():
+    small, large = (Hashing.plan(products, 0.8, 0.005) for products in (5_000, 500_000))
+    assert large.bands * large.bits <= small.bands * small.bits
+
+
+def test_a_crowd_that_fills_several_matrices_keeps_all_its_pairs(spark):
+    hashing, random = Hashing(bits=2_048, band_bits=8, bands=1, max_distance=0), Random(4)
+    twins = [random.randbytes(256) for _ in range(1_200)]
+    rows = [(f"{side} {n:04}", signature, [0]) for side in "ab" for n, signature in enumerate(twins)]
+    signatures = spark.createDataFrame(rows, "product string, signature binary, keys array<bigint>")
+    for lane_size in (10_000, 1_200):
+        assert rows_of(_colliding(signatures, hashing, lane_size)) == [(f"a {n:04}", f"b {n:04}") for n in range(1_200)]
+
+
 def test_overlapping_histories_of_different_lengths_are_not_all_compared(spark):
     lengths = {f"{length}-{copy}": length for length in (50, 100, 200, 400) for copy in range(3)}
     rows = [(name, START - n * HOUR, 1, 2, 1, 2, 1) for name, length in lengths.items() for n in range(length)]

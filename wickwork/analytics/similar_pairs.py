@@ -1,10 +1,11 @@
 """Finding similar products by random-hyperplane hashing (Charikar, 2002)."""
 
 import math
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import chain, groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from wickwork.analytics.return_vectors import SLAB_SECONDS, comparable_products, in_slabs, unit_returns
 from wickwork.operators.frames import FEW_SALTS, named, salted_join
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, measured, task_count
 
 _CELLS = 2_048
-_SIGNATURE_BITS = (512, 1_024, 2_048)
+_SIGNATURE_BITS = 2_048
+_PRODUCTS_PER_BUCKET = 2_048
 _SEED = 20_021
 _PRODUCTS_PER_MATRIX = 1_000
+_COMPARISON = ("band", "key", "lane_a", "lane_b")
 
 
 @dataclass(frozen=True)
@@ -39,21 +42,18 @@ class Hashing:
         """The fewest bands that miss a pair at ``threshold`` with a chance of ``miss_rate`` at most.
 
         Bands that share a signature fail together more often than independent ones would, so the chance
-        is worked out for each distance between signatures. A longer signature is used if it saves a fifth
-        of the bands.
+        is worked out for each distance between signatures. Every band shuffles every signature, and finer
+        buckets need more bands, so buckets get finer only once they hold thousands of products.
         """
-        band_bits, plans = max(products.bit_length(), 8), []
-        for bits in _SIGNATURE_BITS:
-            chances = _distance_chances(bits, threshold)
-            chances = chances[: np.searchsorted(np.cumsum(chances), 1 - miss_rate / 10) + 1]
-            left = bits - np.arange(band_bits)
-            band_fails = 1 - np.prod(np.maximum(left - np.arange(len(chances))[:, None], 0) / left, axis=1)
-            bands = 1
-            while chances @ (1 - band_fails**bands) < 1 - miss_rate:
-                bands = math.ceil(1.02 * bands)
-            if not plans or bands < 0.8 * plans[-1].bands:
-                plans.append(cls(bits, band_bits, bands, len(chances) - 1))
-        return plans[-1]
+        bits, band_bits = _SIGNATURE_BITS, max((products // _PRODUCTS_PER_BUCKET).bit_length(), 8)
+        chances = _distance_chances(bits, threshold)
+        chances = chances[: np.searchsorted(np.cumsum(chances), 1 - miss_rate / 10) + 1]
+        left = bits - np.arange(band_bits)
+        band_fails = 1 - np.prod(np.maximum(left - np.arange(len(chances))[:, None], 0) / left, axis=1)
+        bands = 1
+        while chances @ (1 - band_fails**bands) < 1 - miss_rate:
+            bands = math.ceil(1.02 * bands)
+        return cls(bits, band_bits, bands, len(chances) - 1)
 
 
 def _distance_chances(bits: int, cosine: float) -> np.ndarray:
@@ -66,18 +66,18 @@ def _distance_chances(bits: int, cosine: float) -> np.ndarray:
 
 
 def similar_pairs(
-    candles: DataFrame, threshold: float = 0.8, miss_rate: float = 0.005, lane_size: int = 500
+    candles: DataFrame, threshold: float = 0.8, miss_rate: float = 0.005, lane_size: int = 10_000
 ) -> DataFrame:
     """Pairs of products whose returns have a cosine of at least ``threshold``.
 
     Every pair returned is checked exactly. A pair right at the threshold escapes all hash buckets
-    with a chance of at most ``miss_rate``, a closer one far more rarely. Buckets get finer as the
-    number of products grows, and one with over ``lane_size`` members is shared between tasks.
+    with a chance of at most ``miss_rate``, a closer one far more rarely. The signatures in a bucket
+    are compared by matrix products, and one with over ``lane_size`` members is shared between tasks.
     """
     norms = materialize(comparable_products(candles))
     entries = unit_returns(candles, norms)
     hashing = Hashing.plan(norms.count(), threshold, miss_rate)
-    candidates = _colliding(materialize(_signatures(entries, hashing)), hashing, lane_size)
+    candidates = materialize(_colliding(materialize(_signatures(entries, hashing)), hashing, lane_size))
     return _similarities(candidates, entries).where(F.col("similarity") >= threshold)
 
 
@@ -91,7 +91,7 @@ def _signatures(entries: DataFrame, hashing: Hashing) -> DataFrame:
         .groupBy("product")
         .agg(F.collect_list(F.struct("cell", "value")).alias("cells"))
         .select("product", "cells.cell", "cells.value")
-        .mapInPandas(partial(_sign, hashing), "product string, words array<bigint>, keys array<bigint>")
+        .mapInPandas(partial(_sign, hashing), "product string, signature binary, keys array<bigint>")
     )
 
 
@@ -107,37 +107,58 @@ def _sign(hashing: Hashing, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
                 vector[cells] = values
             bits = vectors @ planes > 0
             keys = sum(bits[:, picks[:, bit]].astype(np.int64) << bit for bit in range(hashing.band_bits))
-            words = np.packbits(bits, axis=1).view(np.int64)
-            yield pd.DataFrame({"product": some["product"], "words": list(words), "keys": list(keys)})
+            packed = [row.tobytes() for row in np.packbits(bits, axis=1)]
+            yield pd.DataFrame({"product": some["product"], "signature": packed, "keys": list(keys)})
 
 
 def _colliding(signatures: DataFrame, hashing: Hashing, lane_size: int) -> DataFrame:
     """Pairs that share a bucket and whose whole signatures are close; no other pair is emitted."""
     bucket = ["band", "key"]
-    members = signatures.select("product", "words", F.posexplode("keys").alias(*bucket))
-    crowded = (
+    members = signatures.select("product", "signature", F.posexplode("keys").alias(*bucket))
+    crowded = measured(
         members.groupBy(*bucket)
         .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
         .where(F.col("lanes") > 1)
     )
-    members = salted_join(members, crowded, bucket, "product", "left").fillna({"lanes": 1})
-    lanes = {
-        "a": F.pmod(F.xxhash64("product"), F.col("lanes")),
-        "b": F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)),
-    }
-    left, right = (
-        _as_side(members.withColumn("lane", lane), side, "product", "words") for side, lane in lanes.items()
-    )
-    differences = (F.get("words_a", i).bitwiseXOR(F.get("words_b", i)) for i in range(hashing.bits // 64))
-    distance = reduce(operator.add, map(F.bit_count, differences))
     return (
-        left.join(right, [*bucket, "lane"])
-        .where((F.col("product_a") < F.col("product_b")) & (distance <= hashing.max_distance))
-        .select("product_a", "product_b")
+        salted_join(members, crowded, bucket, "product", "left")
+        .fillna({"lanes": 1})
+        .withColumn("lane", F.pmod(F.xxhash64("product"), F.col("lanes")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .withColumns({"lane_a": F.least("lane", "partner"), "lane_b": F.greatest("lane", "partner")})
+        .select(*_COMPARISON, "lane", "product", "signature")
+        .repartition(task_count(signatures.sparkSession, signatures.count() * hashing.bands), *_COMPARISON)
+        .sortWithinPartitions(*_COMPARISON)
+        .mapInPandas(partial(_compare_lanes, hashing), "a string, b string")
+        .select(*named(product_a=F.least("a", "b"), product_b=F.greatest("a", "b")))
         .distinct()
     )
 
 
+def _compare_lanes(hashing: Hashing, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """With bits as plus or minus one, each bit in which two signatures differ takes 2 off their dot product."""
+    members = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
+    for (_, _, lane_a, lane_b), comparison in groupby(members, attrgetter(*_COMPARISON)):
+        comparison, alone = list(comparison), lane_a == lane_b
+        left, right = ([member for member in comparison if member.lane == lane] for lane in (lane_a, lane_b))
+        for top in range(0, len(left), _PRODUCTS_PER_MATRIX):
+            names_a, signs_a = _signs(left, top)
+            for start in range(top if alone else 0, len(right), _PRODUCTS_PER_MATRIX):
+                diagonal = alone and start == top
+                names_b, signs_b = (names_a, signs_a) if diagonal else _signs(right, start)
+                close = signs_a @ signs_b.T >= hashing.bits - 2 * hashing.max_distance
+                in_a, in_b = np.nonzero(np.triu(close, 1) if diagonal else close)
+                if len(in_a):
+                    yield pd.DataFrame({"a": names_a[in_a], "b": names_b[in_b]})
+
+
+def _signs(members: list, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    some = members[offset : offset + _PRODUCTS_PER_MATRIX]
+    bits = np.unpackbits(np.frombuffer(b"".join(member.signature for member in some), np.uint8))
+    signs = (2 * bits.view(np.int8) - 1).astype(np.float32).reshape(len(some), -1)
+    return np.array([member.product for member in some], dtype=object), signs
+
+
 def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 

@@ -1,5 +1,6 @@
 """The Spark session, the shared scratch folder, and ways to keep intermediate results."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -18,6 +19,8 @@ from wickwork.sources.folders import READ_EVERYTHING, Location, WorkFolder
 
 T = TypeVar("T")
 
+ROWS_PER_TASK = 250_000
+
 _SETTINGS_LOCK = threading.Lock()
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -152,10 +155,13 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that costs far more than its size in bytes suggests."""
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """Partitions for work that costs far more than its size in bytes suggests.
+
+    Given the number of ``rows``, there are enough that the share of one task does not grow with it.
+    """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
