@@ -13,6 +13,9 @@ from wickwork.runtime import fits_broadcast
 SALTS = 32
 FEW_SALTS = 4
 
+# A Bloom filter of so many 64-bit words takes four million values before it errs on one row in twenty.
+_FILTER_WORDS = 2**19
+
 
 def named(**columns: Column) -> list[Column]:
     """Columns aliased by their keywords, ready for ``select`` or ``agg``."""
@@ -72,6 +75,24 @@ def _salted(rows: DataFrame, lookup: DataFrame, spread_by: str, salts: int) -> t
     return dealt, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
 
+def with_may_match(rows: DataFrame, others: DataFrame, on: Sequence[Column], name: str) -> DataFrame:
+    """Add a flag that is true wherever ``others`` have the same values ``on``, and seldom elsewhere.
+
+    Only a Bloom filter of bounded size is broadcast, so ``rows`` do not move, and those without the flag
+    can skip the shuffle of an exact join. The values must have the same types on both sides.
+    """
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return (
+        rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(name, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
+        .drop("_word", "_bits")
+    )
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order: str, **totals: Column) -> DataFrame:
     """The row with the highest ``order`` of each key, plus any ``totals`` over the key's rows.
 

@@ -13,19 +13,23 @@ from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wickwork.config import DAY
+from wickwork.config import DAY, HOUR
 from wickwork.functions import times
-from wickwork.operators.frames import keep_last, named
-from wickwork.runtime import empty_frame
+from wickwork.functions.numbers import floor_div
+from wickwork.operators.frames import keep_last, named, with_may_match
+from wickwork.runtime import empty_frame, fits_broadcast
 from wickwork.sources.folders import READ_EVERYTHING, Location, WorkFolder
 
 # The name of a write that must happen only once, or the id of a stream's batch.
 Label = str | int | None
 
+# How the rows of a write are dealt out, so that a large month or product is shared between tasks.
+Spread = Callable[[DataFrame], DataFrame]
+
 PART, CHANGE = "part", "change"
 INSERT, REVISE = "insert", "revise"
 
@@ -36,6 +40,9 @@ REVISED_SHARE, REVISED_BYTES = 0.25, 32 * 2**20
 # The names of Spark's data files, and of partitions that lie directly in a folder.
 _PLAIN_PARQUET = "{part-*,part=*}"
 
+# Keys that differ only by a timestamp within one such stretch share their entry in a Bloom filter.
+_NEAR_SECONDS = 6 * HOUR
+
 _ALL_TIME = "all"
 _PERIOD_TEXT = {"day": len("2025-11-17"), "month": len("2025-11"), "year": len("2025")}
 _DAILY_FROM_BYTES = 50 * 2**30
@@ -179,21 +186,33 @@ class ParquetTable:
         A write with a ``label`` takes effect only once, however often it is tried. Call
         :meth:`recover` before deriving the rows of any write from the table itself.
         """
-        self._change(rows.withColumns({CHANGE: F.lit(INSERT), "_deleted": F.lit(False)}), label, in_ranges=True)
+        self._change(rows.withColumns({CHANGE: F.lit(INSERT), "_deleted": F.lit(False)}), label, self._in_ranges)
 
     def upsert(
         self, rows: DataFrame, label: Label = None, replaces: Callable[[Column, Column], Column] | None = None
     ) -> None:
         """Insert rows with distinct keys, or update the stored ones where ``replaces(new, old)`` holds.
 
-        By default that is wherever they differ. ``rows`` are evaluated twice, so cache costly ones.
+        By default that is wherever they differ. Of the table, only the rows near the given keys are shuffled,
+        with the columns that ``replaces`` reads. The keys of ``rows`` are evaluated up to three times, so cache
+        costly ones.
         """
         self.recover()
         if not (touched := self.partitions_of(rows)):
             return self.append(rows, label)
-        new, old = F.col("_new"), F.col("_old")
-        paired = self._as_struct(rows, "_new").join(self._as_struct(self._rows(touched), "_old"), self.key, "left")
-        self._apply(paired.where(old.isNull() | (replaces(new, old) if replaces else new != old)), label)
+        offered, names = rows.select(*self._typed()), self.schema.names
+        # Structs are formed after the join, or all their fields would be shuffled.
+        former = {name: F.col(name if name in self.key else f"_old_{name}") for name in names}
+        stored = self._rows_near(offered, touched).withColumnsRenamed(
+            {name: f"_old_{name}" for name in names if name not in self.key}
+        )
+        new, old, absent = F.struct(*names), F.struct(*named(**former)), F.col("_version").isNull()
+        changes = (
+            offered.join(stored, self.key, "left")
+            .where(absent | (replaces(new, old) if replaces else new != old))
+            .withColumns({CHANGE: F.when(absent, INSERT).otherwise(REVISE), "_deleted": F.lit(False)})
+        )
+        self._change(changes, label, _rebalanced)
 
     def replace(self, stored: DataFrame, rows: DataFrame, label: Label = None) -> None:
         """Put ``rows`` in the place of some ``stored`` rows, writing only the differences."""
@@ -224,20 +243,42 @@ class ParquetTable:
             number, step = (number + step, 2 * step) if (notes / str(number + step)).exists() else (number, step // 2)
         return known if number == known.number else Version(**json.loads((notes / str(number)).read_text()))
 
-    def _rows(self, partitions: Sequence[str] | None) -> DataFrame:
+    def _pieces(self, partitions: Sequence[str] | None) -> list[Piece]:
         chosen = None if partitions is None else set(partitions)
-        pieces = [piece for piece in self.version.pieces if chosen is None or piece.partition in chosen]
+        return [piece for piece in self.version.pieces if chosen is None or piece.partition in chosen]
+
+    def _rows(self, partitions: Sequence[str] | None) -> DataFrame:
+        pieces = self._pieces(partitions)
         revisions = [piece for piece in pieces if piece.change == REVISE]
         revised = {piece.partition for piece in revisions}
         rows = self._scan([piece for piece in pieces if piece.partition not in revised])
         if revisions:
             inserts = self._scan([piece for piece in pieces if piece.partition in revised and piece.change == INSERT])
             later = self._scan(revisions)
+            if not fits_broadcast(later.select(*self.key, "_version")):
+                inserts, untouched = self._near_and_far(inserts, self._scan(revisions))
+                rows = rows.union(untouched)
             outdated = [*(inserts[name] == later[name] for name in self.key), inserts["_version"] < later["_version"]]
             latest = keep_last(later, self.key, "_version") if len(revisions) > len(revised) else later
             rows = rows.union(inserts.join(later, outdated, "left_anti")).unionByName(latest.where("not _deleted"))
         return rows.select(*self.schema.names)
 
+    def _rows_near(self, keys: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        """Current rows with their ``_version``: all that have one of ``keys``, and some others."""
+        pieces = self._pieces(partitions)
+        rows = self._scan(pieces)
+        if not fits_broadcast(rows):
+            rows, _ = self._near_and_far(rows, keys)
+        if any(piece.change == REVISE for piece in pieces):
+            rows = keep_last(rows, self.key, "_version").where("not _deleted")
+        return rows
+
+    def _near_and_far(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of ``keys`` and those that cannot, parted without shuffling them."""
+        on = [floor_div(F.col(name), _NEAR_SECONDS) if name == "timestamp" else F.col(name) for name in self.key]
+        marked = with_may_match(rows, keys, on, "_near")
+        return marked.where("_near").drop("_near"), marked.where("not _near").drop("_near")
+
     def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         schema = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
         if not pieces:
@@ -245,20 +286,22 @@ class ParquetTable:
         reader = self.spark.read.schema(schema).options(recursiveFileLookup="true", **READ_EVERYTHING)
         return reader.parquet(*(f"{self.folder.path}/{piece.path}" for piece in pieces))
 
+    def _typed(self) -> list[Column]:
+        return [F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema]
+
     def _as_struct(self, rows: DataFrame, name: str) -> DataFrame:
-        values = (F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema)
-        return rows.select(*self.key, F.struct(*values).alias(name))
+        return rows.select(*self.key, F.struct(*self._typed()).alias(name))
 
     def _apply(self, paired: DataFrame, label: Label) -> None:
         new, old = F.col("_new"), F.col("_old")
         change = F.when(old.isNull(), INSERT).otherwise(REVISE).alias(CHANGE)
         changes = paired.select(change, *named(_row=F.coalesce(new, old), _deleted=new.isNull()))
-        self._change(changes.select("_row.*", CHANGE, "_deleted"), label, in_ranges=False)
+        self._change(changes.select("_row.*", CHANGE, "_deleted"), label, _rebalanced)
 
-    def _change(self, changes: DataFrame, label: Label, in_ranges: bool) -> None:
+    def _change(self, changes: DataFrame, label: Label, spread: Spread) -> None:
         self.recover()
         if not self.has_applied(label):
-            self._write(changes, in_ranges, label)
+            self._write(changes, spread, label)
             self._compact(_due_for_compaction)
 
     def _compact(self, choose: Callable[[list[Piece]], list[Piece]]) -> None:
@@ -272,18 +315,23 @@ class ParquetTable:
             self._scan([piece for piece in chosen if piece.change == kind]).withColumn("_fresh", F.lit(kind == INSERT))
             for kind in (INSERT, REVISE)
         )
-        net = keep_last(inserts.union(revisions), self.key, "_version", _fresh=F.min_by("_fresh", "_version"))
+        # A key has one row per piece at most, so the shuffle that lays out the files can also bring them together.
+        rows = self._in_ranges(inserts.union(revisions).withColumn(PART, self._partition))
+        history = Window.partitionBy(PART, *self.key).orderBy("_version")
+        ends = {"_fresh": F.first("_fresh").over(history), "_newest": F.lead("_version").over(history).isNull()}
+        net = rows.withColumns(ends).where("_newest")
         net = net.where("not (_fresh and _deleted)").withColumn(CHANGE, F.when(net["_fresh"], INSERT).otherwise(REVISE))
-        self._write(net, in_ranges=True, retired=frozenset(chosen))
+        self._write(net, lambda rows: rows, retired=frozenset(chosen))
 
-    def _write(self, changes: DataFrame, in_ranges: bool, label: Label = None, retired: Collection = ()) -> None:
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges cost a sampling pass, but give files key ranges of their own, by which readers can skip them."""
+        return rows.repartitionByRange(PART, *self.key)
+
+    def _write(self, changes: DataFrame, spread: Spread, label: Label = None, retired: Collection = ()) -> None:
         before, folder = self.version, WorkFolder(self.folder / "data")
         number = before.number + 1
         stamp = F.lit(number).cast("long").alias("_version")
-        rows = changes.select(*map(_checked, self.schema), stamp, "_deleted", self._partition, CHANGE)
-        # Either way a large month or product is shared between tasks. Ranges cost a sampling pass, but give
-        # files key ranges of their own, by which readers can skip them.
-        rows = rows.repartitionByRange(PART, *self.key) if in_ranges else rows.hint("rebalance", PART)
+        rows = spread(changes.select(*map(_checked, self.schema), stamp, "_deleted", self._partition, CHANGE))
         rows.sortWithinPartitions(PART, CHANGE, *self.key).write.partitionBy(PART, CHANGE).parquet(folder.path)
 
         pieces = [piece for piece in before.pieces if piece not in retired]
@@ -303,6 +351,10 @@ class ParquetTable:
         self.recover()
 
 
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", PART)
+
+
 def _checked(column: StructField) -> Column:
     value = F.col(column.name).cast(column.dataType)
     if not column.nullable:

@@ -45,8 +45,8 @@ class CandleLoad(StreamJob):
         def is_newer(new: Column, old: Column) -> Column:
             return old["seq"].isNull() | (new["seq"] > old["seq"])
 
-        with cached(cleaning.enrich(cleaning.latest_candles(raw))) as latest:
-            self.table.upsert(latest, replaces=is_newer)
+        # Not cached: the join with the table then shares the shuffle that finds the latest candles.
+        self.table.upsert(cleaning.enrich(cleaning.latest_candles(raw)), replaces=is_newer)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -78,6 +78,7 @@ class Recording:
 
     There are at least ``min_deliveries`` deliveries, and more for long recordings, so that the size
     of a batch does not grow with the recording. Rows that arrived together are never parted.
+    Without ``arrival`` columns, rows land as they are stored, which spares a shuffle of the recording.
     """
 
     def __init__(
@@ -96,9 +97,15 @@ class Recording:
         fullness = total / deliveries / rows_per_delivery
         self.delivery_files = min(task_count(self.spark), int(fullness * _MAX_FILES_PER_DELIVERY) + 1)
         if not self.landing.exists():
-            in_order = rows.repartitionByRange(deliveries * self.delivery_files, *arrival)
-            in_order.write.mode("overwrite").parquet(self.waiting.path)
+            files = deliveries * self.delivery_files
+            if arrival:
+                writer = rows.repartitionByRange(files, *arrival).write
+            else:
+                writer = rows.write.option("maxRecordsPerFile", math.ceil(total / files))
+            writer.mode("overwrite").parquet(self.waiting.path)
             self.landing.make_folder()
+        if not arrival:
+            self.delivery_files = max((len(self.waiting.names()) + len(self.landing.names())) // deliveries, 1)
 
     def stream(self) -> DataFrame:
         return landing_stream(self.spark, self.landing.path, self.schema)
