@@ -8,7 +8,7 @@ from tests.builders import START, frame, rows_of
 from wickwork.config import HOUR
 from wickwork.models import forecasts
 from wickwork.models.garch import fit_garch
-from wickwork.models.regimes import fit_regimes, regime_stretches, spread_sequences
+from wickwork.models.regimes import RegimeModel, fit_regimes, regime_stretches, spread_sequences
 from wickwork.models.segments import segment_products
 from wickwork.schemas import STORED_CANDLES
 from wickwork.sources.market_data import MarketData
@@ -167,3 +167,20 @@ def test_regimes_equal_those_of_whole_histories_for_any_piece_length(spark):
         found = regime_stretches(history, length).toPandas().sort_values("first_timestamp")
         assert list(np.repeat(found["regime"] == "turbulent", found["n_candles"])) == list(turbulence > 0.5)
         assert found["confidence"] @ found["n_candles"] == pytest.approx(np.maximum(turbulence, 1 - turbulence).sum())
+
+
+def test_histories_are_scanned_together_and_stay_whole_across_batches(spark, capsys):
+    random, session = np.random.default_rng(13), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    histories = {f"P{n:02}": random.gamma(3, 0.4, 3 * (n % 9 + 1)).tolist() for n in range(40)}
+    model = RegimeModel(np.array([0.9, 2.0]), np.array([[0.9, 0.1], [0.2, 0.8]]))
+
+    def turbulence(length):
+        rows = [(name, n, own[n : n + length]) for name, own in histories.items() for n in range(0, len(own), length)]
+        pieces = model.in_context(session.createDataFrame(rows, "product string, first bigint, relative array<double>"))
+        pieces.explain()
+        ordered = pieces.toPandas().sort_values(["product", "first"]).assign(timestamp=None, spread_pct=None)
+        return np.concatenate(next(model.decode([ordered]))["turbulence"].to_list())
+
+    assert turbulence(3) == pytest.approx(turbulence(100))
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out

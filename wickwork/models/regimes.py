@@ -19,7 +19,7 @@ from wickwork.functions import prices
 from wickwork.functions.numbers import floor_div
 from wickwork.operators.frames import named, salted_join
 from wickwork.operators.series import BLOCK, PRODUCT_HISTORY, collapse_runs, unchanged
-from wickwork.runtime import materialize, measured
+from wickwork.runtime import materialize, measured, task_count
 from wickwork.schemas import CANDLE_KEY
 
 log = logging.getLogger(__name__)
@@ -44,13 +44,14 @@ class RegimeModel:
     def in_context(self, sequences: DataFrame) -> DataFrame:
         """Add the chances of each sequence's first regime given all ``before`` it, and the likelihood of
         all ``after`` it given the regime that follows, which is null at the end of a history."""
-
-        def scan(pieces: pd.DataFrame) -> pd.DataFrame:
-            return self._scan(pieces.sort_values("first"))
-
         key, columns = ["product", "first"], "product string, first bigint"
-        transfers = sequences.select(*key, "relative").mapInPandas(self._transfers, f"{columns}, matrix array<double>")
-        ends = transfers.groupBy("product").applyInPandas(scan, f"{columns}, before array<double>, after array<double>")
+        ends = (
+            sequences.select(*key, "relative")
+            .mapInPandas(self._transfers, f"{columns}, matrix array<double>")
+            .repartition(task_count(sequences.sparkSession), "product")
+            .sortWithinPartitions(*key)
+            .mapInPandas(self._scan, f"{columns}, before array<double>, after array<double>")
+        )
         return sequences.join(ends, key)
 
     def _evidence(self, sequences: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,13 +72,23 @@ class RegimeModel:
                 matrices = np.where(present[..., None], longer / longer.sum(axis=(1, 2), keepdims=True), matrices)
             yield some.drop(columns="relative").assign(matrix=list(matrices.reshape(-1, 4)))
 
-    def _scan(self, pieces: pd.DataFrame) -> pd.DataFrame:
-        matrices = np.stack(pieces["matrix"]).reshape(-1, 2, 2)
-        before, after = [np.array([self.transitions[1, 0], self.transitions[0, 1]])], [np.ones(2)]
-        for earlier, later in zip(matrices[:-1], matrices[:0:-1]):
-            before.append(_normalised(before[-1] @ earlier))
-            after.append(_normalised(later @ after[-1]))
-        return pieces.drop(columns="matrix").assign(before=before, after=[*after[:0:-1], None])
+    def _scan(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each step takes all histories of a batch one sequence further, from either end."""
+        for pieces in _whole_histories(batches):
+            matrices = np.stack(pieces["matrix"].to_list()).reshape(-1, 2, 2)
+            before = np.tile([self.transitions[1, 0], self.transitions[0, 1]], (len(pieces), 1))
+            after = np.ones_like(before)
+            products = pieces["product"].to_numpy()
+            opens = np.append(True, products[1:] != products[:-1])
+            closes = np.roll(opens, -1)
+            at = np.flatnonzero(opens)
+            while len(at := at[~closes[at]] + 1):
+                before[at] = _normalised(np.einsum("ni,nij->nj", before[at - 1], matrices[at - 1]))
+            at = np.flatnonzero(closes)
+            while len(at := at[~opens[at]] - 1):
+                after[at] = _normalised(np.einsum("nij,nj->ni", matrices[at + 1], after[at + 1]))
+            rest = [None if last else likelihood for likelihood, last in zip(after, closes)]
+            yield pieces.drop(columns="matrix").assign(before=list(before), after=rest)
 
     def _infer(self, sequences: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Padded observations, the regime probabilities of each, and expected transition counts."""
@@ -116,9 +127,24 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
 
 
 def _in_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sequences of similar length go together, since all are padded to the longest."""
     for batch in batches:
+        by_length = np.argsort([len(sequence) for sequence in batch["relative"]], kind="stable")
         for offset in range(0, len(batch), _SEQUENCES_PER_STEP):
-            yield batch.iloc[offset : offset + _SEQUENCES_PER_STEP]
+            yield batch.iloc[np.sort(by_length[offset : offset + _SEQUENCES_PER_STEP])]
+
+
+def _whole_histories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches that are sorted by product, cut anew so that no product lies in two."""
+    held = None
+    for batch in filter(len, batches):
+        rows = pd.concat([held, batch], ignore_index=True)
+        products = rows["product"].to_numpy()
+        if complete := np.argmax(products == products[-1:]):
+            yield rows.iloc[:complete]
+        held = rows.iloc[complete:]
+    if held is not None:
+        yield held
 
 
 def spread_sequences(candles: DataFrame, sequence_rows: int = SEQUENCE_ROWS) -> DataFrame:
