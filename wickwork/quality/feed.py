@@ -11,13 +11,16 @@ from wickwork.operators import cleaning
 from wickwork.operators.frames import keep_last, named, salted_join, union_all
 from wickwork.operators.quantiles import exact_quantiles
 from wickwork.operators.series import Series, collapse_runs, running_sum, so_far, unchanged, with_next
-from wickwork.runtime import materialize
+from wickwork.runtime import materialize, task_count
 from wickwork.schemas import CANDLE_KEY, OHLCV
 from wickwork.sources.candle_table import product_totals
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A hash slot without a crowded key holds about a tenth of the rows that make a key crowded.
+_SLOTS_PER_LIMIT = 10
+
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Each invalid row once and unchanged, with the first rule it breaks and its ``copies``."""
@@ -75,19 +78,30 @@ def revision_history(raw: DataFrame, block_rows: int = 100_000) -> DataFrame:
     """Every version of every candle, in order of arrival.
 
     Nearly all candles are seen a few times and take one plain window each. Those seen more than
-    ``block_rows`` times are worked through in blocks of that many ``seq`` values.
+    ``block_rows`` times are worked through in blocks of that many ``seq`` values. A task holds its
+    rows several times over while it sorts and groups them, so a longer feed gets more tasks.
     """
-    key = list(CANDLE_KEY)
+    key, total = list(CANDLE_KEY), raw.count()
+    tasks = task_count(raw.sparkSession, total)
     valid = cleaning.valid_candles(raw).select(*key, "seq", "fetched_at", *OHLCV)
-    crowded = materialize(valid.groupBy(*key).count().where(F.col("count") > block_rows).select(*key))
+    crowded = materialize(_crowded_keys(valid, total, block_rows))
     rare = salted_join(valid, crowded, key, "seq", "left_anti")
-    versions = _versions(rare.repartition(*key).distinct(), None)
+    versions = _versions(rare.repartition(tasks, *key).distinct(), None)
     if crowded.isEmpty():
         return versions
     frequent = salted_join(valid, crowded, key, "seq", "left_semi")
     return versions.unionByName(_versions(frequent.distinct(), block_rows))
 
 
+def _crowded_keys(sightings: DataFrame, total: int, limit: int) -> DataFrame:
+    """The keys with over ``limit`` rows. Rows are counted by hash slot first, and by key only in such slots."""
+    slots = _SLOTS_PER_LIMIT * total // limit + 1
+    slotted = sightings.withColumn("slot", F.pmod(F.xxhash64(*CANDLE_KEY), F.lit(slots)))
+    full = materialize(slotted.groupBy("slot").count().where(F.col("count") > limit).select("slot"))
+    suspects = salted_join(slotted, full, ["slot"], "seq", "left_semi")
+    return suspects.groupBy(*CANDLE_KEY).count().where(F.col("count") > limit).select(*CANDLE_KEY)
+
+
 def _versions(sightings: DataFrame, span: int | None) -> DataFrame:
     series = Series(CANDLE_KEY, ("first_seq",), span)
     rows = sightings.select(
