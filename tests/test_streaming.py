@@ -18,7 +18,7 @@ from wickwork.sources.market_data import MarketData
 from wickwork.streaming import queries
 from wickwork.streaming.alerts import MoveAlerts, MoveRule
 from wickwork.streaming.candles import CandleLoad, FeedHealth, Ticker, TrendReport
-from wickwork.streaming.job import Recording, replay
+from wickwork.streaming.job import Recording, landing_stream, replay
 from wickwork.streaming.responses import ResponseIngest
 from wickwork.streaming.trades import LiveCandles, TradeRangeCheck, TradingSessions
 
@@ -160,6 +160,38 @@ def test_an_earlier_band_withdraws_only_its_own_flags(spark, tmp_path):
     assert rows_of(job.result(), "trade_id", "seq", "low") == [(1, 11, 2)]
 
 
+def test_the_range_check_reads_each_landed_row_once_and_keeps_none_cached(spark, tmp_path):
+    job, stored_frames = TradeRangeCheck(spark, str(tmp_path / "job")), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(stored_frames())
+    for day in range(3):
+        landed = {
+            str(tmp_path / "trades"): trades(spark, (day * DAY, day * DAY), first_id=day),
+            str(tmp_path / "feed"): feed(spark, {"P": [[START + day * DAY, 2, 3, 2, 2, 0]]}, day),
+        }
+        for path, rows in landed.items():
+            rows.write.parquet(path, "append")
+        query = job.start(*(landing_stream(spark, path, rows.schema) for path, rows in landed.items()))
+        query.awaitTermination()
+        assert [source.numInputRows for source in query.lastProgress.sources] == [1, 1]
+    assert rows_of(job.result(), "trade_id", "seq") == [(0, 0), (1, 1), (2, 2)]
+    assert set(stored_frames()) <= before
+
+
+def test_the_range_check_passes_over_copies_unusable_rows_and_empty_batches(spark, tmp_path):
+    job, narrow = TradeRangeCheck(spark, str(tmp_path)), [START, 2, 3, 2, 2, 0]
+    early, late = trades(spark, (0, 0), (DAY, DAY)), trades(spark, (1, 2 * DAY), first_id=2)
+    unusable = frame(spark, TRADES, [(8, "P", None, at(START), 1.0, 1.0), (9, "P", at(START), at(START), None, 1.0)])
+    steps = [
+        (early.union(early).union(unusable), [None, [START]], []),
+        (trades(spark), [narrow, narrow], [(0, 10)]),
+        (trades(spark), [], [(0, 10)]),
+        (early.union(late), [[START, 1, 3, 2, 2, 0]], [(0, 10), (2, 10)]),
+    ]
+    for batch_id, (traded, candles, flags) in enumerate(steps):
+        job.process(job.prepare(traded, feed(spark, {"P": candles}, 10 * batch_id)), batch_id)
+        assert rows_of(job.result(), "trade_id", "seq") == flags
+
+
 def test_a_stream_on_a_cluster_must_be_given_its_partitions():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(ValueError, match="number of partitions"):

@@ -9,7 +9,7 @@ from wickwork.functions.numbers import floor_div
 from wickwork.operators import bars, cleaning
 from wickwork.operators.frames import FEW_SALTS, keep_first, named, salted_filter, salted_join, union_all
 from wickwork.operators.series import Series, collapse_runs, running_max
-from wickwork.runtime import concurrently
+from wickwork.runtime import cached, concurrently
 from wickwork.schemas import CANDLE_KEY
 from wickwork.sources.folders import save_output
 from wickwork.sources.tables import Layout, ParquetTable
@@ -185,20 +185,25 @@ class TradeRangeCheck(StreamJob):
         key, is_trade = list(CANDLE_KEY), F.col("trade_id").isNotNull()
         offered = keep_first(batch.where(~is_trade).select(*self._BAND_COLUMNS), key, "seq")
         offered = offered.withColumn("set_by", F.lit(batch_id))
-        trades, _ = concurrently(
-            self.spark,
-            lambda: self.log.admit(batch.where(is_trade), batch_id),
-            lambda: self.bands.upsert(offered, batch_id, lambda new, old: new["seq"] < old["seq"]),
-        )
+        # No filter reaches the files of a batch, so every use would read and validate both streams again.
+        with cached(batch):
+            # Filled first, or the two writers would race to compute the same rows.
+            batch.count()
+            trades, _ = concurrently(
+                self.spark,
+                lambda: self.log.admit(batch.where(is_trade), batch_id),
+                lambda: self.bands.upsert(offered, batch_id, lambda new, old: new["seq"] < old["seq"]),
+            )
+            bands = self.bands.read(self.bands.partitions_of(batch))
+            traded = bands.join(batch.where(is_trade).select(key).distinct(), key, "left_semi")
+            with cached(bands.where(F.col("set_by") == batch_id)) as changed:
+                self._flag(trades, traded, changed, batch_id)
 
+    def _flag(self, trades: DataFrame, traded: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        """Check new ``trades`` against the bands of their ``traded`` hours, and earlier ones against ``changed``."""
         self.flags.recover()
-        bands = self.bands.read(self.bands.partitions_of(batch))
-        changed = bands.where(F.col("set_by") == batch_id)
-        days = self.log.partitions_of(changed)
-        pairs = (
-            (trades, bands.join(trades.select(key).distinct(), key, "left_semi")),
-            (self.log.read(days).where(F.col("batch_id") < batch_id), changed),
-        )
+        key, days = list(CANDLE_KEY), self.log.partitions_of(changed)
+        pairs = (trades, traded), (self.log.read(days).where(F.col("batch_id") < batch_id), changed)
         checked = union_all(salted_join(*pair, key, "trade_id", salts=FEW_SALTS) for pair in pairs)
         outside = checked.where(~F.col("price").between(F.col("low"), F.col("high")))
         doubtful = salted_join(self.flags.read(days), changed, key, "trade_id", "left_semi", FEW_SALTS)
