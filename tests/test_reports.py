@@ -1,10 +1,12 @@
 """Report files, their order, and the command line that writes them."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import START, feed, rows_of
+from tests.builders import START, feed, frame, rows_of
 from tests.odd_market import ODD_IDS, SKIPPED_LOCAL_TIME
 from wickwork import cli
 from wickwork.config import DAY
@@ -12,6 +14,7 @@ from wickwork.operators import cleaning
 from wickwork.reports import lookups
 from wickwork.reports.export import FILE_FORMATS, REPORTS, Export, export_reports, write_exports
 from wickwork.reports.queries import compare_products
+from wickwork.schemas import STORED_CANDLES
 from wickwork.sources.market_data import MarketData
 from wickwork.sources.queries import clean_feed
 
@@ -49,6 +52,28 @@ def test_order_holds_across_files_when_one_product_dominates(spark, tmp_path, na
         assert rows.equals(rows.sort_by([("product", "ascending"), ("datetime", "ascending")]))
 
 
+def test_shared_rows_are_sorted_once_and_before_any_report_is_written(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(Export, "write", lambda _, rows: rows._jdf.queryExecution().optimizedPlan().toString())
+    for plan in export_reports(MarketData(spark, odd_folder).candles, str(tmp_path)).values():
+        shared = plan.partition("InMemoryRelation")[2].partition("Initial Plan")[0]
+        assert "isFinalPlan=true" in shared
+        assert len(re.findall(r"Sort \[.*timestamp", shared)) == 1
+        assert "spread" not in shared
+
+
+def test_reports_keep_copies_and_nulls_and_trends_need_a_product(spark, tmp_path):
+    whole, priceless = ("P", START, 1, 3, 1, 2, 5), ("P", START + 40 * DAY, None, None, None, None, 6)
+    candles = cleaning.enrich(frame(spark, STORED_CANDLES, [whole, whole, priceless, (None, *whole[1:])]))
+    required = export_reports(candles, str(tmp_path), "required")
+    assert rows_of(required["hourly_volume"], "product", "volume") == [("", 5), ("P", 5), ("P", 5), ("P", 6)]
+    additional = export_reports(candles, str(tmp_path), "additional")
+    assert rows_of(additional["price_volatility"], "spread_pct") == [(None,), (100,), (100,)]
+    assert rows_of(additional["price_change_trends"], "cumulative_change") == [(100,), (200,), (200,)]
+
+    export_reports(candles.where("product is null"), str(tmp_path), "additional")
+    assert pq.read_table(tmp_path / "price_change_trends").num_rows == 0
+
+
 def test_an_empty_or_missing_table_gives_empty_reports_and_no_files(spark, empty_folder, tmp_path):
     for folder in (empty_folder, str(tmp_path)):
         written = export_reports(MarketData(spark, folder).candles, str(tmp_path))

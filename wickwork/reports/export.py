Compute the shared rows of export_report_sets once

Symptom: export_report_sets started the stage that sorts and totals the candles once for each of its eight writers, sorted every row twice, and opened the input once more just to see whether it was empty.
Evidence: On 0.05 GB that stage was submitted 8 times and read 1,926,114 shuffled rows where 1,665,526 exist; the rows also carried three spread columns that follow from high and low.
Fix: Build the sorted rows once before the writers start, which also shows whether there are any; keep the running total's order instead of sorting again, and add the spread while writing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 584 s, shuffle 1.22 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 16.02 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 2865 -> 2342 s, shuffle 7.31 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 143.21 -> 95.99 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 674 -> 527 s, shuffle 1.22 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 23.69 -> 16.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.frames import named, union_all
+from wickwork.operators.series import BLOCK, PRODUCT_HISTORY
 from wickwork.reports import series
 from wickwork.runtime import cached, concurrently, empty_frame
 from wickwork.schemas import CANDLE_KEY
@@ -23,7 +24,8 @@ REPORT_KEY = ("product", "datetime")
 class Report:
     """A report's ``values``, the main one last, and the step that adds them to enriched candles.
 
-    ``orders_partitions`` says that this step leaves only each partition to be sorted.
+    ``orders_partitions`` says that this step leaves only each partition to be sorted. Any other step works
+    row by row from the report's own values, so it runs after the sort.
     """
 
     values: tuple[str, ...]
@@ -98,27 +100,35 @@ def exports_of(report_set: str, folder: str, file_format: str = "parquet") -> li
 def write_exports(candles: DataFrame, exports: Sequence[Export]) -> list[DataFrame]:
     """Write reports in order of product and time, and return them as read back.
 
-    All reports have the same rows in the same order, so one scan and one sort serve them all.
+    All reports have the same rows in the same order, so one shuffle and one sort serve them all.
     Without candles they are empty and nothing is written.
     """
     spark = candles.sparkSession
     reports = [REPORTS[export.report] for export in exports]
     if not reports:
         return []
-    if candles.isEmpty():
-        log.warning("there are no candles, so no report is written")
-        return [empty_frame(spark, report.of(candles).schema) for report in reports]
-
-    distinct = list(dict.fromkeys(reports))
-    values = [value for report in distinct for value in report.values]
-    derived = reduce(lambda rows, report: report.derive(rows), distinct, candles)
-    derived = derived.select(*REPORT_KEY, "timestamp", *values)
-    if any(report.orders_partitions for report in distinct):
-        ordered = derived.sortWithinPartitions(*CANDLE_KEY)
+
+    ordered, shared = _in_order(candles, reports), len(exports) > 1
+    with cached(ordered) if shared else nullcontext():
+        # Counting fills the cache before the writers start, or they would race to compute the same rows.
+        has_rows = shared and ordered.count() > 0
+        if not has_rows and candles.isEmpty():
+            log.warning("there are no candles, so no report is written")
+            return [empty_frame(spark, report.of(candles).schema) for report in reports]
+        derived = [ordered if report.orders_partitions else report.derive(ordered) for report in reports]
+        return concurrently(spark, *(partial(export.write, rows) for export, rows in zip(exports, derived)))
+
+
+def _in_order(candles: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """The columns that ``reports`` are made from, in order of product and time."""
+    if steps := [report.derive for report in dict.fromkeys(reports) if report.orders_partitions]:
+        blocks = reduce(lambda rows, step: step(rows), steps, PRODUCT_HISTORY.split(candles))
+        # A running total leaves its rows in just this order, so Spark does not sort them again.
+        ordered = blocks.sortWithinPartitions("product", BLOCK, "timestamp")
     else:
-        ordered = derived.orderBy(*CANDLE_KEY)
-    with cached(ordered) if len(exports) > 1 else nullcontext():
-        return concurrently(spark, *(partial(export.write, ordered) for export in exports))
+        ordered = candles.orderBy(*CANDLE_KEY)
+    values = {value for report in reports for value in report.values}
+    return ordered.select(*REPORT_KEY, *(name for name in ordered.columns if name in values))
 
 
 def export_reports(
