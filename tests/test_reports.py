@@ -6,13 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import START, feed, frame, rows_of
+from tests.builders import START, arrow_table, at, feed, frame, rows_of
 from tests.odd_market import ODD_IDS, SKIPPED_LOCAL_TIME
 from wickwork import cli
 from wickwork.config import DAY
 from wickwork.operators import cleaning
 from wickwork.reports import lookups
-from wickwork.reports.export import FILE_FORMATS, REPORTS, Export, export_reports, write_exports
+from wickwork.reports.export import FILE_FORMATS, REPORTS, Export, export_reports, side_by_side, write_exports
 from wickwork.reports.queries import compare_products
 from wickwork.schemas import STORED_CANDLES
 from wickwork.sources.market_data import MarketData
@@ -74,6 +74,30 @@ def test_reports_keep_copies_and_nulls_and_trends_need_a_product(spark, tmp_path
     assert pq.read_table(tmp_path / "price_change_trends").num_rows == 0
 
 
+def written_in_files(spark, folder, name, rows, files):
+    """A report of (product, seconds, value) rows, as read back from so many files."""
+    folder.mkdir()
+    table = arrow_table(f"product string, datetime timestamp_ntz, {name} double", [(p, at(s), v) for p, s, v in rows])
+    for number, batch in enumerate(table.to_batches(len(rows) // files)):
+        pq.write_table(pa.table(batch), folder / f"part-{99_999 + number}-a-b-c000.parquet")
+    return spark.read.parquet(str(folder))
+
+
+def test_reports_side_by_side_are_grouped_after_one_shuffle_with_a_task_per_file(spark, tmp_path, capsys):
+    rows = [("P", START + second, 1.0) for second in range(3)]
+    side_by_side([written_in_files(spark, tmp_path / name, name, rows, 3) for name in "ab"], ["a", "b"]).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert re.match(r" hashpartitioning\(product#\d+, datetime#\d+, 6\)", before_shuffle)
+    assert "Aggregate" not in before_shuffle
+
+
+def test_reports_side_by_side_keep_nulls_and_candles_that_share_a_time(spark, tmp_path):
+    candles = [(None, START, 1.0, 2.0), ("P", START, 3.0, 9.0), ("P", START, 4.0, 8.0), ("Q", START, 5.0, None)]
+    first = written_in_files(spark, tmp_path / "a", "a", [(p, s, a) for p, s, a, _ in candles], 2)
+    second = written_in_files(spark, tmp_path / "b", "b", [(p, s, b) for p, s, _, b in candles], 1)
+    assert rows_of(side_by_side([first, second], ["a", "b"])) == [(p, at(s), a, b) for p, s, a, b in candles]
+
+
 def test_an_empty_or_missing_table_gives_empty_reports_and_no_files(spark, empty_folder, tmp_path):
     for folder in (empty_folder, str(tmp_path)):
         written = export_reports(MarketData(spark, folder).candles, str(tmp_path))

Group the reports of load_and_report only after their shuffle

Symptom: load_and_report spent nearly half of its CPU time putting the four written reports side by side.
Evidence: On 0.13 GB the grouping before the shuffle merged nothing (8,616,420 rows in and out); its stage took 23 CPU seconds and 134 MB in a task, and wrote 263 MB of widened rows.
Fix: Shuffle the plain report rows, with one task per report file, and group them there; the file number is cut from the file name without splitting it for every row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 947 s, shuffle 6.18 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 15.77 -> 10.38 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 237 MB; at 6 GB of input CPU 5694 -> 3973 s, shuffle 37.21 -> 30.60 GB, spill 13.02 -> 9.06 GB, read 96.01 -> 62.17 GB, longest task 65 -> 17 s, peak JVM execution memory of a task 2215 -> 1107 MB; with hot keys, at 1 GB of input CPU 979 -> 1022 s, shuffle 5.97 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 15.79 -> 10.08 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -145,12 +145,16 @@ def side_by_side(reports: Sequence[DataFrame], values: Sequence[str]) -> DataFra
     A time just below a whole second rounds up to it, so two candles can share a ``datetime``. All
     reports are written in the same order, which tells the two apart.
     """
-    file_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("long")
-    place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index") if reports[0].inputFiles() else F.lit(0)
+    files = sum(len(rows.inputFiles()) for rows in reports)
+    file_number = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("long")
+    place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index") if files else F.lit(0)
     places = {name: F.when(F.col(name).isNotNull(), F.col("place")) for name in values}
     first, last = (F.struct(*(by(name, places[name]).alias(name) for name in values)) for by in (F.min_by, F.max_by))
     return (
         union_all(rows.withColumn("place", place) for rows in reports)
+        # A candle's rows lie in different reports, so grouping before the shuffle would only widen them.
+        # With a task for each file, a task's share does not grow with the table.
+        .repartition(max(files, 1), *REPORT_KEY)
         .groupBy(*REPORT_KEY)
         .agg(F.slice(F.array(first, last), 1, F.count(values[0]).cast("int")).alias("candles"))
         .select(*REPORT_KEY, F.inline("candles"))
